@@ -1,12 +1,12 @@
 """Joins for tables whose keys may be null, repeated or very unevenly used."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.operators.skew import even_parts, fits_broadcast, hot_keys
+from tellerhouse.operators.skew import Salting, fits_broadcast
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,29 +34,33 @@ def prefilter(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else df
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, keys_like: DataFrame | None = None) -> DataFrame:
-    """Left join of many rows to a dimension, where one key may hold a large part of the rows.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Join many rows to a dimension, where one key may hold a large part of the rows.
 
     A dimension within the broadcast limit is sent to every task. Otherwise the rows of hot and null keys are salted
-    over many tasks, and only the dimension's rows for the hot keys are copied to meet them. The salt is a hash of
-    the row, so a retried task sends its rows to the same places. If ``facts`` is costly to compute, pass a cheap
-    frame whose keys are spread in the same way as ``keys_like``.
+    over many tasks, and only the dimension's rows for the hot keys are copied to meet them. ``how`` is ``left``,
+    ``inner``, ``left_semi`` or ``left_anti``. If ``facts`` is costly to compute, pass a cheap frame whose keys are
+    spread in the same way as ``keys_like``.
     """
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, "left")
-    is_hot = F.col(key).isin(hot_keys(facts if keys_like is None else keys_like, key))
-    salts = even_parts(facts)
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt).join(dimension.withColumn("_salt", every_salt), [key, "_salt"], "left")
-    return salted.drop("_salt")
+        return facts.join(F.broadcast(dimension), key, how)
+    salting = Salting.for_rows(facts if keys_like is None else keys_like, key)
+    return salting.scatter(facts).join(salting.replicate(dimension), salting.on, how).drop("_salt")
 
 
 def join_features(spine: DataFrame, summaries: Iterable[DataFrame], key: str) -> DataFrame:
     """Add to every row of ``spine`` the columns of summaries that each have at most one row per key.
 
-    The summaries meet on the distinct keys, sharing the partitioning they were aggregated in. A key that the spine
-    repeats enters only the last join, which adaptive execution is free to split.
+    The summaries meet on the distinct keys, in the partitioning that they were aggregated in. Keys that the spine
+    repeats enter only the last join.
     """
     features = reduce(lambda left, right: left.join(right, key, "left"), summaries, spine.select(key).distinct())
-    return spine.join(features, key, "left")
+    return lookup(spine, features, key)
+
+
+def side_by_side(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """The full outer join of frames that each have at most one row per key, where a null key equals itself."""
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    return stacked.groupBy(*keys).agg(*[F.max(name).alias(name) for name in stacked.columns if name not in keys])

@@ -1,4 +1,4 @@
-"""Running totals and row numbers over groups of any size."""
+"""Running totals, row numbers and quantile scores over groups of any size."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.skew import even_ranges
+from tellerhouse.sources.scratch import materialize_measured
 
 
 def running_totals(
@@ -41,3 +42,26 @@ def running_totals(
             for name, value in totals.items()
         ],
     )
+
+
+def quantile_scores(df: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
+    """Add a score from 1 to ``levels`` per named measure, by the exact share of rows with a smaller value.
+
+    Measures are non-null numbers with at most two decimals. Equal values score alike. Only the values at which a
+    score steps up are worked out, so no row is ranked or joined. The frame is read more than once.
+    """
+    values = df.select(*[measure.cast("decimal(38,2)").alias(name) for name, measure in measures.items()])
+    counts, cells = materialize_measured(
+        values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count(),
+        F.zeroifnull(F.sum("count")),
+    )
+    rows = cells // len(measures)
+    reached = running_totals(counts, ["value"], {"at_most": F.col("count")}, group_by="measure")
+    steps = [F.min(F.when(F.col("at_most") * levels >= level * rows, F.col("value"))) for level in range(1, levels)]
+    limits = dict(reached.groupBy("measure").agg(F.array(*steps)).collect())
+    return df.withColumns(
+        {
+            name: sum(((measure > F.lit(limit)).cast("int") for limit in limits.get(name, [])), F.lit(1))
+            for name, measure in measures.items()
+        }
+    )

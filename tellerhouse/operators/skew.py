@@ -44,6 +44,35 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return sorted(value for value, _ in frequent.collect())
 
 
+@dataclass(frozen=True)
+class Salting:
+    """How to spread a join on ``key``: :meth:`scatter` one side, :meth:`replicate` the other, join :attr:`on`."""
+
+    key: str
+    hot: list
+    salts: int
+
+    @classmethod
+    def for_rows(cls, df: DataFrame, key: str) -> "Salting":
+        """A salting that suits the way in which this frame's rows are spread."""
+        return cls(key, hot_keys(df, key), even_parts(df))
+
+    @property
+    def on(self) -> list[str]:
+        """The columns to join on."""
+        return [self.key, "_salt"]
+
+    def scatter(self, df: DataFrame) -> DataFrame:
+        """Give each row of a hot or null key one of the salts. It is a hash of the row, so retries agree on it."""
+        spread = F.col(self.key).isin(self.hot) | F.col(self.key).isNull()
+        return df.withColumn("_salt", F.when(spread, F.pmod(F.hash(*df.columns), F.lit(self.salts))).otherwise(0))
+
+    def replicate(self, df: DataFrame) -> DataFrame:
+        """Copy each row of a hot key to every salt."""
+        last_salt = F.when(F.col(self.key).isin(self.hot), self.salts - 1).otherwise(0)
+        return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
 @dataclass(frozen=True)
 class Ranges:
     """Consecutive ranges of a sort order. Range ``n`` starts at ``cuts[n - 1]`` and ends before ``cuts[n]``."""

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
 from tellerhouse.functions.money import total
-from tellerhouse.operators.dedup import keep_first
 from tellerhouse.operators.figures import key_is_unique, overall, row_count, value_counts
 from tellerhouse.operators.joins import union_all
 from tellerhouse.plans import gold
-from tellerhouse.plans.silver import COPY_ORDER, SilverTransactions, TransactionFeeds, corrected_ids
+from tellerhouse.plans.silver import SilverTransactions, TransactionFeeds, corrected_ids, first_copies
 from tellerhouse.sources.scratch import materialize
 
 # Whether each stage adds to the rows and money that must be accounted for, or takes from them.
@@ -90,11 +89,9 @@ def reconcile(feeds: TransactionFeeds, loaded: SilverTransactions) -> DataFrame:
     What should have arrived is worked out from the feeds by counting keys, without the joins of the load itself.
     Raises :class:`OutOfBalance` unless the silver and quarantine rows account for it exactly.
     """
-    # Columns after the amount can only decide between copies whose account and amount agree.
-    deciding = COPY_ORDER[: COPY_ORDER.index("amount") + 1]
     replaced = corrected_ids(feeds.txn_updates).withColumn("replaced", F.lit(True))
     survivors = materialize(
-        keep_first(feeds.raw_txns, "txn_id", deciding)
+        first_copies(feeds.raw_txns, up_to="amount")
         .join(replaced, "txn_id", "left")
         .select("txn_id", "account_id", "amount", F.col("replaced").isNotNull().alias("replaced"))
     )

@@ -12,6 +12,7 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerhouse.operators.joins import side_by_side
 from tellerhouse.plans import gold, silver
 from tellerhouse.plans.silver import CORRECTION, ORIGINAL, SILVER_COLUMNS
 from tellerhouse.session import run_together
@@ -124,13 +125,11 @@ def refresh_fraud_mart(silver_table: VersionedTable, mart: VersionedTable) -> No
 def moved_figures(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     """The cells whose volume, amount or fraud count differs between two fraud marts, or that only one has."""
     compared = ("txn_count", "txn_amount", "fraud_count")
-    both = old_mart.withColumn("side", F.lit("old")).unionByName(new_mart.withColumn("side", F.lit("new")))
-    side_by_side = both.groupBy(*gold.FRAUD_MART_KEY).agg(
-        *[
-            F.max(F.when(F.col("side") == side, F.col(name))).alias(f"{side}_{name}")
-            for name in compared
-            for side in ("old", "new")
-        ]
+    marts = {"old": old_mart, "new": new_mart}
+    cells = side_by_side(
+        gold.FRAUD_MART_KEY,
+        *[mart.select(*gold.FRAUD_MART_KEY, F.struct(*compared).alias(side)) for side, mart in marts.items()],
+    )
+    return cells.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *gold.FRAUD_MART_KEY, *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in compared for side in marts]
     )
-    old, new = (F.struct(*[F.col(f"{side}_{name}").alias(name) for name in compared]) for side in ("old", "new"))
-    return side_by_side.where(old != new)

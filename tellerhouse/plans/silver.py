@@ -63,9 +63,14 @@ class SilverTransactions(NamedTuple):
     quarantine: DataFrame
 
 
-def first_copies(raw_txns: DataFrame) -> DataFrame:
-    """The first delivered copy of each transaction."""
-    return keep_first(raw_txns, "txn_id", COPY_ORDER)
+def first_copies(raw_txns: DataFrame, up_to: str = COPY_ORDER[-1]) -> DataFrame:
+    """The first delivered copy of each transaction, with its ``file_name``.
+
+    A caller that needs only the leading columns names the last of them as ``up_to``. Later columns can only decide
+    between copies that agree in those, so they are neither read nor shuffled.
+    """
+    order = COPY_ORDER[: COPY_ORDER.index(up_to) + 1]
+    return keep_first(raw_txns.select("txn_id", *order), "txn_id", order)
 
 
 def tagged(txns: DataFrame, record_source: str) -> DataFrame:
@@ -112,7 +117,8 @@ def standardize(txns: DataFrame) -> DataFrame:
 
 def validate(txns: DataFrame, accounts: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Standardized transactions with their owner, branch and ``bad_reason``: one row per matching account row."""
-    owned = lookup(txns, accounts.select("account_id", "customer_id", "branch_code"), "account_id", keys_like)
+    owners = accounts.select("account_id", "customer_id", "branch_code")
+    owned = lookup(txns, owners, "account_id", keys_like=keys_like)
     return standardize(owned).withColumn("bad_reason", rules.rejection_reason())
 
 
