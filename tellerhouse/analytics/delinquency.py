@@ -1,6 +1,7 @@
 """How loans move through the asset classes, from the month-end extracts of the loan book."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,24 +23,26 @@ class LoanExtracts:
     rows: DataFrame
 
     @cached_property
-    def _dates(self) -> Column:
-        """The extract dates in order, as a constant."""
-        dates = sorted(day for (day,) in self.rows.select("extract_date").distinct().collect())
-        return F.lit(dates).cast("array<date>")
+    def dates(self) -> list[date]:
+        """The distinct extract dates, in order."""
+        return sorted(day for (day,) in self.rows.select("extract_date").distinct().collect())
+
+    def extract_no(self) -> Column:
+        """The place, from 1, of a row's extract in the series."""
+        return F.array_position(F.lit(self.dates).cast("array<date>"), F.col("extract_date")).cast("int")
 
     def classes(self) -> DataFrame:
-        """Each active loan's worst arrears and asset class per extract; ``extract_no`` counts from 1."""
-        extract_no = F.array_position(self._dates, F.col("extract_date")).cast("int")
+        """Each active loan's worst arrears and asset class per ``extract_no``."""
         return (
             self.rows.where(rules.is_active() & (F.col("dpd") >= 0) & F.col("loan_id").isNotNull())
-            .groupBy("loan_id", extract_no.alias("extract_no"))
+            .groupBy("loan_id", self.extract_no().alias("extract_no"))
             .agg(F.max("dpd").alias("dpd"))
             .withColumn("asset_class", rules.arrears_class())
         )
 
     def roll_rates(self) -> DataFrame:
         """How many loans went from each class to each class between consecutive extracts, and what share that is."""
-        moves = self._moves().where(F.col("extract_no") < F.size(self._dates))
+        moves = self._moves().where(F.col("extract_no") < len(self.dates))
         leaving = F.sum("loan_count").over(Window.partitionBy("extract_no", "from_class"))
         return moves.select(
             self._date_of(F.col("extract_no")).alias("from_date"),
@@ -73,7 +76,7 @@ class LoanExtracts:
         The moves are counted into a transition matrix with one row and column per state, which is then applied
         once per month. A state that no loan was seen to leave keeps its loans.
         """
-        is_latest = F.col("extract_no") == F.size(self._dates)
+        is_latest = F.col("extract_no") == len(self.dates)
 
         def loans(source: str, which: Column) -> Column:
             counted = F.when((F.col("from_class") == source) & which, F.col("loan_count")).otherwise(0)
@@ -99,7 +102,7 @@ class LoanExtracts:
         return chain.select("months_ahead", by_state.alias("asset_class", "expected_loans"))
 
     def _date_of(self, extract_no: Column) -> Column:
-        return F.get(self._dates, extract_no - 1)
+        return F.get(F.lit(self.dates).cast("array<date>"), extract_no - 1)
 
     def _moves(self) -> DataFrame:
         """Loans per class in an extract and class in the next. Those of the latest extract all seem to go out."""

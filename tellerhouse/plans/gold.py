@@ -147,7 +147,7 @@ def loan_portfolio(loans: DataFrame, classes: Sequence[str] = rules.ASSET_CLASS_
 
 
 def fraud_totals(silver: DataFrame) -> DataFrame:
-    """Successful volume and fraud per posting date and channel. Totals of separate batches add up."""
+    """Successful volume and fraud per posting date and channel."""
     return (
         silver.where(rules.is_successful())
         .groupBy(*FRAUD_MART_KEY)
@@ -160,6 +160,13 @@ def fraud_totals(silver: DataFrame) -> DataFrame:
     )
 
 
+def add_fraud_totals(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The :func:`fraud_totals` of two batches of transactions together."""
+    figures = [field for field in one.schema if field.name not in FRAUD_MART_KEY]
+    cells = one.unionByName(other).groupBy(*FRAUD_MART_KEY)
+    return cells.agg(*[F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures])
+
+
 def with_fraud_rate(totals: DataFrame) -> DataFrame:
     """:func:`fraud_totals` as the mart shows them: amounts as money, and the fraud rate to one place."""
     return totals.withColumns(

@@ -27,10 +27,8 @@ def read_live_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_feed(row_versions: DataFrame) -> DataFrame:
     """The table as changes: ``sign`` is 1 where commit ``snapshot_id`` added the row, -1 where it removed it."""
-    changes = F.array(F.struct("added_snapshot_id", F.lit(1)), F.struct("removed_snapshot_id", F.lit(-1)))
-    return row_versions.select(*TXN_COLUMNS, F.inline(changes).alias("snapshot_id", "sign")).dropna(
-        subset="snapshot_id"
-    )
+    both = F.stack(F.lit(2), "added_snapshot_id", F.lit(1), "removed_snapshot_id", F.lit(-1))
+    return row_versions.select(*TXN_COLUMNS, both.alias("snapshot_id", "sign")).dropna(subset="snapshot_id")
 
 
 @dataclass(frozen=True)

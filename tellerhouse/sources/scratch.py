@@ -5,6 +5,8 @@ folder's own retention policy clears it.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
@@ -32,6 +34,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of a ``with`` block. Its lineage stays, for recovery."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a scan of a written table.
 
