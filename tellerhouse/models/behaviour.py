@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,41 +13,34 @@ from tellerhouse.analytics.customers import to_owners
 from tellerhouse.functions import rules
 from tellerhouse.functions.times import local_date, start_of_day
 from tellerhouse.models.classifier import Classifier
-from tellerhouse.models.features import coarse, customer_traits, log_size
+from tellerhouse.models.features import coarse, log_size
+from tellerhouse.session import run_together
 from tellerhouse.sources.scratch import materialize, materialize_counted
 
-_INACTIVITY_FEATURES = ("activity", "late_activity", "weeks_idle", "has_income", "occupation")
-_SECOND_HALF_FROM_DAY = 16
-_CLUSTERING_SEED = 7
+_INACTIVITY_FEATURES = ("activity", "spending", "weeks_idle", "accounts_used")
+_CLUSTERING_SEEDS = (1, 2, 3)
 
 
 def customer_months(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per customer and local ``month`` with successful transactions, with features of that month."""
-    day = F.col("day")
     per_account = (
         txns.where(rules.is_successful() & F.col("txn_ts").isNotNull())
-        .withColumn("day", local_date("txn_ts"))
-        .groupBy("account_id", F.trunc(day, "month").alias("month"))
-        .agg(
-            F.count("*").alias("txns"),
-            F.count_if(F.dayofmonth(day) >= _SECOND_HALF_FROM_DAY).alias("late_txns"),
-            F.count_if(rules.is_credit()).alias("credits"),
-            F.max(day).alias("last_day"),
-        )
+        .groupBy("account_id", F.trunc(local_date("txn_ts"), "month").alias("month"))
+        .agg(F.count("*").alias("txns"), F.count_if(rules.is_debit()).alias("debits"), F.max("txn_ts").alias("last_ts"))
     )
     return (
         to_owners(per_account, accounts)
         .groupBy("customer_id", "month")
         .agg(
             coarse(log_size(F.sum("txns")), step=0.1).alias("activity"),
-            coarse(log_size(F.sum("late_txns")), step=0.1).alias("late_activity"),
-            (F.datediff(F.last_day("month"), F.max("last_day")) / 7).alias("weeks_idle"),
-            (F.sum("credits") > 0).alias("has_income"),
+            coarse(log_size(F.sum("debits")), step=0.1).alias("spending"),
+            (F.datediff(F.last_day("month"), local_date(F.max("last_ts"))) / 7).alias("weeks_idle"),
+            coarse(F.log2(F.count("*")), step=0.1).alias("accounts_used"),
         )
     )
 
 
-def inactivity_probabilities(txns: DataFrame, accounts: DataFrame, customers: DataFrame, month: date) -> DataFrame:
+def inactivity_probabilities(txns: DataFrame, accounts: DataFrame, month: date) -> DataFrame:
     """For each customer active in the month before ``month``, the probability that they stay away all of it.
 
     Nothing from that month on is read. The model learns from how each earlier month was followed by the next.
@@ -55,11 +49,8 @@ def inactivity_probabilities(txns: DataFrame, accounts: DataFrame, customers: Da
     last_month = (month - timedelta(days=1)).replace(day=1)
     in_order = Window.partitionBy("customer_id").orderBy("month")
     returns = F.lead("month").over(in_order).eqNullSafe(F.add_months("month", 1))
-    months = materialize(
-        customer_months(txns.where(F.col("txn_ts") < start_of_day(month)), accounts)
-        .withColumn("returns", returns)
-        .join(customer_traits(customers), "customer_id", "left")
-    )
+    earlier = txns.where(F.col("txn_ts") < start_of_day(month))
+    months = materialize(customer_months(earlier, accounts).withColumn("returns", returns))
     model = Classifier.fit(months.where(F.col("month") < last_month), _INACTIVITY_FEATURES, ~F.col("returns"))
     scored = model.probability(months.where(F.col("month") == last_month), "inactive_probability")
     return scored.select("customer_id", "inactive_probability")
@@ -83,14 +74,15 @@ def channel_profiles(txns: DataFrame, accounts: DataFrame, channels: Sequence[st
 def channel_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster :func:`channel_profiles` with k-means, numbering the clusters from 0 as ``segment_no``.
 
-    Most customers share their profile with many others, so the fit runs over the distinct ones, weighted.
+    Most customers share their profile with many others, so the fit runs over the distinct ones, weighted. K-means
+    can settle on a poor start, so several are tried and the tightest result is kept.
     """
     profiles, customers = materialize_counted(profiles)
     if not customers:
         return profiles.withColumn("segment_no", F.lit(0))
     position = array_to_vector(F.col("shares"))
     distinct = materialize(profiles.groupBy("shares").count()).withColumn("position", position)
-    clustering = KMeans(
-        featuresCol="position", weightCol="count", predictionCol="segment_no", k=segments, seed=_CLUSTERING_SEED
-    )
-    return clustering.fit(distinct).transform(profiles.withColumn("position", position)).drop("position")
+    settings = {"featuresCol": "position", "weightCol": "count", "predictionCol": "segment_no", "k": segments}
+    fits = [partial(KMeans(**settings, seed=seed).fit, distinct) for seed in _CLUSTERING_SEEDS]
+    tightest = min(run_together(profiles.sparkSession, fits), key=lambda model: model.summary.trainingCost)
+    return tightest.transform(profiles.withColumn("position", position)).drop("position")

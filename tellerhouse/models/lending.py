@@ -11,7 +11,7 @@ from tellerhouse.models.features import CUSTOMER_TRAITS, coarse, customer_traits
 from tellerhouse.operators.joins import lookup
 from tellerhouse.sources.scratch import materialize
 
-_SLIP_FEATURES = ("product", "rate", "was_behind", "risk_rating", "income_band")
+_SLIP_FEATURES = ("product", "rate_premium", "was_behind", "risk_rating")
 
 
 def worst_arrears(loans: DataFrame) -> DataFrame:
@@ -19,28 +19,45 @@ def worst_arrears(loans: DataFrame) -> DataFrame:
     return loans.where(rules.is_active()).groupBy("loan_id").agg(F.max("dpd").alias("arrears"))
 
 
+def loan_months(extracts: LoanExtracts) -> DataFrame:
+    """One row per active loan and extract: its terms and arrears so far, and whether it ``slips`` in the next.
+
+    A term that an extract leaves out is carried over from the loan's earlier ones.
+    """
+    terms = {
+        "customer_id": F.col("customer_id"),
+        "product": normalize_code("product"),
+        "rate": F.col("interest_rate").cast("double"),
+    }
+    months = (
+        extracts.rows.where(rules.is_active() & F.col("loan_id").isNotNull())
+        .groupBy("loan_id", extracts.extract_no().alias("extract_no"))
+        .agg(F.max("dpd").alias("arrears"), *[F.min(value).alias(name) for name, value in terms.items()])
+    )
+    so_far = Window.partitionBy("loan_id").orderBy("extract_no")
+    seen_next = F.lead("extract_no").over(so_far) == F.col("extract_no") + 1
+    return months.withColumns(
+        {
+            **{name: F.last(name, ignorenulls=True).over(so_far) for name in terms},
+            "was_behind": F.max("arrears").over(so_far) > 0,
+            "slips": F.when(seen_next, F.lead("arrears").over(so_far) > 0),
+        }
+    )
+
+
 def slip_probabilities(extracts: LoanExtracts, customers: DataFrame) -> DataFrame:
     """For each loan that is up to date in the latest extract, the probability that it is behind a month later.
 
     The examples are all loans that were up to date in one extract and still active in the next. The model looks at
-    the product, the interest rate, earlier arrears, and the borrower's risk rating and income.
+    the product, earlier arrears, the borrower's risk rating, and how far above its product's usual rate the loan
+    was priced.
     """
-    active = extracts.rows.where(rules.is_active()).dropna(subset="loan_id")
-    months = active.groupBy("loan_id", extracts.extract_no().alias("extract_no")).agg(
-        F.max("dpd").alias("arrears"),
-        F.min("customer_id").alias("customer_id"),
-        F.min(normalize_code("product")).alias("product"),
-        coarse(F.max("interest_rate").cast("double")).alias("rate"),
+    up_to_date = materialize(loan_months(extracts).where(F.col("arrears") == 0))
+    usual_rates = materialize(up_to_date.groupBy("product").agg(F.avg("rate").alias("usual_rate")))
+    priced = lookup(up_to_date, usual_rates, "product").withColumn(
+        "rate_premium", coarse(F.col("rate") - F.col("usual_rate"), step=0.1)
     )
-    in_order = Window.partitionBy("loan_id").orderBy("extract_no")
-    seen_next = F.lead("extract_no").over(in_order) == F.col("extract_no") + 1
-    up_to_date = months.withColumns(
-        {
-            "was_behind": F.max("arrears").over(in_order) > 0,
-            "slips": F.when(seen_next, F.lead("arrears").over(in_order) > 0),
-        }
-    ).where(F.col("arrears") == 0)
-    described = materialize(lookup(up_to_date, customer_traits(customers), "customer_id", keys_like=active))
+    described = lookup(priced, customer_traits(customers), "customer_id", keys_like=up_to_date)
 
     model = Classifier.fit(described.dropna(subset="slips"), _SLIP_FEATURES, F.col("slips"))
     current = described.where(F.col("extract_no") == len(extracts.dates))

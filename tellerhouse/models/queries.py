@@ -54,9 +54,9 @@ def next_loan_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_inactivity_model(spark: SparkSession, data_dir: str, month: date = HOLDOUT_FROM) -> DataFrame:
     """The chance that each recently active customer makes no transaction in ``month``, for retention campaigns."""
-    txns, month = read_live_ledger(spark, data_dir), month.replace(day=1)
-    accounts, customers = read_tables(spark, data_dir, "accounts", "bank_customers")
-    predicted = behaviour.inactivity_probabilities(txns, accounts, customers, month)
+    txns, accounts = read_live_ledger(spark, data_dir), read_table(spark, data_dir, "accounts")
+    month = month.replace(day=1)
+    predicted = behaviour.inactivity_probabilities(txns, accounts, month)
     later = behaviour.customer_months(txns.where(F.col("txn_ts") >= start_of_day(month)), accounts)
     judged = _with_outcome(predicted, later.where(F.col("month") == month).select("customer_id"), "stayed")
     return judged.select(*predicted.columns, (~F.col("stayed")).alias("went_inactive"))
