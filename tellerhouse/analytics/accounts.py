@@ -38,21 +38,22 @@ def daily_balances(silver: DataFrame, accounts: DataFrame, month: date) -> DataF
     generated: a day's net movement is missing from the balance of every day before it.
     """
     first_day, days = month.replace(day=1), calendar.monthrange(month.year, month.month)[1]
-    in_month = F.col("posting_date").between(first_day, first_day.replace(day=days))
+    days_before = F.col("days_before")
     daily = (
-        silver.where(rules.is_successful() & in_month)
-        .groupBy("account_id", F.datediff("posting_date", F.lit(first_day)).alias("days_before"))
-        .agg(total(rules.signed_amount()).alias("net"))
-        .where(F.col("days_before") > 0)
+        silver.where(rules.is_successful())
+        .withColumn("days_before", F.datediff("posting_date", F.lit(first_day)))
+        .groupBy("account_id", days_before)
+        .agg(total(rules.signed_amount(), where=days_before.between(1, days - 1)).alias("net"))
+        .where(F.col("net") != 0)
     )
-    from_here_on = Window.partitionBy("account_id").orderBy(F.desc("days_before"))
+    from_here_on = Window.partitionBy("account_id").orderBy(days_before.desc())
     undone = (
         daily.withColumn("later_net", F.sum("net").over(from_here_on).cast(MONEY_TOTAL))
         .groupBy("account_id")
         .agg(
             F.max("later_net").alias("most"),
             F.min("later_net").alias("least"),
-            total(F.col("net") * F.col("days_before")).alias("over_all_days"),
+            total(F.col("net") * days_before).alias("over_all_days"),
         )
     )
     closing = F.col("closing_balance")

@@ -14,10 +14,11 @@ from tellerhouse.functions.columns import ColumnOrName, as_column
 # The zone in which reports cut their days. The load posts transactions by UTC day.
 REPORTING_ZONE = "Asia/Kolkata"
 
-_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
-_TIME_OF_DAY = r"[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?"
-# How a delivered file carries its date in its path.
-_DELIVERY_DATE = r"dt=(\d{4}-\d{2}-\d{2})"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"[ T]\d\d:\d\d:\d\d"
+_FRACTION_AND_OFFSET = r"(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?"
+# How a delivered file carries its date in its path. There is no year 0.
+_DELIVERY_DATE = rf"dt=(?:({_DATE})|0000-\d\d-\d\d)"
 
 
 def micros(span: timedelta) -> int:
@@ -33,15 +34,22 @@ def parse_date(text: ColumnOrName) -> Column:
 
 def parse_timestamp(text: ColumnOrName) -> Column:
     """The instant of an ISO date or date-time, which is in UTC unless it carries an offset."""
-    text = F.trim(text)
-    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    text = as_column(text)
+    # Nearly all times have this plainest form, which takes no zone lookup.
+    plain = F.timestamp_seconds(F.to_unix_timestamp(text.try_cast("timestamp_ntz")))
+    return F.when(text.rlike(rf"^{_DATE}{_CLOCK}\z"), plain).otherwise(_parse_any_form(F.trim(text)))
+
+
+def _parse_any_form(text: Column) -> Column:
+    readable = text.rlike(rf"^{_DATE}(?:{_CLOCK}{_FRACTION_AND_OFFSET})?\z")
+    has_offset = text.endswith("Z") | F.substring(text, -len("+HH:MM"), 1).isin("+", "-")
     suffix = F.when(F.length(text) == len("YYYY-MM-DD"), "T00:00:00Z").when(has_offset, "").otherwise("Z")
-    return F.when(text.rlike(rf"^{_DATE}(?:{_TIME_OF_DAY})?\z"), F.concat(text, suffix).try_cast("timestamp_ltz"))
+    return F.when(readable, F.concat(text, suffix).try_cast("timestamp_ltz"))
 
 
 def delivery_date(path: ColumnOrName) -> Column:
     """The first ``dt=YYYY-MM-DD`` in a file's path; null if there is none or it is no real date."""
-    return parse_date(F.regexp_extract(path, _DELIVERY_DATE, 1))
+    return F.regexp_extract(path, _DELIVERY_DATE, 1).try_cast("date")
 
 
 def time_slot(instant: ColumnOrName, length: timedelta) -> Column:

@@ -13,6 +13,8 @@ from tellerhouse.operators.joins import lookup
 from tellerhouse.sources.scratch import materialize_measured
 
 _DAYTIME_HOURS = (6, 22)
+# An account number begins with letters that tell this bank, another bank and a merchant apart.
+_ACCOUNT_KIND_LETTERS = 2
 # An account's own habits count as much as the bank's once it has this many transactions.
 _HABIT_FORMING_TXNS = 5
 
@@ -29,7 +31,7 @@ def _seconds_since_previous() -> Column:
 
 def risk_features(txns: DataFrame) -> DataFrame:
     """``txn_id``, ``txn_ts`` and the features of each transaction, which draw only on it and on earlier rows."""
-    payee_kind = F.regexp_extract("counterparty_account", "^[A-Z]*", 0)
+    payee_kind = F.left("counterparty_account", F.lit(_ACCOUNT_KIND_LETTERS))
     hours_idle = _seconds_since_previous() / 3600
     return _with_history(txns).select(
         "txn_id",

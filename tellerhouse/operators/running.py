@@ -21,12 +21,12 @@ def running_totals(
     """
     group = [group_by] if group_by else []
     ranges = even_ranges(df, [*group, *order_by])
-    ranged = df.withColumn("_range", ranges.number())
+    ranged = ranges.numbered(df, "_range")
 
     crossing = ranged
     if group_by:
-        groups_at_cuts = df.sparkSession.range(1).select(F.explode(ranges.cuts[group_by]).alias(group_by))
-        crossing = ranged.join(F.broadcast(groups_at_cuts), group_by, "left_semi")
+        groups_at_cuts = ranges.cuts.select(F.explode(f"cuts.{group_by}").alias(group_by))
+        crossing = ranges.numbered(df.join(F.broadcast(groups_at_cuts), group_by, "left_semi"), "_range")
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = crossing.groupBy("_range", *group).agg(
         *[F.sum(F.sum(value)).over(earlier).alias(f"_before_{name}") for name, value in totals.items()]

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tellerhouse.session import shuffle_partitions
+from tellerhouse.sources.scratch import materialize
 
 _SAMPLE_SEED = 17
 _SAMPLED_ROWS_PER_PART = 40
@@ -75,34 +75,42 @@ class Salting:
 
 @dataclass(frozen=True)
 class Ranges:
-    """Consecutive ranges of a sort order. Range ``n`` starts at ``cuts[n - 1]`` and ends before ``cuts[n]``."""
+    """At most ``parts`` consecutive ranges of the ascending order of ``columns``, numbered from 0.
+
+    ``cuts`` has one row: the sorted array of the values at which range 1, range 2 and so on begin.
+    """
 
     columns: tuple[str, ...]
-    cuts: Column
-    count: int
+    cuts: DataFrame
+    parts: int
+
+    def holds(self, number: int) -> Column:
+        """Whether a row lies in that range."""
+        beyond = self._reaches(F.lit(number + 1))
+        return self._reaches(F.lit(number)) & ~beyond if number else ~beyond
+
+    def numbered(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's range, found by a binary search that is unrolled for code generation."""
+        df = df.withColumn(name, F.lit(0))
+        for power in reversed(range((self.parts - 1).bit_length())):
+            further = F.col(name) + 2**power
+            df = df.withColumn(name, F.when(self._reaches(further), further).otherwise(F.col(name)))
+        # Spark traces join keys back by inlining every step, which takes exponential time. A generator ends the trace.
+        return df.withColumn(name, F.explode(F.array(name)))
 
-    def number(self) -> Column:
-        """The range, from 0, that holds a row; found by binary search."""
-        row = F.struct(*self.columns)
-        strides = [2**power for power in reversed(range(self.count.bit_length()))]
-        return F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda at, stride: F.when(F.get(self.cuts, at + stride - 1) <= row, at + stride).otherwise(at),
-        )
+    def _reaches(self, number: Column) -> Column:
+        return F.coalesce(F.get(self.cuts.scalar(), number - 1) <= F.struct(*self.columns), F.lit(False))
 
 
 def even_ranges(df: DataFrame, columns: Sequence[str], parts: int | None = None) -> Ranges:
-    """Cut the ascending order of ``columns`` into at most ``parts`` ranges with about equally many rows.
+    """Cut the ascending order of ``columns`` into ranges with about equally many rows.
 
-    The cuts are constants in the plan. A row therefore falls into the same range in every branch of a query and in
-    every retry of a task, which ``repartitionByRange`` does not promise.
+    The cuts are stored. A row therefore falls into the same range in every branch of a query and in every retry of
+    a task, which ``repartitionByRange`` does not promise.
     """
     parts = parts or even_parts(df)
-    keys = df.select(*columns)
-    sample, _ = _sample(keys, parts)
+    sample, _ = _sample(df.select(*columns), parts)
     ordered = sample.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("keys"))
     stride = F.ceil(F.size("keys") / parts)
-    picked = F.filter("keys", lambda _, position: (position > 0) & (position % stride == 0))
-    cuts, count = ordered.select(F.to_json(picked), F.size(picked) + 1).first()
-    return Ranges(tuple(columns), F.sort_array(F.from_json(F.lit(cuts), ArrayType(keys.schema))), count)
+    cuts = F.filter("keys", lambda _, position: (position > 0) & (position % stride == 0))
+    return Ranges(tuple(columns), materialize(ordered.select(cuts.alias("cuts"))), parts)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tellerhouse.functions.columns import fingerprint
 from tellerhouse.functions.times import parse_timestamp, utc_date
+from tellerhouse.operators.joins import without
 from tellerhouse.plans.silver import CORRECTION, ORIGINAL, corrected_ids, first_copies, tagged
 from tellerhouse.schemas import TXN_COLUMNS
-from tellerhouse.sources.versioned import Note, VersionedTable
+from tellerhouse.sources.versioned import Note, Snapshot, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,9 @@ class TransactionStore:
 
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
-        return self.table.read(snapshot_id).drop("posting_date")
+        snapshot = self.table.snapshot(snapshot_id)
+        stored = self.table.read(snapshot.snapshot_id).drop("posting_date")
+        return without(stored, _superseded(stored)) if _awaits_compaction(snapshot) else stored
 
     def load_originals(self, raw_txns: DataFrame) -> None:
         """Commit a version that holds the first delivered copy of each transaction."""
@@ -44,13 +47,33 @@ class TransactionStore:
         digest = _content_digest(corrections)
         is_new = digest not in self.table.notes("corrections")
         if is_new:
+            self.compact()
             self.table.merge(_stored_form(corrections, CORRECTION), corrected_ids(corrections), {"corrections": digest})
         return is_new
 
     def supersede_originals(self, corrections: DataFrame, note: Note | None = None) -> None:
-        """Add part of an unordered set of corrections. They replace originals, but never each other."""
-        originals = corrected_ids(corrections).withColumn("record_source", F.lit(ORIGINAL))
-        self.table.merge(_stored_form(corrections, CORRECTION), originals, note)
+        """Add part of an unordered set of corrections. They replace originals, but never each other.
+
+        Only the corrections are written, so frequent small parts stay cheap however large the table is. Readers
+        skip the replaced originals until :meth:`compact` drops them.
+        """
+        self.table.append(_stored_form(corrections, CORRECTION), note)
+
+    def compact(self) -> None:
+        """Rewrite the days that still store replaced originals. No reader sees a difference."""
+        if self.table.exists() and _awaits_compaction(self.table.snapshot()):
+            stored = self.table.read()
+            self.table.merge(stored.limit(0), _superseded(stored))
+
+
+def _awaits_compaction(snapshot: Snapshot) -> bool:
+    return snapshot.operation == "append"
+
+
+def _superseded(stored: DataFrame) -> DataFrame:
+    """The keys of the originals that stored corrections replace."""
+    corrections = stored.where(F.col("record_source") == CORRECTION)
+    return corrected_ids(corrections).withColumn("record_source", F.lit(ORIGINAL))
 
 
 def _stored_form(txns: DataFrame, record_source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.columns import fingerprint
-from tellerhouse.operators.joins import union_all
+from tellerhouse.operators.joins import prefilter, union_all
 
 
 class ForeignKey(NamedTuple):
@@ -57,6 +57,6 @@ def orphan_keys(tables: Mapping[str, DataFrame], link: ForeignKey) -> DataFrame:
         tables[feed].select(F.lit(feed).alias("feed"), F.lit(link.column).alias("column_name"), key)
         for feed in link.feeds
     )
-    known = union_all(tables[parent].select(key) for parent in link.parents).distinct()
+    known = prefilter(union_all(tables[parent].select(key) for parent in link.parents), used.select("missing_key"))
     counted = used.dropna().groupBy(*used.columns).agg(F.count("*").alias("row_count"))
-    return counted.join(known, "missing_key", "left_anti").select(*counted.columns)
+    return counted.join(known.distinct(), "missing_key", "left_anti").select(*counted.columns)

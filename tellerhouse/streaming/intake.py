@@ -81,9 +81,12 @@ class ValidateAndRoute(TableJob):
             self.table.append(checked.where(is_clean).drop("bad_reason"), note)
 
 
+@dataclass(frozen=True)
 class CorrectionMerge(TableJob):
     """Merges corrections into stored transactions. Load the originals into :attr:`store` before starting it."""
 
+    batches_per_compaction: int = 50
+
     @property
     def store(self) -> TransactionStore:
         """The transactions that are being corrected."""
@@ -94,6 +97,8 @@ class CorrectionMerge(TableJob):
         return self.store.table
 
     def commit(self, batch: DataFrame, note: Note) -> None:
+        if note["batch_id"] % self.batches_per_compaction == 0:
+            self.store.compact()
         self.store.supersede_originals(batch, note)
 
     def result(self) -> DataFrame:
@@ -119,7 +124,8 @@ class FraudMart(TableJob):
 
     def commit(self, batch: DataFrame, note: Note) -> None:
         so_far = self.table.read() if self.table.exists() else self._totals(self.txn_updates)
-        with cached(silver.uncorrected(first_sightings(batch), self.txn_updates)) as originals:
+        arrived = first_sightings(batch).drop("currency", "counterparty_account", "device_id", "city", "file_name")
+        with cached(silver.uncorrected(arrived, self.txn_updates)) as originals:
             self.table.overwrite(gold.add_fraud_totals(so_far, self._totals(originals)), note)
 
     def result(self) -> DataFrame:

@@ -26,7 +26,7 @@ def replay(job: StreamJob, *histories: History, deliveries: int = 3) -> DataFram
     for delivery in range(deliveries):
         streams = []
         for (rows, _), inbox, schedule in zip(histories, inboxes, schedules):
-            rows.where(schedule.number() == delivery).write.parquet(inbox, mode="append")
+            rows.where(schedule.holds(delivery)).write.parquet(inbox, mode="append")
             streams.append(file_stream(job.spark, inbox, rows.schema))
         job.run_available(*streams)
     return job.result()
