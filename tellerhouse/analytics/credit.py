@@ -1,4 +1,4 @@
-"""Risk in today's loan book: bad borrowers, concentration, and how the book runs off."""
+"""Risk in today's loan book: bad and overstretched borrowers, concentration, and how the book runs off."""
 
 from collections.abc import Callable, Iterator
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
-from tellerhouse.functions.money import percentage, ratio, total
+from tellerhouse.functions.money import mean_amount, percentage, ratio, total
 from tellerhouse.operators.running import running_totals
+from tellerhouse.plans.gold import loan_summary
 from tellerhouse.schemas import MONEY_TOTAL
 from tellerhouse.sources.scratch import materialize_measured
 
@@ -71,6 +72,19 @@ def exposure_ranking(loans: DataFrame, cards: DataFrame) -> DataFrame:
     return ranked.select(*borrowers.columns, "place", ratio("so_far", F.lit(book)).alias("cumulative_share"))
 
 
+def debt_service(loans: DataFrame, cashflow: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Each active borrower's instalments as a share of their mean inflow over the months that ``cashflow`` has.
+
+    A borrower is ``overstretched`` above ``limit``. Both are null for one whose income the bank does not see.
+    """
+    income = cashflow.groupBy("customer_id").agg(mean_amount("inflow").alias("monthly_inflow"))
+    burden = F.when(F.col("monthly_inflow") > 0, ratio("monthly_emi", "monthly_inflow"))
+    borrowers = loan_summary(loans).dropna(subset="customer_id").select("customer_id", "monthly_emi", "max_dpd")
+    return borrowers.join(income, "customer_id", "left").withColumns(
+        {"burden": burden, "overstretched": burden > limit}
+    )
+
+
 def runoff(loans: DataFrame, months: int = 360) -> DataFrame:
     """Interest, repayments and remaining balance of the active loans, per product and future month.
 

@@ -1,4 +1,4 @@
-"""How customers spend and earn."""
+"""How customers spend, earn and save."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
-from tellerhouse.functions.money import total
+from tellerhouse.functions.money import divide_half_up, ratio, total
 from tellerhouse.functions.times import local_date
 from tellerhouse.operators.running import quantile_scores
-from tellerhouse.schemas import MONEY_TOTAL
+from tellerhouse.schemas import MONEY, MONEY_TOTAL
 from tellerhouse.sources.scratch import materialize
 
 
@@ -78,3 +78,48 @@ def rfm_scores(txns: DataFrame, accounts: DataFrame, levels: int = 5) -> DataFra
         "monetary_score": F.col("debit_amount"),
     }
     return quantile_scores(materialize(spenders), measures, levels)
+
+
+def retention_cohorts(txns: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Customers by the local week of their first payment, and how many of them pay so many weeks later."""
+    payments = txns.where(rules.is_payment()).dropna(subset="txn_ts")
+    account_weeks = payments.select("account_id", F.trunc(local_date("txn_ts"), "week").alias("week")).distinct()
+    cohorts = (
+        to_owners(account_weeks, accounts)
+        .select("customer_id", "week")
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+        .agg(F.count("*").alias("active_customers"))
+    )
+    size = F.max("active_customers").over(Window.partitionBy("cohort_week"))
+    return cohorts.withColumn("retained_share", ratio("active_customers", size))
+
+
+def insured_deposits(accounts: DataFrame, limit: int = 500_000) -> DataFrame:
+    """Each depositor's money over all their open accounts, split at the insured ``limit``.
+
+    An account counts once, with its greatest balance, however often it is listed. Joint holders get equal parts,
+    rounded to the cent. Overdrawn accounts are no deposits and offset nothing.
+    """
+    holdings = (
+        accounts.where(rules.holds_deposits() & (F.col("balance") > 0))
+        .dropna(subset=["account_id", "customer_id"])
+        .groupBy("account_id", "customer_id")
+        .agg(F.max("balance").alias("balance"))
+    )
+    parts = holdings.groupBy("account_id").agg(
+        divide_half_up(F.max("balance"), F.count("*")).cast(MONEY).alias("part")
+    )
+    deposits = F.sum("part")
+    insured = F.least(deposits, F.lit(limit))
+    return (
+        holdings.join(parts, "account_id")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("account_count"),
+            deposits.alias("deposits"),
+            insured.alias("insured"),
+            (deposits - insured).cast(MONEY_TOTAL).alias("uninsured"),
+        )
+    )

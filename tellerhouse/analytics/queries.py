@@ -8,7 +8,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerhouse.analytics import accounts, branches, credit, customers, delinquency, fraud, networks, sketches
+from tellerhouse.analytics import (
+    accounts,
+    branches,
+    credit,
+    customers,
+    delinquency,
+    fraud,
+    networks,
+    sketches,
+    surveillance,
+)
 from tellerhouse.analytics.delinquency import LoanExtracts
 from tellerhouse.plans.gold import channel_fraud_daily
 from tellerhouse.plans.silver import banded_customers, silver_view
@@ -48,6 +58,16 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rfm_scores(read_live_ledger(spark, data_dir), read_table(spark, data_dir, "accounts"))
 
 
+def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each week's newly active customers who are active again in each later week."""
+    return customers.retention_cohorts(read_live_ledger(spark, data_dir), read_table(spark, data_dir, "accounts"))
+
+
+def deposit_insurance_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each depositor's insured and uninsured money, as the deposit insurer asks for it."""
+    return customers.insured_deposits(read_table(spark, data_dir, "accounts"))
+
+
 def account_running_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's statement lines, with a running net total."""
     return accounts.running_statement(read_live_ledger(spark, data_dir))
@@ -99,6 +119,11 @@ def credit_exposure_concentration(spark: SparkSession, data_dir: str) -> DataFra
     return credit.exposure_ranking(*read_tables(spark, data_dir, "loans", "cards"))
 
 
+def debt_service_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borrower's instalments against the income seen on their accounts, to find the overstretched."""
+    return credit.debt_service(read_table(spark, data_dir, "loans"), customer_monthly_cashflow(spark, data_dir))
+
+
 def loan_runoff_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active loans' monthly interest, repayments and remaining balance over thirty years."""
     return credit.runoff(read_table(spark, data_dir, "loans"))
@@ -122,12 +147,28 @@ def txn_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments charged twice under different ids, which deduplication by id cannot see."""
-    return fraud.double_charges(read_live_ledger(spark, data_dir))
+    return surveillance.double_charges(read_live_ledger(spark, data_dir))
 
 
 def pass_through_debits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money that leaves an account almost whole within an hour of arriving."""
-    return fraud.pass_through_debits(read_live_ledger(spark, data_dir))
+    return surveillance.pass_through_debits(read_live_ledger(spark, data_dir))
+
+
+def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards used in two cities within an hour, the usual sign of a cloned card."""
+    return surveillance.impossible_travel(read_live_ledger(spark, data_dir))
+
+
+def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account moved a reportable sum in pieces that each stay below the reporting limit."""
+    return surveillance.structuring(read_live_ledger(spark, data_dir))
+
+
+def merchant_compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants at which strikingly many later fraud victims had used their cards."""
+    labels = read_table(spark, data_dir, "fraud_labels")
+    return surveillance.compromise_points(read_live_ledger(spark, data_dir), labels)
 
 
 def transfer_leg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:

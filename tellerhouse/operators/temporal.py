@@ -51,18 +51,20 @@ def asof_join(
     return paired.where(_within(f"_partner.{right_time}", left_time, tolerance)).select(*left.columns, "_partner.*")
 
 
-def close_successors(df: DataFrame, keys: Sequence[str], time: str, tie_break: str, reach: timedelta) -> DataFrame:
-    """The rows that follow the row before them within ``reach``, with that row's time and tie-break as ``previous``.
+def close_successors(df: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
+    """The rows that follow their key's row before them within ``reach``, with that row as the struct ``previous``.
 
-    Rows near the end of a slot are copied into the next, where they serve only as predecessors.
+    Rows are ordered by time, then by their remaining columns. Those near the end of a slot are copied into the
+    next, where they serve only as predecessors.
     """
+    order = [time, *df.drop(*keys, time).columns]
     length = reach * _SLOT_LENGTHS_PER_REACH
     home = time_slot(time, length)
     reached = time_slot(F.timestamp_micros(F.unix_micros(time) + micros(reach)), length)
-    in_order = Window.partitionBy(*keys, "_slot").orderBy(time, tie_break)
+    in_order = Window.partitionBy(*keys, "_slot").orderBy(*order)
     return (
         df.withColumn("_slot", F.explode(F.sequence(home, reached)))
-        .withColumn("previous", F.lag(F.struct(time, tie_break)).over(in_order))
+        .withColumn("previous", F.lag(F.struct(*order)).over(in_order))
         .where((F.col("_slot") == home) & _within(f"previous.{time}", time, reach))
         .drop("_slot")
     )

@@ -29,9 +29,29 @@ def full_refresh(raw: RawFolder, warehouse: Warehouse, year: int = AGE_YEAR) ->
     """
     raw.require_all_feeds(warehouse.spark)
     landed = _bronze_layer(raw, warehouse)
-    cleaned, quarantine = _silver_layer(landed, warehouse, year)
-    marts = _gold_layer(landed, cleaned, warehouse)
-    layers = {"bronze": landed, "quarantine": {"transactions": quarantine}, "silver": cleaned, "gold": marts}
+    feeds = silver.TransactionFeeds(
+        landed["raw_txns"].withColumnRenamed("source_file", "file_name"),
+        landed["txn_updates"],
+        landed["accounts"],
+        landed["fraud_labels"],
+    )
+    txns, customers, loans = run_together(
+        warehouse.spark,
+        [
+            lambda: silver.load_transactions(feeds, warehouse),
+            lambda: silver.load_customers(landed["bank_customers"].drop("ingest_ts"), warehouse, year),
+            lambda: silver.load_loans(landed["loans"].drop("ingest_ts"), warehouse),
+        ],
+    )
+    cleaned = {"transactions": txns.silver, "customers": customers, "loans": loans}
+    marts, _ = run_together(
+        warehouse.spark,
+        [
+            lambda: _gold_layer(landed, cleaned, warehouse),
+            lambda: warehouse.record("audit", "transactions", audit.silver_audit(feeds, txns)),
+        ],
+    )
+    layers = {"bronze": landed, "quarantine": {"transactions": txns.quarantine}, "silver": cleaned, "gold": marts}
     return union_all(
         _control_row(layer, name, rows) for layer, datasets in layers.items() for name, rows in datasets.items()
     )
@@ -50,25 +70,6 @@ def _bronze_layer(raw: RawFolder, warehouse: Warehouse) -> Datasets:
     return {"raw_txns": raw_txns, "txn_updates": txn_updates, **master_data}
 
 
-def _silver_layer(landed: Datasets, warehouse: Warehouse, year: int) -> tuple[Datasets, DataFrame]:
-    feeds = silver.TransactionFeeds(
-        landed["raw_txns"].withColumnRenamed("source_file", "file_name"),
-        landed["txn_updates"],
-        landed["accounts"],
-        landed["fraud_labels"],
-    )
-    txns, customers, loans = run_together(
-        warehouse.spark,
-        [
-            lambda: silver.load_transactions(feeds, warehouse),
-            lambda: silver.load_customers(landed["bank_customers"].drop("ingest_ts"), warehouse, year),
-            lambda: silver.load_loans(landed["loans"].drop("ingest_ts"), warehouse),
-        ],
-    )
-    warehouse.record("audit", "transactions", audit.silver_audit(feeds, txns))
-    return {"transactions": txns.silver, "customers": customers, "loans": loans}, txns.quarantine
-
-
 def _gold_layer(landed: Datasets, cleaned: Datasets, warehouse: Warehouse) -> Datasets:
     txns, loans = cleaned["transactions"], cleaned["loans"]
     profiles = gold.customer_profile(cleaned["customers"], landed["accounts"], txns, loans, landed["cards"])

@@ -22,7 +22,8 @@ from tellerhouse.sources.scratch import scratch_folder
 from tellerhouse.sources.tables import write_dataset
 from tellerhouse.sources.versioned import VersionedTable
 
-_SILVER_PARTITIONS = {"transactions": "posting_date"}
+# The silver tables, and the column by which each is divided.
+SILVER_TABLES = {"transactions": "posting_date", "customers": None, "loans": None}
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,18 @@ class Warehouse:
         """An empty warehouse in scratch space, whose namespaces no other run uses."""
         return cls(spark, scratch_folder(spark, "warehouse"), f"_{uuid4().hex}")
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str, namespace_suffix: str = "") -> "Warehouse":
+        """A warehouse that has been loaded, with its published tables made known to this session's catalog."""
+        if not files.exists(spark, root):
+            raise FileNotFoundError(f"There is no warehouse at {root}")
+        warehouse = cls(spark, root, namespace_suffix)
+        for layer in files.list_names(spark, f"{root}/catalog"):
+            location = warehouse._create_namespace(layer)
+            for table in files.list_names(spark, location):
+                catalog.attach_table(spark, warehouse.namespace(layer), table, f"{location}/{table}")
+        return warehouse
+
     def bronze_path(self, feed: str) -> str:
         """The folder of a feed's bronze dataset."""
         return f"{self.root}/bronze/{feed}"
@@ -48,8 +61,8 @@ class Warehouse:
         return f"{self.root}/quarantine/transactions"
 
     def silver(self, table: str) -> VersionedTable:
-        """A silver table: ``transactions``, ``customers`` or ``loans``."""
-        return VersionedTable(self.spark, f"{self.root}/silver/{table}", _SILVER_PARTITIONS.get(table))
+        """One of the :data:`SILVER_TABLES`."""
+        return VersionedTable(self.spark, f"{self.root}/silver/{table}", SILVER_TABLES[table])
 
     def namespace(self, layer: str) -> str:
         """The catalog namespace of a layer."""
@@ -57,20 +70,9 @@ class Warehouse:
 
     def publish(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a catalog table, creating its layer's namespace if need be, and read it back by name."""
-        location = f"{self.root}/catalog/{layer}"
-        catalog.create_namespace(self.spark, self.namespace(layer), location)
+        location = self._create_namespace(layer)
         return catalog.publish_table(rows, self.namespace(layer), table, f"{location}/{table}")
 
-    def attach(self) -> None:
-        """Make the published tables known to a session whose catalog has not seen them yet."""
-        if not files.exists(self.spark, self.root):
-            raise FileNotFoundError(f"There is no warehouse at {self.root}")
-        for layer in files.list_names(self.spark, f"{self.root}/catalog"):
-            location = f"{self.root}/catalog/{layer}"
-            catalog.create_namespace(self.spark, self.namespace(layer), location)
-            for table in files.list_names(self.spark, location):
-                catalog.attach_table(self.spark, self.namespace(layer), table, f"{location}/{table}", None)
-
     def inventory(self, *layers: str) -> DataFrame:
         """What the catalog says about the columns and sizes of the tables in these layers."""
         listed = catalog.inventory(self.spark, map(self.namespace, layers))
@@ -88,3 +90,9 @@ class Warehouse:
     def figures(self) -> DataFrame:
         """The control figures that the last load of each dataset recorded."""
         return self.spark.read.parquet(f"{self.root}/figures", recursiveFileLookup=True)
+
+    def _create_namespace(self, layer: str) -> str:
+        """Create a layer's namespace unless it exists, and return its folder."""
+        location = f"{self.root}/catalog/{layer}"
+        catalog.create_namespace(self.spark, self.namespace(layer), location)
+        return location

@@ -1,9 +1,11 @@
 """Checks on the daily transaction files and their corrections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerhouse.functions.columns import fingerprint
+from tellerhouse.functions.columns import fingerprint, most_frequent
 from tellerhouse.functions.money import ratio, total
 from tellerhouse.functions.times import delivery_date, parse_timestamp, utc_date
 from tellerhouse.operators.joins import lookup, prefilter
@@ -19,6 +21,31 @@ def daily_column_profile(raw_txns: DataFrame) -> DataFrame:
     return profile_columns(with_ingest_date(raw_txns, "file_name"), TXN_COLUMNS, group_by=["ingest_date"])
 
 
+def value_drift(raw_txns: DataFrame, codes: Sequence[str] = ("channel", "txn_type", "status", "currency")) -> DataFrame:
+    """How far each day's delivery is from the whole feed in its mix of codes and of amounts' orders of magnitude.
+
+    ``drift`` is the share of the day's rows that would have to change value for the mixes to agree, from 0 to 1.
+    ``most_grown`` is the value, null included, that is most over-represented that day.
+    """
+    magnitude = F.floor(F.log10(F.greatest(F.abs("amount"), F.lit(1))))
+    described = with_ingest_date(raw_txns, "file_name").select(
+        "ingest_date", *codes, F.when(F.col("amount").isNotNull(), F.concat(F.lit("1e"), magnitude)).alias("amount")
+    )
+    cells = described.unpivot("ingest_date", None, "column_name", "value")
+    daily = materialize(cells.groupBy("ingest_date", "column_name", "value").count())
+
+    def with_rows(counts: DataFrame, name: str, *group: str) -> DataFrame:
+        totals = daily.groupBy(F.struct(*group).alias("group")).agg(F.sum("count").alias(name))
+        return counts.join(totals, F.struct(*group) == F.col("group")).drop("group")
+
+    shares = with_rows(daily, "row_count", "ingest_date", "column_name")
+    shares = with_rows(with_rows(shares, "value_rows", "column_name", "value"), "feed_rows", "column_name")
+    excess = F.col("count") / F.col("row_count") - F.col("value_rows") / F.col("feed_rows")
+    return shares.groupBy("ingest_date", "column_name", "row_count").agg(
+        F.sum(F.greatest(excess, F.lit(0.0))).alias("drift"), most_frequent("value", excess).alias("most_grown")
+    )
+
+
 def conflicting_copies(raw_txns: DataFrame) -> DataFrame:
     """The transactions that were resent with different content, and the columns in which their copies differ.
 

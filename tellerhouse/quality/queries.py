@@ -1,10 +1,12 @@
 """The feed checks run over a folder of Parquet tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerhouse.operators.joins import union_all
-from tellerhouse.quality import deliveries, keys
-from tellerhouse.schemas import FEEDS, TABLES
+from tellerhouse.quality import deliveries, keys, master_data
+from tellerhouse.schemas import FEEDS
 from tellerhouse.sources.tables import read_table, read_tables
 
 
@@ -18,7 +20,7 @@ def feed_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key that points from one feed to nothing in another, as a work list for the source systems."""
     linked = {name for link in keys.FOREIGN_KEYS for name in (*link.feeds, *link.parents)}
-    tables = {name: read_table(spark, data_dir, name) for name in TABLES if name in linked}
+    tables = {name: read_table(spark, data_dir, name) for name in linked}
     return union_all(keys.orphan_keys(tables, link) for link in keys.FOREIGN_KEYS)
 
 
@@ -27,6 +29,19 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.daily_column_profile(read_table(spark, data_dir, "raw_txns"))
 
 
+def feed_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's mix of codes and amounts is from the usual one, to spot a changed source system."""
+    return deliveries.value_drift(read_table(spark, data_dir, "raw_txns"))
+
+
+def master_data_violations(spark: SparkSession, data_dir: str, as_of: date = date(2026, 1, 31)) -> DataFrame:
+    """The customers, accounts, loans and cards whose records cannot be right, with the rule that each breaks."""
+    return union_all(
+        master_data.violations(feed, read_table(spark, data_dir, feed), checks)
+        for feed, checks in master_data.plausibility_rules(as_of).items()
+    )
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions whose copies differ, so that deduplication discards information."""
     return deliveries.conflicting_copies(read_table(spark, data_dir, "raw_txns"))

@@ -1,4 +1,7 @@
-"""Publishing tables in the session's catalog, finding out what it holds, and running SQL over named datasets."""
+"""Publishing tables in the session's catalog, finding out what it holds, and running SQL over named datasets.
+
+Locations are made absolute first, since the catalog would take a relative one to lie in its own default folder.
+"""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -7,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerhouse.sources.files import qualified
+
 _INVENTORY = (
     "namespace_name string, table_name string, column_name string, column_no int, data_type string, row_count bigint"
 )
@@ -22,7 +27,7 @@ def _literal(text: str) -> str:
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     """Create a namespace unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {_literal(qualified(spark, location))}")
 
 
 def scan_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
@@ -32,17 +37,20 @@ def scan_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
 
 def publish_table(df: DataFrame, namespace: str, table: str, location: str) -> DataFrame:
     """Store rows at ``location`` as a catalog table, replacing any earlier one, and read them back by name."""
-    df.write.saveAsTable(_quoted(namespace, table), format="parquet", mode="overwrite", path=location)
-    return scan_table(df.sparkSession, namespace, table)
+    spark = df.sparkSession
+    df.write.saveAsTable(_quoted(namespace, table), "parquet", mode="overwrite", path=qualified(spark, location))
+    return scan_table(spark, namespace, table)
 
 
-def attach_table(spark: SparkSession, namespace: str, table: str, location: str, schema: StructType | None) -> None:
+def attach_table(
+    spark: SparkSession, namespace: str, table: str, location: str, schema: StructType | None = None
+) -> None:
     """Give existing Parquet files a catalog name. They are neither copied nor owned by the catalog."""
     name = _quoted(namespace, table)
     if spark.catalog.tableExists(name):
         spark.catalog.refreshTable(name)
     else:
-        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+        spark.catalog.createTable(name, path=qualified(spark, location), source="parquet", schema=schema)
 
 
 def list_namespaces(spark: SparkSession) -> DataFrame:
