@@ -1,11 +1,20 @@
-"""Exact column statistics."""
+"""Describing a frame's columns, with exact statistics."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def column_listing(df: DataFrame) -> Column:
+    """Generator: one row per column of ``df``, with its ``column_name``, ``column_no`` from 1 and ``data_type``."""
+    columns = [
+        F.struct(F.lit(name.lower()), F.lit(position), F.lit(data_type))
+        for position, (name, data_type) in enumerate(df.dtypes, start=1)
+    ]
+    return F.inline(F.array(*columns)).alias("column_name", "column_no", "data_type")
+
+
 def profile_columns(df: DataFrame, columns: Sequence[str], group_by: Sequence[str] = ()) -> DataFrame:
     """One row per group and column: its rows, nulls, blanks, distinct values and longest text.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.operators.figures import value_counts
 from tellerhouse.operators.joins import union_all
-from tellerhouse.operators.profile import profile_columns
+from tellerhouse.operators.profile import column_listing, profile_columns
 from tellerhouse.plans.warehouse import Warehouse
 from tellerhouse.schemas import FEEDS, MASTER_FEEDS
 from tellerhouse.session import run_together
@@ -90,13 +90,6 @@ def _land(rows: DataFrame, feed: str, warehouse: Warehouse, loaded_at: datetime
 
 
 def _describe(feed: str, rows: DataFrame) -> DataFrame:
-    position = F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int")
-    return profile_columns(rows, rows.columns).select(
-        F.lit(feed).alias("feed"),
-        "column_name",
-        position.alias("column_no"),
-        F.element_at(F.lit([data_type for _, data_type in rows.dtypes]), position).alias("data_type"),
-        "row_count",
-        "null_count",
-        "distinct_count",
-    )
+    declared = rows.sparkSession.range(1).select(F.lit(feed).alias("feed"), column_listing(rows))
+    profile = profile_columns(rows, rows.columns).select("column_name", "row_count", "null_count", "distinct_count")
+    return declared.join(profile, "column_name", "left").select(*declared.columns, *profile.columns[1:]).fillna(0)

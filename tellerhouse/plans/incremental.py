@@ -85,8 +85,8 @@ class IncrementalLoad:
         """The copies that no correction and no earlier file beats. ``displaces`` marks those that beat a later one."""
         if not self._journal.exists():
             return firsts.withColumn("displaces", F.lit(False))
-        # A correction outranks every file, as the empty name does.
-        rank = F.when(F.col("record_source") == CORRECTION, "").otherwise(F.col("file_name"))
+        # A correction with an id outranks every file, as the empty name does.
+        rank = F.when(F.col("record_source") == ORIGINAL, F.col("file_name")).when(F.col("txn_id").isNotNull(), "")
         holders = self._journal.read().groupBy(F.col("txn_id").alias("held_id")).agg(F.min(rank).alias("held_by"))
         return (
             firsts.join(holders, F.col("txn_id").eqNullSafe(F.col("held_id")), "left")

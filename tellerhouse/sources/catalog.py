@@ -4,12 +4,13 @@ Locations are made absolute first, since the catalog would take a relative one t
 """
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tellerhouse.operators.joins import union_all
+from tellerhouse.operators.profile import column_listing
 from tellerhouse.sources.files import qualified
 
 _INVENTORY = (
@@ -67,14 +68,10 @@ def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
 def describe_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """One row per column of a catalog table, with its position and type and the table's row count."""
     rows = scan_table(spark, namespace, table)
-    columns = [
-        F.struct(F.lit(name.lower()), F.lit(position), F.lit(data_type))
-        for position, (name, data_type) in enumerate(rows.dtypes, start=1)
-    ]
     return rows.agg(F.count("*").alias("row_count")).select(
         F.lit(namespace).alias("namespace_name"),
         F.lit(table.lower()).alias("table_name"),
-        F.inline(F.array(*columns)).alias("column_name", "column_no", "data_type"),
+        column_listing(rows),
         "row_count",
     )
 
@@ -87,7 +84,7 @@ def inventory(spark: SparkSession, namespaces: Iterable[str]) -> DataFrame:
         for (namespace,) in found.collect()
         for (table,) in list_tables(spark, namespace).collect()
     ]
-    return reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], _INVENTORY)
+    return union_all(tables) if tables else spark.createDataFrame([], _INVENTORY)
 
 
 def run_sql(spark: SparkSession, statement: str, datasets: Mapping[str, DataFrame]) -> DataFrame:

@@ -21,9 +21,9 @@ _STATE_DEFAULTS = {
 }
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, max_batch_size: str | None = None) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream; ``max_batch_size`` is a size such as ``64g``."""
-    limits = {"maxBytesPerTrigger": max_batch_size} if max_batch_size else {}
+def file_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that appear in a folder, as a stream. A backlog is cut into batches of ``batch_bytes``."""
+    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return spark.readStream.schema(schema).options(**limits).parquet(folder)
 
 
