@@ -12,7 +12,7 @@ from tellerhouse.functions.money import mean_amount, percentage, ratio, total
 from tellerhouse.operators.running import running_totals
 from tellerhouse.plans.gold import loan_summary
 from tellerhouse.schemas import MONEY_TOTAL
-from tellerhouse.sources.scratch import materialize_measured
+from tellerhouse.sources.scratch import materialize
 
 _RUNOFF_AMOUNTS = ("interest_due", "principal_repaid", "closing_balance")
 # A yearly rate in hundredths of a percent, divided by this, is the rate for one month.
@@ -56,20 +56,20 @@ def exposure_ranking(loans: DataFrame, cards: DataFrame) -> DataFrame:
     def exposures(products: DataFrame, amount: str) -> DataFrame:
         return products.where(rules.is_active() & (F.col(amount) > 0)).select("customer_id", amount).dropna()
 
-    borrowers, book = materialize_measured(
+    borrowers = materialize(
         exposures(loans, "outstanding")
         .unionByName(exposures(cards, "credit_limit"), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(total("outstanding").alias("loan_exposure"), total("credit_limit").alias("card_exposure"))
-        .withColumn("exposure", (F.col("loan_exposure") + F.col("card_exposure")).cast(MONEY_TOTAL)),
-        F.sum("exposure").cast("double"),
+        .withColumn("exposure", (F.col("loan_exposure") + F.col("card_exposure")).cast(MONEY_TOTAL))
     )
+    book = borrowers.agg(F.sum("exposure")).scalar()
     ranked = running_totals(
         borrowers.withColumn("descending", -F.col("exposure")),
         order_by=["descending", "customer_id"],
         totals={"place": F.lit(1), "so_far": F.col("exposure")},
     )
-    return ranked.select(*borrowers.columns, "place", ratio("so_far", F.lit(book)).alias("cumulative_share"))
+    return ranked.select(*borrowers.columns, "place", ratio("so_far", book).alias("cumulative_share"))
 
 
 def debt_service(loans: DataFrame, cashflow: DataFrame, limit: float = 0.5) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tellerhouse.functions import rules
 from tellerhouse.functions.money import divide_half_up, ratio, total
 from tellerhouse.functions.times import local_date
+from tellerhouse.operators.joins import lookup
 from tellerhouse.operators.running import quantile_scores
 from tellerhouse.schemas import MONEY, MONEY_TOTAL
 from tellerhouse.sources.scratch import materialize
@@ -114,7 +115,7 @@ def insured_deposits(accounts: DataFrame, limit: int = 500_000) -> DataFrame:
     deposits = F.sum("part")
     insured = F.least(deposits, F.lit(limit))
     return (
-        holdings.join(parts, "account_id")
+        lookup(holdings, parts, "account_id", "inner", keys_like=accounts)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("account_count"),

@@ -13,7 +13,7 @@ from tellerhouse.operators.joins import lookup
 from tellerhouse.operators.lookback import Lookback
 from tellerhouse.operators.temporal import asof_join, close_successors
 from tellerhouse.schemas import MONEY_TOTAL
-from tellerhouse.sources.scratch import materialize, materialize_measured
+from tellerhouse.sources.scratch import materialize
 
 # The channels on which a card is physically present, and those on which a merchant sees its details.
 CARD_PRESENT_CHANNELS = ("POS", "ATM")
@@ -99,14 +99,14 @@ def compromise_points(txns: DataFrame, fraud_labels: DataFrame, days: int = 30,
         .dropna()
     )
     led_up_to_fraud = F.datediff("defrauded_on", local_date("txn_ts")).between(1, days)
-    merchants, rate = materialize_measured(
+    merchants = materialize(
         lookup(visits, victims, "account_id")
         .groupBy("merchant", "account_id")
         .agg(F.bool_or(led_up_to_fraud).alias("is_victim"))
         .groupBy("merchant")
-        .agg(F.count("*").alias("accounts"), F.count_if("is_victim").alias("victims")),
-        F.zeroifnull(F.try_divide(F.sum("victims"), F.sum("accounts"))),
+        .agg(F.count("*").alias("accounts"), F.count_if("is_victim").alias("victims"))
     )
+    rate = merchants.agg(F.sum("victims") / F.sum("accounts")).scalar()
     expected = F.col("accounts") * rate
     z_score = F.try_divide(F.col("victims") - expected, F.sqrt(expected * (1 - rate)))
     suspects = merchants.where(F.col("victims") >= min_victims)

@@ -15,7 +15,7 @@ from tellerhouse.functions.times import local_date, start_of_day
 from tellerhouse.models.classifier import Classifier
 from tellerhouse.models.features import coarse, log_size
 from tellerhouse.session import run_together
-from tellerhouse.sources.scratch import materialize, materialize_counted
+from tellerhouse.sources.scratch import materialize
 
 _INACTIVITY_FEATURES = ("activity", "spending", "weeks_idle", "accounts_used")
 _CLUSTERING_SEEDS = (1, 2, 3)
@@ -77,8 +77,8 @@ def channel_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     Most customers share their profile with many others, so the fit runs over the distinct ones, weighted. K-means
     can settle on a poor start, so several are tried and the tightest result is kept.
     """
-    profiles, customers = materialize_counted(profiles)
-    if not customers:
+    profiles = materialize(profiles)
+    if profiles.isEmpty():
         return profiles.withColumn("segment_no", F.lit(0))
     position = array_to_vector(F.col("shares"))
     distinct = materialize(profiles.groupBy("shares").count()).withColumn("position", position)

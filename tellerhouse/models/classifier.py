@@ -10,7 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.sources.scratch import materialize_measured
+from tellerhouse.operators.figures import measure
+from tellerhouse.sources.scratch import materialize
 
 _HASHED_FEATURES = 2**11
 _MAX_ITERATIONS = 40
@@ -41,7 +42,7 @@ class Classifier:
         prior = examples.sparkSession.range(0, classes, numPartitions=1).select(
             F.col("id").cast("double").alias("label"), F.lit(1).alias("weight")
         )
-        training, size = materialize_measured(weighted.unionByName(prior, allowMissingColumns=True), F.sum("weight"))
+        training = materialize(weighted.unionByName(prior, allowMissingColumns=True))
         hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="_features")
         regression = LogisticRegression(
             featuresCol="_features",
@@ -49,7 +50,7 @@ class Classifier:
             probabilityCol="_probabilities",
             rawPredictionCol="_margins",
             predictionCol="_class",
-            regParam=shrinkage / size,
+            regParam=shrinkage / measure(training, F.sum("weight")),
             standardization=False,
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,

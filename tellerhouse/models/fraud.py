@@ -10,7 +10,7 @@ from tellerhouse.functions.times import local_hour, start_of_day
 from tellerhouse.models.classifier import Classifier
 from tellerhouse.models.features import coarse, log_size
 from tellerhouse.operators.joins import lookup
-from tellerhouse.sources.scratch import materialize_measured
+from tellerhouse.sources.scratch import materialize
 
 _DAYTIME_HOURS = (6, 22)
 # An account number begins with letters that tell this bank, another bank and a merchant apart.
@@ -71,22 +71,13 @@ def anomaly_scores(txns: DataFrame) -> DataFrame:
     """
     timed = txns.dropna(subset=["txn_id", "txn_ts"])
     size = log_size("amount")
-    habits, bank = materialize_measured(
-        timed.groupBy("account_id").agg(
-            F.count("*").alias("txns"),
-            F.count(size).alias("sizes"),
-            F.sum(size).alias("size_sum"),
-            (F.var_pop(size) * F.count(size)).alias("size_scatter"),
-            F.min(F.unix_seconds("txn_ts")).alias("first_second"),
-            F.max(F.unix_seconds("txn_ts")).alias("last_second"),
-        ),
-        F.array(
-            F.try_divide(F.sum("size_sum"), F.sum("sizes")),
-            (F.sum("size_scatter") + 1) / (F.sum("sizes") + 1),
-            F.max("last_second") - F.min("first_second") + 1,
-        ),
+    habits = materialize(_account_habits(timed))
+    bank = habits.agg(
+        F.try_divide(F.sum("size_sum"), F.sum("sizes")),
+        (F.sum("size_scatter") + 1) / (F.sum("sizes") + 1),
+        F.max("last_second") - F.min("first_second") + 1,
     )
-    usual_size, size_variance, period = (F.lit(value).cast("double") for value in bank)
+    usual_size, size_variance, period = (F.lit(value).cast("double") for value in bank.first())
 
     habit = (F.col("size_sum") + usual_size * _HABIT_FORMING_TXNS) / (F.col("sizes") + _HABIT_FORMING_TXNS)
     excess = F.greatest(size - F.coalesce(habit, usual_size), F.lit(0.0))
@@ -100,6 +91,18 @@ def anomaly_scores(txns: DataFrame) -> DataFrame:
     return rows.groupBy("txn_id").agg(F.max(sum(map(F.zeroifnull, surprises))).alias("anomaly_score"))
 
 
+def _account_habits(txns: DataFrame) -> DataFrame:
+    size = log_size("amount")
+    return txns.groupBy("account_id").agg(
+        F.count("*").alias("txns"),
+        F.count(size).alias("sizes"),
+        F.sum(size).alias("size_sum"),
+        (F.var_pop(size) * F.count(size)).alias("size_scatter"),
+        F.min(F.unix_seconds("txn_ts")).alias("first_second"),
+        F.max(F.unix_seconds("txn_ts")).alias("last_second"),
+    )
+
+
 def _hour_surprise(txns: DataFrame) -> Column:
     hour = local_hour("txn_ts")
     counts = dict(txns.groupBy(hour).count().collect())

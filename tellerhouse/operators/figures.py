@@ -1,9 +1,17 @@
-"""Control figures in one shape, ``metric``, ``label`` and ``figure``, so that any of them can be stacked."""
+"""Figures about a whole frame. Control figures share the columns ``metric``, ``label`` and ``figure``."""
+
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def measure(df: DataFrame, aggregate: Column) -> Any:
+    """The value of one aggregate over all rows, computed now."""
+    (value,) = df.agg(aggregate).first()
+    return value
+
+
 def overall(df: DataFrame, **aggregates: Column) -> DataFrame:
     """One figure with a null label per named aggregate, all taken in one pass."""
     row = df.agg(*[value.cast("bigint").alias(metric) for metric, value in aggregates.items()])

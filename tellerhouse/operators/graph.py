@@ -7,18 +7,19 @@ executor costs one iteration at most. Nothing stops at a fixed depth unless it s
 
 from datetime import timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.money import ratio
 from tellerhouse.functions.times import micros, time_slot
+from tellerhouse.operators.figures import measure
 from tellerhouse.operators.joins import lookup, union_all
 from tellerhouse.operators.skew import Salting
 from tellerhouse.session import shuffle_partitions
-from tellerhouse.sources.scratch import materialize, materialize_counted, materialize_measured
+from tellerhouse.sources.scratch import cached, materialize
 
 _LEVELS_BETWEEN_PRUNING = 4
+_TABLES_PER_PLAN = 32
 
 
 def _at_both_ends(links: DataFrame, values: DataFrame) -> DataFrame:
@@ -29,6 +30,11 @@ def _at_both_ends(links: DataFrame, values: DataFrame) -> DataFrame:
     return joined
 
 
+def _gathered(tables: list[DataFrame], latest: DataFrame) -> list[DataFrame]:
+    """A search's levels with one more. Many are merged into one table, so that depth does not lengthen the plans."""
+    return [*tables, latest] if len(tables) < _TABLES_PER_PLAN else [materialize(union_all(tables)), latest]
+
+
 def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each pair of different nodes once, the lesser as ``src``."""
     pairs = links.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"))
@@ -43,11 +49,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant factor each time, so even a long chain takes a logarithmic number of iterations.
     """
     contractions: list[DataFrame] = []
-    edges, remaining = materialize_counted(_undirected(links, "src", "dst"))
-    while remaining:
+    edges = materialize(_undirected(links, "src", "dst"))
+    while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        edges, remaining = materialize_counted(_undirected(_at_both_ends(edges, leaders), "src_value", "dst_value"))
+        edges = materialize(_undirected(_at_both_ends(edges, leaders), "src_value", "dst_value"))
 
     labels = edges.toDF("node", "component")
     for leaders in reversed(contractions):
@@ -72,20 +78,18 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     The search is breadth-first from all sources at once. Every few levels the links into settled nodes are dropped,
     so the long tail of a deep graph works on the little that is left of it.
     """
-    seeds = sources.toDF("node").distinct()
-    frontier, size = materialize_counted(seeds.withColumn("source", F.col("node")))
+    frontier = materialize(sources.toDF("node").distinct().withColumns({"hops": F.lit(0), "source": F.col("node")}))
     levels, unpruned = [frontier], [frontier]
-    while size:
+    while not frontier.isEmpty():
         settled = union_all(unpruned).select(F.col("node").alias("dst"))
         if len(unpruned) == _LEVELS_BETWEEN_PRUNING:
             links, unpruned = materialize(lookup(links, settled, "dst", "left_anti")), []
         followed = lookup(links, frontier.withColumnRenamed("node", "src"), "src", "inner")
-        reached = followed.groupBy("dst").agg(F.min("source").alias("source"))
+        reached = followed.groupBy("dst").agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
         unseen = reached.join(settled, "dst", "left_anti") if unpruned else reached
-        frontier, size = materialize_counted(unseen.withColumnRenamed("dst", "node"))
-        levels.append(frontier)
-        unpruned.append(frontier)
-    return union_all(level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels))
+        frontier = materialize(unseen.withColumnRenamed("dst", "node"))
+        levels, unpruned = _gathered(levels, frontier), [*unpruned, frontier]
+    return union_all(levels)
 
 
 def timed_trails(moves: DataFrame, starts: DataFrame, gap: timedelta) -> DataFrame:
@@ -98,21 +102,21 @@ def timed_trails(moves: DataFrame, starts: DataFrame, gap: timedelta) -> DataFra
     of that slot and the next. A busy node therefore never pairs all its arrivals with all its departures.
     """
     departures = moves.select(F.col("src").alias("node"), time_slot("ts", gap).alias("slot"), "dst", "ts")
-    frontier, size = materialize_counted(starts.select("origin", "node", "ts").distinct())
+    frontier = materialize(starts.select("origin", "node", "ts", F.lit(1).alias("hops")).distinct())
     levels = [frontier]
-    while size:
+    while not frontier.isEmpty():
         waiting = (
-            frontier.groupBy("origin", "node", time_slot("ts", gap).alias("arrival_slot"))
+            frontier.groupBy("origin", "node", "hops", time_slot("ts", gap).alias("arrival_slot"))
             .agg(F.min(F.unix_micros("ts")).alias("since"), F.max(F.unix_micros("ts") + micros(gap)).alias("until"))
             .withColumn("slot", F.explode(F.array("arrival_slot", F.col("arrival_slot") + 1)))
         )
         onward = departures.join(waiting, ["node", "slot"]).where(
             F.unix_micros("ts").between(F.col("since") + 1, F.col("until"))
         )
-        arrivals = onward.select("origin", F.col("dst").alias("node"), "ts")
-        frontier, size = materialize_counted(arrivals.distinct().join(union_all(levels), arrivals.columns, "left_anti"))
-        levels.append(frontier)
-    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels, start=1))
+        arrivals = onward.select("origin", F.col("dst").alias("node"), "ts", (F.col("hops") + 1).alias("hops"))
+        frontier = materialize(arrivals.distinct().join(union_all(levels), ["origin", "node", "ts"], "left_anti"))
+        levels = _gathered(levels, frontier)
+    return union_all(levels)
 
 
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -123,8 +127,8 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     partitioned and sorted once; after that, only one number per node moves in each iteration.
     """
     ends = links.select(F.posexplode(F.array("src", "dst")).alias("is_dst", "node"))
-    nodes, node_count = materialize_counted(ends.groupBy("node").agg(F.sum("is_dst").alias("in_degree")))
-    node_count = max(node_count, 1)
+    nodes = materialize(ends.groupBy("node").agg(F.sum("is_dst").alias("in_degree")))
+    node_count = max(nodes.count(), 1)
 
     salting = Salting.for_rows(links, "src")
     sent = links.groupBy("src").agg(F.sum("weight").alias("sent"))
@@ -134,18 +138,14 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         .select(*salting.on, "dst", (damping * ratio("weight", "sent")).alias("share"))
         .repartition(shuffle_partitions(links.sparkSession), *salting.on)
         .sortWithinPartitions(*salting.on)
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     inflows, even_part = nodes.select("node", F.lit(0.0).alias("inflow")), 1 / node_count
-    try:
+    with cached(shares):
         for _ in range(iterations):
             scored = shares.join(salting.replicate(inflows.withColumnRenamed("node", "src")), salting.on, "left")
             flow = (F.zeroifnull("inflow") + even_part) * F.col("share")
-            gathered = scored.groupBy(F.col("dst").alias("node")).agg(F.sum(flow).alias("inflow"))
-            inflows, flowed = materialize_measured(gathered, F.zeroifnull(F.sum("inflow")))
-            even_part = (1 - flowed) / node_count
-    finally:
-        shares.unpersist()
+            inflows = materialize(scored.groupBy(F.col("dst").alias("node")).agg(F.sum(flow).alias("inflow")))
+            even_part = (1 - measure(inflows, F.zeroifnull(F.sum("inflow")))) / node_count
     score = F.zeroifnull("inflow") + even_part
     return nodes.join(inflows, "node", "left").select("node", "in_degree", score.alias("score"))
 

@@ -52,35 +52,48 @@ class Lookback:
         columns = [*events.columns, *self.totals, "previous_ts", *self.novelties]
         hot = hot_keys(events, self.key)
         if not hot:
-            return self._from_own_rows(events, self.key).select(*columns)
+            return self._for_quiet_keys(events).select(*columns)
         is_hot = F.col(self.key).isin(hot)
-        quiet = self._from_own_rows(events.where(~is_hot), self.key)
-        return quiet.select(*columns).unionByName(self._over_lanes(events.where(is_hot)).select(*columns))
+        quiet, busy = self._for_quiet_keys(events.where(~is_hot)), self._for_hot_keys(events.where(is_hot))
+        return quiet.select(*columns).unionByName(busy.select(*columns))
 
-    def _from_own_rows(self, events: DataFrame, *partition: str) -> DataFrame:
-        """The derived columns as far as each row's own partition can tell."""
-        timeline = Window.partitionBy(*partition).orderBy("_micros")
-        derived = {name: _trailing_sum(value, timeline, micros(span)) for name, (value, span) in self.totals.items()}
-        derived["previous_ts"] = F.max(self.time).over(timeline.rangeBetween(Window.unboundedPreceding, -1))
+    def _for_quiet_keys(self, events: DataFrame) -> DataFrame:
+        rows = self._trailing(events.withColumns({name: value for name, (value, _) in self.totals.items()}), self.key)
         for name, source in self.novelties.items():
-            first_use = F.min(self.time).over(Window.partitionBy(*partition, source))
-            derived[name] = F.when(F.col(source).isNotNull(), F.col(self.time) == first_use)
-        return events.withColumn("_micros", F.unix_micros(self.time)).withColumns(derived)
+            first_use = F.min(self.time).over(Window.partitionBy(self.key, source))
+            rows = rows.withColumn(name, F.when(F.col(source).isNotNull(), F.col(self.time) == first_use))
+        return rows
 
-    def _over_lanes(self, events: DataFrame) -> DataFrame:
+    def _for_hot_keys(self, events: DataFrame) -> DataFrame:
+        """Simultaneous rows share their history, so only one row per instant goes through the lanes."""
         block = time_slot(self.time, _BLOCK)
         laned = events.withColumns({"_block": block, "_lane": F.pmod(block, F.lit(_LANES))})
-        rows = (
-            self._from_own_rows(laned, self.key, "_lane")
+        instants = laned.groupBy(self.key, self.time, "_block", "_lane").agg(
+            *[F.sum(value).alias(name) for name, (value, _) in self.totals.items()]
+        )
+        histories = (
+            self._trailing(instants, self.key, "_lane")
             .join(self._from_other_lanes(laned), [self.key, "_block"])
-            .withColumns({name: F.col(name) + F.col(f"_other_{name}") for name in self.totals})
-            .withColumn("previous_ts", F.greatest("previous_ts", "_previous_block_end"))
+            .select(
+                self.key,
+                self.time,
+                F.greatest("previous_ts", "_previous_block_end").alias("previous_ts"),
+                *[(F.col(name) + F.col(f"_other_{name}")).alias(name) for name in self.totals],
+            )
         )
+        rows = laned.join(histories, [self.key, self.time])
         for name, source in self.novelties.items():
             rows = rows.join(self._first_uses(laned, source), [self.key, "_lane", source], "left")
             rows = rows.withColumn(name, F.col(self.time) == F.col("_first_use")).drop("_first_use")
         return rows
 
+    def _trailing(self, values: DataFrame, *partition: str) -> DataFrame:
+        """Replace each total's value by its trailing sum, and add ``previous_ts``, within the partition alone."""
+        timeline = Window.partitionBy(*partition).orderBy("_micros")
+        sums = {name: _trailing_sum(F.col(name), timeline, micros(span)) for name, (_, span) in self.totals.items()}
+        previous = F.max(self.time).over(timeline.rangeBetween(Window.unboundedPreceding, -1))
+        return values.withColumn("_micros", F.unix_micros(self.time)).withColumns({**sums, "previous_ts": previous})
+
     def _from_other_lanes(self, laned: DataFrame) -> DataFrame:
         """Per block, what the other lanes add. A key's blocks are bounded by the calendar, not by its rows."""
         blocks = laned.groupBy(self.key, "_lane", "_block").agg(

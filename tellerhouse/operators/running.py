@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.skew import even_ranges
-from tellerhouse.sources.scratch import materialize_measured
+from tellerhouse.sources.scratch import materialize
 
 
 def running_totals(
@@ -51,11 +51,8 @@ def quantile_scores(df: DataFrame, measures: Mapping[str, Column], levels: int)
     score steps up are worked out, so no row is ranked or joined. The frame is read more than once.
     """
     values = df.select(*[measure.cast("decimal(38,2)").alias(name) for name, measure in measures.items()])
-    counts, cells = materialize_measured(
-        values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count(),
-        F.zeroifnull(F.sum("count")),
-    )
-    rows = cells // len(measures)
+    counts = materialize(values.unpivot([], list(measures), "measure", "value").groupBy("measure", "value").count())
+    rows = df.count()
     reached = running_totals(counts, ["value"], {"at_most": F.col("count")}, group_by="measure")
     steps = [F.min(F.when(F.col("at_most") * levels >= level * rows, F.col("value"))) for level in range(1, levels)]
     limits = dict(reached.groupBy("measure").agg(F.array(*steps)).collect())

@@ -48,7 +48,7 @@ class IncrementalLoad:
         delivered = {name for (name,) in raw_txns.select("file_name").distinct().collect()}
         known = delivered & self.loaded_files()
         new_files = sorted(delivered - known)
-        if new_files:
+        if new_files or not self._journal.exists():
             fresh = raw_txns.where(~F.col("file_name").isin(sorted(known)))
             winners = self._not_outranked(silver.first_copies(fresh))
             self._journal.append(self._checked(winners, ORIGINAL, delivered_rows=fresh), {"files": new_files})

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,9 +28,19 @@ def build_session(app_name: str = "tellerhouse", settings: Mapping[str, str] | N
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many ways the session splits a shuffle; jobs size their salts and ranges by it."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many ways to split work whose partitions adaptive execution cannot resize.
+
+    That is the session's own setting. On one machine where nobody has chosen it, it is one partition per core.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and on_one_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

@@ -10,8 +10,9 @@ from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from tellerhouse.session import on_one_machine
 
 
 @cache
@@ -24,7 +25,7 @@ def scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write")
     return _single_machine_root()
 
@@ -51,15 +52,3 @@ def materialize(df: DataFrame) -> DataFrame:
     folder = scratch_folder(df.sparkSession, "step")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-def materialize_measured(df: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
-    """Like :func:`materialize`, also giving the value of an aggregate that is taken during the write."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
-
-
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also giving the number of rows."""
-    return materialize_measured(df, F.count("*"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tellerhouse.session import session_settings
+from tellerhouse.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from tellerhouse.sources.versioned import Note, VersionedTable
 
 # State is never expired, so by default it is kept in RocksDB rather than on the executors' heaps.
@@ -50,7 +50,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer(*streams).option("checkpointLocation", f"{self.root}/checkpoint")
-        unset = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(self.spark))}
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         with session_settings(self.spark, unset):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

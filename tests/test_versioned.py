@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tellerhouse.sources import files
-from tellerhouse.sources.scratch import materialize_counted, scratch_root
+from tellerhouse.sources.scratch import materialize, scratch_root
 from tellerhouse.sources.versioned import UnknownSnapshot, VersionedTable
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -72,8 +72,8 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
-    stored, rows = materialize_counted(spark.range(5))
-    assert rows == 5
+    stored = materialize(spark.range(5))
+    assert stored.count() == 5
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
