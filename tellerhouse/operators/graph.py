@@ -57,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = edges.toDF("node", "component")
     for leaders in reversed(contractions):
-        merged = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        merged = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader")
         labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 

@@ -39,13 +39,15 @@ def lookup(
 ) -> DataFrame:
     """Join many rows to a dimension, where one key may hold a large part of the rows.
 
-    A dimension within the broadcast limit is sent to every task. Otherwise the rows of hot and null keys are salted
-    over many tasks, and only the dimension's rows for the hot keys are copied to meet them. ``how`` is ``left``,
-    ``inner``, ``left_semi`` or ``left_anti``. If ``facts`` is costly to compute, pass a cheap frame whose keys are
-    spread in the same way as ``keys_like``.
+    A dimension within the broadcast limit is sent to every task. If both sides exceed it, the rows of hot and null
+    keys are salted over many tasks, and only the dimension's rows for the hot keys are copied to meet them. ``how``
+    is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``facts`` is costly to compute, pass a cheap frame
+    whose keys are spread in the same way as ``keys_like``.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
+    if fits_broadcast(facts):
+        return facts.join(dimension, key, how)
     salting = Salting.for_rows(facts if keys_like is None else keys_like, key)
     return salting.scatter(facts).join(salting.replicate(dimension), salting.on, how).drop("_salt")
 

@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.times import micros, time_slot
-from tellerhouse.operators.skew import hot_keys
+from tellerhouse.operators.skew import even_parts, hot_keys
 
 _CYCLE = timedelta(hours=1)
-_LANES = 360
-_BLOCK = _CYCLE / _LANES
+# Numbers of lanes that cut the cycle into blocks of whole seconds.
+_LANE_COUNTS = (12, 30, 60, 120, 360, 720)
 
 
 def _trailing_sum(value: Column, timeline: WindowSpec, span: int) -> Column:
@@ -66,14 +66,15 @@ class Lookback:
 
     def _for_hot_keys(self, events: DataFrame) -> DataFrame:
         """Simultaneous rows share their history, so only one row per instant goes through the lanes."""
-        block = time_slot(self.time, _BLOCK)
-        laned = events.withColumns({"_block": block, "_lane": F.pmod(block, F.lit(_LANES))})
+        lanes = min(_LANE_COUNTS, key=lambda count: abs(count - even_parts(events)))
+        block = time_slot(self.time, _CYCLE / lanes)
+        laned = events.withColumns({"_block": block, "_lane": F.pmod(block, F.lit(lanes))})
         instants = laned.groupBy(self.key, self.time, "_block", "_lane").agg(
             *[F.sum(value).alias(name) for name, (value, _) in self.totals.items()]
         )
         histories = (
             self._trailing(instants, self.key, "_lane")
-            .join(self._from_other_lanes(laned), [self.key, "_block"])
+            .join(self._from_other_lanes(laned, _CYCLE / lanes), [self.key, "_block"])
             .select(
                 self.key,
                 self.time,
@@ -94,7 +95,7 @@ class Lookback:
         previous = F.max(self.time).over(timeline.rangeBetween(Window.unboundedPreceding, -1))
         return values.withColumn("_micros", F.unix_micros(self.time)).withColumns({**sums, "previous_ts": previous})
 
-    def _from_other_lanes(self, laned: DataFrame) -> DataFrame:
+    def _from_other_lanes(self, laned: DataFrame, block: timedelta) -> DataFrame:
         """Per block, what the other lanes add. A key's blocks are bounded by the calendar, not by its rows."""
         blocks = laned.groupBy(self.key, "_lane", "_block").agg(
             F.max(self.time).alias("_end"), *[F.sum(value).alias(name) for name, (value, _) in self.totals.items()]
@@ -103,7 +104,7 @@ class Lookback:
         own_lane = Window.partitionBy(self.key, "_lane").orderBy("_block")
 
         def elsewhere(name: str, span: timedelta) -> Column:
-            everywhere, here = (_trailing_sum(F.col(name), lanes, span // _BLOCK) for lanes in (every_lane, own_lane))
+            everywhere, here = (_trailing_sum(F.col(name), lanes, span // block) for lanes in (every_lane, own_lane))
             return (everywhere - here).alias(f"_other_{name}")
 
         return blocks.select(

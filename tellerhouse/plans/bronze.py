@@ -62,7 +62,7 @@ def land_transactions(raw: RawFolder, warehouse: Warehouse, loaded_at: datetime
     """Replace the bronze transactions, with one folder per ingest date, and return the stored rows."""
     feed = with_source_file(raw.read(warehouse.spark, "raw_txns"))
     rows = with_ingest_ts(with_ingest_date(feed, "source_file"), loaded_at)
-    stored = store_dataset(rows, warehouse.bronze_path("raw_txns"), partition_by="ingest_date")
+    stored = store_dataset(rows, warehouse.bronze_path("raw_txns"), "ingest_date")
     warehouse.report("bronze", "raw_txns", stored, value_counts(stored, "ingest_date"))
     return stored
 

@@ -67,9 +67,10 @@ class IncrementalLoad:
 
     def catch_up(self) -> None:
         """Merge into silver and quarantine every delivery of the journal that they do not hold yet."""
+        with_source = (*silver.QUARANTINE_COLUMNS, "record_source")
         followers = [
             partial(self._follow_journal, self.silver, silver.accepted),
-            partial(self._follow_journal, self.quarantine, lambda checked: silver.rejected(checked, "record_source")),
+            partial(self._follow_journal, self.quarantine, partial(silver.rejected, columns=with_source)),
         ]
         run_together(self._spark, followers)
 

@@ -61,11 +61,9 @@ def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the quarantine alone, which takes no fraud labels; return the stored rows."""
+    """Load the quarantine alone; return the stored rows."""
     raw_txns, txn_updates, accounts = read_tables(spark, data_dir, "raw_txns", "txn_updates", "accounts")
-    current = silver.apply_corrections(silver.first_copies(raw_txns), txn_updates)
-    rejects = silver.validate(current, accounts, keys_like=raw_txns).dropna(subset="bad_reason")
-    return silver.load_quarantine(rejects.select(*silver.QUARANTINE_COLUMNS), Warehouse.temporary(spark))
+    return silver.load_quarantine(silver.rejects(raw_txns, txn_updates, accounts), Warehouse.temporary(spark))
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +79,13 @@ def silver_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control figures of the silver load."""
     feeds = TransactionFeeds.in_folder(spark, data_dir)
-    return audit.silver_audit(feeds, silver.split_transactions(feeds))
+    return audit.silver_audit(feeds, silver.split_transactions(feeds, ["txn_id", "status", "is_fraud"]))
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and money at each stage of the silver load; fails unless they balance."""
     feeds = TransactionFeeds.in_folder(spark, data_dir)
-    return audit.reconcile(feeds, silver.split_transactions(feeds))
+    return audit.reconcile(feeds, silver.split_transactions(feeds, ["amount"]))
 
 
 def gold_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +129,9 @@ def sql_over_marts(spark: SparkSession, data_dir: str, statement: str = LOAN_STR
 
 def publish_silver_city_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver transactions with their city as ``silver.txns``; return spend per city, read from it."""
-    checked = silver.checked_transactions(TransactionFeeds.in_folder(spark, data_dir))
-    return reports.city_spend(Warehouse.temporary(spark).publish("silver", "txns", silver.accepted(checked, "city")))
+    checked = silver.checked_transactions(TransactionFeeds.in_folder(spark, data_dir), up_to="city")
+    with_city = silver.accepted(checked, (*silver.SILVER_COLUMNS, "city"))
+    return reports.city_spend(Warehouse.temporary(spark).publish("silver", "txns", with_city))
 
 
 def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 The functions that take frames only declare a plan. Those named ``load_*`` run it and store the result.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
@@ -13,7 +14,7 @@ from tellerhouse.functions.text import default_if_blank, normalize_code
 from tellerhouse.functions.times import parse_timestamp, utc_date
 from tellerhouse.operators.dedup import keep_first
 from tellerhouse.operators.figures import overall, value_counts
-from tellerhouse.operators.joins import lookup
+from tellerhouse.operators.joins import lookup, union_all
 from tellerhouse.plans.warehouse import Warehouse
 from tellerhouse.schemas import TXN_COLUMNS, TXN_DETAILS
 from tellerhouse.session import run_together
@@ -74,8 +75,9 @@ def first_copies(raw_txns: DataFrame, up_to: str = COPY_ORDER[-1]) -> DataFrame:
 
 
 def tagged(txns: DataFrame, record_source: str) -> DataFrame:
-    """The transaction columns, plus ``record_source``."""
-    return txns.select(*TXN_COLUMNS, F.lit(record_source).alias("record_source"))
+    """The transaction columns that the frame has, without any lineage, plus ``record_source``."""
+    columns = [name for name in TXN_COLUMNS if name in txns.columns]
+    return txns.select(*columns, F.lit(record_source).alias("record_source"))
 
 
 def corrected_ids(corrections: DataFrame) -> DataFrame:
@@ -90,7 +92,8 @@ def uncorrected(originals: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def apply_corrections(originals: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every correction, whole and however often its id repeats, and the originals that none replaces."""
-    return tagged(uncorrected(originals, corrections), ORIGINAL).unionByName(tagged(corrections, CORRECTION))
+    kept = tagged(uncorrected(originals, corrections), ORIGINAL)
+    return kept.unionByName(tagged(corrections, CORRECTION).select(*kept.columns))
 
 
 def attach_fraud_labels(txns: DataFrame, fraud_labels: DataFrame) -> DataFrame:
@@ -112,7 +115,8 @@ def standardize(txns: DataFrame) -> DataFrame:
         "channel": normalize_code("channel"),
         "merchant_category": default_if_blank("merchant_category"),
     }
-    return txns.withColumns(tidied).withColumn("posting_date", utc_date("txn_ts"))
+    present = {name: value for name, value in tidied.items() if name in txns.columns}
+    return txns.withColumns(present).withColumn("posting_date", utc_date("txn_ts"))
 
 
 def validate(txns: DataFrame, accounts: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
@@ -122,29 +126,38 @@ def validate(txns: DataFrame, accounts: DataFrame, keys_like: DataFrame | None =
     return standardize(owned).withColumn("bad_reason", rules.rejection_reason())
 
 
-def checked_transactions(feeds: TransactionFeeds) -> DataFrame:
+def checked_transactions(feeds: TransactionFeeds, up_to: str = "status") -> DataFrame:
     """Every current transaction with its verdict, from which :func:`accepted` and :func:`rejected` both draw.
 
     Labels are attached before the accounts, while the rows are still partitioned by id. Deduplication, corrections
-    and labels then share one shuffle of the feed.
+    and labels then share one shuffle of the feed. It carries the delivered columns ``up_to`` the given one, by
+    default the last that silver shows.
     """
-    originals = tagged(uncorrected(first_copies(feeds.raw_txns), feeds.txn_updates), ORIGINAL)
-    corrections = tagged(feeds.txn_updates, CORRECTION)
-    labelled = attach_fraud_labels(originals, feeds.fraud_labels).unionByName(
-        attach_fraud_labels(corrections, feeds.fraud_labels)
-    )
+    originals = tagged(uncorrected(first_copies(feeds.raw_txns, up_to), feeds.txn_updates), ORIGINAL)
+    corrections = tagged(feeds.txn_updates, CORRECTION).select(*originals.columns)
+    labelled = union_all(attach_fraud_labels(txns, feeds.fraud_labels) for txns in (originals, corrections))
     return validate(labelled, feeds.accounts, keys_like=feeds.raw_txns)
 
 
-def accepted(checked: DataFrame, *extra_columns: str) -> DataFrame:
+def is_clean() -> Column:
+    """Whether a validated transaction broke no rule."""
+    return F.col("bad_reason").isNull()
+
+
+def accepted(checked: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """The silver rows among checked transactions."""
-    return checked.where(F.col("bad_reason").isNull()).select(*SILVER_COLUMNS, *extra_columns)
+    return checked.where(is_clean()).select(*columns)
 
 
-def rejected(checked: DataFrame, *extra_columns: str) -> DataFrame:
+def rejected(checked: DataFrame, columns: Sequence[str] = QUARANTINE_COLUMNS) -> DataFrame:
     """The quarantine rows among checked transactions. They show no label, so repeated labels do not repeat them."""
-    once = checked.where(F.col("label_no") == 1)
-    return once.dropna(subset="bad_reason").select(*QUARANTINE_COLUMNS, *extra_columns)
+    return checked.where(~is_clean() & (F.col("label_no") == 1)).select(*columns)
+
+
+def rejects(raw_txns: DataFrame, txn_updates: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The quarantine rows alone, which take no labels and only the first few columns of the feed."""
+    current = apply_corrections(first_copies(raw_txns, up_to="amount"), txn_updates)
+    return validate(current, accounts, keys_like=raw_txns).where(~is_clean()).select(*QUARANTINE_COLUMNS)
 
 
 def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,10 +165,11 @@ def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(checked_transactions(TransactionFeeds.in_folder(spark, data_dir)))
 
 
-def split_transactions(feeds: TransactionFeeds) -> SilverTransactions:
-    """Silver and quarantine rows, from a single pass over the feeds."""
-    checked = materialize(checked_transactions(feeds).select(*SILVER_COLUMNS, "bad_reason", "label_no"))
-    return SilverTransactions(accepted(checked), rejected(checked))
+def split_transactions(feeds: TransactionFeeds, columns: Sequence[str] = SILVER_COLUMNS) -> SilverTransactions:
+    """A dry run of the load: silver and quarantine rows, cut down to ``columns``, in scratch space."""
+    checked = materialize(checked_transactions(feeds).select(*columns, "bad_reason", "label_no"))
+    shown = [name for name in QUARANTINE_COLUMNS if name in checked.columns]
+    return SilverTransactions(accepted(checked, columns), rejected(checked, shown))
 
 
 def banded_customers(customers: DataFrame, year: int = rules.AGE_YEAR) -> DataFrame:
@@ -169,25 +183,28 @@ def classed_loans(loans: DataFrame) -> DataFrame:
     return loans.withColumn("asset_class", rules.asset_class())
 
 
-def load_quarantine(rejects: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_quarantine(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the quarantine and return the stored rows."""
-    stored = store_dataset(rejects, warehouse.quarantine_path)
+    stored = store_dataset(rows, warehouse.quarantine_path)
     warehouse.report("quarantine", "transactions", stored, value_counts(stored, "bad_reason"))
     return stored
 
 
 def load_transactions(feeds: TransactionFeeds, warehouse: Warehouse) -> SilverTransactions:
     """Commit a new version of the silver transactions, replace the quarantine, and return both as stored."""
-    split = split_transactions(feeds)
-
-    def load_silver() -> DataFrame:
-        stored = _commit(split.silver, "transactions", warehouse)
-        frauds = overall(stored, fraud_rows=F.count_if("is_fraud"))
-        warehouse.report("silver", "transactions", stored, value_counts(stored, "status"), frauds)
-        return stored
-
-    jobs = [load_silver, lambda: load_quarantine(split.quarantine, warehouse)]
-    return SilverTransactions(*run_together(warehouse.spark, jobs))
+    table = warehouse.silver("transactions")
+    checked = checked_transactions(feeds).select(*SILVER_COLUMNS, "bad_reason", "label_no")
+    set_aside = table.overwrite_where(checked, is_clean(), SILVER_COLUMNS)
+    stored = table.read()
+    figures = value_counts(stored, "status"), overall(stored, fraud_rows=F.count_if("is_fraud"))
+    quarantine, _ = run_together(
+        warehouse.spark,
+        [
+            lambda: load_quarantine(rejected(set_aside), warehouse),
+            lambda: warehouse.report("silver", "transactions", stored, *figures),
+        ],
+    )
+    return SilverTransactions(stored, quarantine)
 
 
 def load_customers(customers: DataFrame, warehouse: Warehouse, year: int = rules.AGE_YEAR) -> DataFrame:

@@ -19,7 +19,7 @@ from tellerhouse.operators.figures import row_count
 from tellerhouse.operators.joins import union_all
 from tellerhouse.sources import catalog, files
 from tellerhouse.sources.scratch import scratch_folder
-from tellerhouse.sources.tables import write_dataset
+from tellerhouse.sources.tables import store_dataset
 from tellerhouse.sources.versioned import VersionedTable
 
 # The silver tables, and the column by which each is divided.
@@ -81,7 +81,7 @@ class Warehouse:
     def record(self, layer: str, dataset: str, figures: DataFrame) -> None:
         """Replace the control figures kept under that layer and dataset name."""
         named = figures.select(F.lit(layer).alias("layer"), F.lit(dataset).alias("dataset"), "*")
-        write_dataset(named, f"{self.root}/figures/{layer}/{dataset}")
+        store_dataset(named, f"{self.root}/figures/{layer}/{dataset}")
 
     def report(self, layer: str, dataset: str, stored: DataFrame, *figures: DataFrame) -> None:
         """Record how many rows a load stored in a dataset, along with any further control figures."""

@@ -1,6 +1,6 @@
 """Parquet datasets: the input tables of a data folder, and plain outputs that each run replaces."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tellerhouse.schemas import TABLES
 
@@ -20,17 +20,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def write_dataset(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace a Parquet dataset in full, optionally with one folder per value of a column.
+def partitioned_writer(df: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """A writer with one folder per value of the given columns, if any.
 
-    Rows are rebalanced by that column first. Each folder then gets a few files of even size, and a value that
+    Rows are rebalanced by those columns first. Each folder then gets a few files of even size, and a value that
     holds much of the data is still written by many tasks.
     """
-    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
 
 
-def store_dataset(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """:func:`write_dataset`, returning the rows as they were stored."""
-    write_dataset(df, path, partition_by)
+def store_dataset(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace a Parquet dataset in full, and return the rows as they were stored."""
+    partitioned_writer(df, *partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -6,18 +6,19 @@ to a few partitions shares all others with the version before. A table has one w
 """
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timezone
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerhouse.operators.joins import matching, without
 from tellerhouse.sources import files
-from tellerhouse.sources.tables import write_dataset
+from tellerhouse.sources.tables import partitioned_writer
 
 Note = Mapping[str, Any]
 Partition = date | int | str | None
@@ -40,6 +41,16 @@ class Snapshot:
     folders: list[str]
     note: Note
 
+    @property
+    def layout(self) -> StructType:
+        """The version's columns."""
+        return StructType.fromJson(self.schema)
+
+
+def _new_write_id() -> str:
+    """Begins with a letter, so that Spark never takes it for a number."""
+    return f"w{uuid4().hex}"
+
 
 def _partition_name(value: Partition) -> str:
     return _NULL_PARTITION if value is None else str(value)
@@ -88,15 +99,15 @@ class VersionedTable:
         """The rows of a version, by default the latest, optionally from some partitions only."""
         snapshot = self.snapshot(snapshot_id)
         if partitions is None:
-            return self._scan(snapshot, snapshot.folders)
+            return self._scan(snapshot.layout, snapshot.folders)
         wanted = set(map(_partition_name, partitions))
-        return self._scan(snapshot, [folder for folder in snapshot.folders if _partition_of(folder) in wanted])
+        return self._scan(snapshot.layout, [folder for folder in snapshot.folders if _partition_of(folder) in wanted])
 
     def read_written_by(self, snapshot_id: int) -> DataFrame:
         """The rows that one commit wrote; for an append, the appended rows."""
         snapshot = self.snapshot(snapshot_id)
         earlier = self._entry(snapshot_id - 1).folders if snapshot_id > 1 else []
-        return self._scan(snapshot, sorted(set(snapshot.folders) - set(earlier)))
+        return self._scan(snapshot.layout, sorted(set(snapshot.folders) - set(earlier)))
 
     def changed_partitions(self, old_id: int, new_id: int) -> set[str]:
         """The partitions that were added to, rewritten or emptied between two versions, from the log alone."""
@@ -107,6 +118,17 @@ class VersionedTable:
         """Commit a version that holds just these rows."""
         return self._commit(self._latest(), "overwrite", rows, [], note)
 
+    def overwrite_where(self, rows: DataFrame, keep: Column, columns: Sequence[str]) -> DataFrame:
+        """Commit a version with these columns of the rows that meet ``keep``, and return all other rows whole.
+
+        One job writes both, the others to a folder that no version lists, so ``rows`` is computed only once.
+        """
+        base, kept_id, other_id = self._latest(), _new_write_id(), _new_write_id()
+        routed = rows.withColumn("write_id", F.when(keep, kept_id).otherwise(other_id))
+        partitioned_writer(routed, "write_id", *self._partitioning(rows)).parquet(f"{self.path}/data", mode="append")
+        self._log(base, "overwrite", rows.select(*columns).schema, self._folders_of(kept_id), None)
+        return self._scan(rows.schema, self._folders_of(other_id))
+
     def append(self, rows: DataFrame, note: Note | None = None) -> Snapshot:
         """Commit a version that holds these rows as well."""
         base = self._latest()
@@ -140,34 +162,44 @@ class VersionedTable:
         known = self.snapshot_ids()
         return self._entry(known[-1]) if known else None
 
-    def _scan(self, snapshot: Snapshot, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(snapshot.schema)
+    def _scan(self, layout: StructType, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).select(*schema.names)
+            return self.spark.createDataFrame([], layout).limit(0)
+        reader = self.spark.read.schema(layout).option("basePath", f"{self.path}/data")
+        return reader.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).select(*layout.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        if self.partition_by and dict(rows.dtypes)[self.partition_by] not in ("date", "int", "bigint"):
+    def _partitioning(self, rows: DataFrame) -> list[str]:
+        if self.partition_by is None:
+            return []
+        if dict(rows.dtypes)[self.partition_by] not in ("date", "int", "bigint"):
             raise TypeError(f"Partition column {self.partition_by} must hold dates or integers")
-        folder = f"write_id=w{uuid4().hex}"
-        write_dataset(rows, f"{self.path}/data/{folder}", self.partition_by)
+        return [self.partition_by]
+
+    def _folders_of(self, write_id: str) -> list[str]:
+        folder = f"write_id={write_id}"
         if self.partition_by is None:
-            return [folder]
+            return [folder] if files.exists(self.spark, f"{self.path}/data/{folder}") else []
         return [f"{folder}/{name}" for name in files.list_names(self.spark, f"{self.path}/data/{folder}")]
 
     def _commit(
         self, base: Snapshot | None, operation: str, rows: DataFrame, kept: list[str], note: Note | None
     ) -> Snapshot:
-        if kept and rows.schema.simpleString() != StructType.fromJson(base.schema).simpleString():
+        if kept and rows.schema.simpleString() != base.layout.simpleString():
             raise ValueError(f"The rows do not have the columns of {self.path}; only an overwrite may change them")
-        folders = kept + self._write(rows)
+        write_id = _new_write_id()
+        partitioned_writer(rows, *self._partitioning(rows)).parquet(f"{self.path}/data/write_id={write_id}")
+        return self._log(base, operation, rows.schema, kept + self._folders_of(write_id), note)
+
+    def _log(
+        self, base: Snapshot | None, operation: str, layout: StructType, folders: list[str], note: Note | None
+    ) -> Snapshot:
+        """Publish the version after ``base``. This fails if another writer has done so in the meantime."""
         now = datetime.now(timezone.utc).isoformat(timespec="microseconds")
         snapshot = Snapshot(
             snapshot_id=base.snapshot_id + 1 if base else 1,
             committed_at=max(now, base.committed_at) if base else now,
             operation=operation,
-            schema=rows.schema.jsonValue(),
+            schema=layout.jsonValue(),
             folders=folders,
             note=dict(note or {}),
         )

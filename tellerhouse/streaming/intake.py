@@ -27,12 +27,13 @@ def with_sightings(raw_txns: DataFrame) -> DataFrame:
 
 def first_sightings(batch: DataFrame) -> DataFrame:
     """From a batch of :func:`with_sightings`, the first copy of each id that has been seen in no other batch."""
-    is_copy = F.col("times_seen").isNull()
+    is_copy, columns = F.col("times_seen").isNull(), batch.drop("times_seen").columns
+    copy = F.struct(*[name for name in silver.COPY_ORDER if name in columns])
     per_id = batch.groupBy("txn_id").agg(
-        F.min(F.when(is_copy, F.struct(*silver.COPY_ORDER))).alias("first"),
+        F.min(F.when(is_copy, copy)).alias("first"),
         (F.count_if(is_copy) == F.max("times_seen")).alias("is_new"),
     )
-    return per_id.where("is_new").select("txn_id", "first.*").select(*TABLES["raw_txns"].names)
+    return per_id.where("is_new").select("txn_id", "first.*").select(*columns)
 
 
 class BronzeIngest(StreamJob):
@@ -74,11 +75,10 @@ class ValidateAndRoute(TableJob):
         return VersionedTable(self.spark, f"{self.root}/quarantine")
 
     def commit(self, batch: DataFrame, note: Note) -> None:
-        is_clean = F.col("bad_reason").isNull()
         with cached(silver.validate(batch, self.accounts)) as checked:
             if not holds_batch(self.quarantine, note["batch_id"]):
-                self.quarantine.append(checked.where(~is_clean), note)
-            self.table.append(checked.where(is_clean).drop("bad_reason"), note)
+                self.quarantine.append(checked.where(~silver.is_clean()), note)
+            self.table.append(checked.where(silver.is_clean()).drop("bad_reason"), note)
 
 
 @dataclass(frozen=True)
@@ -120,11 +120,11 @@ class FraudMart(TableJob):
     output_mode = "update"
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_sightings(stream)
+        return with_sightings(stream.drop("device_id", "city"))
 
     def commit(self, batch: DataFrame, note: Note) -> None:
         so_far = self.table.read() if self.table.exists() else self._totals(self.txn_updates)
-        arrived = first_sightings(batch).drop("currency", "counterparty_account", "device_id", "city", "file_name")
+        arrived = first_sightings(batch).select("txn_id", "account_id", "txn_ts", "amount", "channel", "status")
         with cached(silver.uncorrected(arrived, self.txn_updates)) as originals:
             self.table.overwrite(gold.add_fraud_totals(so_far, self._totals(originals)), note)
 
@@ -133,4 +133,4 @@ class FraudMart(TableJob):
 
     def _totals(self, txns: DataFrame) -> DataFrame:
         checked = silver.validate(silver.attach_fraud_labels(txns, self.fraud_labels), self.accounts, keys_like=txns)
-        return gold.fraud_totals(checked.where(F.col("bad_reason").isNull()))
+        return gold.fraud_totals(checked.where(silver.is_clean()))

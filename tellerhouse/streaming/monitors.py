@@ -50,7 +50,8 @@ class CustomerActivity(TableJob):
             F.max("last_txn_ts").alias("last_txn_ts"),
         ]
         per_account = batch.groupBy("account_id", "channel").agg(*totals)
-        with cached(to_owners(per_account, self.accounts).drop("account_id")) as additions:
+        per_owner = to_owners(per_account, self.accounts).groupBy("customer_id", "channel").agg(*totals)
+        with cached(per_owner) as additions:
             per_channel = self._with_stored(additions).groupBy("customer_id", "channel").agg(*totals)
             customers = per_channel.groupBy("customer_id").agg(
                 *totals,
@@ -153,9 +154,14 @@ def _net(changes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FraudLabelMatch(StreamJob):
-    """Pairs transactions with the fraud reports that dispute them within ``max_delay_days``, whichever comes first."""
+    """Pairs transactions with the fraud reports that dispute them within ``max_delay_days``, whichever comes first.
+
+    A stream's hot ids cannot be known in advance. Reports are few, so each is copied to all ``salts``, over which
+    the transactions of an id are spread. The number must stay the same for the life of a checkpoint.
+    """
 
     max_delay_days: int = 30
+    salts: int = 16
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         ledger, fraud_labels = streams
@@ -163,9 +169,12 @@ class FraudLabelMatch(StreamJob):
         reports = fraud_labels.where(rules.is_fraud_label()).select(
             "txn_id", "fraud_type", parse_date("reported_date").alias("reported_date")
         )
+        every_salt = F.explode(F.lit(list(range(self.salts))))
         pairs = (
             txns.dropna(subset=["txn_id", "txn_ts"])
-            .join(reports.dropna(subset=["txn_id", "reported_date"]), "txn_id")
+            .withColumn("salt", F.pmod(F.hash(*txns.columns), F.lit(self.salts)))
+            .join(reports.dropna(subset=["txn_id", "reported_date"]).withColumn("salt", every_salt), ["txn_id", "salt"])
+            .drop("salt")
             .withColumn("delay_days", F.datediff("reported_date", local_date("txn_ts")))
             .where(F.col("delay_days").between(0, self.max_delay_days))
         )

@@ -45,6 +45,12 @@ def test_a_merge_rewrites_only_the_partitions_that_lose_rows(spark, table):
     assert rows_of(table.read(1, table.changed_partitions(1, 2))) == ROWS
 
 
+def test_rows_can_be_set_aside_while_overwriting(spark, table):
+    others = table.overwrite_where(frame(spark, LAYOUT, ROWS), F.col("id") < "c", ["id", "day"])
+    assert rows_of(table.read()) == [("a", FIRST), ("b", FIRST)]
+    assert rows_of(others) == [(None, None, 4), ("c", SECOND, 3)]
+
+
 def test_a_failed_write_is_never_seen(spark, table):
     failing = spark.range(4).select(F.raise_error(F.lit("stopped")).cast("string"), F.lit(FIRST), F.lit(1))
     with pytest.raises(PySparkException):
