@@ -3,7 +3,7 @@
 import calendar
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
@@ -13,16 +13,21 @@ from tellerhouse.operators.running import running_totals
 from tellerhouse.schemas import MONEY_TOTAL
 
 
-def running_statement(txns: DataFrame) -> DataFrame:
-    """Every account's successful credits and debits in order, numbered and with a running net total."""
+def running_statement(txns: DataFrame, position: Column | None = None) -> DataFrame:
+    """Every account's successful credits and debits in order, numbered and with a running net total.
+
+    ``position`` is any stable value that tells identical rows apart. It changes no result, but lets a mass of
+    copies be numbered by several tasks.
+    """
     entries = (
-        txns.where(rules.is_successful())
-        .select("account_id", "txn_id", "txn_ts", rules.signed_amount().alias("signed_amount"))
+        txns.withColumn("position", F.lit(0) if position is None else position)
+        .where(rules.is_successful())
+        .select("account_id", "txn_id", "txn_ts", rules.signed_amount().alias("signed_amount"), "position")
         .dropna(subset=["account_id", "txn_ts", "signed_amount"])
     )
     lines = running_totals(
         entries,
-        order_by=["txn_ts", "txn_id", "signed_amount"],
+        order_by=["txn_ts", "txn_id", "signed_amount", "position"],
         totals={"entry_no": F.lit(1), "running_net": F.col("signed_amount")},
         group_by="account_id",
     )

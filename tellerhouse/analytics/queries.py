@@ -24,7 +24,7 @@ from tellerhouse.plans.gold import channel_fraud_daily
 from tellerhouse.plans.silver import banded_customers, silver_view
 from tellerhouse.sources.ledger import read_live_ledger
 from tellerhouse.sources.scratch import scratch_folder
-from tellerhouse.sources.tables import read_table, read_tables, store_dataset
+from tellerhouse.sources.tables import read_table, read_tables, row_position, store_dataset
 
 
 def branch_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,8 @@ def deposit_insurance_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_running_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's statement lines, with a running net total."""
-    return accounts.running_statement(read_live_ledger(spark, data_dir))
+    txns = read_live_ledger(spark, data_dir)
+    return accounts.running_statement(txns, row_position(txns))
 
 
 def average_daily_balance(spark: SparkSession, data_dir: str, month: date = date(2026, 1, 1)) -> DataFrame:

@@ -13,8 +13,10 @@ WITH products AS (
     GROUP BY product
 )
 SELECT product, owed AS outstanding, npa AS npa_outstanding, tainted AS tainted_outstanding, tainted_borrowers,
-       CAST(CAST(coalesce(sign(npa) * sign(owed) * ((CAST(abs(npa) * 2000000 AS HUGEINT) + cents) // (2 * cents)), 0)
+       CAST(CAST(coalesce(sign(npa) * sign(owed)
+                          * ((CAST(abs(npa) * 2000000 AS HUGEINT) + cents) // (2 * cents)), 0)
                  AS DECIMAL(30, 0)) * 0.01 AS DECIMAL(25, 2)) AS gnpa_pct,
-       CAST(CAST(coalesce(sign(tainted) * sign(owed) * ((CAST(abs(tainted) * 2000000 AS HUGEINT) + cents) // (2 * cents)), 0)
+       CAST(CAST(coalesce(sign(tainted) * sign(owed)
+                          * ((CAST(abs(tainted) * 2000000 AS HUGEINT) + cents) // (2 * cents)), 0)
                  AS DECIMAL(30, 0)) * 0.01 AS DECIMAL(25, 2)) AS borrower_gnpa_pct
 FROM products

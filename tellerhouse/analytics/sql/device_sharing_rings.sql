@@ -8,7 +8,8 @@ WITH RECURSIVE used AS (
 ), connected (account_id, other) AS (
     SELECT account_id, account_id FROM used
     UNION
-    SELECT c.account_id, b.account_id FROM connected c JOIN used a ON a.account_id = c.other JOIN used b USING (device_id)
+    SELECT c.account_id, b.account_id
+    FROM connected c JOIN used a ON a.account_id = c.other JOIN used b USING (device_id)
 ), members AS (
     SELECT account_id, min(other) AS ring_id FROM connected GROUP BY ALL
 )

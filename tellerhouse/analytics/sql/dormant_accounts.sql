@@ -1,6 +1,7 @@
 -- Active accounts without a successful transaction in the sixty days to the end of 2025.
 -- uses: live_ledger
-SELECT account_id, last_txn_date, CAST(DATE '2025-12-31' - last_txn_date AS INTEGER) AS idle_days, max(balance) AS balance
+SELECT account_id, last_txn_date, CAST(DATE '2025-12-31' - last_txn_date AS INTEGER) AS idle_days,
+       max(balance) AS balance
 FROM accounts
 LEFT JOIN (
     SELECT account_id, max(txn_date) AS last_txn_date

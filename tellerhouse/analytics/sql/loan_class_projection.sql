@@ -11,8 +11,8 @@ WITH RECURSIVE states (asset_class) AS (
     SELECT asset_class, asset_class, CAST(asset_class NOT IN (SELECT from_class FROM observed) AS DOUBLE) FROM states
 ), expected (months_ahead, asset_class, expected_loans) AS (
     SELECT 0, asset_class,
-           CAST((SELECT count(*) FROM loan_states WHERE next_date IS NULL AND asset_class = nullif(s.asset_class, 'OUT'))
-                AS DOUBLE)
+           CAST((SELECT count(*) FROM loan_states
+                 WHERE next_date IS NULL AND asset_class = nullif(s.asset_class, 'OUT')) AS DOUBLE)
     FROM states s
     UNION ALL
     SELECT months_ahead + 1, to_class, sum(expected_loans * probability)

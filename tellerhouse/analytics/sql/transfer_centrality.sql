@@ -1,7 +1,8 @@
 -- Weighted PageRank of the accounts after twenty iterations.
 -- uses: internal_transfers
 WITH RECURSIVE shares AS (
-    SELECT payer, payee, CAST(sum(amount) AS DOUBLE) / CAST(sum(sum(amount)) OVER (PARTITION BY payer) AS DOUBLE) AS share
+    SELECT payer, payee,
+           CAST(sum(amount) AS DOUBLE) / CAST(sum(sum(amount)) OVER (PARTITION BY payer) AS DOUBLE) AS share
     FROM internal_transfers GROUP BY payer, payee
 ), nodes AS (
     SELECT account_id, account_id NOT IN (SELECT payer FROM shares) AS pays_nobody

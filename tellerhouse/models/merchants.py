@@ -16,7 +16,7 @@ MERCHANT_ACCOUNTS = "MX"
 
 
 def merchant_payments(txns: DataFrame) -> DataFrame:
-    """Transactions with a ``merchant``, with their ``category`` if it is known, and their channel and size as ``kind``."""
+    """Transactions with a ``merchant``: their ``category`` if it is known, and their channel and size as ``kind``."""
     with_merchant = txns.where(F.col("counterparty_account").startswith(MERCHANT_ACCOUNTS))
     return with_merchant.dropna(subset=["txn_id", "txn_ts"]).select(
         "txn_id",
@@ -29,8 +29,10 @@ def merchant_payments(txns: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Predicts a merchant's most frequent category. For a new merchant it backs off to the most frequent one among
-    payments of the same kind, and then to the most frequent of all."""
+    """Predicts a merchant's most frequent category.
+
+    For a new merchant it backs off to the most frequent one among payments of the same kind, and then among all.
+    """
 
     votes: DataFrame
 

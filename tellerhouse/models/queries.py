@@ -1,7 +1,7 @@
 """The models run over a folder of Parquet tables.
 
 Each function trains on the earlier data and predicts the later. What really happened is joined on afterwards, so
-that the predictions can be judged; no model sees it.
+that the predictions can be evaluated; no model sees it.
 """
 
 from datetime import date
@@ -58,8 +58,8 @@ def customer_inactivity_model(spark: SparkSession, data_dir: str, month: date =
     month = month.replace(day=1)
     predicted = behaviour.inactivity_probabilities(txns, accounts, month)
     later = behaviour.customer_months(txns.where(F.col("txn_ts") >= start_of_day(month)), accounts)
-    judged = _with_outcome(predicted, later.where(F.col("month") == month).select("customer_id"), "stayed")
-    return judged.select(*predicted.columns, (~F.col("stayed")).alias("went_inactive"))
+    compared = _with_outcome(predicted, later.where(F.col("month") == month).select("customer_id"), "stayed")
+    return compared.select(*predicted.columns, (~F.col("stayed")).alias("went_inactive"))
 
 
 def customer_channel_segments(spark: SparkSession, data_dir: str) -> DataFrame:

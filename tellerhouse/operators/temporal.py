@@ -10,12 +10,14 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerhouse.functions.columns import ColumnOrName
 from tellerhouse.functions.times import micros, time_slot
+from tellerhouse.operators.dedup import fold_copies, unfold_copies
 
 _SLOT_LENGTHS_PER_REACH = 10
 
 
-def _within(earlier: str | Column, later: str | Column, span: timedelta) -> Column:
+def _within(earlier: ColumnOrName, later: ColumnOrName, span: timedelta) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier) <= micros(span)
 
 
@@ -32,23 +34,26 @@ def asof_join(
     ``times`` names the time column of each side, and only ``key`` may be a column of both. Among simultaneous right
     rows, the last in the order ``last_wins`` is taken. Left rows without a partner are dropped.
 
-    Both sides are sorted together within slots as long as the tolerance. Right rows also enter the following slot,
-    so every left row finds its partner in its own.
+    The distinct rows of both sides are sorted together within slots as long as the tolerance. Right rows also enter
+    the following slot, so every left row finds its partner in its own.
     """
     left_time, right_time = times
-    right_slot = time_slot(right_time, tolerance)
-    both = left.withColumn("_slot", time_slot(left_time, tolerance)).unionByName(
-        right.withColumn("_slot", F.explode(F.array(right_slot, right_slot + 1))), allowMissingColumns=True
-    )
-    is_right = F.col(right_time).isNotNull()
+    is_right, instant = F.col(right_time).isNotNull(), F.coalesce(left_time, right_time)
+    slot = time_slot(instant, tolerance)
+    both = left.unionByName(right, allowMissingColumns=True).where(F.col(key).isNotNull() & instant.isNotNull())
     so_far = (
         Window.partitionBy(key, "_slot")
-        .orderBy(F.coalesce(left_time, right_time), is_right, *last_wins)
+        .orderBy(instant, is_right, *last_wins)
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     partner = F.last(F.when(is_right, F.struct(*right.drop(key).columns)), ignorenulls=True).over(so_far)
-    paired = both.dropna(subset=[key, "_slot"]).select(*left.columns, partner.alias("_partner"))
-    return paired.where(_within(f"_partner.{right_time}", left_time, tolerance)).select(*left.columns, "_partner.*")
+    paired = (
+        fold_copies(both)
+        .withColumn("_slot", F.explode(F.sequence(slot, slot + is_right.cast("int"))))
+        .withColumn("_partner", partner)
+        .where(_within(f"_partner.{right_time}", left_time, tolerance))
+    )
+    return unfold_copies(paired).select(*left.columns, "_partner.*")
 
 
 def close_successors(df: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:

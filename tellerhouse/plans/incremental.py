@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tellerhouse.operators.joins import side_by_side
 from tellerhouse.plans import gold, silver
-from tellerhouse.plans.silver import CORRECTION, ORIGINAL, SILVER_COLUMNS
+from tellerhouse.plans.silver import CORRECTION, ORIGINAL, SILVER_COLUMNS, VERDICT_COLUMNS
 from tellerhouse.session import run_together
 from tellerhouse.sources.versioned import VersionedTable
 
-_JOURNAL_COLUMNS = (*SILVER_COLUMNS, "bad_reason", "label_no", "file_name", "displaces")
+_JOURNAL_COLUMNS = (*SILVER_COLUMNS, *VERDICT_COLUMNS, "file_name", "displaces")
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class IncrementalLoad:
         new_files = sorted(delivered - known)
         if new_files or not self._journal.exists():
             fresh = raw_txns.where(~F.col("file_name").isin(sorted(known)))
-            winners = self._not_outranked(silver.first_copies(fresh))
+            winners = self._not_outranked(silver.first_copies(fresh, up_to="status"))
             self._journal.append(self._checked(winners, ORIGINAL, delivered_rows=fresh), {"files": new_files})
         self.catch_up()
         return new_files
@@ -96,7 +96,7 @@ class IncrementalLoad:
         )
 
     def _checked(self, txns: DataFrame, record_source: str, delivered_rows: DataFrame) -> DataFrame:
-        labelled = silver.attach_fraud_labels(txns, self.fraud_labels)
+        labelled = silver.attach_fraud_labels(txns, self.fraud_labels, deduplicated=record_source == ORIGINAL)
         checked = silver.validate(labelled, self.accounts, keys_like=delivered_rows)
         return checked.withColumn("record_source", F.lit(record_source)).select(*_JOURNAL_COLUMNS)
 

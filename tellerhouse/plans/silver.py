@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tellerhouse.functions import rules
 from tellerhouse.functions.text import default_if_blank, normalize_code
 from tellerhouse.functions.times import parse_timestamp, utc_date
-from tellerhouse.operators.dedup import keep_first
+from tellerhouse.operators.dedup import fold_copies, keep_first, unfold_copies
 from tellerhouse.operators.figures import overall, value_counts
-from tellerhouse.operators.joins import lookup, union_all
+from tellerhouse.operators.joins import lookup
 from tellerhouse.plans.warehouse import Warehouse
 from tellerhouse.schemas import TXN_COLUMNS, TXN_DETAILS
 from tellerhouse.session import run_together
@@ -41,6 +41,8 @@ SILVER_COLUMNS = (
     "record_source",
 )
 QUARANTINE_COLUMNS = (*_SHARED_COLUMNS, "bad_reason")
+# What it takes to tell, among checked transactions, which rows belong to which of the two.
+VERDICT_COLUMNS = ("bad_reason", "first_label")
 
 
 class TransactionFeeds(NamedTuple):
@@ -96,16 +98,22 @@ def apply_corrections(originals: DataFrame, corrections: DataFrame) -> DataFrame
     return kept.unionByName(tagged(corrections, CORRECTION).select(*kept.columns))
 
 
-def attach_fraud_labels(txns: DataFrame, fraud_labels: DataFrame) -> DataFrame:
-    """Add ``is_fraud`` and ``fraud_type``, giving one row per label. ``label_no`` numbers a transaction's rows."""
-    labels = fraud_labels.dropna(subset="txn_id").select(
-        "txn_id",
-        "is_fraud",
-        "fraud_type",
-        F.row_number().over(Window.partitionBy("txn_id").orderBy("is_fraud", "fraud_type")).alias("label_no"),
+def attach_fraud_labels(txns: DataFrame, fraud_labels: DataFrame, deduplicated: bool) -> DataFrame:
+    """Add ``is_fraud`` and ``fraud_type``, giving one row per label; ``first_label`` marks one row of each transaction.
+
+    Transactions that have just been ``deduplicated`` have no hot id and are partitioned by id already, so they are
+    joined in place. Equal labels pass through the join as one row.
+    """
+    outcomes = fraud_labels.select("txn_id", rules.is_fraud_label().alias("is_fraud"), "fraud_type")
+    outcome_no = F.row_number().over(Window.partitionBy("txn_id").orderBy("is_fraud", "fraud_type"))
+    labels = fold_copies(outcomes.dropna(subset="txn_id")).withColumn("outcome_no", outcome_no)
+    joined = txns.join(labels, "txn_id", "left") if deduplicated else lookup(txns, labels, "txn_id")
+    return (
+        unfold_copies(joined)
+        .fillna({"is_fraud": False, "outcome_no": 1})
+        .withColumn("first_label", (F.col("outcome_no") == 1) & (F.col("copy_no") == 1))
+        .drop("outcome_no", "copy_no")
     )
-    labelled = txns.join(labels, "txn_id", "left")
-    return labelled.withColumns({"is_fraud": rules.is_fraud_label(), "label_no": F.coalesce("label_no", F.lit(1))})
 
 
 def standardize(txns: DataFrame) -> DataFrame:
@@ -135,7 +143,9 @@ def checked_transactions(feeds: TransactionFeeds, up_to: str = "status") -> Data
     """
     originals = tagged(uncorrected(first_copies(feeds.raw_txns, up_to), feeds.txn_updates), ORIGINAL)
     corrections = tagged(feeds.txn_updates, CORRECTION).select(*originals.columns)
-    labelled = union_all(attach_fraud_labels(txns, feeds.fraud_labels) for txns in (originals, corrections))
+    labelled = attach_fraud_labels(originals, feeds.fraud_labels, deduplicated=True).unionByName(
+        attach_fraud_labels(corrections, feeds.fraud_labels, deduplicated=False)
+    )
     return validate(labelled, feeds.accounts, keys_like=feeds.raw_txns)
 
 
@@ -151,7 +161,7 @@ def accepted(checked: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> Dat
 
 def rejected(checked: DataFrame, columns: Sequence[str] = QUARANTINE_COLUMNS) -> DataFrame:
     """The quarantine rows among checked transactions. They show no label, so repeated labels do not repeat them."""
-    return checked.where(~is_clean() & (F.col("label_no") == 1)).select(*columns)
+    return checked.where(~is_clean() & F.col("first_label")).select(*columns)
 
 
 def rejects(raw_txns: DataFrame, txn_updates: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -167,7 +177,7 @@ def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_transactions(feeds: TransactionFeeds, columns: Sequence[str] = SILVER_COLUMNS) -> SilverTransactions:
     """A dry run of the load: silver and quarantine rows, cut down to ``columns``, in scratch space."""
-    checked = materialize(checked_transactions(feeds).select(*columns, "bad_reason", "label_no"))
+    checked = materialize(checked_transactions(feeds).select(*columns, *VERDICT_COLUMNS))
     shown = [name for name in QUARANTINE_COLUMNS if name in checked.columns]
     return SilverTransactions(accepted(checked, columns), rejected(checked, shown))
 
@@ -193,7 +203,7 @@ def load_quarantine(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 def load_transactions(feeds: TransactionFeeds, warehouse: Warehouse) -> SilverTransactions:
     """Commit a new version of the silver transactions, replace the quarantine, and return both as stored."""
     table = warehouse.silver("transactions")
-    checked = checked_transactions(feeds).select(*SILVER_COLUMNS, "bad_reason", "label_no")
+    checked = checked_transactions(feeds).select(*SILVER_COLUMNS, *VERDICT_COLUMNS)
     set_aside = table.overwrite_where(checked, is_clean(), SILVER_COLUMNS)
     stored = table.read()
     figures = value_counts(stored, "status"), overall(stored, fraud_rows=F.count_if("is_fraud"))

@@ -1,8 +1,9 @@
 -- The cells of the fraud mart that the corrections change.
 -- uses: dedup_transactions, readable_times, gold_channel_fraud_daily
 WITH before AS (
-    SELECT CAST(r.instant AS DATE) AS posting_date, upper(trim(t.channel, ' ')) AS channel, count(t.txn_id) AS txn_count,
-           TRY_CAST(sum(t.amount) AS DECIMAL(18, 2)) AS txn_amount, count(*) FILTER (l.is_fraud = 1) AS fraud_count
+    SELECT CAST(r.instant AS DATE) AS posting_date, upper(trim(t.channel, ' ')) AS channel,
+           count(t.txn_id) AS txn_count, TRY_CAST(sum(t.amount) AS DECIMAL(18, 2)) AS txn_amount,
+           count(*) FILTER (l.is_fraud = 1) AS fraud_count
     FROM dedup_transactions t
     JOIN accounts a ON a.account_id = t.account_id AND a.customer_id IS NOT NULL
     LEFT JOIN fraud_labels l ON l.txn_id = t.txn_id

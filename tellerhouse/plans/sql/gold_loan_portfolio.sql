@@ -1,7 +1,8 @@
 -- The matrix of products by asset class. Percentages are worked out in whole cents, to round exactly.
 -- uses: silver_loans
 WITH book AS (
-    SELECT *, CAST(CAST(outstanding AS DECIMAL(28, 2)) * 100 AS HUGEINT) AS cents FROM silver_loans WHERE status = 'ACTIVE'
+    SELECT *, CAST(CAST(outstanding AS DECIMAL(28, 2)) * 100 AS HUGEINT) AS cents
+    FROM silver_loans WHERE status = 'ACTIVE'
 ), cells AS (
     SELECT p.product, c.asset_class,
            (SELECT count(loan_id) FROM book WHERE product = p.product AND asset_class = c.asset_class) AS loan_count,

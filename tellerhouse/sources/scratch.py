@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder.
 
-Intermediate results are written there as tables, so they outlive any executor. Nothing here deletes anything: the
-folder's own retention policy clears it.
+Intermediate results are written there as tables, so they outlive any executor. They are never deleted from here:
+the folder's own retention policy clears it.
 """
 
 import tempfile
@@ -16,8 +16,9 @@ from tellerhouse.session import on_one_machine
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="tellerhouse-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tellerhouse-", ignore_cleanup_errors=True)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -27,7 +28,7 @@ def scratch_root(spark: SparkSession) -> str:
         return shared.rstrip("/")
     if not on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write")
-    return _single_machine_root()
+    return _single_machine_folder().name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,8 +1,12 @@
 """Parquet datasets: the input tables of a data folder, and plain outputs that each run replaces."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from tellerhouse.schemas import TABLES
+from tellerhouse.session import shuffle_partitions
+
+# With fewer, several dates would hash to one bucket and leave some writing tasks with far more rows than others.
+_FEWEST_REBALANCE_BUCKETS = 256
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,13 +24,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def row_position(scanned: DataFrame) -> Column:
+    """Each row's position in its Parquet file, which tells identical rows apart in the same way on every read."""
+    return scanned.metadataColumn("_metadata")["row_index"]
+
+
 def partitioned_writer(df: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer with one folder per value of the given columns, if any.
 
     Rows are rebalanced by those columns first. Each folder then gets a few files of even size, and a value that
     holds much of the data is still written by many tasks.
     """
-    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by) if partition_by else df.write
+    if not partition_by:
+        return df.write
+    buckets = max(shuffle_partitions(df.sparkSession), _FEWEST_REBALANCE_BUCKETS)
+    return df.hint("rebalance", buckets, *partition_by).write.partitionBy(*partition_by)
 
 
 def store_dataset(df: DataFrame, path: str, *partition_by: str) -> DataFrame:

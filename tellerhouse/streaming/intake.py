@@ -126,11 +126,12 @@ class FraudMart(TableJob):
         so_far = self.table.read() if self.table.exists() else self._totals(self.txn_updates)
         arrived = first_sightings(batch).select("txn_id", "account_id", "txn_ts", "amount", "channel", "status")
         with cached(silver.uncorrected(arrived, self.txn_updates)) as originals:
-            self.table.overwrite(gold.add_fraud_totals(so_far, self._totals(originals)), note)
+            self.table.overwrite(gold.add_fraud_totals(so_far, self._totals(originals, deduplicated=True)), note)
 
     def result(self) -> DataFrame:
         return gold.with_fraud_rate(self.table.read())
 
-    def _totals(self, txns: DataFrame) -> DataFrame:
-        checked = silver.validate(silver.attach_fraud_labels(txns, self.fraud_labels), self.accounts, keys_like=txns)
+    def _totals(self, txns: DataFrame, deduplicated: bool = False) -> DataFrame:
+        labelled = silver.attach_fraud_labels(txns, self.fraud_labels, deduplicated)
+        checked = silver.validate(labelled, self.accounts, keys_like=txns)
         return gold.fraud_totals(checked.where(silver.is_clean()))

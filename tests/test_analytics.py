@@ -66,7 +66,8 @@ def test_one_odd_gap_spoils_a_recurring_series(spark):
 
 def test_double_charges_end_after_a_minute(spark):
     charges = [("T1", 570), ("T1", 570), ("T2", 630), ("T3", 630), ("T4", 690.5)]
-    found = surveillance.double_charges(ledger(spark, *[booked(*charge, counterparty_account="M") for charge in charges]))
+    rows = [booked(*charge, counterparty_account="M") for charge in charges]
+    found = surveillance.double_charges(ledger(spark, *rows))
     assert rows_of(found, "txn_id", "previous_txn_id") == [("T2", "T1"), ("T3", "T2")]
 
 
@@ -87,7 +88,8 @@ def test_a_respelt_city_is_no_journey(spark):
 
 def test_structuring_is_seen_across_midnight(spark):
     payments = [(0, 20_000), (100, 50_000), (DAY - 1, 20_000), (DAY, 10_000)]
-    alerts = surveillance.structuring(ledger(spark, *[booked("T", second, amount=amount) for second, amount in payments]))
+    rows = [booked("T", second, amount=amount) for second, amount in payments]
+    alerts = surveillance.structuring(ledger(spark, *rows))
     assert rows_of(alerts) == [("A1", date(2025, 10, 2), moment(DAY), 3, 50_000)]
 
 

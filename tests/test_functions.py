@@ -85,7 +85,8 @@ def test_only_blank_text_gets_the_default(spark):
 
 def test_age_bands(spark):
     edges = [(17, "60+"), (18, "18-24"), (24, "18-24"), (25, "25-34"), (34, "25-34"), (35, "35-44"), (44, "35-44")]
-    assert_maps(spark, "age int", rules.age_band("age"), [*edges, (45, "45-59"), (59, "45-59"), (60, "60+"), (None, "60+")])
+    edges += [(45, "45-59"), (59, "45-59"), (60, "60+"), (None, "60+")]
+    assert_maps(spark, "age int", rules.age_band("age"), edges)
 
 
 def test_asset_classes(spark):

@@ -80,7 +80,12 @@ def test_timed_trails(spark, weights):
     hops, frontier = {}, starts
     while frontier:
         hops |= dict.fromkeys(frontier, max(hops.values(), default=0) + 1)
-        onward = {(o, dst, ts) for o, node, at in frontier for src, dst, ts in moves if src == node and at < ts <= at + gap}
+        onward = {
+            (origin, dst, ts)
+            for origin, node, arrived in frontier
+            for src, dst, ts in moves
+            if src == node and arrived < ts <= arrived + gap
+        }
         frontier = onward - hops.keys()
     trails = graph.timed_trails(
         frame(spark, "src string, dst string, ts timestamp", moves),

@@ -61,7 +61,8 @@ def test_a_load_that_stops_between_its_tables_is_finished_by_the_next(spark, loa
 
 def test_a_backfill_rewrites_only_the_dates_that_corrections_leave_or_enter(spark, load, tmp_path):
     mart = VersionedTable(spark, str(tmp_path / "mart"), "posting_date")
-    load.add_transactions(table(spark, "raw_txns", [delivered("T1"), delivered("T2", 2), delivered("T3", txn_ts="N/A")]))
+    originals = [delivered("T1"), delivered("T2", 2), delivered("T3", txn_ts="N/A")]
+    load.add_transactions(table(spark, "raw_txns", originals))
     refresh_fraud_mart(load.silver, mart)
     load.add_corrections(table(spark, "txn_updates", [delivered("T1", 5), delivered("T3", 5)]), "corrections")
     for _ in range(2):
@@ -110,9 +111,10 @@ def test_compaction_changes_what_is_stored_but_not_what_is_read(spark, store):
 def test_each_extract_becomes_one_version(spark, tmp_path):
     july, august = date(2025, 7, 31), date(2025, 8, 31)
     rows = [(august, 91, "CLOSED", None), (july, 91, None, 5), (july, 91, None, 5), (july, 90, "ACTIVE", 1)]
+    extracts = columns_of(spark, "loan_extracts", "extract_date dpd status outstanding", rows)
     loans = VersionedTable(spark, str(tmp_path))
     for _ in range(2):
-        loan_versions.load_extracts(columns_of(spark, "loan_extracts", "extract_date dpd status outstanding", rows), loans)
+        loan_versions.load_extracts(extracts, loans)
     first, second = rows_of(loan_versions.version_summary(loans))
     assert (first[:-1], second[:-1]) == ((1, july, 3, 2, 11), (2, august, 1, 0, 0))
     assert first[-1] <= second[-1]

@@ -168,7 +168,8 @@ def test_an_empty_feed_is_still_described(spark, warehouse):
     stored = {feed: spark.read.parquet(warehouse.bronze_path(feed)) for feed in ("branches", "fraud_labels")}
     described = rows_of(bronze.describe_landed(stored))
     assert len(described) == 10
-    assert {("branches", "ifsc", 6, "string", 0, 0, 0), ("fraud_labels", "is_fraud", 2, "int", 3, 0, 2)} < set(described)
+    assert ("branches", "ifsc", 6, "string", 0, 0, 0) in described
+    assert ("fraud_labels", "is_fraud", 2, "int", 3, 0, 2) in described
 
 
 def test_another_catalog_finds_the_marts_but_no_temporary_views(spark, warehouse):
@@ -195,10 +196,11 @@ def test_command_line(spark, warehouse, tmp_path, capsys, monkeypatch):
 @pytest.fixture
 def feeds_with_repeated_keys(spark):
     raw_txns = [delivered("T1"), delivered("T2", amount=-1), delivered(None), delivered(None, 2), delivered("T3")]
+    owners = [("A1", "C1"), ("A1", None), ("A2", "C2"), (None, "C3")]
     return silver.TransactionFeeds(
         table(spark, "raw_txns", raw_txns),
         table(spark, "txn_updates", [delivered("T3", account_id="A2")] * 2 + [delivered(None, account_id=None)]),
-        columns_of(spark, "accounts", "account_id customer_id", [("A1", "C1"), ("A1", None), ("A2", "C2"), (None, "C3")]),
+        columns_of(spark, "accounts", "account_id customer_id", owners),
         columns_of(spark, "fraud_labels", "txn_id is_fraud", [("T1", 1), ("T1", 0), ("T2", 1), ("T2", 1), (None, 1)]),
     )
 

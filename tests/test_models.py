@@ -28,7 +28,11 @@ def area_under_curve(rows):
 
 @pytest.mark.parametrize(
     ("model", "least"),
-    [(queries.unusual_txn_scores, 0.8), (queries.loan_delinquency_model, 0.68), (queries.customer_inactivity_model, 0.7)],
+    [
+        (queries.unusual_txn_scores, 0.8),
+        (queries.loan_delinquency_model, 0.68),
+        (queries.customer_inactivity_model, 0.7),
+    ],
 )
 def test_scores_separate_the_outcomes(spark, data_dir, model, least):
     assert area_under_curve(rows_of(model(spark, data_dir))) >= least
@@ -85,7 +89,8 @@ def test_segments_are_tight_and_stable(spark, data_dir):
 
 def test_the_forecast_beats_a_flat_mean(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    recent = volume.daily_counts(read_live_ledger(spark, data_dir)).where("txn_date BETWEEN '2025-11-20' AND '2025-12-17'")
+    counts = volume.daily_counts(read_live_ledger(spark, data_dir))
+    recent = counts.where("txn_date BETWEEN '2025-11-20' AND '2025-12-17'")
     flat = dict(rows_of(recent.groupBy("channel").agg(F.sum("txns") / 28)))
     rows = rows_of(queries.channel_volume_forecast(spark, data_dir))
     error = sum(abs(predicted - actual) for _, _, predicted, actual in rows)
@@ -107,9 +112,10 @@ def test_merchant_categories_are_mostly_right(spark, data_dir):
 
 def test_a_new_merchant_gets_the_category_of_similar_payments(spark):
     def payments(*rows):
-        txns = [booked("T", counterparty_account=who, amount=amount, merchant_category=what) for who, amount, what in rows]
+        txns = [booked("T", counterparty_account=who, amount=paid, merchant_category=what) for who, paid, what in rows]
         return merchants.merchant_payments(table(spark, "ledger_txns", txns))
 
     seen = payments(("MX1", 10, "FUEL"), ("MX1", 10, "FUEL"), ("MX2", 9000, "TRAVEL"), ("MX2", 1, " "), ("MX2", 1, " "))
-    predicted = merchants.CategoryModel.fit(seen).predict(payments(("MX2", 10, "X"), ("MX3", 9000, "X"), ("MX4", 300, "X")))
-    assert rows_of(predicted, "merchant", "predicted_category") == [("MX2", "TRAVEL"), ("MX3", "TRAVEL"), ("MX4", "FUEL")]
+    later = payments(("MX2", 10, "X"), ("MX3", 9000, "X"), ("MX4", 300, "X"))
+    predicted = rows_of(merchants.CategoryModel.fit(seen).predict(later), "merchant", "predicted_category")
+    assert predicted == [("MX2", "TRAVEL"), ("MX3", "TRAVEL"), ("MX4", "FUEL")]

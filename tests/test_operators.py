@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerhouse.operators import joins, temporal
-from tellerhouse.operators.dedup import keep_first, keep_first_counted
+from tellerhouse.operators.dedup import fold_copies, keep_first, keep_first_counted, unfold_copies
 from tellerhouse.operators.lookback import Lookback
 from tellerhouse.operators.running import quantile_scores, running_totals
 from tellerhouse.operators.skew import Salting, even_ranges, fits_broadcast, hot_keys
@@ -48,6 +48,14 @@ def test_first_rows_do_not_depend_on_partitioning(spark, events):
     assert_rows(rows_of(keep_first_counted(shuffled, "key", order)), [(*row, copies[row[0]]) for row in firsts])
 
 
+def test_unfolding_restores_folded_copies(spark, events):
+    rows = events + events[:50] + [(None, None, None, None)] * 3
+    assert_rows(rows_of(unfold_copies(fold_copies(frame(spark, EVENTS, rows))).drop("copy_no")), rows)
+    many = unfold_copies(frame(spark, "id int, copies bigint", [(1, 250_001), (2, None)]))
+    numbers = many.groupBy("id").agg(F.count("*"), F.count_distinct("copy_no"), F.max("copy_no"))
+    assert rows_of(numbers) == [(1, 250_001, 250_001, 250_001), (2, 1, 1, 1)]
+
+
 def test_hot_keys_are_found_and_spread(spark, events):
     rows = frame(spark, EVENTS, events)
     assert hot_keys(rows, "key") == ["hot"]
@@ -78,7 +86,8 @@ def test_null_keys_match_each_other_where_promised(spark):
     right = frame(spark, "k string, b int", [("x", 7), (None, 8), ("z", 9)])
     assert rows_of(joins.matching(left, right.select("k"))) == [(None, 2), ("x", 1)]
     assert rows_of(joins.without(left, right.select("k"))) == [("y", 3)]
-    assert rows_of(joins.side_by_side(["k"], left, right)) == [(None, 2, 8), ("x", 1, 7), ("y", 3, None), ("z", None, 9)]
+    combined = joins.side_by_side(["k"], left, right)
+    assert rows_of(combined) == [(None, 2, 8), ("x", 1, 7), ("y", 3, None), ("z", None, 9)]
 
 
 @pytest.mark.parametrize("group_by", ["key", None])

@@ -65,7 +65,8 @@ def test_time_travel_is_a_filtered_scan(spark, data_dir):
 
 
 def test_branch_leaders_are_cut_down_before_they_are_gathered(spark, data_dir):
-    assert re.search(r"WindowGroupLimit \[branch_code.*Partial", plan_of(analytics.top_customers_per_branch(spark, data_dir)))
+    plan = plan_of(analytics.top_customers_per_branch(spark, data_dir))
+    assert re.search(r"WindowGroupLimit \[branch_code.*Partial", plan)
 
 
 def test_the_statement_plan_stays_small_on_a_large_cluster(spark, data_dir):

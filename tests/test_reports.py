@@ -37,7 +37,8 @@ def ledger(spark):
 
 def test_time_travel(ledger):
     assert ledger.snapshot_ids == [OLDEST, MERGE, LATEST]
-    assert rows_of(ledger.as_of(MERGE), "txn_id", "amount") == [(None, 10), ("kept", 10), ("repriced", 15), ("rewritten", 10)]
+    held = rows_of(ledger.as_of(MERGE), "txn_id", "amount")
+    assert held == [(None, 10), ("kept", 10), ("repriced", 15), ("rewritten", 10)]
     with pytest.raises(UnknownSnapshot, match="Snapshot 99"):
         ledger.as_of(UNLISTED)
 
@@ -48,7 +49,8 @@ def test_history_counts_only_the_rows_that_a_snapshot_held(ledger):
 
 
 def test_a_row_that_was_rewritten_unchanged_is_no_difference(ledger):
-    changes = rows_of(history.snapshot_diff(ledger, OLDEST, LATEST), "txn_id", "change_type", "old_amount", "new_amount")
+    diff = history.snapshot_diff(ledger, OLDEST, LATEST)
+    changes = rows_of(diff, "txn_id", "change_type", "old_amount", "new_amount")
     assert changes == [(None, "DELETE", 10, None), ("late", "INSERT", None, 10), ("repriced", "UPDATE", 10, 15)]
 
 

@@ -72,13 +72,15 @@ def test_a_late_row_updates_its_own_day_of_the_fraud_mart(spark, tmp_path, feed,
     labels = columns_of(spark, "fraud_labels", "txn_id is_fraud", [("T3", 1)])
     job = intake.FraudMart(spark, str(tmp_path), corrections, accounts, labels)
     feed(job, table(spark, "raw_txns", [delivered("T1")]))
-    feed(job, table(spark, "raw_txns", [delivered("T1", 2), delivered("T2", 2), delivered("T3", 2, txn_ts="2026-01-01")]))
+    resent, corrected, late = delivered("T1", 2), delivered("T2", 2), delivered("T3", 2, txn_ts="2026-01-01")
+    feed(job, table(spark, "raw_txns", [resent, corrected, late]))
     assert rows_of(job.result()) == [(date(2026, 1, 1), "UPI", 3, 21, 1, 10, 3333.3)]
 
 
 def test_a_preferred_channel_can_change(spark, tmp_path, feed, accounts):
     job = monitors.CustomerActivity(spark, str(tmp_path), accounts)
-    feed(job, table(spark, "ledger_txns", [booked("T1", 9, account_id="A2"), booked("T2"), booked("T3", channel="POS")]))
+    joint = booked("T1", 9, account_id="A2")
+    feed(job, table(spark, "ledger_txns", [joint, booked("T2"), booked("T3", channel="POS")]))
     feed(job, table(spark, "ledger_txns", [booked("T4", channel="POS", txn_type="CREDIT"), booked(None)]))
     assert rows_of(job.result()) == [("C1", 4, 40, 10, "POS", moment(9)), ("C2", 1, 10, 0, "UPI", moment(9))]
 
@@ -111,10 +113,9 @@ def test_a_retraction_may_come_before_its_insertion(spark, tmp_path, feed):
 
 def test_either_side_of_a_dispute_may_arrive_first(spark, tmp_path):
     job = monitors.FraudLabelMatch(spark, str(tmp_path))
-    arrivals = [
-        ([booked("T1")], [("T2", 1, "2025-10-31"), ("T2", 1, "2025-11-01"), (None, 1, "2025-10-02")]),
-        ([booked("T2"), booked(None)], [("T1", 1, "2025-10-01")] * 2 + [("T1", 1, "2025-09-30"), ("T1", 0, "2025-10-02")]),
-    ]
+    early_labels = [("T2", 1, "2025-10-31"), ("T2", 1, "2025-11-01"), (None, 1, "2025-10-02")]
+    late_labels = [("T1", 1, "2025-10-01")] * 2 + [("T1", 1, "2025-09-30"), ("T1", 0, "2025-10-02")]
+    arrivals = [([booked("T1")], early_labels), ([booked("T2"), booked(None)], late_labels)]
     for txns, labels in arrivals:
         table(spark, "ledger_txns", txns).write.parquet(str(tmp_path / "ledger_txns"), mode="append")
         reports = columns_of(spark, "fraud_labels", "txn_id is_fraud reported_date", labels)
