@@ -12,6 +12,7 @@ from tellerhouse.models.features import coarse, log_size
 from tellerhouse.operators.joins import lookup
 from tellerhouse.sources.scratch import materialize
 
+_NOVELTIES = ("new_device", "new_city")
 _DAYTIME_HOURS = (6, 22)
 # An account number begins with letters that tell this bank, another bank and a merchant apart.
 _ACCOUNT_KIND_LETTERS = 2
@@ -39,8 +40,7 @@ def risk_features(txns: DataFrame) -> DataFrame:
         "txn_type",
         "channel",
         "merchant_category",
-        "new_device",
-        "new_city",
+        *_NOVELTIES,
         F.concat_ws("/", "txn_type", payee_kind).alias("direction"),
         local_hour("txn_ts").between(*_DAYTIME_HOURS).alias("by_day"),
         coarse(log_size("amount")).alias("size"),
@@ -85,9 +85,10 @@ def anomaly_scores(txns: DataFrame) -> DataFrame:
         _hour_surprise(timed),
         excess * excess / (2 * size_variance),
         -F.log(-F.expm1(-_seconds_since_previous() * F.col("txns") / period)),
-        *[F.col(novelty).cast("double") for novelty in ("new_device", "new_city")],
+        *[F.col(novelty).cast("double") for novelty in _NOVELTIES],
     ]
-    rows = lookup(_with_history(timed), habits, "account_id", keys_like=timed)
+    signals = _with_history(timed).select("txn_id", "account_id", "txn_ts", "amount", "previous_ts", *_NOVELTIES)
+    rows = lookup(signals, habits, "account_id", keys_like=timed)
     return rows.groupBy("txn_id").agg(F.max(sum(map(F.zeroifnull, surprises))).alias("anomaly_score"))
 
 

@@ -44,6 +44,15 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return sorted(value for value, _ in frequent.collect())
 
 
+def row_salt(df: DataFrame, salts: int) -> Column:
+    """A number below ``salts`` for each row, from its values and its partition.
+
+    The partition spreads even identical rows. Nothing depends on chance or on the order of rows, so a task that is
+    run again after an executor is lost sends every row to the same place.
+    """
+    return F.pmod(F.hash(F.spark_partition_id(), *df.columns), F.lit(salts))
+
+
 @dataclass(frozen=True)
 class Salting:
     """How to spread a join on ``key``: :meth:`scatter` one side, :meth:`replicate` the other, join :attr:`on`."""
@@ -63,9 +72,9 @@ class Salting:
         return [self.key, "_salt"]
 
     def scatter(self, df: DataFrame) -> DataFrame:
-        """Give each row of a hot or null key one of the salts. It is a hash of the row, so retries agree on it."""
+        """Give each row of a hot or null key one of the salts."""
         spread = F.col(self.key).isin(self.hot) | F.col(self.key).isNull()
-        return df.withColumn("_salt", F.when(spread, F.pmod(F.hash(*df.columns), F.lit(self.salts))).otherwise(0))
+        return df.withColumn("_salt", F.when(spread, row_salt(df, self.salts)).otherwise(0))
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Copy each row of a hot key to every salt."""

@@ -12,6 +12,7 @@ from tellerhouse.functions import rules
 from tellerhouse.functions.columns import most_frequent
 from tellerhouse.functions.money import ratio, total
 from tellerhouse.functions.times import local_date, micros, parse_date, utc_date
+from tellerhouse.operators.skew import row_salt
 from tellerhouse.operators.temporal import merge_runs, slot_runs
 from tellerhouse.sources.ledger import live_rows
 from tellerhouse.sources.scratch import cached
@@ -172,7 +173,7 @@ class FraudLabelMatch(StreamJob):
         every_salt = F.explode(F.lit(list(range(self.salts))))
         pairs = (
             txns.dropna(subset=["txn_id", "txn_ts"])
-            .withColumn("salt", F.pmod(F.hash(*txns.columns), F.lit(self.salts)))
+            .withColumn("salt", row_salt(txns, self.salts))
             .join(reports.dropna(subset=["txn_id", "reported_date"]).withColumn("salt", every_salt), ["txn_id", "salt"])
             .drop("salt")
             .withColumn("delay_days", F.datediff("reported_date", local_date("txn_ts")))

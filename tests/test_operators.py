@@ -63,6 +63,13 @@ def test_hot_keys_are_found_and_spread(spark, events):
     assert max(size for *_, size in rows_of(salting.scatter(rows).groupBy(*salting.on).count())) < len(events) / 20
 
 
+def test_identical_rows_are_spread_in_the_same_way_every_time(spark):
+    copies = spark.range(0, 1600, numPartitions=16).select(F.lit("hot").alias("key"))
+    salts = Salting.for_rows(copies, "key").scatter(copies).groupBy("_salt").count()
+    assert salts.count() >= 8
+    assert rows_of(salts) == rows_of(salts.select("*"))
+
+
 def test_ranges_are_even_and_cover_every_row_once(spark, events):
     rows = frame(spark, EVENTS, events)
     ranges = even_ranges(rows, ["key", "ts"], parts=10)
