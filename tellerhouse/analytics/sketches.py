@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
 from tellerhouse.functions.times import local_date
+from tellerhouse.operators.skew import even_parts
 
 # HyperLogLog sketches of 2 ** 14 registers take 16 KB at most and have a standard error of about 0.8%.
 _LOG_REGISTERS = 14
@@ -21,6 +22,11 @@ def _accounts_sketch() -> Column:
     return F.hll_sketch_agg("account_id", _LOG_REGISTERS)
 
 
+def _in_few_tasks(df: DataFrame) -> DataFrame:
+    """Let each task sketch many file splits, so that the number of sketches to merge does not grow with the data."""
+    return df.coalesce(even_parts(df))
+
+
 def daily_account_sketches(txns: DataFrame) -> DataFrame:
     """Per local day and channel: the successful transactions, and a sketch of the accounts that made them."""
     active = txns.where(rules.is_successful()).dropna(subset=["account_id", "txn_ts"])
@@ -47,7 +53,7 @@ def amount_quantiles(txns: DataFrame, percents: Sequence[int] = (50, 90, 99)) ->
     """Estimated percentiles of successful amounts per channel and merchant category."""
     quantiles = F.percentile_approx("amount", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        txns.where(rules.is_successful() & F.col("amount").isNotNull())
+        _in_few_tasks(txns.where(rules.is_successful() & F.col("amount").isNotNull()))
         .groupBy("channel", "merchant_category")
         .agg(
             F.count("*").alias("txn_count"),
@@ -67,11 +73,11 @@ def heavy_counterparties(txns: DataFrame, share: float = 0.005) -> DataFrame:
     frequent = F.call_function(
         "approx_top_k", F.col("counterparty_account"), F.lit(2 * hitters), F.lit(_COUNTERS_PER_HITTER * hitters)
     )
-    candidates = debits.agg(frequent.alias("frequent"), F.count("*").alias("total_txn_count")).select(
-        F.explode("frequent.item").alias("counterparty_account"), "total_txn_count"
-    )
+    sketched = _in_few_tasks(debits).agg(frequent.alias("frequent"), F.count("*").alias("total_txn_count"))
+    candidates = sketched.select(F.explode("frequent.item").alias("counterparty_account"), "total_txn_count")
     measured = (
-        debits.join(F.broadcast(candidates), "counterparty_account")
+        _in_few_tasks(debits)
+        .join(F.broadcast(candidates), "counterparty_account")
         .groupBy("counterparty_account")
         .agg(
             F.count("*").alias("est_txn_count"),

@@ -14,8 +14,9 @@ from tellerhouse.models import queries as models
 from tellerhouse.plans import queries as plans
 from tellerhouse.plans import steps
 from tellerhouse.plans.bronze import RawFolder
+from tellerhouse.plans.incremental import load_new_files
 from tellerhouse.plans.refresh import full_refresh
-from tellerhouse.plans.reports import TOP_CITIES, run_spend_reports
+from tellerhouse.plans.reports import TOP_CITIES, export_reports, run_spend_reports
 from tellerhouse.plans.warehouse import SILVER_TABLES, Warehouse
 from tellerhouse.quality import queries as quality
 from tellerhouse.session import build_session
@@ -40,6 +41,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return full_refresh(RawFolder(args.raw_dir, args.multiline), Warehouse(spark, args.warehouse_dir), args.year)
 
 
+def _increment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    mart = load_new_files(spark, RawFolder(args.raw_dir, args.multiline), args.tables_dir)
+    return mart.orderBy("posting_date", "channel")
+
+
 def _figures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Warehouse.existing(spark, args.warehouse_dir).figures().orderBy("layer", "dataset", "metric", "label")
 
@@ -59,6 +65,10 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_spend_reports(spark, args.published_dir, args.report_dir, args.zone, args.cities)
 
 
+def _table_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return export_reports(spark.table(args.table), args.report_dir, args.zone, args.cities)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return available_queries()[args.name](spark, args.data_dir)
 
@@ -79,15 +89,19 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "rebuild a warehouse from CSV feeds", "raw_dir", "warehouse_dir")
     refresh.add_argument("--year", type=int, default=AGE_YEAR, help="the year in which ages are stated")
-    refresh.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+    increment = command("increment", _increment, "load only the newly delivered files", "raw_dir", "tables_dir")
+    for load in (refresh, increment):
+        load.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     command("figures", _figures, "show the control figures of the last load", "warehouse_dir")
     history = command("history", _history, "list or read the versions of a silver table", "warehouse_dir")
     history.add_argument("table", choices=list(SILVER_TABLES))
     history.add_argument("--snapshot", type=int, help="read this version")
     command("sql", _sql, "run SQL over gold.<mart> and silver_<table>", "warehouse_dir", "statement")
-    reports = command("reports", _reports, "export the spend reports", "published_dir", "report_dir")
-    reports.add_argument("--zone", default=REPORTING_ZONE, help="the time zone in which days are cut")
-    reports.add_argument("--cities", type=int, default=TOP_CITIES, help="how many top cities to report")
+    on_ledger = command("reports", _reports, "export the ledger's spend reports", "published_dir", "report_dir")
+    on_table = command("table-reports", _table_reports, "export a catalog table's spend reports", "table", "report_dir")
+    for reports in (on_ledger, on_table):
+        reports.add_argument("--zone", default=REPORTING_ZONE, help="the time zone in which days are cut")
+        reports.add_argument("--cities", type=int, default=TOP_CITIES, help="how many top cities to report")
     query = command("query", _query, "run one query over a folder of Parquet tables")
     query.add_argument("name", choices=list(available_queries()), metavar="name")
     query.add_argument("data_dir")

@@ -3,7 +3,8 @@
 The samples taken here decide only which task handles a row. They never decide what a result holds.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,25 +27,32 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def even_parts(df: DataFrame) -> int:
     """Into how many parts to cut a frame so that hashing them over the shuffle partitions fills those evenly."""
-    return min(4 * shuffle_partitions(df.sparkSession), MAX_PARTS)
+    spark = df.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return min(4 * int(adaptive or shuffle_partitions(spark)), MAX_PARTS)
 
 
 def _sample(df: DataFrame, parts: int) -> tuple[DataFrame, int]:
     """A sample large enough to cut the frame into ``parts``, and how many of its rows stand for one part."""
     rows, wanted = df.count(), parts * _SAMPLED_ROWS_PER_PART
     if rows <= wanted:
-        return df, max(1, -(-rows // parts))
+        return df, max(1, math.ceil(rows / parts))
     return df.sample(wanted / rows, seed=_SAMPLE_SEED), _SAMPLED_ROWS_PER_PART
 
 
+def _parts_filled(df: DataFrame, key: str) -> dict:
+    """How many of :func:`even_parts` each non-null key fills, for those that fill more than one; hottest first."""
+    sample, rows_per_part = _sample(df.select(key), even_parts(df))
+    frequent = sample.dropna().groupBy(key).count().where(F.col("count") > rows_per_part).collect()
+    return {value: math.ceil(rows / rows_per_part) for value, rows in sorted(frequent, key=lambda row: -row[1])}
+
+
 def hot_keys(df: DataFrame, key: str) -> list:
     """The non-null keys that each hold more rows than one of :func:`even_parts` should."""
-    sample, rows_per_part = _sample(df.select(key), even_parts(df))
-    frequent = sample.dropna().groupBy(key).count().where(F.col("count") > rows_per_part)
-    return sorted(value for value, _ in frequent.collect())
+    return list(_parts_filled(df, key))
 
 
-def row_salt(df: DataFrame, salts: int) -> Column:
+def row_salt(df: DataFrame, salts: Column | int) -> Column:
     """A number below ``salts`` for each row, from its values and its partition.
 
     The partition spreads even identical rows. Nothing depends on chance or on the order of rows, so a task that is
@@ -55,16 +63,18 @@ def row_salt(df: DataFrame, salts: int) -> Column:
 
 @dataclass(frozen=True)
 class Salting:
-    """How to spread a join on ``key``: :meth:`scatter` one side, :meth:`replicate` the other, join :attr:`on`."""
+    """How to spread a join on ``key``: :meth:`scatter` one side, :meth:`replicate` the other, join :attr:`on`.
+
+    A hot key gets ``salts`` in proportion to its rows, so all of them together get about as many as there are parts.
+    """
 
     key: str
-    hot: list
-    salts: int
+    salts: Mapping
 
     @classmethod
     def for_rows(cls, df: DataFrame, key: str) -> "Salting":
         """A salting that suits the way in which this frame's rows are spread."""
-        return cls(key, hot_keys(df, key), even_parts(df))
+        return cls(key, _parts_filled(df, key))
 
     @property
     def on(self) -> list[str]:
@@ -72,14 +82,20 @@ class Salting:
         return [self.key, "_salt"]
 
     def scatter(self, df: DataFrame) -> DataFrame:
-        """Give each row of a hot or null key one of the salts."""
-        spread = F.col(self.key).isin(self.hot) | F.col(self.key).isNull()
-        return df.withColumn("_salt", F.when(spread, row_salt(df, self.salts)).otherwise(0))
+        """Give each row one of its key's salts. Null keys match nothing, so they can be spread freely."""
+        salts = F.when(F.col(self.key).isNull(), even_parts(df)).otherwise(self._salts_of_key())
+        return df.withColumn("_salt", F.when(salts > 1, row_salt(df, salts)).otherwise(0))
 
     def replicate(self, df: DataFrame) -> DataFrame:
-        """Copy each row of a hot key to every salt."""
-        last_salt = F.when(F.col(self.key).isin(self.hot), self.salts - 1).otherwise(0)
-        return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        """Copy each row to every salt of its key."""
+        return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
+
+    def _salts_of_key(self) -> Column:
+        if not self.salts:
+            return F.lit(1)
+        key, hot = F.col(self.key), list(self.salts)
+        by_key = F.map_from_arrays(F.lit(hot), F.lit(list(self.salts.values())))
+        return F.when(key.isin(hot), by_key[key]).otherwise(1)
 
 
 @dataclass(frozen=True)

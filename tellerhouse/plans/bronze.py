@@ -51,6 +51,10 @@ class RawFolder:
         """A feed's rows, read against its declared schema."""
         return read_feed(spark, self.location(feed), FEEDS[feed], self.multiline)
 
+    def files_of(self, spark: SparkSession, feed: str) -> list[str]:
+        """The URIs of the files delivered so far for a feed."""
+        return self.read(spark, feed).inputFiles() if files.exists(spark, self.location(feed)) else []
+
     def require_all_feeds(self, spark: SparkSession) -> None:
         """Fail, naming what is missing, unless every feed has been delivered."""
         missing = [name for feed, name in FEED_LOCATIONS.items() if not files.exists(spark, self.location(feed))]
@@ -59,7 +63,10 @@ class RawFolder:
 
 
 def land_transactions(raw: RawFolder, warehouse: Warehouse, loaded_at: datetime | None = None) -> DataFrame:
-    """Replace the bronze transactions, with one folder per ingest date, and return the stored rows."""
+    """Replace the bronze transactions, with one folder per ingest date, and return the stored rows.
+
+    A delivered file has one date, so each task writes what it reads and no row is shuffled.
+    """
     feed = with_source_file(raw.read(warehouse.spark, "raw_txns"))
     rows = with_ingest_ts(with_ingest_date(feed, "source_file"), loaded_at)
     stored = store_dataset(rows, warehouse.bronze_path("raw_txns"), "ingest_date")

@@ -8,14 +8,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse.operators.joins import side_by_side
 from tellerhouse.plans import gold, silver
+from tellerhouse.plans.bronze import RawFolder
 from tellerhouse.plans.silver import CORRECTION, ORIGINAL, SILVER_COLUMNS, VERDICT_COLUMNS
+from tellerhouse.schemas import TRANSACTIONS
 from tellerhouse.session import run_together
+from tellerhouse.sources.feeds import read_feed
+from tellerhouse.sources.scratch import materialize
 from tellerhouse.sources.versioned import VersionedTable
 
 _JOURNAL_COLUMNS = (*SILVER_COLUMNS, *VERDICT_COLUMNS, "file_name", "displaces")
@@ -39,6 +44,11 @@ class IncrementalLoad:
         """The rejected transactions. They keep their ``record_source``, since only originals can be displaced."""
         return VersionedTable(self._spark, f"{self.root}/quarantine", "posting_date")
 
+    @property
+    def fraud_mart(self) -> VersionedTable:
+        """Daily fraud per channel, as of the last :func:`refresh_fraud_mart`."""
+        return VersionedTable(self._spark, f"{self.root}/channel_fraud_daily", "posting_date")
+
     def loaded_files(self) -> set[str]:
         """The names of the files taken in so far."""
         return set(chain.from_iterable(self._journal.notes("files")))
@@ -88,9 +98,12 @@ class IncrementalLoad:
             return firsts.withColumn("displaces", F.lit(False))
         # A correction with an id outranks every file, as the empty name does.
         rank = F.when(F.col("record_source") == ORIGINAL, F.col("file_name")).when(F.col("txn_id").isNotNull(), "")
-        holders = self._journal.read().groupBy(F.col("txn_id").alias("held_id")).agg(F.min(rank).alias("held_by"))
+        held = self._journal.read().select("txn_id", rank.alias("held_by"))
+        # Looking the null id up apart keeps the join an ordinary one, in the partitioning that both sides have.
+        null_id_holder = held.where(F.col("txn_id").isNull()).agg(F.min("held_by")).scalar()
         return (
-            firsts.join(holders, F.col("txn_id").eqNullSafe(F.col("held_id")), "left")
+            firsts.join(held.groupBy("txn_id").agg(F.min("held_by").alias("held_by")), "txn_id", "left")
+            .withColumn("held_by", F.when(F.col("txn_id").isNull(), null_id_holder).otherwise(F.col("held_by")))
             .withColumn("displaces", F.col("held_by").isNotNull())
             .where(~F.col("displaces") | (F.col("file_name") < F.col("held_by")))
         )
@@ -108,6 +121,28 @@ class IncrementalLoad:
             table.merge(select_rows(checked), displaced, {"delivery": delivery})
 
 
+def load_new_files(spark: SparkSession, raw: RawFolder, root: str) -> DataFrame:
+    """Take in the raw folder's new transaction and correction files, and return the updated fraud mart.
+
+    Files that were loaded before are listed, but not opened again.
+    """
+    load = IncrementalLoad(root, *[materialize(raw.read(spark, feed)) for feed in ("accounts", "fraud_labels")])
+    loaded = load.loaded_files()
+
+    def rows_in(uris: list[str]) -> DataFrame:
+        feed = read_feed(spark, [unquote(uri) for uri in uris], TRANSACTIONS, raw.multiline)
+        return materialize(feed.withColumn("file_name", F.input_file_name()))
+
+    deliveries, corrections = (sorted(set(raw.files_of(spark, feed)) - loaded) for feed in ("raw_txns", "txn_updates"))
+    if deliveries:
+        load.add_transactions(rows_in(deliveries))
+    for uri in corrections:
+        load.add_corrections(rows_in([uri]), uri)
+    load.catch_up()
+    refresh_fraud_mart(load.silver, load.fraud_mart)
+    return load.fraud_mart.read()
+
+
 def refresh_fraud_mart(silver_table: VersionedTable, mart: VersionedTable) -> None:
     """Bring a stored fraud mart up to the latest silver version, recomputing only the dates that changed.
 

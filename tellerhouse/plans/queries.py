@@ -21,7 +21,6 @@ from tellerhouse.sources.feeds import parse_feed_lines, with_ingest_date
 from tellerhouse.sources.ledger import Ledger, read_live_ledger
 from tellerhouse.sources.scratch import materialize, scratch_folder
 from tellerhouse.sources.tables import read_table, read_tables
-from tellerhouse.sources.versioned import VersionedTable
 
 # An analyst's statement: how stressed the active loans are in each relationship tier and product.
 LOAN_STRESS_BY_TIER = """
@@ -63,7 +62,7 @@ def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the quarantine alone; return the stored rows."""
     raw_txns, txn_updates, accounts = read_tables(spark, data_dir, "raw_txns", "txn_updates", "accounts")
-    return silver.load_quarantine(silver.rejects(raw_txns, txn_updates, accounts), Warehouse.temporary(spark))
+    return silver.load_quarantine(silver.quarantine_only(raw_txns, txn_updates, accounts), Warehouse.temporary(spark))
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +128,8 @@ def sql_over_marts(spark: SparkSession, data_dir: str, statement: str = LOAN_STR
 
 def publish_silver_city_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver transactions with their city as ``silver.txns``; return spend per city, read from it."""
-    checked = silver.checked_transactions(TransactionFeeds.in_folder(spark, data_dir), up_to="city")
-    with_city = silver.accepted(checked, (*silver.SILVER_COLUMNS, "city"))
-    return reports.city_spend(Warehouse.temporary(spark).publish("silver", "txns", with_city))
+    feeds = TransactionFeeds.in_folder(spark, data_dir)
+    return reports.city_spend(silver.publish_for_reporting(feeds, Warehouse.temporary(spark)))
 
 
 def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,15 +166,14 @@ def silver_incremental_load(
 
 def correction_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fraud mart without the corrections, backfill them, and return the figures that moved."""
-    feeds, root = TransactionFeeds.in_folder(spark, data_dir), scratch_folder(spark, "backfill")
-    load = IncrementalLoad(root, feeds.accounts, feeds.fraud_labels)
-    mart = VersionedTable(spark, f"{root}/channel_fraud_daily", "posting_date")
+    feeds = TransactionFeeds.in_folder(spark, data_dir)
+    load = IncrementalLoad(scratch_folder(spark, "backfill"), feeds.accounts, feeds.fraud_labels)
     load.add_transactions(feeds.raw_txns)
-    refresh_fraud_mart(load.silver, mart)
-    published = mart.read()
+    refresh_fraud_mart(load.silver, load.fraud_mart)
+    published = load.fraud_mart.read()
     load.add_corrections(feeds.txn_updates, "txn_updates")
-    refresh_fraud_mart(load.silver, mart)
-    return moved_figures(published, mart.read())
+    refresh_fraud_mart(load.silver, load.fraud_mart)
+    return moved_figures(published, load.fraud_mart.read())
 
 
 def versioned_loan_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

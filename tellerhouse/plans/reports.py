@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tellerhouse.functions import rules
 from tellerhouse.functions.money import mean_amount
 from tellerhouse.functions.times import REPORTING_ZONE, local_date
+from tellerhouse.operators.joins import side_by_side
 from tellerhouse.plans.history import snapshot_sizes
 from tellerhouse.schemas import TABLES
 from tellerhouse.session import run_together
@@ -64,6 +65,19 @@ def export_top_cities(cities: DataFrame, output_dir: str, count: int = TOP_CITIE
     return read_exported_csv(cities.sparkSession, path, cities.schema)
 
 
+def export_reports(txns: DataFrame, output_dir: str, zone: str = REPORTING_ZONE, cities: int = TOP_CITIES) -> DataFrame:
+    """Export both reports on any table of transactions; return one row with the size and total of each as written."""
+    exports = {
+        "daily": lambda: export_daily_spend(daily_channel_spend(txns, zone), output_dir),
+        "city": lambda: export_top_cities(city_spend(txns), output_dir, cities),
+    }
+    sizes = [
+        written.agg(F.count("*").alias(f"{report}_rows"), F.sum("total_amount").alias(f"{report}_total"))
+        for report, written in zip(exports, run_together(txns.sparkSession, exports.values()))
+    ]
+    return side_by_side([], *sizes)
+
+
 def open_published_ledger(spark: SparkSession, warehouse_dir: str) -> Ledger:
     """Name the warehouse's published table in the catalog, log what the catalog says, and read it by that name."""
     missing = [name for name in _PUBLISHED_TABLES if not files.exists(spark, table_path(warehouse_dir, name))]
@@ -92,13 +106,5 @@ def run_spend_reports(
     if files.is_inside(spark, output_dir, warehouse_dir) or files.is_inside(spark, warehouse_dir, output_dir):
         raise ValueError(f"The report folder {output_dir} must lie apart from the warehouse {warehouse_dir}")
     ledger = open_published_ledger(spark, warehouse_dir)
-    txns = live_rows(ledger.row_versions)
-    exports = {
-        "daily": lambda: export_daily_spend(daily_channel_spend(txns, zone), output_dir),
-        "city": lambda: export_top_cities(city_spend(txns), output_dir, cities),
-    }
-    measures = {}
-    for report, written in zip(exports, run_together(spark, exports.values())):
-        measures[f"{report}_rows"] = written.select(F.count("*")).scalar()
-        measures[f"{report}_total"] = written.select(F.sum("total_amount")).scalar()
-    return snapshot_sizes(ledger).withColumns(measures)
+    exported = export_reports(live_rows(ledger.row_versions), output_dir, zone, cities)
+    return side_by_side([], snapshot_sizes(ledger), exported)

@@ -164,7 +164,7 @@ def rejected(checked: DataFrame, columns: Sequence[str] = QUARANTINE_COLUMNS) ->
     return checked.where(~is_clean() & F.col("first_label")).select(*columns)
 
 
-def rejects(raw_txns: DataFrame, txn_updates: DataFrame, accounts: DataFrame) -> DataFrame:
+def quarantine_only(raw_txns: DataFrame, txn_updates: DataFrame, accounts: DataFrame) -> DataFrame:
     """The quarantine rows alone, which take no labels and only the first few columns of the feed."""
     current = apply_corrections(first_copies(raw_txns, up_to="amount"), txn_updates)
     return validate(current, accounts, keys_like=raw_txns).where(~is_clean()).select(*QUARANTINE_COLUMNS)
@@ -217,6 +217,12 @@ def load_transactions(feeds: TransactionFeeds, warehouse: Warehouse) -> SilverTr
     return SilverTransactions(stored, quarantine)
 
 
+def publish_for_reporting(feeds: TransactionFeeds, warehouse: Warehouse) -> DataFrame:
+    """Replace the catalog table ``silver.txns``: the silver rows, plus the city that spend reports need."""
+    with_city = accepted(checked_transactions(feeds, up_to="city"), (*SILVER_COLUMNS, "city"))
+    return warehouse.publish("silver", "txns", with_city)
+
+
 def load_customers(customers: DataFrame, warehouse: Warehouse, year: int = rules.AGE_YEAR) -> DataFrame:
     """Commit a new version of the silver customers and return it."""
     stored = _commit(banded_customers(customers, year), "customers", warehouse)

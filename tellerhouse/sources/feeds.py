@@ -1,7 +1,7 @@
 """CSV in and out: the source systems' feeds, and reports for spreadsheet users.
 
 Feeds are read leniently. Fields bind by position whatever the header says, empty, missing and unreadable fields
-become null, and extra fields are dropped, so no line stops a load.
+become null, and extra fields are dropped.
 """
 
 from datetime import datetime
@@ -12,19 +12,26 @@ from pyspark.sql.types import StructType
 
 from tellerhouse.functions.times import delivery_date
 
-_LENIENT = {"mode": "PERMISSIVE"}
+# Spark fails on a line with more than ``maxColumns`` fields in any mode, such as a file that lost its line breaks.
+_LENIENT = {"mode": "PERMISSIVE", "maxColumns": 500_000}
+_FEED_FILES = {**_LENIENT, "header": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 # Spreadsheets expect doubled quotes, and padding is part of a value.
 _SPREADSHEET = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
-    """All header CSV files at ``path`` as one table. The path is a file, a glob or a folder of any depth.
+def read_feed(spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = False) -> DataFrame:
+    """All header CSV files at ``path`` as one table. A path is a file, a glob or a folder of any depth.
 
     Set ``multiline`` only for a sender that puts line breaks inside quoted fields, because Spark can then no
     longer divide a large file among tasks.
     """
-    reader = spark.read.options(**_LENIENT, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return reader.csv(path, schema=schema, header=True, multiLine=multiline)
+    return spark.read.options(**_FEED_FILES).csv(path, schema=schema, multiLine=multiline)
+
+
+def stream_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The header CSV files that appear below a folder as a stream, with each row's file as ``file_name``."""
+    feed = spark.readStream.options(**_FEED_FILES).csv(folder, schema=schema)
+    return with_source_file(feed).withColumnRenamed("source_file", "file_name")
 
 
 def with_source_file(feed: DataFrame) -> DataFrame:

@@ -1,12 +1,8 @@
 """Parquet datasets: the input tables of a data folder, and plain outputs that each run replaces."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tellerhouse.schemas import TABLES
-from tellerhouse.session import shuffle_partitions
-
-# With fewer, several dates would hash to one bucket and leave some writing tasks with far more rows than others.
-_FEWEST_REBALANCE_BUCKETS = 256
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,19 +25,10 @@ def row_position(scanned: DataFrame) -> Column:
     return scanned.metadataColumn("_metadata")["row_index"]
 
 
-def partitioned_writer(df: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """A writer with one folder per value of the given columns, if any.
+def store_dataset(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Replace a Parquet dataset in full, and return the rows as they were stored.
 
-    Rows are rebalanced by those columns first. Each folder then gets a few files of even size, and a value that
-    holds much of the data is still written by many tasks.
+    Nothing is shuffled, so only partition by columns that the rows are already clustered by.
     """
-    if not partition_by:
-        return df.write
-    buckets = max(shuffle_partitions(df.sparkSession), _FEWEST_REBALANCE_BUCKETS)
-    return df.hint("rebalance", buckets, *partition_by).write.partitionBy(*partition_by)
-
-
-def store_dataset(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Replace a Parquet dataset in full, and return the rows as they were stored."""
-    partitioned_writer(df, *partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    df.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

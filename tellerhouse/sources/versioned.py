@@ -12,18 +12,20 @@ from datetime import date, datetime, timezone
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerhouse.operators.joins import matching, without
+from tellerhouse.session import shuffle_partitions
 from tellerhouse.sources import files
-from tellerhouse.sources.tables import partitioned_writer
 
 Note = Mapping[str, Any]
 Partition = date | int | str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# With fewer, several dates would hash to one bucket and leave some writing tasks with far more rows than others.
+_FEWEST_REBALANCE_BUCKETS = 256
 
 
 class UnknownSnapshot(LookupError):
@@ -47,6 +49,14 @@ class Snapshot:
         return StructType.fromJson(self.schema)
 
 
+def _balanced_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """Gives each partition a few files of even size. One that holds much of the data is written by many tasks."""
+    if not partition_by:
+        return rows.write
+    buckets = max(shuffle_partitions(rows.sparkSession), _FEWEST_REBALANCE_BUCKETS)
+    return rows.hint("rebalance", buckets, *partition_by).write.partitionBy(*partition_by)
+
+
 def _new_write_id() -> str:
     """Begins with a letter, so that Spark never takes it for a number."""
     return f"w{uuid4().hex}"
@@ -125,7 +135,7 @@ class VersionedTable:
         """
         base, kept_id, other_id = self._latest(), _new_write_id(), _new_write_id()
         routed = rows.withColumn("write_id", F.when(keep, kept_id).otherwise(other_id))
-        partitioned_writer(routed, "write_id", *self._partitioning(rows)).parquet(f"{self.path}/data", mode="append")
+        _balanced_writer(routed, "write_id", *self._partitioning(rows)).parquet(f"{self.path}/data", mode="append")
         self._log(base, "overwrite", rows.select(*columns).schema, self._folders_of(kept_id), None)
         return self._scan(rows.schema, self._folders_of(other_id))
 
@@ -147,7 +157,7 @@ class VersionedTable:
 
         A scan of those columns alone finds the partitions that lose a row. Only they are rewritten.
         """
-        if not self.exists():
+        if not self.exists() or stale.isEmpty():
             return self.append(rows, note)
         if self.partition_by is None:
             return self._commit(self.snapshot(), "merge", without(self.read(), stale).unionByName(rows), [], note)
@@ -187,7 +197,7 @@ class VersionedTable:
         if kept and rows.schema.simpleString() != base.layout.simpleString():
             raise ValueError(f"The rows do not have the columns of {self.path}; only an overwrite may change them")
         write_id = _new_write_id()
-        partitioned_writer(rows, *self._partitioning(rows)).parquet(f"{self.path}/data/write_id={write_id}")
+        _balanced_writer(rows, *self._partitioning(rows)).parquet(f"{self.path}/data/write_id={write_id}")
         return self._log(base, operation, rows.schema, kept + self._folders_of(write_id), note)
 
     def _log(

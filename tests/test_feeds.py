@@ -19,7 +19,7 @@ LINES = [
     "",
     "   ",
     "T3,A1,,INR 40.00,INR,POS",
-    "T4,A1,,99999999999999999.97,INR,POS,,,,,,,extra,fields",
+    "T4,A1,,99999999999999999.97,INR,POS,,,,,," + ",extra" * 30_000,
     'T5,""',
     ",,,",
 ]

@@ -3,7 +3,8 @@ from datetime import date
 import pytest
 
 from tellerhouse.plans import gold, loan_versions, silver
-from tellerhouse.plans.incremental import IncrementalLoad, moved_figures, refresh_fraud_mart
+from tellerhouse.plans.bronze import RawFolder
+from tellerhouse.plans.incremental import IncrementalLoad, load_new_files, moved_figures, refresh_fraud_mart
 from tellerhouse.plans.upsert import TransactionStore
 from tellerhouse.sources.versioned import VersionedTable
 from tests.builders import columns_of, delivered, table
@@ -59,6 +60,25 @@ def test_a_load_that_stops_between_its_tables_is_finished_by_the_next(spark, loa
     assert_equals_rebuild(spark, load, first + second, [])
 
 
+def test_only_new_files_of_a_raw_folder_are_read(spark, tmp_path):
+    folder, root = tmp_path / "raw feeds", str(tmp_path / "tables")
+    (folder / "transactions").mkdir(parents=True)
+
+    def deliver(name, *rows):
+        (folder / name).write_text("\n".join(["header", *rows]))
+        return rows_of(load_new_files(spark, RawFolder(str(folder)), root), "txn_count", "txn_amount", "fraud_count")
+
+    def payment(txn_id, amount):
+        return f"{txn_id},A1,2026-01-01,{amount},INR,UPI,,DEBIT,,SUCCESS"
+
+    (folder / "accounts.csv").write_text("header\nA1,C1")
+    (folder / "fraud_labels.csv").write_text("header\nT2,1")
+    assert deliver("transactions/dt=2026-01-01.csv", payment("T1", 1)) == [(1, 1, 0)]
+    assert deliver("transactions/dt=2026-01-02.csv", payment("T1", 999), payment("T2", 2)) == [(2, 3, 1)]
+    assert deliver("txn_updates.csv", payment("T1", 5)) == [(2, 7, 1)]
+    assert deliver("transactions/dt=2026-01-01.csv", payment("never read", 100)) == [(2, 7, 1)]
+
+
 def test_a_backfill_rewrites_only_the_dates_that_corrections_leave_or_enter(spark, load, tmp_path):
     mart = VersionedTable(spark, str(tmp_path / "mart"), "posting_date")
     originals = [delivered("T1"), delivered("T2", 2), delivered("T3", txn_ts="N/A")]

@@ -4,8 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tellerhouse.schemas import TABLES
+from tellerhouse.schemas import TABLES, TRANSACTIONS
 from tellerhouse.session import session_settings
+from tellerhouse.sources.feeds import stream_feed
 from tellerhouse.sources.ledger import change_feed
 from tellerhouse.sources.versioned import VersionedTable
 from tellerhouse.streaming import intake, monitors
@@ -52,6 +53,15 @@ def test_an_id_is_passed_on_once(spark, tmp_path, feed):
     assert rows_of(job.result(), "txn_id", "amount") == [(None, 10), ("T1", None), ("T2", 10)]
 
 
+def test_jobs_can_read_the_csv_deliveries_directly(spark, tmp_path):
+    job, inbox = intake.Deduplication(spark, str(tmp_path / "job")), tmp_path / "transactions"
+    inbox.mkdir()
+    for day, lines in ((1, "T1,first"), (2, "T1,again\nT2,first")):
+        (inbox / f"dt=2026-01-0{day}.csv").write_text(f"header\n{lines}\n")
+        job.run_available(stream_feed(spark, str(inbox), TRANSACTIONS))
+    assert rows_of(job.result(), "txn_id", "account_id") == [("T1", "first"), ("T2", "first")]
+
+
 def test_both_outputs_of_validation_get_each_row_once(spark, tmp_path, feed, accounts):
     job = intake.ValidateAndRoute(spark, str(tmp_path), accounts)
     feed(job, table(spark, "raw_txns", [delivered("T1", account_id="A2"), delivered("T2", account_id=None)]))
