@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
 from tellerhouse.functions.money import mean_amount, percentage, ratio, total
+from tellerhouse.operators import graph
 from tellerhouse.operators.running import running_totals
 from tellerhouse.plans.gold import loan_summary
 from tellerhouse.schemas import MONEY_TOTAL
@@ -50,19 +51,24 @@ def borrower_npa(loans: DataFrame) -> DataFrame:
     )
 
 
-def exposure_ranking(loans: DataFrame, cards: DataFrame) -> DataFrame:
-    """All borrowers by active loan and card exposure, largest first, with the share of the book up to each."""
+def exposures(loans: DataFrame, cards: DataFrame) -> DataFrame:
+    """What each borrower owes on active loans and may draw on active cards, and both together as ``exposure``."""
 
-    def exposures(products: DataFrame, amount: str) -> DataFrame:
+    def drawn(products: DataFrame, amount: str) -> DataFrame:
         return products.where(rules.is_active() & (F.col(amount) > 0)).select("customer_id", amount).dropna()
 
-    borrowers = materialize(
-        exposures(loans, "outstanding")
-        .unionByName(exposures(cards, "credit_limit"), allowMissingColumns=True)
+    return (
+        drawn(loans, "outstanding")
+        .unionByName(drawn(cards, "credit_limit"), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(total("outstanding").alias("loan_exposure"), total("credit_limit").alias("card_exposure"))
         .withColumn("exposure", (F.col("loan_exposure") + F.col("card_exposure")).cast(MONEY_TOTAL))
     )
+
+
+def exposure_ranking(loans: DataFrame, cards: DataFrame) -> DataFrame:
+    """All borrowers by their :func:`exposures`, largest first, with the share of the book up to each."""
+    borrowers = materialize(exposures(loans, cards))
     book = borrowers.agg(F.sum("exposure")).scalar()
     ranked = running_totals(
         borrowers.withColumn("descending", -F.col("exposure")),
@@ -72,6 +78,29 @@ def exposure_ranking(loans: DataFrame, cards: DataFrame) -> DataFrame:
     return ranked.select(*borrowers.columns, "place", ratio("so_far", book).alias("cumulative_share"))
 
 
+def group_exposure(loans: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The exposure to each group of connected customers, which lending limits treat as one borrower.
+
+    Customers are connected if they own, or hold a card on, the same account, over chains of any length. A group is
+    named after its least member, and listed if any member has an exposure.
+    """
+    access = accounts.select("customer_id", "account_id").unionByName(cards.select("customer_id", "account_id"))
+    members = graph.connected_components(graph.links_through(access, "customer_id", "account_id"))
+    groups = (
+        members.withColumnRenamed("node", "customer_id")
+        .join(exposures(loans, cards), "customer_id", "left")
+        .groupBy("component")
+        .agg(
+            F.min("customer_id").alias("group_id"),
+            F.count("*").alias("members"),
+            F.count("exposure").alias("borrowers"),
+            total("exposure").alias("exposure"),
+            F.max("exposure").alias("largest_exposure"),
+        )
+    )
+    return groups.where(F.col("borrowers") > 0).drop("component")
+
+
 def debt_service(loans: DataFrame, cashflow: DataFrame, limit: float = 0.5) -> DataFrame:
     """Each active borrower's instalments as a share of their mean inflow over the months that ``cashflow`` has.
 

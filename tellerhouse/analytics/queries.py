@@ -120,6 +120,11 @@ def credit_exposure_concentration(spark: SparkSession, data_dir: str) -> DataFra
     return credit.exposure_ranking(*read_tables(spark, data_dir, "loans", "cards"))
 
 
+def connected_borrower_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exposure to customers who are tied together by shared accounts, which lending limits count as one."""
+    return credit.group_exposure(*read_tables(spark, data_dir, "loans", "cards", "accounts"))
+
+
 def debt_service_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borrower's instalments against the income seen on their accounts, to find the overstretched."""
     return credit.debt_service(read_table(spark, data_dir, "loans"), customer_monthly_cashflow(spark, data_dir))
@@ -172,6 +177,17 @@ def merchant_compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveillance.compromise_points(read_live_ledger(spark, data_dir), labels)
 
 
+def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of each transaction alert against confirmed fraud, to decide which to staff."""
+    txns = read_live_ledger(spark, data_dir)
+    alerts = {
+        "double_charge": surveillance.double_charges(txns),
+        "impossible_travel": surveillance.impossible_travel(txns),
+        "pass_through": surveillance.pass_through_debits(txns).withColumnRenamed("debit_txn_id", "txn_id"),
+    }
+    return surveillance.backtest(alerts, txns, read_table(spark, data_dir, "fraud_labels"))
+
+
 def transfer_leg_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internal transfers whose two legs do not balance within a day."""
     return networks.leg_breaks(read_live_ledger(spark, data_dir), read_table(spark, data_dir, "accounts"))

@@ -1,15 +1,17 @@
 """Patterns in the ledger that fraud and anti-money-laundering teams follow up."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.analytics.fraud import fraudulent
+from tellerhouse.analytics.fraud import flag_fraud, fraudulent
 from tellerhouse.functions import rules
+from tellerhouse.functions.money import ratio
 from tellerhouse.functions.text import normalize_code, null_if_blank
 from tellerhouse.functions.times import local_date
-from tellerhouse.operators.joins import lookup
+from tellerhouse.operators.joins import lookup, union_all
 from tellerhouse.operators.lookback import Lookback
 from tellerhouse.operators.temporal import asof_join, close_successors
 from tellerhouse.schemas import MONEY_TOTAL
@@ -111,3 +113,21 @@ def compromise_points(txns: DataFrame, fraud_labels: DataFrame, days: int = 30,
     z_score = F.try_divide(F.col("victims") - expected, F.sqrt(expected * (1 - rate)))
     suspects = merchants.where(F.col("victims") >= min_victims)
     return suspects.withColumns({"expected_victims": expected, "z_score": z_score})
+
+
+def backtest(alerts: Mapping[str, DataFrame], txns: DataFrame, fraud_labels: DataFrame) -> DataFrame:
+    """How well each named rule finds confirmed fraud among ``txns``, given the ``txn_id`` values that it alerts on.
+
+    Fraud that nobody reported counts as a false alert, so the precision is a lower bound.
+    """
+    frauds = materialize(fraudulent(txns.select("txn_id"), fraud_labels).distinct())
+    raised, hits = F.count("*"), F.count_if("is_fraud")
+    return union_all(
+        flag_fraud(alerted.select("txn_id").dropna().distinct(), frauds).select(
+            F.lit(rule).alias("rule"),
+            raised.alias("alerts"),
+            hits.alias("confirmed"),
+            ratio(hits, raised).alias("precision"),
+        )
+        for rule, alerted in alerts.items()
+    ).withColumn("recall", ratio("confirmed", F.lit(frauds.count())))

@@ -41,6 +41,16 @@ def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.where(F.col("src") != F.col("dst")).distinct()
 
 
+def links_through(uses: DataFrame, node: str, shared: str) -> DataFrame:
+    """Links that connect all nodes which use the same ``shared`` thing, with that thing as a third column.
+
+    Each user is linked to the least one, itself included. That connects them as well as all their pairs would.
+    """
+    uses = materialize(uses.select(node, shared).dropna().distinct())
+    least_users = materialize(uses.groupBy(shared).agg(F.min(node).alias("dst")))
+    return lookup(uses.withColumnRenamed(node, "src"), least_users, shared, "inner")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` linked to another, a ``component`` label that exactly the nodes connected to it share.
 

@@ -10,14 +10,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerhouse.schemas import TXN_COLUMNS
 from tellerhouse.sources.tables import read_table, read_tables
 from tellerhouse.sources.versioned import UnknownSnapshot
 
+HISTORY_COLUMNS = ("added_snapshot_id", "removed_snapshot_id")
+
 
 def live_rows(row_versions: DataFrame) -> DataFrame:
     """The current table: the transaction columns of the rows that nothing has removed."""
-    return row_versions.where(F.col("removed_snapshot_id").isNull()).select(*TXN_COLUMNS)
+    return row_versions.where(F.col("removed_snapshot_id").isNull()).drop(*HISTORY_COLUMNS)
 
 
 def read_live_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def read_live_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_feed(row_versions: DataFrame) -> DataFrame:
     """The table as changes: ``sign`` is 1 where commit ``snapshot_id`` added the row, -1 where it removed it."""
     both = F.stack(F.lit(2), "added_snapshot_id", F.lit(1), "removed_snapshot_id", F.lit(-1))
-    return row_versions.select(*TXN_COLUMNS, both.alias("snapshot_id", "sign")).dropna(subset="snapshot_id")
+    changes = row_versions.select("*", both.alias("snapshot_id", "sign"))
+    return changes.dropna(subset="snapshot_id").drop(*HISTORY_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class Ledger:
 
     def as_of(self, snapshot_id: int) -> DataFrame:
         """The table as it stood right after that commit."""
-        return self.row_versions.where(self.held_by(snapshot_id)).select(*TXN_COLUMNS)
+        return self.row_versions.where(self.held_by(snapshot_id)).drop(*HISTORY_COLUMNS)
 
     def _kept_ids(self) -> list[int]:
         if not self.snapshot_ids:

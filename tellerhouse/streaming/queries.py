@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse.functions.money import total
-from tellerhouse.sources.ledger import change_feed
+from tellerhouse.sources.ledger import HISTORY_COLUMNS, change_feed
 from tellerhouse.sources.scratch import scratch_folder
 from tellerhouse.sources.tables import read_table, read_tables
 from tellerhouse.streaming import intake, monitors
 from tellerhouse.streaming.replay import History, replay
 
+_SPEND_COLUMNS = ("txn_ts", "amount", "channel", "status")
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the transaction files as they arrive; return the rows, ids and amount stored from each."""
@@ -55,28 +57,30 @@ def stream_channel_fraud_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each customer's totals and preferred channel current from the ledger; return them."""
     job = monitors.CustomerActivity(spark, _new_root(spark), read_table(spark, data_dir, "accounts"))
-    return replay(job, _commits(spark, data_dir))
+    return replay(job, _commits(spark, data_dir, "txn_id", "account_id", "txn_type", *_SPEND_COLUMNS))
 
 
 def stream_channel_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each channel's volume and failure rate over a sliding hour; return all windows."""
-    return replay(monitors.ChannelHealth(spark, _new_root(spark)), _commits(spark, data_dir))
+    return replay(monitors.ChannelHealth(spark, _new_root(spark)), _commits(spark, data_dir, *_SPEND_COLUMNS))
 
 
 def stream_debit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the ledger for rapid runs of debits; return them."""
-    return replay(monitors.DebitBursts(spark, _new_root(spark)), _commits(spark, data_dir))
+    ledger = _commits(spark, data_dir, "account_id", "txn_ts", "amount", "txn_type")
+    return replay(monitors.DebitBursts(spark, _new_root(spark)), ledger)
 
 
 def stream_fraud_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving fraud reports to arriving transactions; return the pairs."""
+    ledger = _commits(spark, data_dir, "txn_id", "account_id", "txn_ts", "amount", "channel")
     reports = History(read_table(spark, data_dir, "fraud_labels"), "reported_date")
-    return replay(monitors.FraudLabelMatch(spark, _new_root(spark)), _commits(spark, data_dir), reports)
+    return replay(monitors.FraudLabelMatch(spark, _new_root(spark)), ledger, reports)
 
 
 def stream_spend_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily spend report current from the ledger's insertions and retractions; return it."""
-    changes = History(change_feed(read_table(spark, data_dir, "ledger_txns")), "snapshot_id")
+    changes = History(change_feed(_commits(spark, data_dir, *_SPEND_COLUMNS).rows), "snapshot_id")
     return replay(monitors.SpendFromChanges(spark, _new_root(spark)), changes)
 
 
@@ -88,6 +92,6 @@ def _deliveries(spark: SparkSession, data_dir: str) -> History:
     return History(read_table(spark, data_dir, "raw_txns"), "file_name")
 
 
-def _commits(spark: SparkSession, data_dir: str) -> History:
-    """The ledger commit by commit. Ids say nothing about age, so whole weeks arrive out of order."""
-    return History(read_table(spark, data_dir, "ledger_txns"), "added_snapshot_id")
+def _commits(spark: SparkSession, data_dir: str, *columns: str) -> History:
+    """These columns of the ledger, commit by commit. Ids say nothing about age, so whole weeks arrive out of order."""
+    return History(read_table(spark, data_dir, "ledger_txns").select(*columns, *HISTORY_COLUMNS), "added_snapshot_id")
