@@ -1,48 +1,24 @@
 """Every query that SQL can state, against DuckDB.
 
-The smallest sample tables are made harder first: a third of all transactions go to one account, fields are nulled,
-rows and keys repeated, and nothing may be broadcast, so the queries take the paths that they take on a cluster.
+The tables are deliberately hard, and nothing may be broadcast, so the queries take the paths that they take on a
+cluster.
 """
 
-import random
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tellerhouse.cli import available_queries
 from tellerhouse.crosscheck import crosscheck_sql, statement_files
 from tellerhouse.plans.queries import versioned_loan_overwrite
-from tellerhouse.schemas import TABLES
-from tellerhouse.sources.tables import table_path
 from tests.comparison import assert_matches_sql
+from tests.hard_tables import write_hard_tables
 
-NEVER_NULL = {"file_name", "extract_date", "added_snapshot_id"}
-LEFT_ALONE = {"txn_csv_lines", "ledger_snapshots"}
 QUERIES = {name: query for name, query in available_queries().items() if name in statement_files()}
 
 
-def roughened(rows: list[dict], chance: random.Random) -> list[dict]:
-    """A deliberately corrupted copy of a table, made up for the test."""
-    key = next(iter(rows[0]))
-    rows = rows + [dict(row) for row in chance.sample(rows, len(rows) // 20)]
-    rows = rows + [{**row, key: chance.choice(rows)[key]} for row in chance.sample(rows, len(rows) // 30)]
-    busiest = rows[0].get("account_id")
-    for row in rows:
-        if "txn_ts" in row and chance.random() < 1 / 3:
-            row["account_id"] = busiest
-        row.update({name: None for name in row if name not in NEVER_NULL and chance.random() < 0.015})
-    return rows
-
-
 @pytest.fixture(scope="module")
 def data_dir(data_root, tmp_path_factory):
-    folder, chance = str(tmp_path_factory.mktemp("tables")), random.Random(1)
-    for name in TABLES:
-        sample = pq.read_table(table_path(f"{data_root}/sf0.001", name))
-        if name not in LEFT_ALONE:
-            sample = pa.Table.from_pylist(roughened(sample.to_pylist(), chance), sample.schema)
-        pq.write_table(sample, table_path(folder, name))
+    folder = str(tmp_path_factory.mktemp("tables"))
+    write_hard_tables(f"{data_root}/sf0.001", folder)
     return folder
 
 
