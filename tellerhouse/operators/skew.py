@@ -130,8 +130,9 @@ class Ranges:
 def even_ranges(df: DataFrame, columns: Sequence[str], parts: int | None = None) -> Ranges:
     """Cut the ascending order of ``columns`` into ranges with about equally many rows.
 
-    The cuts are stored. A row therefore falls into the same range in every branch of a query and in every retry of
-    a task, which ``repartitionByRange`` does not promise.
+    The cuts are picked from a sample whose size depends on ``parts`` alone, and then stored. A row therefore falls
+    into the same range in every branch of a query and every retry of a task, which ``repartitionByRange`` does not
+    promise.
     """
     parts = parts or even_parts(df)
     sample, _ = _sample(df.select(*columns), parts)

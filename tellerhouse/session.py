@@ -25,7 +25,7 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str = "tellerhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on. The master and its sizing are left to ``spark-submit``."""
+    """A session with :data:`DEFAULT_SETTINGS` and ``settings``. All else is left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
