@@ -31,7 +31,7 @@ def build_session(app_name: str = "tellerhouse", settings: Mapping[str, str] | N
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

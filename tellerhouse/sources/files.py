@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -13,7 +13,7 @@ def _resolve(spark: SparkSession, path: str):
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme and without ``..`` steps."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.makeQualified(hadoop_path).toString()
 
 
@@ -24,13 +24,13 @@ def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without the hidden ones that Spark skips too; none if it is missing."""
-    file_system, hadoop_path = _resolve(spark, folder)
+    file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
@@ -39,7 +39,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -47,14 +47,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small file that appears whole or not at all, and refuse to replace an existing one."""
-    file_system, target = _resolve(spark, f"{folder}/{name}")
-    _, draft = _resolve(spark, f"{folder}/_draft-{uuid4().hex}")
-    stream = file_system.create(draft, False)
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file where there is none yet."""
+    file_system, hadoop_path = resolve(spark, path)
+    stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
+
+
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, and refuse to replace an existing one."""
+    file_system, target = resolve(spark, f"{folder}/{name}")
+    draft = f"{folder}/_draft-{uuid4().hex}"
+    create_file(spark, draft, text.encode())
+    if file_system.exists(target) or not file_system.rename(resolve(spark, draft)[1], target):
         raise FileExistsError(f"{folder}/{name} has already been written")

@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder.
 
-Intermediate results are written there as tables, so they outlive any executor. They are never deleted from here:
-the folder's own retention policy clears it.
+Intermediate results are written there as tables, so they outlive any executor. A job releases those that it has
+superseded. The ones that its result still reads are left to the folder's own retention policy.
 """
 
 import tempfile
@@ -9,10 +9,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerhouse.session import on_one_machine
+from tellerhouse.sources.files import resolve
+
+_folders_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @cache
@@ -52,4 +56,17 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = scratch_folder(df.sparkSession, "step")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    _folders_made[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the folders that :func:`materialize` made for these tables, once nothing will read them again.
+
+    Any other frame is left alone.
+    """
+    for table in tables:
+        if folder := _folders_made.pop(table, None):
+            file_system, path = resolve(table.sparkSession, folder)
+            file_system.delete(path, True)
