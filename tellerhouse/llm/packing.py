@@ -19,6 +19,7 @@ from tellerhouse.llm.tokenizer import Vocabulary, shared_encoder
 from tellerhouse.operators.figures import measure
 
 CAPACITY = 4096
+END_OF_DOCUMENT = 2
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -115,6 +116,12 @@ def pack_documents(
     return dealt.groupBy("group").applyInArrow(pack, f"{_PIECE}, sequence_id long, offset long")
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, by which a reader can check each one's ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """Join packed pieces into what a trainer reads: ``sequence_id``, ``n_tokens``, ``piece_offsets`` and ``ids``.
 

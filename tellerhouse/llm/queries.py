@@ -4,18 +4,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse.llm import bpe
+from tellerhouse.llm.embedding_dedup import embedding_groups
+from tellerhouse.llm.language_id import identify_languages, train_language_model
 from tellerhouse.llm.license_scan import scan_licenses
 from tellerhouse.llm.license_templates import MENTIONS
-from tellerhouse.llm.packing import pack_documents
+from tellerhouse.llm.near_dedup import near_duplicate_groups
+from tellerhouse.llm.packing import END_OF_DOCUMENT, pack_documents, with_checksums
 from tellerhouse.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from tellerhouse.llm.tables import read_corpus
 from tellerhouse.llm.tokenizer import Vocabulary
+from tellerhouse.llm.top_k import quantize, top_inner_products
 from tellerhouse.llm.urls import ALLOW, BLOCK, judge_urls, url_list
 
-END_OF_DOCUMENT = 2
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
+    return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by five-word shingles, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the quarter of them that is held out."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product after rounding down to 1/256."""
+    vectors = quantize(read_corpus(spark, data_dir, "embeddings"), scale=256)
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licences, with the number and places of the three base mentions and the best match's score."""
 
@@ -50,9 +77,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_corpus(spark, data_dir, "documents"), Vocabulary.from_file(), END_OF_DOCUMENT)
-    return pieces.select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    return with_checksums(pieces).drop("ids")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
