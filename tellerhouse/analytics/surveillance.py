@@ -25,7 +25,7 @@ MERCHANT_CARD_CHANNELS = ("POS", "ECOM")
 def double_charges(txns: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Payments that closely follow an equal one, between the same two parties, under another id."""
     same_charge = ["account_id", "counterparty_account", "amount"]
-    charges = txns.where(rules.is_payment()).select("txn_id", *same_charge, "txn_ts").dropna().distinct()
+    charges = txns.where(rules.is_payment()).select("txn_id", *same_charge, "txn_ts").dropna()
     return (
         close_successors(charges, same_charge, "txn_ts", within)
         .where(F.col("previous.txn_id") != F.col("txn_id"))
@@ -46,8 +46,8 @@ def pass_through_debits(txns: DataFrame, within: timedelta = timedelta(hours=1),
         .toDF("account_id", f"{side}_txn_id", f"{side}_ts", f"{side}_amount")
         for side, of_side in (("debit", rules.is_debit()), ("credit", rules.is_credit()))
     )
-    largest_last = [F.asc("credit_amount"), F.desc_nulls_last("credit_txn_id")]
-    paired = asof_join(debits, credits, "account_id", ("debit_ts", "credit_ts"), within, last_wins=largest_last)
+    largest_first = [F.desc("credit_amount"), F.asc_nulls_first("credit_txn_id")]
+    paired = asof_join(debits, credits, "account_id", ("debit_ts", "credit_ts"), within, preferred=largest_first)
     out, arrived = F.col("debit_amount"), F.col("credit_amount")
     return paired.where((out <= arrived) & (out * 100 >= arrived * least_percent))
 
@@ -58,7 +58,6 @@ def impossible_travel(txns: DataFrame, within: timedelta = timedelta(hours=1)) -
         txns.where(rules.is_debit() & F.col("channel").isin(*CARD_PRESENT_CHANNELS))
         .select("account_id", "txn_ts", "txn_id", null_if_blank(normalize_code("city")).alias("city"))
         .dropna()
-        .distinct()
     )
     previous = [F.col(f"previous.{name}").alias(f"previous_{name}") for name in uses.columns[1:]]
     followers = close_successors(uses, ["account_id"], "txn_ts", within)

@@ -20,10 +20,10 @@ _ACCOUNT_KIND_LETTERS = 2
 _HABIT_FORMING_TXNS = 5
 
 
-def _with_history(txns: DataFrame) -> DataFrame:
+def _with_history(txns: DataFrame, *carried: str) -> DataFrame:
     """The transactions that have an id and a time, with velocity signals; these are null without an account."""
-    unowned = txns.where(F.col("account_id").isNull())
-    return with_velocity(txns).unionByName(unowned, allowMissingColumns=True).dropna(subset=["txn_id", "txn_ts"])
+    owned, unowned = with_velocity(txns, *carried), txns.where(F.col("account_id").isNull())
+    return owned.unionByName(unowned, allowMissingColumns=True).dropna(subset=["txn_id", "txn_ts"])
 
 
 def _seconds_since_previous() -> Column:
@@ -34,7 +34,7 @@ def risk_features(txns: DataFrame) -> DataFrame:
     """``txn_id``, ``txn_ts`` and the features of each transaction, which draw only on it and on earlier rows."""
     payee_kind = F.left("counterparty_account", F.lit(_ACCOUNT_KIND_LETTERS))
     hours_idle = _seconds_since_previous() / 3600
-    return _with_history(txns).select(
+    return _with_history(txns, "txn_type", "channel", "merchant_category", "counterparty_account").select(
         "txn_id",
         "txn_ts",
         "txn_type",

@@ -2,7 +2,8 @@
 
 A graph is a frame of distinct links with non-null ``src`` and ``dst``, which callers should materialize because it
 is read many times. Every iteration ends in a table in the shared scratch folder, so plans stay short and a lost
-executor costs one iteration at most. Nothing stops at a fixed depth unless it says so.
+executor costs one iteration at most. Tables are released as soon as a later iteration has superseded them. Nothing
+stops at a fixed depth unless it says so.
 """
 
 from datetime import timedelta
@@ -13,10 +14,10 @@ from pyspark.sql import functions as F
 from tellerhouse.functions.money import ratio
 from tellerhouse.functions.times import micros, time_slot
 from tellerhouse.operators.figures import measure
-from tellerhouse.operators.joins import lookup, union_all
+from tellerhouse.operators.joins import lookup, salted_lookup, union_all
 from tellerhouse.operators.skew import Salting
 from tellerhouse.session import shuffle_partitions
-from tellerhouse.sources.scratch import cached, materialize
+from tellerhouse.sources.scratch import cached, materialize, release
 
 _LEVELS_BETWEEN_PRUNING = 4
 _TABLES_PER_PLAN = 32
@@ -30,9 +31,15 @@ def _at_both_ends(links: DataFrame, values: DataFrame) -> DataFrame:
     return joined
 
 
+def _in_place_of(df: DataFrame, *superseded: DataFrame) -> DataFrame:
+    table = materialize(df)
+    release(*superseded)
+    return table
+
+
 def _gathered(tables: list[DataFrame], latest: DataFrame) -> list[DataFrame]:
     """A search's levels with one more. Many are merged into one table, so that depth does not lengthen the plans."""
-    return [*tables, latest] if len(tables) < _TABLES_PER_PLAN else [materialize(union_all(tables)), latest]
+    return [*tables, latest] if len(tables) < _TABLES_PER_PLAN else [_in_place_of(union_all(tables), *tables), latest]
 
 
 def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -63,13 +70,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(contractions)))
         contractions.append(leaders)
-        edges = materialize(_undirected(_at_both_ends(edges, leaders), "src_value", "dst_value"))
+        edges = _in_place_of(_undirected(_at_both_ends(edges, leaders), "src_value", "dst_value"), edges)
 
     labels = edges.toDF("node", "component")
     for leaders in reversed(contractions):
         merged = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader")
         labels = merged.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    return _in_place_of(labels, edges, *contractions)
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -89,12 +96,13 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     so the long tail of a deep graph works on the little that is left of it.
     """
     frontier = materialize(sources.toDF("node").distinct().withColumns({"hops": F.lit(0), "source": F.col("node")}))
-    levels, unpruned = [frontier], [frontier]
+    levels, unpruned, open_links = [frontier], [frontier], links.select("src", "dst")
+    by_src, by_dst = (Salting.for_rows(links, end) for end in ("src", "dst"))
     while not frontier.isEmpty():
         settled = union_all(unpruned).select(F.col("node").alias("dst"))
         if len(unpruned) == _LEVELS_BETWEEN_PRUNING:
-            links, unpruned = materialize(lookup(links, settled, "dst", "left_anti")), []
-        followed = lookup(links, frontier.withColumnRenamed("node", "src"), "src", "inner")
+            open_links, unpruned = _in_place_of(salted_lookup(open_links, settled, by_dst, "left_anti"), open_links), []
+        followed = salted_lookup(open_links, frontier.withColumnRenamed("node", "src"), by_src, "inner")
         reached = followed.groupBy("dst").agg((F.min("hops") + 1).alias("hops"), F.min("source").alias("source"))
         unseen = reached.join(settled, "dst", "left_anti") if unpruned else reached
         frontier = materialize(unseen.withColumnRenamed("dst", "node"))
@@ -109,26 +117,38 @@ def timed_trails(moves: DataFrame, starts: DataFrame, gap: timedelta) -> DataFra
     arrival. The result has every distinct arrival, with the fewest ``hops`` that lead to it.
 
     A trail's arrivals at a node within one slot of time merge into one interval, which is joined only to the moves
-    of that slot and the next. A busy node therefore never pairs all its arrivals with all its departures.
+    of that slot and the next. A busy node therefore never pairs all its arrivals with all its departures. The moves
+    are salted, partitioned and sorted once, and only arrivals that a trail could still reach again are remembered.
     """
     departures = moves.select(F.col("src").alias("node"), time_slot("ts", gap).alias("slot"), "dst", "ts")
+    salting = Salting.for_rows(departures, "node", "slot")
+    departures = salting.scatter(departures).repartition(shuffle_partitions(moves.sparkSession), *salting.on)
     frontier = materialize(starts.select("origin", "node", "ts", F.lit(1).alias("hops")).distinct())
-    levels = [frontier]
-    while not frontier.isEmpty():
-        waiting = (
-            frontier.groupBy("origin", "node", "hops", time_slot("ts", gap).alias("arrival_slot"))
-            .agg(F.min(F.unix_micros("ts")).alias("since"), F.max(F.unix_micros("ts") + micros(gap)).alias("until"))
-            .withColumn("slot", F.explode(F.array("arrival_slot", F.col("arrival_slot") + 1)))
-        )
-        onward = departures.join(waiting, ["node", "slot"]).where(
-            F.unix_micros("ts").between(F.col("since") + 1, F.col("until"))
-        )
-        arrivals = onward.select("origin", F.col("dst").alias("node"), "ts", (F.col("hops") + 1).alias("hops"))
-        frontier = materialize(arrivals.distinct().join(union_all(levels), ["origin", "node", "ts"], "left_anti"))
-        levels = _gathered(levels, frontier)
+    levels, visited = [frontier], frontier.drop("hops")
+    with cached(departures.sortWithinPartitions(*salting.on)) as departures:
+        while not frontier.isEmpty():
+            waiting = (
+                frontier.groupBy("origin", "node", "hops", time_slot("ts", gap).alias("arrival_slot"))
+                .agg(F.min(F.unix_micros("ts")).alias("since"), F.max(F.unix_micros("ts") + micros(gap)).alias("until"))
+                .withColumn("slot", F.explode(F.array("arrival_slot", F.col("arrival_slot") + 1)))
+            )
+            onward = departures.join(salting.replicate(waiting), salting.on).where(
+                F.unix_micros("ts").between(F.col("since") + 1, F.col("until"))
+            )
+            arrivals = onward.select("origin", F.col("dst").alias("node"), "ts", (F.col("hops") + 1).alias("hops"))
+            frontier = materialize(arrivals.distinct().join(visited, ["origin", "node", "ts"], "left_anti"))
+            visited = _in_place_of(_still_reachable(visited.unionByName(frontier.drop("hops")), frontier), visited)
+            levels = _gathered(levels, frontier)
+    release(visited)
     return union_all(levels)
 
 
+def _still_reachable(arrivals: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The arrivals that are later than the earliest one at which their trail goes on."""
+    going_on = frontier.groupBy("origin").agg(F.min("ts").alias("earliest"))
+    return lookup(arrivals, going_on, "origin", "inner").where(F.col("ts") > F.col("earliest")).drop("earliest")
+
+
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each ``node`` with its ``in_degree`` and its PageRank ``score``; links count by their positive ``weight``.
 
@@ -154,7 +174,8 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         for _ in range(iterations):
             scored = shares.join(salting.replicate(inflows.withColumnRenamed("node", "src")), salting.on, "left")
             flow = (F.zeroifnull("inflow") + even_part) * F.col("share")
-            inflows = materialize(scored.groupBy(F.col("dst").alias("node")).agg(F.sum(flow).alias("inflow")))
+            gathered = scored.groupBy(F.col("dst").alias("node")).agg(F.sum(flow).alias("inflow"))
+            inflows = _in_place_of(gathered, inflows)
             even_part = (1 - measure(inflows, F.zeroifnull(F.sum("inflow")))) / node_count
     score = F.zeroifnull("inflow") + even_part
     return nodes.join(inflows, "node", "left").select("node", "in_degree", score.alias("score"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tellerhouse.operators.skew import Salting, fits_broadcast
 
+_KEYS_PER_WORD = 2
+_MAX_BITMAP_WORDS = 1 << 21
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats included, with columns matched by name."""
@@ -30,25 +33,50 @@ def without(df: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def prefilter(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that a later join with ``keys`` would drop anyway, provided that this takes no shuffle."""
-    return df.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else df
+    """Drop, without a shuffle, nearly all rows that equal no row of ``keys`` in its columns; null equals null.
+
+    Each key sets two bits in a bitmap of at most 16 MB, which is broadcast. A few rows in a thousand pass by chance,
+    and more once there are over 4 million keys, so an exact join has to follow.
+    """
+    words = min(keys.count() // _KEYS_PER_WORD + 1, _MAX_BITMAP_WORDS)
+    drawn = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(drawn, 12), F.lit(words))
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(drawn, skipped).bitwiseAND(63).cast("int"))
+        for skipped in (0, 6)
+    )
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(one.bitwiseOR(other)).alias("_bits"))
+    both_set = one.bitwiseOR(other).bitwiseAND(F.bitwise_not("_bits")) == 0
+    return df.join(F.broadcast(bitmap), (word == F.col("_word")) & both_set, "left_semi")
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", keys_like: DataFrame | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows to a dimension, where one key may hold a large part of the rows.
+    """Join many rows to a dimension on one or more columns, where one key may hold a large part of the rows.
 
     A dimension within the broadcast limit is sent to every task. If both sides exceed it, the rows of hot and null
     keys are salted over many tasks, and only the dimension's rows for the hot keys are copied to meet them. ``how``
     is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``facts`` is costly to compute, pass a cheap frame
     whose keys are spread in the same way as ``keys_like``.
     """
+    keys = [key] if isinstance(key, str) else key
+    return salted_lookup(facts, dimension, Salting.for_rows(facts if keys_like is None else keys_like, *keys), how)
+
+
+def salted_lookup(facts: DataFrame, dimension: DataFrame, salting: Salting, how: str) -> DataFrame:
+    """A :func:`lookup` with a salting that the caller keeps, so that a loop looks for hot keys only once."""
+    keys = list(salting.keys)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
+        return facts.join(F.broadcast(dimension), keys, how)
     if fits_broadcast(facts):
-        return facts.join(dimension, key, how)
-    salting = Salting.for_rows(facts if keys_like is None else keys_like, key)
+        return facts.join(dimension, keys, how)
+    # Equal keys only hash alike if they have the same type.
+    dimension = dimension.withColumns({name: F.col(name).try_cast(facts.schema[name].dataType) for name in keys})
     return salting.scatter(facts).join(salting.replicate(dimension), salting.on, how).drop("_salt")
 
 

@@ -1,10 +1,8 @@
 """What was known about a key just before each of its rows: recent totals, the last time, and values not seen yet.
 
 A trailing total is the difference of two running totals, which costs the same however many rows the span holds.
-
-A hot key is dealt over lanes. Each hour is cut into as many blocks as there are lanes, and block ``n`` of every hour
-goes to lane ``n``. A span of whole hours then begins and ends in the row's own lane, which alone needs single rows.
-All other lanes lie inside it with whole blocks, and contribute their block totals.
+Most keys get theirs from a window. The rows of hot keys are written once and summed in even ranges of rows, so a
+key is divided among as many tasks as its size calls for, however short the time that its rows fall into.
 """
 
 from collections.abc import Mapping
@@ -14,12 +12,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tellerhouse.functions.times import micros, time_slot
-from tellerhouse.operators.skew import even_parts, hot_keys
-
-_CYCLE = timedelta(hours=1)
-# Numbers of lanes that cut the cycle into blocks of whole seconds.
-_LANE_COUNTS = (12, 30, 60, 120, 360, 720)
+from tellerhouse.functions.times import micros
+from tellerhouse.operators.joins import lookup
+from tellerhouse.operators.running import running_totals, with_previous
+from tellerhouse.operators.skew import Salting
+from tellerhouse.sources.scratch import materialize, release
 
 
 def _trailing_sum(value: Column, timeline: WindowSpec, span: int) -> Column:
@@ -32,9 +29,9 @@ def _trailing_sum(value: Column, timeline: WindowSpec, span: int) -> Column:
 class Lookback:
     """Columns to derive from a row's history: the rows of its key with a strictly earlier time.
 
-    ``totals`` maps a new column to a value and a span of whole hours, over which the value is summed. ``novelties``
-    maps a new column to an existing one, and says whether the history lacks the row's value; it is null for a null
-    value. ``previous_ts``, the latest time in the history, is always added.
+    ``totals`` maps a new column to a value and the span over which it is summed. ``novelties`` maps a new column to
+    an existing one, and says whether the history lacks the row's value; it is null for a null value.
+    ``previous_ts``, the latest time in the history, is always added.
     """
 
     key: str
@@ -42,79 +39,55 @@ class Lookback:
     totals: Mapping[str, tuple[Column, timedelta]]
     novelties: Mapping[str, str] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        if any(span % _CYCLE for _, span in self.totals.values()):
-            raise ValueError("A trailing span must be a whole number of hours")
-
     def apply(self, events: DataFrame) -> DataFrame:
-        """The events that have a key and a time, with the derived columns added."""
+        """The events that have a key and a time, with the derived columns added. Pass only the columns needed."""
         events = events.dropna(subset=[self.key, self.time])
         columns = [*events.columns, *self.totals, "previous_ts", *self.novelties]
-        hot = hot_keys(events, self.key)
-        if not hot:
+        spread = Salting.for_rows(events, self.key)
+        if not spread.salts:
             return self._for_quiet_keys(events).select(*columns)
-        is_hot = F.col(self.key).isin(hot)
-        quiet, busy = self._for_quiet_keys(events.where(~is_hot)), self._for_hot_keys(events.where(is_hot))
+        quiet = self._for_quiet_keys(events.where(~spread.is_hot()))
+        busy = self._for_hot_keys(materialize(events.where(spread.is_hot())))
         return quiet.select(*columns).unionByName(busy.select(*columns))
 
     def _for_quiet_keys(self, events: DataFrame) -> DataFrame:
-        rows = self._trailing(events.withColumns({name: value for name, (value, _) in self.totals.items()}), self.key)
+        timeline = Window.partitionBy(self.key).orderBy("_micros")
+        derived = {name: _trailing_sum(value, timeline, micros(span)) for name, (value, span) in self.totals.items()}
+        derived["previous_ts"] = F.max(self.time).over(timeline.rangeBetween(Window.unboundedPreceding, -1))
         for name, source in self.novelties.items():
             first_use = F.min(self.time).over(Window.partitionBy(self.key, source))
-            rows = rows.withColumn(name, F.when(F.col(source).isNotNull(), F.col(self.time) == first_use))
-        return rows
+            derived[name] = F.when(F.col(source).isNotNull(), F.col(self.time) == first_use)
+        return events.withColumn("_micros", F.unix_micros(self.time)).withColumns(derived)
 
     def _for_hot_keys(self, events: DataFrame) -> DataFrame:
-        """Simultaneous rows share their history, so only one row per instant goes through the lanes."""
-        lanes = min(_LANE_COUNTS, key=lambda count: abs(count - even_parts(events)))
-        block = time_slot(self.time, _CYCLE / lanes)
-        laned = events.withColumns({"_block": block, "_lane": F.pmod(block, F.lit(lanes))})
-        instants = laned.groupBy(self.key, self.time, "_block", "_lane").agg(
-            *[F.sum(value).alias(name) for name, (value, _) in self.totals.items()]
-        )
-        histories = (
-            self._trailing(instants, self.key, "_lane")
-            .join(self._from_other_lanes(laned, _CYCLE / lanes), [self.key, "_block"])
-            .select(
-                self.key,
-                self.time,
-                F.greatest("previous_ts", "_previous_block_end").alias("previous_ts"),
-                *[(F.col(name) + F.col(f"_other_{name}")).alias(name) for name in self.totals],
-            )
-        )
-        rows = laned.join(histories, [self.key, self.time])
+        """Simultaneous rows share their history, so it is worked out once per instant and joined back."""
+        sums = [F.sum(value).alias(name) for name, (value, _) in self.totals.items()]
+        instants = materialize(events.groupBy(self.key, self.time).agg(*sums))
+        rows = lookup(events, materialize(self._histories(instants)), [self.key, self.time])
+        release(instants)
         for name, source in self.novelties.items():
-            rows = rows.join(self._first_uses(laned, source), [self.key, "_lane", source], "left")
-            rows = rows.withColumn(name, F.col(self.time) == F.col("_first_use")).drop("_first_use")
+            first_uses = events.groupBy(self.key, source).agg(F.min(self.time).alias(name))
+            rows = lookup(rows, first_uses, [self.key, source], keys_like=events)
+            rows = rows.withColumn(name, F.col(self.time) == F.col(name))
         return rows
 
-    def _trailing(self, values: DataFrame, *partition: str) -> DataFrame:
-        """Replace each total's value by its trailing sum, and add ``previous_ts``, within the partition alone."""
-        timeline = Window.partitionBy(*partition).orderBy("_micros")
-        sums = {name: _trailing_sum(F.col(name), timeline, micros(span)) for name, (_, span) in self.totals.items()}
-        previous = F.max(self.time).over(timeline.rangeBetween(Window.unboundedPreceding, -1))
-        return values.withColumn("_micros", F.unix_micros(self.time)).withColumns({**sums, "previous_ts": previous})
-
-    def _from_other_lanes(self, laned: DataFrame, block: timedelta) -> DataFrame:
-        """Per block, what the other lanes add. A key's blocks are bounded by the calendar, not by its rows."""
-        blocks = laned.groupBy(self.key, "_lane", "_block").agg(
-            F.max(self.time).alias("_end"), *[F.sum(value).alias(name) for name, (value, _) in self.totals.items()]
-        )
-        every_lane = Window.partitionBy(self.key).orderBy("_block")
-        own_lane = Window.partitionBy(self.key, "_lane").orderBy("_block")
-
-        def elsewhere(name: str, span: timedelta) -> Column:
-            everywhere, here = (_trailing_sum(F.col(name), lanes, span // block) for lanes in (every_lane, own_lane))
-            return (everywhere - here).alias(f"_other_{name}")
-
-        return blocks.select(
-            self.key,
-            "_block",
-            F.lag("_end").over(every_lane).alias("_previous_block_end"),
-            *[elsewhere(name, span) for name, (_, span) in self.totals.items()],
+    def _histories(self, instants: DataFrame) -> DataFrame:
+        """Each instant marks the start of each of its spans on the timeline, and reads the running totals there."""
+        spans = {name: micros(span) for name, (_, span) in self.totals.items()}
+        is_own = F.col("_shift") == 0
+        marks = instants.withColumn("_shift", F.explode(F.lit([-span for span in sorted({0, *spans.values()})])))
+        summed = running_totals(
+            marks.withColumn("_at", F.unix_micros(self.time) + F.col("_shift")),
+            order_by=["_at", "_shift"],
+            totals={f"_up_to_{name}": F.when(is_own, F.col(name)) for name in spans},
+            group_by=self.key,
         )
 
-    def _first_uses(self, laned: DataFrame, source: str) -> DataFrame:
-        """When a key first showed each value, listed once for every lane in which the value occurs."""
-        per_lane = laned.dropna(subset=source).groupBy(self.key, "_lane", source)
-        return per_lane.agg(F.min(F.min(self.time)).over(Window.partitionBy(self.key, source)).alias("_first_use"))
+        def within(name: str) -> Column:
+            up_to = F.col(f"_up_to_{name}")
+            before_span = F.max(F.when(F.col("_shift") == -spans[name], up_to))
+            return (F.max(F.when(is_own, up_to - F.zeroifnull(name))) - before_span).alias(name)
+
+        followers = with_previous(instants.select(self.key, self.time), [self.key], [self.time])
+        per_instant = summed.unionByName(followers, allowMissingColumns=True).groupBy(self.key, self.time)
+        return per_instant.agg(*map(within, spans), F.max(f"previous.{self.time}").alias("previous_ts"))

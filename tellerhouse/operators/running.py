@@ -1,4 +1,4 @@
-"""Running totals, row numbers and quantile scores over groups of any size."""
+"""Running totals, row numbers, previous rows and quantile scores over groups of any size."""
 
 from collections.abc import Mapping, Sequence
 
@@ -44,6 +44,23 @@ def running_totals(
     )
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Every row but the first of its key, with the one before it as the struct ``previous``; other columns go.
+
+    The order is cut into even ranges. The row at which a range starts cannot see its predecessor from there, so a
+    copy of it ends the range before. The frame is read more than once.
+    """
+    ranges = even_ranges(df, [*keys, *order_by])
+    at_cuts = ranges.cuts.select(F.posexplode("cuts").alias("_range", "row")).select("row.*", "_range")
+    in_order = Window.partitionBy("_range", *keys).orderBy(*order_by)
+    return (
+        ranges.numbered(df.select(*ranges.columns), "_range")
+        .unionByName(at_cuts)
+        .select(*ranges.columns, F.lag(F.struct(*order_by)).over(in_order).alias("previous"))
+        .where(F.col("previous").isNotNull())
+    )
+
+
 def quantile_scores(df: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
     """Add a score from 1 to ``levels`` per named measure, by the exact share of rows with a smaller value.
 

@@ -4,8 +4,10 @@ The samples taken here decide only which task handles a row. They never decide w
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from tellerhouse.sources.scratch import materialize
 
 _SAMPLE_SEED = 17
 _SAMPLED_ROWS_PER_PART = 40
+_SAMPLED_BYTES_PER_PART = 16_384
+_FEWEST_SAMPLED_ROWS = 4
+_UNKNOWN_SIZE = 2**62
 # No more hot keys or ranges than about this many are ever held in a plan.
 MAX_PARTS = 20_000
 
@@ -32,24 +37,30 @@ def even_parts(df: DataFrame) -> int:
     return min(4 * int(adaptive or shuffle_partitions(spark)), MAX_PARTS)
 
 
-def _sample(df: DataFrame, parts: int) -> tuple[DataFrame, int]:
-    """A sample large enough to cut the frame into ``parts``, and how many of its rows stand for one part."""
-    rows, wanted = df.count(), parts * _SAMPLED_ROWS_PER_PART
-    if rows <= wanted:
-        return df, max(1, math.ceil(rows / parts))
-    return df.sample(wanted / rows, seed=_SAMPLE_SEED), _SAMPLED_ROWS_PER_PART
+def _bytes_read(df: DataFrame) -> int:
+    """The size of the largest source under a frame, among those whose size Spark knows."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return max((size for size in sizes if size < _UNKNOWN_SIZE), default=0)
 
 
-def _parts_filled(df: DataFrame, key: str) -> dict:
-    """How many of :func:`even_parts` each non-null key fills, for those that fill more than one; hottest first."""
-    sample, rows_per_part = _sample(df.select(key), even_parts(df))
-    frequent = sample.dropna().groupBy(key).count().where(F.col("count") > rows_per_part).collect()
-    return {value: math.ceil(rows / rows_per_part) for value, rows in sorted(frequent, key=lambda row: -row[1])}
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Stands for a key of any type in a plan. Keys that collide in it are merely spread alike."""
+    return F.xxhash64(*keys)
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The non-null keys that each hold more rows than one of :func:`even_parts` should."""
-    return list(_parts_filled(df, key))
+def _parts_filled(df: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many of :func:`even_parts` each non-null key fills, by hash, for those that fill more than one.
+
+    One job samples the keys and counts both them and the whole sample.
+    """
+    parts = even_parts(df)
+    fraction = min(1.0, parts * _SAMPLED_BYTES_PER_PART / max(_bytes_read(df), 1))
+    sample = df.select(*keys).dropna().sample(fraction, seed=_SAMPLE_SEED).select(_key_hash(keys).alias("key"))
+    counted = sample.rollup("key").count().where(F.col("count") > _FEWEST_SAMPLED_ROWS)
+    rows = dict(counted.orderBy(F.desc("count"), "key").take(parts))
+    sampled = rows.pop(None, 0)
+    return {key: math.ceil(count * parts / sampled) for key, count in rows.items() if count * parts > sampled}
 
 
 def row_salt(df: DataFrame, salts: Column | int) -> Column:
@@ -63,27 +74,38 @@ def row_salt(df: DataFrame, salts: Column | int) -> Column:
 
 @dataclass(frozen=True)
 class Salting:
-    """How to spread a join on ``key``: :meth:`scatter` one side, :meth:`replicate` the other, join :attr:`on`.
+    """How to spread a join on ``keys``: :meth:`scatter` one side, :meth:`replicate` the other, join :attr:`on`.
 
-    A hot key gets ``salts`` in proportion to its rows, so all of them together get about as many as there are parts.
+    It suits the way in which ``rows`` are spread. They are looked at once, when the salting is first used, so a loop
+    can keep one for all its joins.
     """
 
-    key: str
-    salts: Mapping
+    rows: DataFrame
+    keys: tuple[str, ...]
 
     @classmethod
-    def for_rows(cls, df: DataFrame, key: str) -> "Salting":
-        """A salting that suits the way in which this frame's rows are spread."""
-        return cls(key, _parts_filled(df, key))
+    def for_rows(cls, df: DataFrame, *keys: str) -> "Salting":
+        """A salting for this frame, and for any other whose keys are spread in the same way."""
+        return cls(df, keys)
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """Salts per hot key's hash, in proportion to its rows: about as many in all as there are parts."""
+        return _parts_filled(self.rows, self.keys)
 
     @property
     def on(self) -> list[str]:
         """The columns to join on."""
-        return [self.key, "_salt"]
+        return [*self.keys, "_salt"]
+
+    def is_hot(self) -> Column:
+        """Whether a row's key holds more rows than one of :func:`even_parts` should."""
+        return _key_hash(self.keys).isin(list(self.salts))
 
     def scatter(self, df: DataFrame) -> DataFrame:
         """Give each row one of its key's salts. Null keys match nothing, so they can be spread freely."""
-        salts = F.when(F.col(self.key).isNull(), even_parts(df)).otherwise(self._salts_of_key())
+        has_null = reduce(operator.or_, map(F.isnull, self.keys))
+        salts = F.when(has_null, even_parts(df)).otherwise(self._salts_of_key())
         return df.withColumn("_salt", F.when(salts > 1, row_salt(df, salts)).otherwise(0))
 
     def replicate(self, df: DataFrame) -> DataFrame:
@@ -93,9 +115,8 @@ class Salting:
     def _salts_of_key(self) -> Column:
         if not self.salts:
             return F.lit(1)
-        key, hot = F.col(self.key), list(self.salts)
-        by_key = F.map_from_arrays(F.lit(hot), F.lit(list(self.salts.values())))
-        return F.when(key.isin(hot), by_key[key]).otherwise(1)
+        by_key = F.map_from_arrays(F.lit(list(self.salts)).cast("array<long>"), F.lit(list(self.salts.values())))
+        return F.when(self.is_hot(), by_key[_key_hash(self.keys)]).otherwise(1)
 
 
 @dataclass(frozen=True)
@@ -135,7 +156,8 @@ def even_ranges(df: DataFrame, columns: Sequence[str], parts: int | None = None)
     promise.
     """
     parts = parts or even_parts(df)
-    sample, _ = _sample(df.select(*columns), parts)
+    fraction = min(1.0, parts * _SAMPLED_ROWS_PER_PART / max(df.count(), 1))
+    sample = df.select(*columns).sample(fraction, seed=_SAMPLE_SEED)
     ordered = sample.agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("keys"))
     stride = F.ceil(F.size("keys") / parts)
     cuts = F.filter("keys", lambda _, position: (position > 0) & (position % stride == 0))

@@ -1,7 +1,7 @@
 """Relating a key's rows to each other in time.
 
-A key can have a large part of all rows, so no window here spans all rows of one. Time is cut into slots, and either
-each slot is worked on by itself or its rows are reduced to one before the slots are put in order.
+A key can have a large part of all rows, even within one hour, so no window here spans all rows of one. Either they
+are cut into even ranges of rows, or each slot of time is reduced to one row before the slots are put in order.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tellerhouse.functions.columns import ColumnOrName
 from tellerhouse.functions.times import micros, time_slot
-from tellerhouse.operators.dedup import fold_copies, unfold_copies
+from tellerhouse.operators.running import with_previous
+from tellerhouse.operators.skew import even_ranges
+from tellerhouse.sources.scratch import materialize
 
-_SLOT_LENGTHS_PER_REACH = 10
+_AFTER_ALL_LEFT_ROWS = 2**31 - 1
 
 
 def _within(earlier: ColumnOrName, later: ColumnOrName, span: timedelta) -> Column:
@@ -27,52 +29,59 @@ def asof_join(
     key: str,
     times: tuple[str, str],
     tolerance: timedelta,
-    last_wins: Sequence[Column] = (),
+    preferred: Sequence[Column] = (),
 ) -> DataFrame:
     """Pair each left row with its key's latest strictly earlier right row, if that is within ``tolerance``.
 
     ``times`` names the time column of each side, and only ``key`` may be a column of both. Among simultaneous right
-    rows, the last in the order ``last_wins`` is taken. Left rows without a partner are dropped.
+    rows, the first in the order ``preferred`` is taken. Left rows without a partner are dropped.
 
-    The distinct rows of both sides are sorted together within slots as long as the tolerance. Right rows also enter
-    the following slot, so every left row finds its partner in its own.
+    Both sides are sorted together in even ranges of rows, and the last right row before each cut is carried across it.
     """
     left_time, right_time = times
-    is_right, instant = F.col(right_time).isNotNull(), F.coalesce(left_time, right_time)
-    slot = time_slot(instant, tolerance)
-    both = left.unionByName(right, allowMissingColumns=True).where(F.col(key).isNotNull() & instant.isNotNull())
-    so_far = (
-        Window.partitionBy(key, "_slot")
-        .orderBy(instant, is_right, *last_wins)
-        .rowsBetween(Window.unboundedPreceding, 0)
+    best_first = Window.partitionBy(key, right_time).orderBy(*preferred, F.lit(0))
+    rights = right.dropna(subset=[key, right_time]).withColumn("_place", F.row_number().over(best_first))
+    rights = materialize(
+        rights.where("_place = 1").select(
+            key,
+            F.col(right_time).alias("_instant"),
+            F.lit(_AFTER_ALL_LEFT_ROWS).alias("_turn"),
+            F.struct(*right.drop(key).columns).alias("_partner"),
+        )
+    )
+    # Simultaneous left rows may come in any order, so their partition serves to cut even identical ones apart.
+    lefts = left.dropna(subset=[key, left_time]).withColumns(
+        {"_instant": F.col(left_time), "_turn": F.spark_partition_id()}
+    )
+    both = lefts.unionByName(rights, allowMissingColumns=True)
+    ranges = even_ranges(both, [key, "_instant", "_turn"])
+
+    # One row per range meets in this window.
+    next_with_right_rows = F.lead("_range", default=ranges.parts).over(Window.orderBy("_range"))
+    carried = (
+        ranges.numbered(rights, "_range")
+        .groupBy("_range")
+        .agg(F.max(F.struct(*rights.columns)).alias("last"), next_with_right_rows.alias("until"))
+        .select("last.*", F.explode(F.sequence(F.col("_range") + 1, "until")).alias("_range"))
     )
-    partner = F.last(F.when(is_right, F.struct(*right.drop(key).columns)), ignorenulls=True).over(so_far)
-    paired = (
-        fold_copies(both)
-        .withColumn("_slot", F.explode(F.sequence(slot, slot + is_right.cast("int"))))
+    in_range = Window.partitionBy("_range", key).orderBy("_instant", "_turn")
+    partner = F.last("_partner", ignorenulls=True).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        ranges.numbered(both, "_range")
+        .unionByName(carried, allowMissingColumns=True)
         .withColumn("_partner", partner)
         .where(_within(f"_partner.{right_time}", left_time, tolerance))
+        .select(*left.columns, "_partner.*")
     )
-    return unfold_copies(paired).select(*left.columns, "_partner.*")
 
 
 def close_successors(df: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> DataFrame:
-    """The rows that follow their key's row before them within ``reach``, with that row as the struct ``previous``.
+    """The distinct rows that follow their key's row before them within ``reach``, with that row as ``previous``.
 
-    Rows are ordered by time, then by their remaining columns. Those near the end of a slot are copied into the
-    next, where they serve only as predecessors.
+    Rows are ordered by time, then by their remaining columns.
     """
-    order = [time, *df.drop(*keys, time).columns]
-    length = reach * _SLOT_LENGTHS_PER_REACH
-    home = time_slot(time, length)
-    reached = time_slot(F.timestamp_micros(F.unix_micros(time) + micros(reach)), length)
-    in_order = Window.partitionBy(*keys, "_slot").orderBy(*order)
-    return (
-        df.withColumn("_slot", F.explode(F.sequence(home, reached)))
-        .withColumn("previous", F.lag(F.struct(*order)).over(in_order))
-        .where((F.col("_slot") == home) & _within(f"previous.{time}", time, reach))
-        .drop("_slot")
-    )
+    followers = with_previous(materialize(df.distinct()), keys, [time, *df.drop(*keys, time).columns])
+    return followers.where(_within(f"previous.{time}", time, reach))
 
 
 def slot_runs(events: DataFrame, key: str, time: str, gap: timedelta, totals: Mapping[str, Column]) -> DataFrame:

@@ -7,7 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tellerhouse.schemas import TABLES
+# Spark's names for those of DuckDB's types that it names differently.
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp with time zone": "timestamp"}
 
 
 def _order(row: tuple) -> tuple:
@@ -43,19 +44,24 @@ def assert_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def run_in_duckdb(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement over the tables that a data folder has."""
+def plan_of(df: DataFrame) -> str:
+    """The physical plan of a frame."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def run_in_duckdb(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The column names with their Spark types, and the rows, of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        types = [(name, str(data_type).lower()) for name, data_type, *_ in result.description]
+        return [(name, _SPARK_TYPES.get(data_type, data_type)) for name, data_type in types], result.fetchall()
 
 
 def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
-    """Fail unless the frame has the columns and rows that DuckDB gives for the statement."""
+    """Fail unless the frame has the columns, types and rows that DuckDB gives for the statement."""
     columns, expected = run_in_duckdb(statement, data_dir)
-    assert df.columns == columns
     assert_rows(rows_of(df), expected)
+    assert df.dtypes == columns, f"got {df.dtypes}, expected {columns}"

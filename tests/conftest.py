@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tellerhouse.session import build_session, session_settings
+from tests.comparison import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -25,9 +27,24 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every frame that is written during the test, which is where most jobs do their work."""
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, df):
+        plans.append(plan_of(df))
+        start_writing(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as on a cluster."""

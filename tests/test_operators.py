@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tellerhouse.operators import joins, temporal
 from tellerhouse.operators.dedup import fold_copies, keep_first, keep_first_counted, unfold_copies
 from tellerhouse.operators.lookback import Lookback
-from tellerhouse.operators.running import quantile_scores, running_totals
-from tellerhouse.operators.skew import Salting, even_ranges, fits_broadcast, hot_keys
+from tellerhouse.operators.running import quantile_scores, running_totals, with_previous
+from tellerhouse.operators.skew import Salting, even_ranges, fits_broadcast
+from tellerhouse.session import session_settings
 from tests.builders import frame, moment
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 
 EVENTS = "key string, ts timestamp, amount bigint, tag string"
 HOUR = timedelta(hours=1)
@@ -58,8 +59,8 @@ def test_unfolding_restores_folded_copies(spark, events):
 
 def test_hot_keys_are_found_and_spread(spark, events):
     rows = frame(spark, EVENTS, events)
-    assert hot_keys(rows, "key") == ["hot"]
     salting = Salting.for_rows(rows, "key")
+    assert set(rows_of(rows.where(salting.is_hot()), "key")) == {("hot",)}
     assert max(size for *_, size in rows_of(salting.scatter(rows).groupBy(*salting.on).count())) < len(events) / 20
 
 
@@ -129,9 +130,36 @@ def test_lookback(spark, events):
     assert_rows(rows_of(lookback.apply(frame(spark, EVENTS, events + incomplete))), expected)
 
 
-def test_lookback_refuses_part_hours(spark):
-    with pytest.raises(ValueError, match="whole number of hours"):
-        Lookback("key", "ts", {"n": (F.lit(1), HOUR / 2)})
+def test_a_burst_of_one_key_within_an_hour_is_spread_over_many_tasks(spark, no_broadcast):
+    is_hot, number = F.col("id") % 3 == 0, F.col("id")
+    rows = spark.range(9000, numPartitions=4).select(
+        F.when(is_hot, -1).otherwise(number).alias("key"), F.timestamp_millis(number * 100).alias("ts"), "id"
+    )
+    results = {
+        "partner": temporal.asof_join(rows, rows.toDF("key", "at", "partner"), "key", ("ts", "at"), HOUR),
+        "previous.id": temporal.close_successors(rows, ["key"], "ts", HOUR),
+        "3 * (earlier - 1)": Lookback("key", "ts", {"earlier": (F.lit(1), HOUR / 2)}).apply(rows).where("earlier > 0"),
+    }
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for predecessor, result in results.items():
+            found = rows_of(result.selectExpr("id", f"{predecessor} AS before", "spark_partition_id()"))
+            assert [row[:2] for row in found] == [(number, number - 3) for number in range(3, 9000, 3)]
+            assert max(Counter(task for *_, task in found).values()) < len(found) / 2
+
+
+def test_every_row_but_the_first_has_a_previous_one_even_among_copies(spark, events):
+    rows = sorted([row[:2] for row in events] + [events[0][:2]] * 300)
+    expected = [(*row, before[1]) for before, row in zip(rows, rows[1:]) if before[0] == row[0]]
+    found = with_previous(frame(spark, "key string, ts timestamp", rows[::-1]), ["key"], ["ts"])
+    assert_rows(rows_of(found.select("key", "ts", F.col("previous.ts").alias("before"))), expected)
+
+
+def test_a_prefilter_keeps_every_match_and_little_else_without_shuffling_the_rows(spark, no_broadcast):
+    rows = spark.range(50_000).select(F.nullif("id", F.lit(7)).alias("key"))
+    passed = joins.prefilter(rows, frame(spark, "key long", [(None,), *[(key,) for key in range(100, 600)]]))
+    assert passed.where("key IS NULL OR key BETWEEN 100 AND 599").count() == 501
+    assert passed.count() < 1000
+    assert "SortMergeJoin" not in plan_of(passed)
 
 
 def test_asof_join(spark, events):
@@ -142,7 +170,7 @@ def test_asof_join(spark, events):
         expected += [(*row, *max(earlier))] if earlier else []
     right = frame(spark, "key string, at timestamp, number int", [*rights, (None, moment(), 0), ("hot", None, 0)])
     left = frame(spark, EVENTS, [*lefts, (None, moment(1), 0, None)])
-    assert_rows(rows_of(temporal.asof_join(left, right, "key", ("ts", "at"), HOUR, [F.col("number")])), expected)
+    assert_rows(rows_of(temporal.asof_join(left, right, "key", ("ts", "at"), HOUR, [F.desc("number")])), expected)
 
 
 def test_close_successors(spark, events):
