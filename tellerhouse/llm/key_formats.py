@@ -5,6 +5,7 @@ Public keys, certificates, hashes and random data all fail these checks, however
 
 import base64
 import json
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # DER tags.
@@ -47,8 +48,29 @@ class _Element(NamedTuple):
     children: list
 
 
+@dataclass(frozen=True)
+class EncodedBytes:
+    """The bytes that hex (4 ``bits``) or base64 (6) digits stand for from ``start`` on, decoded only where read."""
+
+    digits: str
+    start: int
+    bits: int
+
+    def __len__(self) -> int:
+        return (len(self.digits) - self.start) * self.bits // 8
+
+    def __getitem__(self, wanted: slice) -> bytes:
+        first = wanted.start - wanted.start % 3
+        digits = self.digits[self.digit_at(first) : self.digit_at(wanted.stop)]
+        return (bytes.fromhex(digits) if self.bits == 4 else decode_base64(digits))[wanted.start - first :]
+
+    def digit_at(self, size: int) -> int:
+        """Where the digits of the first ``size`` bytes end."""
+        return self.start - (-8 * size // self.bits)
+
+
 class _Reader:
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes | EncodedBytes):
         self.data, self.position = data, 0
 
     def take(self, size: int) -> bytes:
@@ -88,7 +110,7 @@ def _names(element: _Element, *arcs: bytes) -> bool:
 
 
 def _der_key(reader: _Reader) -> str:
-    if reader.data[:1] != bytes([_SEQUENCE]):
+    if reader.data[0:1] != bytes([_SEQUENCE]):
         raise Malformed("not a sequence")
     fields = _der_element(reader).children
     tags = [field.tag for field in fields]
@@ -122,8 +144,9 @@ def _openssh_key(reader: _Reader) -> str:
 def _pgp_key(reader: _Reader) -> str:
     header = reader.number(1)
     if header == 0xC0 | _PGP_SECRET_KEY_TAG:
-        first = reader.number(1)
-        length = first if first < 192 else reader.number(4) if first == 255 else (first - 192 << 8) + reader.number(1) + 192
+        length = reader.number(1)
+        if length >= 192:
+            length = reader.number(4) if length == 255 else 256 * (length - 192) + reader.number(1) + 192
     elif header >> 2 == 0x20 | _PGP_SECRET_KEY_TAG:
         length = reader.number(1 << (header & 3))
     else:
@@ -135,13 +158,13 @@ def _pgp_key(reader: _Reader) -> str:
     return "pgp_key"
 
 
-def leading_key(data: bytes) -> Key | None:
+def leading_key(data: bytes | EncodedBytes) -> Key | None:
     """The private key that the bytes begin with: PKCS #1, #8 or #12, SEC 1, DSA, OpenSSH or OpenPGP."""
     for parse in (_der_key, _openssh_key, _pgp_key):
         reader = _Reader(data)
         try:
             return Key(parse(reader), reader.position)
-        except Malformed:
+        except ValueError:
             continue
     return None
 

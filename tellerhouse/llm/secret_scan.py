@@ -5,7 +5,9 @@ its bytes parse as a private key or signed token, or as text that holds one.
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.llm.key_formats import decode_base64, is_signed_token, leading_key
+from tellerhouse.llm.key_formats import EncodedBytes, decode_base64, is_signed_token, leading_key
 from tellerhouse.llm.runtime import ship_library, whole_text
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -32,7 +34,7 @@ _LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _ENCODED_RUN = re.compile(rf"(?:\\n|(?<!{_DIGIT}))({_DIGIT}{{40,}}(?:(?<={_DIGIT}{{40}}){_LINE_BREAK}{_DIGIT}+)*)")
 _ENCODED_LINE = re.compile(rf"(?:{_LINE_BREAK})?({_DIGIT}+)")
 _PADDING = re.compile("={0,2}")
-_HEX_RUN = re.compile(r"(?:0x)?((?:[0-9A-Fa-f]{2})*)")
+_ASCII = re.compile(rb"[\x00-\x7F]*")
 _TOKEN = re.compile(r"(?<![\w-])(?=(e[wy][\w-]{14,})\.[\w-]*\.([\w-]{40,}))", re.ASCII)
 _MAX_WRAPPINGS = 2
 # Every span contains a match of this, so a text without one needs no closer look.
@@ -55,18 +57,18 @@ def _pattern_spans(text: str) -> Iterator[Span]:
     yield from (Span("hex", *match.span()) for match in _LONG_HEX.finditer(text))
 
 
-def _confirm(digits: str, wrappings: int) -> tuple[str, int] | None:
-    """What a run of encoded characters holds, and how many of them that takes."""
-    as_hex = _HEX_RUN.match(digits)
-    for data, skipped, bits in ((bytes.fromhex(as_hex[1]), as_hex.start(1), 4), (decode_base64(digits), 0, 6)):
-        found = leading_key(data)
-        if not found and wrappings and data.isascii():
-            inner = next(_confirmed_spans(data.decode(), wrappings - 1), None)
-            found = inner and (inner.kind, len(data))
-        if found:
-            kind, size = found
-            return kind, skipped + -(-8 * size // bits)
-    return None
+def _pieces_of_run(digits: str, line_starts: list[int], wrappings: int) -> Iterator[Span]:
+    """What a run of digits holds, by position among them. A key may start on any line, wrapped text on the first."""
+    wrapped = _ASCII.match(decode_base64(digits))[0].decode() if wrappings else ""
+    if inner := max(_confirmed_spans(wrapped, wrappings - 1), key=lambda span: span.end, default=None):
+        end = EncodedBytes(digits, 0, 6).digit_at(inner.end)
+        yield Span(inner.kind, 0, line_starts[bisect_left(line_starts, end)])
+    end = 0
+    for start in line_starts[:-1]:
+        for data in (EncodedBytes(digits, start + 2 * digits.startswith("0x", start), 4), EncodedBytes(digits, start, 6)):
+            if start >= end and (key := leading_key(data)):
+                end = data.digit_at(key.size)
+                yield Span(key.kind, start, end)
 
 
 def _confirmed_spans(text: str, wrappings: int = _MAX_WRAPPINGS) -> Iterator[Span]:
@@ -75,13 +77,11 @@ def _confirmed_spans(text: str, wrappings: int = _MAX_WRAPPINGS) -> Iterator[Spa
             yield Span("signed_token", token.start(), token.end(2))
     for run in _ENCODED_RUN.finditer(text):
         lines = list(_ENCODED_LINE.finditer(text, *run.span(1)))
-        if confirmed := _confirm("".join(line[1] for line in lines), wrappings):
-            kind, remaining = confirmed
-            for line in lines:
-                if remaining <= len(line[1]):
-                    yield Span(kind, run.start(1), _PADDING.match(text, line.start(1) + remaining).end())
-                    break
-                remaining -= len(line[1])
+        line_starts = [0, *accumulate(len(line[1]) for line in lines)]
+        for kind, start, end in _pieces_of_run("".join(line[1] for line in lines), line_starts, wrappings):
+            first, last = bisect_left(line_starts, start), bisect_left(line_starts, end) - 1
+            padding = _PADDING.match(text, lines[last].start(1) + end - line_starts[last])
+            yield Span(kind, lines[first].start(1), padding.end())
 
 
 def find_secrets(text: str) -> list[Span]:
