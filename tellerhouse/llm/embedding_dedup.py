@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tellerhouse.llm.arrays import as_matrix
@@ -26,7 +26,11 @@ from tellerhouse.sources.scratch import release
 _SINGLE_PRECISION_SLACK = 1e-4
 _VERIFIED_AT_ONCE = 64
 _PARTITIONS_PER_GROUP = 4
-_NODE = "vec_id long, copies long, vector array<double>, dimensions int, shards long, shard long"
+_GRAPH_NODE = (
+    "vec_id long, copies long, vector array<double>, dimensions int, shards long, shard long, "
+    "position long, links array<array<int>>"
+)
+_PARTIAL_LINKS = "vec_id long, root long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -91,7 +95,7 @@ def _hits(left: _Shard, right: _Shard, settings: SearchSettings) -> np.ndarray:
 
 
 def _link_shards(left: _Shard, right: _Shard, settings: SearchSettings) -> pa.Table:
-    """For each vector with a verified link between the shards: how many it has, and a vector that they connect it to."""
+    """For each vector with verified links between the shards: their number, and a vector that they connect it to."""
     hits, ids = _hits(left, right, settings), np.concatenate([left.ids, right.ids])
     shift = 0 if left is right else len(left.ids)
     sets, n_links = DisjointSets(len(ids)), np.zeros(len(ids), np.int64)
@@ -99,7 +103,7 @@ def _link_shards(left: _Shard, right: _Shard, settings: SearchSettings) -> pa.Ta
     for start in range(0, len(hit_rows), _VERIFIED_AT_ONCE):
         rows = hit_rows[start : start + _VERIFIED_AT_ONCE]
         columns = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(hits[rows])))
-        found = hits[rows][:, columns // 8] & 0x80 >> columns % 8 > 0
+        found = np.unpackbits(hits[rows], axis=1)[:, columns] > 0
         cosines = left.vectors[rows] @ right.vectors[columns].T / np.outer(left.norms[rows], right.norms[columns])
         linked = found & (cosines >= settings.threshold) & (rows[:, None] < shift + columns)
         n_links[rows] += linked @ right.copies[columns]
@@ -116,7 +120,7 @@ def _partial_links(originals: DataFrame, settings: SearchSettings) -> DataFrame:
     layout = store(nodes.groupBy("dimensions").agg(shards.alias("shards")))
     builds, meetings = layout.agg(F.sum("shards"), F.sum(F.col("shards") * F.col("shards"))).first()
 
-    def grouped(df: DataFrame, groups: int | None, *keys: str):
+    def grouped(df: DataFrame, groups: int | None, *keys: str) -> GroupedData:
         # Few bytes carry much work here, so adaptive execution must not merge the partitions.
         return df.repartition(min(_PARTITIONS_PER_GROUP * (groups or 1), MAX_PARTS), *keys).groupBy(*keys)
 
@@ -127,11 +131,12 @@ def _partial_links(originals: DataFrame, settings: SearchSettings) -> DataFrame:
         both = [_Shard(side) for side in sides]
         return _link_shards(both[0], both[-1], settings)
 
-    dealt = lookup(nodes, layout, "dimensions").select(*nodes.columns, "shards", F.pmod(F.xxhash64("vec_id"), "shards").alias("shard"))
-    graphs = store(grouped(dealt, builds, "dimensions", "shard").applyInArrow(_build_graph, f"{_NODE}, position long, links array<array<int>>"))
+    shard = F.pmod(F.xxhash64("vec_id"), "shards").alias("shard")
+    dealt = lookup(nodes, layout, "dimensions").select(*nodes.columns, "shards", shard)
+    graphs = store(grouped(dealt, builds, "dimensions", "shard").applyInArrow(_build_graph, _GRAPH_NODE))
     met = graphs.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     met = met.withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
-    links = store(grouped(met, meetings, "dimensions", "low", "high").applyInArrow(link, "vec_id long, root long, n_links long"))
+    links = store(grouped(met, meetings, "dimensions", "low", "high").applyInArrow(link, _PARTIAL_LINKS))
     release(layout, graphs)
     return links
 

@@ -50,7 +50,8 @@ class FtrlLearner:
         errors[label] -= 1
         gradients = np.outer(example.values, errors)
         squares += gradients**2
-        self._evidence[example.features] = evidence + gradients - (np.sqrt(squares) - norms) / self._settings.alpha * weights
+        proximity = (np.sqrt(squares) - norms) / self._settings.alpha
+        self._evidence[example.features] = evidence + gradients - proximity * weights
         self._squared_gradients[example.features] = squares
 
     def weights(self) -> np.ndarray:

@@ -68,17 +68,18 @@ class Graph:
             arrivals = np.where(known, -1, arrivals)
             arrival_scores = self._similarities(queries[searching], arrivals)
 
-            pooled = np.hstack([nodes, arrivals]), np.hstack([scores, arrival_scores]), np.hstack([unexpanded, arrival_scores])
+            pooled = [*map(np.hstack, [(nodes, arrivals), (scores, arrival_scores), (unexpanded, arrival_scores)])]
             kept = _best(pooled[1], beam)
             nodes, scores, unexpanded = (_pick(values, kept) for values in pooled)
             found[searching] = nodes
 
             going_on = unexpanded.max(axis=1) > -np.inf
-            searching, nodes, scores, unexpanded = (values[going_on] for values in (searching, nodes, scores, unexpanded))
+            searching, nodes, scores, unexpanded = (rows[going_on] for rows in (searching, nodes, scores, unexpanded))
             chosen = _best(unexpanded, min(_EXPANDED_AT_ONCE, beam))
             np.put_along_axis(unexpanded, chosen, -np.inf, axis=1)
             expanded = _pick(nodes, chosen)
-            arrivals = np.where(expanded[:, :, None] >= 0, links[expanded], -1).reshape(-1, chosen.shape[1] * links.shape[1])
+            neighbours = np.where(expanded[:, :, None] >= 0, links[expanded], -1)
+            arrivals = neighbours.reshape(-1, chosen.shape[1] * links.shape[1])
         return found
 
     def _diverse_neighbours(self, nodes: np.ndarray, candidates: np.ndarray, width: int) -> np.ndarray:
@@ -170,6 +171,6 @@ class Graph:
         pushes = random.standard_normal(origins.shape, np.float32)
         probes = origins + pushes * (0.99 * (1 - threshold**2) ** 0.5 / np.linalg.norm(pushes, axis=1, keepdims=True))
         probes /= np.linalg.norm(probes, axis=1, keepdims=True)
-        while beam < len(self.vectors) and any(self.recall(some, threshold, beam) < recall for some in (probes, sample)):
+        while beam < len(self.vectors) and any(self.recall(q, threshold, beam) < recall for q in (probes, sample)):
             beam *= 2
         return beam

@@ -64,7 +64,7 @@ def _inverse_document_frequencies(labelled: DataFrame, documents: int) -> np.nda
 
 
 def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
-    """At most ``size`` rows in one partition and a repeatable random order, with a share set aside for each language."""
+    """At most ``size`` rows in a repeatable random order, with a share set aside for each language."""
     total = sum(counts.values())
     shares = {lang: (1 - _EVEN_SHARE) / total + _EVEN_SHARE / len(counts) / count for lang, count in counts.items()}
     share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("lang")]
@@ -102,7 +102,9 @@ def _fit(
     return weights, fit_temperature(logits, np.array([label for _, label in calibration]))
 
 
-def train_language_model(docs: DataFrame, sample_size: int = 5000, settings: FtrlSettings = FtrlSettings()) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, sample_size: int = 5000, settings: FtrlSettings = FtrlSettings()
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both a letter and a label.
 
     The classifier sees at most ``sample_size`` documents, drawn by a hash of ``doc_id`` and text, so the model does
@@ -152,7 +154,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, _prediction(docs, model), ["lang_pred", "score"])
 
 
-def keep_languages(docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.5) -> DataFrame:
+def keep_languages(
+    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, that are in a wanted language with at least that probability; by default any known one.
 
     A model that knows no language cannot object to one, so it rejects only the texts without a letter.

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tellerhouse.llm.license_templates import TEMPLATES, Template
 from tellerhouse.llm.runtime import ship_library, whole_text, with_fields
@@ -143,7 +144,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """
     index = LicenseIndex(templates, template_idf(docs, templates))
 
-    @F.arrow_udf("n_words long, licenses array<struct<label string, notice string, start long, end long, score double>>")
+    @F.arrow_udf(from_arrow_type(_RESULT))
     def find_notices(texts: pa.Array) -> pa.Array:
         return pa.array([(len(words), index.search(words)) for words in _words_per_text(texts)], _RESULT)
 

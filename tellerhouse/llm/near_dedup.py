@@ -23,6 +23,7 @@ from tellerhouse.llm.overlap_filter import possible_links
 from tellerhouse.llm.runtime import ship_library, store, whole_text
 from tellerhouse.llm.shingles import band_keys, shingle_hashes, shingle_set, split_words, super_min_hash
 from tellerhouse.llm.union_find import least_reachable, with_component
+from tellerhouse.operators.dedup import keep_first
 from tellerhouse.operators.joins import lookup
 from tellerhouse.sources.scratch import release
 
@@ -45,7 +46,7 @@ class Similarity:
 
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``doc_id``: which text it stands for, ``n_shingles``, the SHA-256 ``digest`` of its words and ``buckets``."""
+    """Per ``doc_id``: ``n_shingles``, the SHA-256 ``digest`` of its words and ``buckets``."""
     slots = similarity.bands * similarity.slots_per_band
 
     def sign_some(texts: list[bytes]) -> pa.Array:
@@ -61,13 +62,8 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
         parts = bounded_slices(pc.binary_length(texts).to_numpy() + slots, _BYTES_AT_ONCE)
         return pa.concat_arrays([sign_some(texts[part].to_pylist()) for part in parts])
 
-    signed = docs.select("doc_id", "variant", sign("text").alias("signature")).select("doc_id", "variant", "signature.*")
-    return _first_per(signed, "doc_id", "variant")
-
-
-def _first_per(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per key. Spark drops the others in every task before it shuffles, so a hot key costs nothing."""
-    return df.withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(order))).where("place = 1").drop("place")
+    signed = docs.select("doc_id", "variant", sign("text").alias("signature"))
+    return keep_first(signed, "doc_id", ["variant"]).select("doc_id", "signature.*")
 
 
 def _pivots(originals: DataFrame) -> DataFrame:
@@ -111,7 +107,8 @@ def _undecided_pairs(pivots: DataFrame, groups: DataFrame, texts: DataFrame, sim
         return pa.array(sets, pa.list_(pa.int64()))
 
     placed = store(with_component(pivots, "doc_id", groups))
-    mixed = placed.groupBy("other_id").agg((F.min("component_id") < F.max("component_id")).alias("mixed")).where("mixed")
+    is_mixed = F.min("component_id") < F.max("component_id")
+    mixed = placed.groupBy("other_id").agg(is_mixed.alias("is_mixed")).where("is_mixed")
     undecided = lookup(placed, mixed, "other_id", "left_semi").select("doc_id", "component_id").distinct()
     sets = store(undecided.join(texts, "doc_id").select("doc_id", "component_id", shingles("text").alias("elements")))
     pairs = possible_links(sets, similarity.percent)
@@ -121,7 +118,7 @@ def _undecided_pairs(pivots: DataFrame, groups: DataFrame, texts: DataFrame, sim
 
 def _link_originals(originals: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     pivots = _pivots(originals)
-    texts = store(_first_per(docs, "doc_id", "variant").join(pivots, "doc_id", "left_semi").select("doc_id", "text"))
+    texts = store(keep_first(docs, "doc_id", ["variant"]).join(pivots, "doc_id", "left_semi").select("doc_id", "text"))
 
     closest_first = Window.partitionBy("doc_id").orderBy(F.desc("bands"), "other_id")
     ranked = pivots.where("doc_id != other_id").withColumn("place", F.row_number().over(closest_first))
@@ -146,13 +143,15 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("variant"), whole_text().cast("binary").alias("text")
     )
     signed = store(_signed(docs, similarity))
-    originals = store(_first_per(signed.where("n_shingles > 0"), "digest", "doc_id"))
+    originals = store(keep_first(signed.where("n_shingles > 0"), "digest", ["doc_id"]))
     components = _link_originals(originals, docs, similarity)
     by_digest = store(with_component(originals.select("doc_id", "digest"), "doc_id", components).drop("doc_id"))
 
-    component_id = F.coalesce("component_id", "doc_id")
-    labelled = lookup(signed.select("doc_id", "n_shingles", "digest"), by_digest, "digest")
-    groups = store(labelled.select("doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")))
+    groups = store(
+        lookup(signed.drop("buckets"), by_digest, "digest")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    )
     release(signed, originals, components, by_digest)
     return groups
 
@@ -161,4 +160,4 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row, with all its columns, of the least document of each of :func:`near_duplicate_groups`."""
     kept = near_duplicate_groups(docs, similarity).where("kept")
     rows = docs.select("doc_id", F.xxhash64("text").alias("variant"), F.struct("*").alias("row"))
-    return _first_per(rows, "doc_id", "variant").join(kept, "doc_id", "left_semi").select("row.*")
+    return keep_first(rows, "doc_id", ["variant"]).join(kept, "doc_id", "left_semi").select("row.*")

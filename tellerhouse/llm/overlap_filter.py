@@ -13,35 +13,45 @@ from tellerhouse.operators.joins import lookup
 from tellerhouse.sources.scratch import release
 
 
-def possible_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``doc_id``, ``other_id`` that include all pairs of different components with that Jaccard similarity.
-
-    ``sets`` is a stored table of ``doc_id``, ``component_id`` and distinct ``elements``. Under each element, the sets
-    of its largest component meet only the others, so a mass of near copies is never paired with itself.
-    """
-    members = sets.select("doc_id", "component_id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """Each set's elements from which on enough are ``remaining`` that some other component has too."""
+    size = F.size("elements").cast("long").alias("size")
+    members = sets.select("doc_id", "component_id", size, F.explode("elements").alias("element"))
     contested = store(
         members.groupBy("element", "component_id")
         .count()
         .groupBy("element")
-        .agg(F.sum("count").alias("sets"), F.max("count").alias("most"), F.max_by("component_id", "count").alias("largest"))
-        .where(F.col("most") < F.col("sets"))
+        .agg(F.count("*"), F.sum("count"), F.max_by("component_id", "count"))
+        .toDF("element", "components", "sets", "largest")
+        .where("components > 1")
     )
-    size, remaining = F.col("size").cast("long"), F.col("remaining").cast("long")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("sets"), "element")
     prefixes = store(
         lookup(members, contested, "element", "inner")
-        .withColumn("remaining", F.row_number().over(commonest_first))
-        .where(100 * remaining >= percent * size)
-        .select("element", (F.col("component_id") == F.col("largest")).alias("in_largest"), "doc_id", "component_id", size, remaining)
+        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+        .where(100 * F.col("remaining") >= percent * F.col("size"))
+        .select(*members.columns, "remaining", (F.col("component_id") == F.col("largest")).alias("in_largest"))
     )
+    release(contested)
+    return prefixes
+
 
-    smaller = prefixes.where((100 + percent) * remaining >= 2 * percent * size)
+def possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``doc_id``, ``other_id`` that include all pairs of different components with that Jaccard similarity.
+
+    ``sets`` is a stored table of ``doc_id``, ``component_id`` and distinct ``elements``. Under each element, the sets
+    of its largest component meet only the others, so a mass of near copies is never paired with itself.
+    """
+    prefixes = _prefixes(sets, percent)
+    smaller = prefixes.where((100 + percent) * F.col("remaining") >= 2 * percent * F.col("size")).alias("a")
     meets = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    pairs = smaller.alias("a").join(prefixes.withColumn("in_largest", F.explode(meets)).alias("b"), ["element", "in_largest"])
-    in_order = (F.col("a.size") < F.col("b.size")) | (F.col("a.size") == F.col("b.size")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-    can_reach = (100 + percent) * F.least("a.remaining", "b.remaining") >= percent * (F.col("a.size") + F.col("b.size"))
-    possible = pairs.where(in_order & can_reach & (F.col("a.component_id") != F.col("b.component_id")))
-    result = store(possible.select("b.doc_id", F.col("a.doc_id").alias("other_id")).distinct())
-    release(contested, prefixes)
-    return result
+    larger = prefixes.withColumn("in_largest", F.explode(meets)).alias("b")
+    pairs = store(
+        smaller.join(larger, ["element", "in_largest"])
+        .where("a.component_id != b.component_id AND (a.size, a.doc_id) < (b.size, b.doc_id)")
+        .where((100 + percent) * F.least("a.remaining", "b.remaining") >= percent * (F.col("a.size") + F.col("b.size")))
+        .select("b.doc_id", F.col("a.doc_id").alias("other_id"))
+        .distinct()
+    )
+    release(prefixes)
+    return pairs

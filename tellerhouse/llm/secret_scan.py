@@ -52,7 +52,8 @@ class Span(NamedTuple):
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
-    yield from (Span("assign", *match.span()) for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _SHORTEST_VALUE)
+    assignments = _ASSIGNMENT.finditer(text)
+    yield from (Span("assign", *match.span()) for match in assignments if len(match[2]) >= _SHORTEST_VALUE)
     yield from (Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text))
     yield from (Span("hex", *match.span()) for match in _LONG_HEX.finditer(text))
 
@@ -65,7 +66,8 @@ def _pieces_of_run(digits: str, line_starts: list[int], wrappings: int) -> Itera
         yield Span(inner.kind, 0, line_starts[bisect_left(line_starts, end)])
     end = 0
     for start in line_starts[:-1]:
-        for data in (EncodedBytes(digits, start + 2 * digits.startswith("0x", start), 4), EncodedBytes(digits, start, 6)):
+        hex_start = start + 2 * digits.startswith("0x", start)
+        for data in (EncodedBytes(digits, hex_start, 4), EncodedBytes(digits, start, 6)):
             if start >= end and (key := leading_key(data)):
                 end = data.digit_at(key.size)
                 yield Span(key.kind, start, end)
@@ -133,6 +135,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         found = zip(texts, _spans_per_text(texts))
-        return pa.array([_without(text.as_py(), spans, placeholder) if spans else None for text, spans in found], pa.string())
+        changed = (_without(text.as_py(), spans, placeholder) if spans else None for text, spans in found)
+        return pa.array(changed, pa.string())
 
     return docs.withColumn("text", F.coalesce(redacted(whole_text()), "text"))

@@ -49,7 +49,7 @@ def super_min_hash(sets: Sequence[np.ndarray], slots: int) -> np.ndarray:
 
 
 def _make_offers(signatures: np.ndarray, elements: np.ndarray, owners: np.ndarray) -> None:
-    """Shuffle all elements' orders one rank at a time. A set stops as soon as no later rank can win one of its slots."""
+    """Shuffle all elements' orders one rank at a time. A set stops once no later rank can win one of its slots."""
     slots = signatures.shape[1]
     orders = np.tile(np.arange(slots, dtype=np.min_scalar_type(slots)), len(elements))
     order_starts, unfinished = np.arange(len(elements)) * slots, np.unique(owners)

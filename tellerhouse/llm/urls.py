@@ -88,8 +88,8 @@ def _covering_entries(urls: DataFrame, entries: DataFrame) -> DataFrame:
     def covering(host: str, path: str) -> Column:
         domains = F.transform(label_counts, lambda n: F.call_function("substring_index", F.col(host), F.lit("."), -n))
         starts = F.transform(F.filter(lengths, lambda n: n <= F.length(path)), lambda n: F.left(path, n))
-        joined = F.transform(F.array_distinct(domains), lambda domain: F.transform(starts, lambda s: F.concat(domain, s)))
-        return F.flatten(joined)
+        joined = F.transform(domains, lambda domain: F.transform(starts, lambda start: F.concat(domain, start)))
+        return F.array_distinct(F.flatten(joined))
 
     parsed = urls.select("url", *_written(F.col("url"))[:2], *canonical_parts(F.col("url")))
     parsed = parsed.toDF("url", "host", "path", "plain_host", "plain_path", "plain_query")

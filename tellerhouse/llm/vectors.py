@@ -13,5 +13,5 @@ def vector_per_id(embeddings: DataFrame) -> DataFrame:
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
-    identified = embeddings.where(F.col("vec_id").isNotNull())
-    return identified.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(F.when(finite, vector)).alias("vector"))
+    per_id = embeddings.where(F.col("vec_id").isNotNull()).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+    return per_id.agg(F.min(F.when(finite, vector)).alias("vector"))

@@ -21,7 +21,8 @@ def digests(conv_id, turns):
     turns = [(role or "", text or "") for role, text in turns]
     trained = "".join(text for role, text in turns if role == "assistant")
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
-    return conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(trained), hashlib.sha256(trained.encode()).hexdigest()
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, trained))
+    return conv_id, len(turns), of_turns, len(trained), of_loss
 
 
 def folded(spark, events):
@@ -85,7 +86,8 @@ def test_any_conversation_is_read_back_exactly(spark, template):
     rows = [(conv_id, n - 3, *turn) for conv_id, turns in chats.items() for n, turn in enumerate(turns)]
     formatted = format_chats(turns_as_events(frame(spark, TURNS, rows[::-1])), template, turns_per_part=16)
     assert max(rows_of(formatted, "n_turns")) == (16,)
-    assert_rows(rows_of(audit_chats(formatted, template).drop("formatted_chars")), [digests(*chat) for chat in chats.items()])
+    read_back = audit_chats(formatted, template).drop("formatted_chars")
+    assert_rows(rows_of(read_back), [digests(*chat) for chat in chats.items()])
 
 
 def test_the_log_is_shuffled_once(spark):

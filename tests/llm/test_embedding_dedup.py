@@ -34,7 +34,8 @@ def brute_force(vectors):
 def test_groups_equal_brute_force(spark, no_broadcast):
     vectors = clustered_vectors(1500, np.random.default_rng(0))
     embeddings = with_clashing_columns(frame(spark, EMBEDDINGS, enumerate(vectors.tolist())))
-    assert rows_of(embedding_groups(embeddings, SearchSettings(shard_vectors=500, min_shards=1))) == brute_force(vectors)
+    groups = embedding_groups(embeddings, SearchSettings(shard_vectors=500, min_shards=1))
+    assert rows_of(groups) == brute_force(vectors)
 
 
 def test_odd_vectors(spark):

@@ -35,7 +35,7 @@ def test_base_mentions_equal_brute_force(spark, tmp_path):
     chance = random.Random(7)
     scraps = [*PHRASES, *" ".join(PHRASES).split(), "CC BY-NC", "Apache License, Version 2.0", "LICEN\u017fE", "20"]
     gaps = [" ", " ", "\n", "_", "-", "\u00a0", ""]
-    texts = ["".join(chance.choice(scraps) + chance.choice(gaps) for _ in range(count)) for count in [*range(150), 20_000]]
+    texts = ["".join(chance.choice(scraps) + chance.choice(gaps) for _ in range(n)) for n in [*range(150), 20_000]]
     rows = [*enumerate([*ODD_TEXTS, *texts]), (999, "cc by nc"), (999, "cc by nc")]
     with_clashing_columns(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))
     found = rows_of(queries.license_scan(spark, str(tmp_path)))
@@ -52,9 +52,8 @@ def test_every_template_finds_its_own_notice(spark):
 
 def test_key_phrases_are_mandatory_but_the_rest_may_vary(spark):
     opening, closing = "Redistribution and use in source and binary forms", "are permitted provided that"
-    reworded, cut_short, far_apart, swapped = matches(
-        spark, [f"{opening}, changed or not, {closing}", opening, f"{opening}{' x' * 50} {closing}", f"{closing} {opening}"]
-    )
+    texts = [f"{opening}{between}{closing}" for between in (", changed or not, ", " x " * 50)]
+    reworded, far_apart, cut_short, swapped = matches(spark, [*texts, opening, f"{closing} {opening}"])
     assert [(match.label, match.start, match.end) for match in reworded] == [("bsd", 0, 15)]
     assert 0 < reworded[0].score < 1
     assert cut_short == far_apart == swapped == []

@@ -44,7 +44,7 @@ def texts():
     chain = [drifting[start : start + 100] for start in range(0, 400, 10)]
     on_the_line = [list("abcdefg"), list("abcdefgh"), list("klmnopqrs"), list("klmnopqrstu")]
     made = [" ".join(words) for words in (*edited, *padded, *chain, *on_the_line, huge, huge[500:])]
-    made += [*ODD_TEXTS, *ODD_TEXTS, "ONE\n", "\u00c9t\u00e9", "\u00e9t\u00e9", *["the same words again and again"] * 130]
+    made += [*ODD_TEXTS, *ODD_TEXTS, "ONE\n", "\u00c9t\u00e9", "\u00e9t\u00e9", *["the same words over and over"] * 130]
     return chance.sample(made, len(made))
 
 
@@ -79,7 +79,8 @@ def test_stopping_early_changes_no_signature():
     alone = super_min_hash(elements.reshape(-1, 1), 64)
     assert (np.sort(alone >> 40, axis=1) == np.arange(64)).all()
     sizes = (2, 50, 3000)
-    assert (super_min_hash([elements[:size] for size in sizes], 64) == [alone[:size].min(axis=0) for size in sizes]).all()
+    signatures = super_min_hash([elements[:size] for size in sizes], 64)
+    assert (signatures == [alone[:size].min(axis=0) for size in sizes]).all()
 
 
 def test_estimates_are_unbiased_and_vary_less_than_those_of_plain_minhash():

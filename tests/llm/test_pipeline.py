@@ -17,7 +17,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, vocabulary):
     rows = [(n, text, ("aa", "zz")[n % 2], "web", len(text)) for n, text in enumerate(clean)]
     # The password is made up.
     leak, long_text = "face bead password: hunter22 cafe", " ".join(random_words(chance, 9000, "abcdef"))
-    odd = {30: None, 31: "", 32: "404", 33: clean[0].upper(), 34: f"{clean[1]} zzz", 35: leak, 36: long_text, None: "abc"}
+    odd = {30: None, 31: "", 32: "404", 33: clean[0].upper(), 34: f"{clean[1]} zzz", 35: leak}
+    odd |= {36: long_text, None: "abc"}
     rows += [rows[2], *((doc_id, text, None, None, None) for doc_id, text in odd.items())]
 
     results = [with_clashing_columns(frame(spark, DOCUMENTS, rows))]

@@ -96,14 +96,15 @@ def pattern_spans(text):
     spans = [(*found.span(), 0) for found in re.finditer(assignment, text, re.I | re.A) if len(found[2]) >= 6]
     spans += [(*found.span(), 1) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20]
     spans += [(*found.span(), 2) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24]
-    listed = ",".join(f"{PATTERN_KINDS[kind]}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda s: s[::2]))
+    spans.sort(key=lambda span: (span[0], span[2]))
+    listed = ",".join(f"{PATTERN_KINDS[kind]}:{start}:{end}" for start, end, kind in spans)
     return *(listed.count(kind) for kind in PATTERN_KINDS), hashlib.sha256(listed.encode()).hexdigest(), listed
 
 
 def test_pattern_spans_equal_brute_force(spark, tmp_path):
     chance = random.Random(9)
-    scraps = ["PassWord=", "api_key", "ApiKey: ", "to\u212aen=", "\u017fecret=", "token", "AKIA", "ABCD1234", "0123456789ab"]
-    scraps += [" ", '"', "'", ":", "=", "abc", "\U0001f600", "\n"]
+    scraps = ["PassWord=", "api_key", "ApiKey: ", "to\u212aen=", "\u017fecret=", "token"]
+    scraps += ["AKIA", "ABCD1234", "0123456789ab", " ", '"', "'", ":", "=", "abc", "\U0001f600", "\n"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(scraps, k=count)) for count in [*range(300), 100_000])]
     rows = [*enumerate(texts), (999, "secret=123456"), (999, "secret=123456")]
     with_clashing_columns(documents(spark, rows)).write.parquet(str(tmp_path / "documents.parquet"))

@@ -27,7 +27,8 @@ def brute_force(rows):
     vectors = {vec_id: [math.floor(256 * component) for component in vector] for vec_id, vector in rows}
     expected = []
     for query in sorted(vec_id for vec_id in vectors if vec_id % 3 == 0):
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors.keys() - {query}}
+        others = vectors.keys() - {query}
+        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in others}
         best = sorted(scores, key=lambda other: (-scores[other], other))[:5]
         expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, start=1)]
     return expected
