@@ -1,8 +1,8 @@
 """BPE encoding through a table of the corpus's distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, and every distinct word is encoded once. The frequent words, which are few and
-make up most of any text, meet their ids in a broadcast join. The rest meet theirs in a shuffle join and are put
-back by position. No text is ever shuffled, nor any occurrence of a frequent word.
+Spark splits the texts at spaces and line breaks, and every distinct word is encoded once. The frequent words, which
+are few and make up most of any text, meet their ids in a broadcast join. The rest meet theirs in a shuffle join and
+are put back by position. No text is ever shuffled, only one compressed row of ids per document.
 """
 
 import zlib
@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 
 from tellerhouse.llm.arrays import binary_parts, offsets_of
 from tellerhouse.llm.runtime import ship_library, store, whole_text
-from tellerhouse.llm.tokenizer import WORD_BREAK, Vocabulary
+from tellerhouse.llm.tokenizer import Vocabulary
 from tellerhouse.sources.scratch import release
 
 _BROADCAST_ENTRY_BYTES = 128
 _LEVELS_PER_DOUBLING = 8
+_STRIDE = 16
 
 
-def _words(docs: DataFrame) -> DataFrame:
-    """Every word with its position. A text without words has one empty word, which has no ids.
+def _split(docs: DataFrame) -> DataFrame:
+    """Each text's ``words``, where an empty word has no ids. ``variant`` tells apart different texts under one id."""
+    words = F.split(F.replace(whole_text(), F.lit("\n"), F.lit(" ")), " ")
+    return docs.select("doc_id", F.xxhash64("text").alias("variant"), words.alias("words"))
 
-    ``variant`` tells apart different texts that came under one id.
-    """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("variant"), whole_text().alias("text"))
-    return texts.select("doc_id", "variant", F.posexplode(F.split("text", WORD_BREAK)).alias("position", "word"))
+
+def _words(docs: DataFrame) -> DataFrame:
+    return _split(docs).select("doc_id", "variant", F.posexplode_outer("words").alias("position", "word"))
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,14 +55,31 @@ def _is_frequent(table: DataFrame, most: int) -> Column:
     return short
 
 
-def _reassemble(parts: DataFrame, keep: list[Column], part: Column, finish: Callable[[bytes], bytes]) -> DataFrame:
-    """Undo a ``posexplode``: per original row, ``keep`` as the struct ``row`` and its binary parts as ``joined``.
+def _join_by_position(lists: DataFrame, table: DataFrame, missing: bytes) -> DataFrame:
+    """Join every element of ``items`` to a broadcast table of keys and bytes, and give the bytes as ``joined``.
+
+    A result row covers a stride of elements from ``position`` on, one join each, because every row that is handed to
+    Python costs as much as many lookups. Only a list's first stride carries its ``row``.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("items") - 1, F.lit(0)), F.lit(_STRIDE))
+    strides = lists.withColumn("position", F.explode(starts)).select(
+        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        "position",
+        *[F.get("items", F.col("position") + lane).alias(f"key_{lane}") for lane in range(_STRIDE)],
+    )
+    parts = []
+    for lane in range(_STRIDE):
+        key, value = f"key_{lane}", f"value_{lane}"
+        strides = strides.join(F.broadcast(table.toDF(key, value)), key, "left")
+        parts.append(F.coalesce(value, F.when(F.col(key).isNull(), b"").otherwise(missing)))
+    return strides.select("row", F.concat(*parts).alias("joined"), "position")
+
 
-    Only narrow steps such as a broadcast join may lie in between, so that a row's parts still follow each other in
-    order of ``position``. That is checked, and it spares a shuffle and a sort of every part.
+def _reassemble(strides: DataFrame, finish: Callable[[bytes], bytes]) -> DataFrame:
+    """Each ``row`` of :func:`_join_by_position` once, with the bytes of all its strides as ``joined``.
+
+    Broadcast joins leave a list's strides in order. That is checked, and it spares a shuffle and a sort of them all.
     """
-    first = F.col("position") == 0
-    narrow = parts.select(F.when(first, F.struct(*keep)).alias("row"), part.alias("joined"), "position")
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, contents, previous = [], [], -1
@@ -71,8 +90,8 @@ def _reassemble(parts: DataFrame, keep: list[Column], part: Column, finish: Call
 
         for batch in batches:
             positions = batch["position"].to_numpy()
-            if np.any((positions != 0) & (np.diff(positions, prepend=previous) != 1)):
-                raise RuntimeError("The parts of a row did not arrive in order of position")
+            if np.any((positions != 0) & (np.diff(positions, prepend=previous) != _STRIDE)):
+                raise RuntimeError("The strides of a list did not arrive in order of position")
             previous, starts = positions[-1], np.flatnonzero(positions == 0)
             content, offsets = binary_parts(batch["joined"])
             continued, *begun = np.split(content, offsets[starts])
@@ -86,7 +105,7 @@ def _reassemble(parts: DataFrame, keep: list[Column], part: Column, finish: Call
         if rows:
             yield finished(1)
 
-    return narrow.mapInArrow(reassemble, narrow.drop("position").schema)
+    return strides.mapInArrow(reassemble, strides.drop("position").schema)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_000) -> DataFrame:
@@ -98,11 +117,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_0
     """
     id_type = vocabulary.id_type
     gap = np.iinfo(id_type).max
-    words, table = _words(docs), store(word_table(docs, vocabulary))
+    table = store(word_table(docs, vocabulary))
     is_frequent = _is_frequent(table, broadcast_words)
-    frequent = F.broadcast(store(table.where(is_frequent).select("word", "ids")))
+    frequent = store(table.where(is_frequent).select("word", "ids"))
 
-    rare_words = words.join(frequent, "word", "left_anti").join(table.where(~is_frequent), "word")
+    rare_words = _words(docs).join(F.broadcast(frequent), "word", "left_anti").join(table.where(~is_frequent), "word")
     rare = store(rare_words.select("doc_id", "variant", "position", "ids"))
     release(table)
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
@@ -122,9 +141,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_0
         offsets = offsets_of([len(ids) for ids in filled[1:]])
         return pa.ListArray.from_arrays(offsets, np.concatenate(filled).astype(np.int32))
 
-    known = words.join(frequent, "word", "left")
-    ids_or_gap = F.coalesce("ids", F.lit(id_type.type(gap).tobytes()))
-    outlines = _reassemble(known, [F.col("doc_id"), F.col("variant")], ids_or_gap, zlib.compress)
+    lists = _split(docs).select(F.struct("doc_id", "variant").alias("row"), F.col("words").alias("items"))
+    outlines = _reassemble(_join_by_position(lists, frequent, id_type.type(gap).tobytes()), zlib.compress)
     same_text = F.col("row.doc_id").eqNullSafe(F.col("owner")) & (F.col("row.variant") == F.col("variant"))
     return outlines.join(fills, same_text, "left").select("row.doc_id", fill_gaps("joined", "fills").alias("ids"))
 
@@ -140,11 +158,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spark = encoded.sparkSession
     ship_library(spark)
     known = vocabulary.tokenizer.get_vocab()
-    pieces = spark.createDataFrame(
-        pa.table({"id": pa.array(known.values(), pa.int32()), "piece": [f" {piece}".encode() for piece in known]})
-    )
-    rows = encoded.drop("decoded").select(F.struct("*").alias("original"))
-    tokens = rows.select("original", F.posexplode_outer("original.ids").alias("position", "id"))
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").withColumn("position", F.zeroifnull("position"))
-    texts = _reassemble(spelled, [F.col("original")], F.coalesce("piece", F.lit(b"")), lambda text: text[1:])
-    return texts.select("row.original.*", F.col("joined").cast("string").alias("decoded"))
+    pieces = pa.table({"id": pa.array(known.values(), pa.int32()), "piece": [f" {piece}".encode() for piece in known]})
+    lists = encoded.drop("decoded").select(F.struct("*").alias("row"), F.col("ids").alias("items"))
+    texts = _reassemble(_join_by_position(lists, store(spark.createDataFrame(pieces)), b""), lambda text: text[1:])
+    return texts.select("row.*", F.col("joined").cast("string").alias("decoded"))

@@ -18,7 +18,6 @@ from tokenizers import Tokenizer
 from tellerhouse.llm.arrays import binary_array, binary_parts, offsets_of
 
 DEFAULT_FILE = "word_bpe_49k.json"
-WORD_BREAK = r"[\x20\x09-\x0D]+"
 _WORDS_PER_CALL = 4096
 _REMEMBERED_WORDS = 400_000
 
