@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
-from tellerhouse.functions.money import mean_amount, percentage, ratio, total
+from tellerhouse.functions.money import divide_half_up, percentage, ratio, total
 from tellerhouse.operators import graph
+from tellerhouse.operators.figures import measure
 from tellerhouse.operators.running import running_totals
 from tellerhouse.plans.gold import loan_summary
 from tellerhouse.schemas import MONEY_TOTAL
@@ -102,11 +103,16 @@ def group_exposure(loans: DataFrame, cards: DataFrame, accounts: DataFrame) -> D
 
 
 def debt_service(loans: DataFrame, cashflow: DataFrame, limit: float = 0.5) -> DataFrame:
-    """Each active borrower's instalments as a share of their mean inflow over the months that ``cashflow`` has.
+    """Each active borrower's instalments as a share of their mean monthly inflow.
 
-    A borrower is ``overstretched`` above ``limit``. Both are null for one whose income the bank does not see.
+    The mean is over all months from the first to the last that ``cashflow`` has for anyone, so a month without any
+    movement counts as one without income. A borrower is ``overstretched`` above ``limit``. Both are null for one
+    whose income the bank does not see.
     """
-    income = cashflow.groupBy("customer_id").agg(mean_amount("inflow").alias("monthly_inflow"))
+    inflows = materialize(cashflow.select("customer_id", "month_start", "inflow"))
+    months = measure(inflows, F.months_between(F.max("month_start"), F.min("month_start")).cast("int") + 1) or 1
+    monthly_inflow = divide_half_up(F.sum("inflow"), F.lit(months)).cast("decimal(19,2)")
+    income = inflows.groupBy("customer_id").agg(monthly_inflow.alias("monthly_inflow"))
     burden = F.when(F.col("monthly_inflow") > 0, ratio("monthly_emi", "monthly_inflow"))
     borrowers = loan_summary(loans).dropna(subset="customer_id").select("customer_id", "monthly_emi", "max_dpd")
     return borrowers.join(income, "customer_id", "left").withColumns(

@@ -82,10 +82,13 @@ def rfm_scores(txns: DataFrame, accounts: DataFrame, levels: int = 5) -> DataFra
 
 
 def retention_cohorts(txns: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Customers by the local week of their first payment, and how many of them pay so many weeks later."""
+    """Customers by the local week of their first payment, and how many of them pay so many weeks later.
+
+    Every cohort has a row for each week up to the last one observed, even if none of its customers came back in it.
+    """
     payments = txns.where(rules.is_payment()).dropna(subset="txn_ts")
     account_weeks = payments.select("account_id", F.trunc(local_date("txn_ts"), "week").alias("week")).distinct()
-    cohorts = (
+    returns = materialize(
         to_owners(account_weeks, accounts)
         .select("customer_id", "week")
         .distinct()
@@ -93,6 +96,14 @@ def retention_cohorts(txns: DataFrame, accounts: DataFrame) -> DataFrame:
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
         .agg(F.count("*").alias("active_customers"))
     )
+    last_week = returns.agg(F.max(F.date_add("cohort_week", 7 * F.col("weeks_later")))).scalar()
+    cohorts = (
+        returns.where(F.col("weeks_later") == 0)
+        .select("cohort_week", (F.datediff(last_week, "cohort_week") / 7).cast("int").alias("weeks"))
+        .select("cohort_week", F.explode(F.sequence(F.lit(0), "weeks")).alias("weeks_later"))
+        .join(returns, ["cohort_week", "weeks_later"], "left")
+        .fillna(0, subset="active_customers")
+    )
     size = F.max("active_customers").over(Window.partitionBy("cohort_week"))
     return cohorts.withColumn("retained_share", ratio("active_customers", size))
 

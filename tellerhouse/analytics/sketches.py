@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tellerhouse.functions import rules
 from tellerhouse.functions.times import local_date
 from tellerhouse.operators.skew import even_parts
+from tellerhouse.schemas import MONEY
 
 # HyperLogLog sketches of 2 ** 14 registers take 16 KB at most and have a standard error of about 0.8%.
 _LOG_REGISTERS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size takes under 400 KB and is off by under 0.0002 of a rank, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 16_000
 # A frequent-items sketch with this many counters per possible heavy hitter is off by under a tenth of the share.
 _COUNTERS_PER_HITTER = 50
 
@@ -50,17 +51,25 @@ def active_accounts(sketches: DataFrame, periods: Sequence[int] = (1, 7, 30)) ->
 
 
 def amount_quantiles(txns: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of successful amounts per channel and merchant category."""
-    quantiles = F.percentile_approx("amount", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    return (
+    """Estimated percentiles of successful amounts per channel and merchant category.
+
+    The sketch holds whole cents, so every estimate is exactly an amount that occurs in its group.
+    """
+    sketched = (
         _in_few_tasks(txns.where(rules.is_successful() & F.col("amount").isNotNull()))
         .groupBy("channel", "merchant_category")
         .agg(
             F.count("*").alias("txn_count"),
-            *[quantiles[place].alias(f"p{percent}_amount") for place, percent in enumerate(percents)],
+            F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), _QUANTILE_SKETCH_SIZE).alias("cents"),
         )
     )
 
+    def amount_at(percent: int) -> Column:
+        cents = F.kll_sketch_get_quantile_bigint("cents", F.lit(percent / 100))
+        return (cents.cast("decimal(19,0)") / 100).cast(MONEY)
+
+    return sketched.withColumns({f"p{percent}_amount": amount_at(percent) for percent in percents}).drop("cents")
+
 
 def heavy_counterparties(txns: DataFrame, share: float = 0.005) -> DataFrame:
     """The payees that take at least ``share`` of all successful debits, with their estimated number of payers.

@@ -5,10 +5,13 @@ WITH weeks AS (
            min(monday) OVER (PARTITION BY customer_id) AS cohort_week
     FROM owned_ledger
     WHERE status = 'SUCCESS' AND txn_type = 'DEBIT' AND amount > 0 AND txn_ts IS NOT NULL
+), cells AS (
+    SELECT cohort_week, count(DISTINCT customer_id) AS size,
+           unnest(generate_series(0, ((SELECT max(monday) FROM weeks) - cohort_week) // 7)) AS later
+    FROM weeks
+    GROUP BY cohort_week
 )
-SELECT cohort_week, CAST((monday - cohort_week) // 7 AS INTEGER) AS weeks_later,
-       count(DISTINCT customer_id) AS active_customers,
-       active_customers / (SELECT count(DISTINCT customer_id) FROM weeks WHERE cohort_week = w.cohort_week)
-           AS retained_share
-FROM weeks w
-GROUP BY cohort_week, weeks_later
+SELECT c.cohort_week, CAST(later AS INTEGER) AS weeks_later, count(DISTINCT customer_id) AS active_customers,
+       active_customers / size AS retained_share
+FROM cells c LEFT JOIN weeks w ON w.cohort_week = c.cohort_week AND w.monday - c.cohort_week = 7 * later
+GROUP BY c.cohort_week, later, size

@@ -67,13 +67,20 @@ def impossible_travel(txns: DataFrame, within: timedelta = timedelta(hours=1)) -
 def structuring(txns: DataFrame, limit: int = 50_000, min_pieces: int = 3) -> DataFrame:
     """Per account and local day, the peak of payments below ``limit`` that together reach it within 24 hours.
 
-    A payment raises an alert if it and the earlier ones of its last 24 hours are at least ``min_pieces`` and reach
-    the limit. The span slides, so spreading the pieces around midnight does not hide them.
+    A moment raises an alert if its payments and those of the 24 hours before are at least ``min_pieces`` and reach
+    the limit. The span slides, so spreading the pieces around midnight does not hide them. A payment that the ledger
+    lists twice counts once.
     """
     day = timedelta(hours=24)
-    pieces = txns.where(rules.is_payment() & (F.col("amount") < limit)).select("account_id", "txn_ts", "amount")
-    earlier = Lookback("account_id", "txn_ts", {"count_24h": (F.lit(1), day), "amount_24h": (F.col("amount"), day)})
-    count, amount = F.col("count_24h") + 1, (F.col("amount_24h") + F.col("amount")).cast(MONEY_TOTAL)
+    pieces = materialize(
+        txns.where(rules.is_payment() & (F.col("amount") < limit))
+        .select("account_id", "txn_ts", "txn_id", "amount")
+        .distinct()
+        .groupBy("account_id", "txn_ts")
+        .agg(F.count("*").alias("count"), F.sum("amount").alias("amount"))
+    )
+    earlier = Lookback("account_id", "txn_ts", {f"{name}_24h": (F.col(name), day) for name in ("count", "amount")})
+    count, amount = F.col("count_24h") + F.col("count"), (F.col("amount_24h") + F.col("amount")).cast(MONEY_TOTAL)
     return (
         earlier.apply(pieces)
         .where((count >= min_pieces) & (amount >= limit))

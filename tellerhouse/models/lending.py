@@ -64,17 +64,19 @@ def slip_probabilities(extracts: LoanExtracts, customers: DataFrame) -> DataFram
     return model.probability(current, "slip_probability").select("loan_id", "slip_probability")
 
 
-def product_offers(customers: DataFrame, book: DataFrame, offers: int = 2) -> DataFrame:
+def product_offers(customers: DataFrame, book: DataFrame, offers: int = 2, range_size: int = 50) -> DataFrame:
     """For each customer without a loan in ``book``, the products that borrowers like them most often hold.
 
     Each prospect is scored by one multinomial model, so the work grows with the customers and not with their pairs.
+    The product range is the ``range_size`` codes with the most holders, so stray codes cannot make the model grow.
     """
     traits = materialize(customer_traits(customers))
     holdings = materialize(book.select("customer_id", "product").distinct())
-    products = sorted(name for (name,) in holdings.select("product").dropna().distinct().collect())
+    most_held = holdings.dropna(subset="product").groupBy("product").count().orderBy(F.desc("count"), "product")
+    products = sorted(name for name, _ in most_held.take(range_size))
     catalogue = F.lit(products).cast("array<string>")
 
-    examples = holdings.dropna().join(traits, "customer_id")
+    examples = holdings.where(F.col("product").isin(products)).join(traits, "customer_id")
     held = F.array_position(catalogue, F.col("product")) - 1
     model = Classifier.fit(examples, CUSTOMER_TRAITS, held, classes=max(len(products), 2))
 

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
-from tellerhouse.functions.columns import fingerprint
 from tellerhouse.functions.money import total
 from tellerhouse.functions.times import REPORTING_ZONE, local_date
+from tellerhouse.operators.joins import matching, prefilter
 from tellerhouse.schemas import TXN_COLUMNS
 from tellerhouse.sources.ledger import Ledger
+from tellerhouse.sources.scratch import materialize
 
 
 def _lifespans(ledger: Ledger, row_versions: DataFrame, *group_by: str) -> DataFrame:
@@ -62,25 +63,25 @@ def snapshot_sizes(ledger: Ledger) -> DataFrame:
 def snapshot_diff(ledger: Ledger, old_id: int, new_id: int) -> DataFrame:
     """The transactions that were inserted, updated or deleted between two snapshots.
 
-    An id's rows are compared as bags, so one that was rewritten unchanged does not show. The bags are equal when
-    the fingerprints of the rows that came and of those that went add up alike, which takes one narrow shuffle.
+    An id's rows are compared as bags, so one that was rewritten unchanged does not show. The bags differ where a row
+    came more or less often than it went, so only such rows are compared, and only their ids are summarised.
     """
     sides = {"old": F.col("in_old"), "new": F.col("in_new")}
+    rows = ledger.row_versions.withColumns({"in_old": ledger.held_by(old_id), "in_new": ledger.held_by(new_id)})
     came_or_went = sides["new"].cast("int") - sides["old"].cast("int")
+    balances = rows.where(came_or_went != 0).groupBy(*TXN_COLUMNS).agg(F.sum(came_or_went).alias("balance"))
+    changed = materialize(balances.where(F.col("balance") != 0).select("txn_id"))
     per_id = (
-        ledger.row_versions.withColumns({"in_old": ledger.held_by(old_id), "in_new": ledger.held_by(new_id)})
-        .where(sides["old"] | sides["new"])
-        .withColumn("change", F.when(came_or_went != 0, came_or_went * fingerprint(TXN_COLUMNS).cast("decimal(19,0)")))
+        prefilter(rows.where(sides["old"] | sides["new"]), changed)
         .groupBy("txn_id")
         .agg(
-            F.sum("change").alias("change"),
             *[F.count_if(held).alias(f"{side}_rows") for side, held in sides.items()],
             *[F.sum(F.when(held, F.col("amount"))).alias(f"{side}_amount") for side, held in sides.items()],
             *[F.min(F.when(held, F.col("status"))).alias(f"{side}_status") for side, held in sides.items()],
         )
     )
     change_type = F.when(F.col("old_rows") == 0, "INSERT").when(F.col("new_rows") == 0, "DELETE").otherwise("UPDATE")
-    return per_id.where(F.col("change") != 0).select("txn_id", change_type.alias("change_type"), *per_id.columns[2:])
+    return matching(per_id, changed).select("txn_id", change_type.alias("change_type"), *per_id.columns[1:])
 
 
 def spend_restatement(ledger: Ledger, zone: str = REPORTING_ZONE) -> DataFrame:

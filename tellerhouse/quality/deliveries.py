@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerhouse.functions.columns import fingerprint, most_frequent
+from tellerhouse.functions.columns import most_frequent
 from tellerhouse.functions.money import ratio, total
 from tellerhouse.functions.times import delivery_date, parse_timestamp, utc_date
-from tellerhouse.operators.joins import lookup, prefilter
+from tellerhouse.operators.joins import prefilter
 from tellerhouse.operators.profile import profile_columns
 from tellerhouse.plans.silver import corrected_ids, first_copies
 from tellerhouse.schemas import TXN_COLUMNS, TXN_DETAILS
@@ -49,28 +49,23 @@ def value_drift(raw_txns: DataFrame, codes: Sequence[str] = ("channel", "txn_typ
 def conflicting_copies(raw_txns: DataFrame) -> DataFrame:
     """The transactions that were resent with different content, and the columns in which their copies differ.
 
-    Few are, so a first pass finds them by fingerprint and only their rows are compared value by value.
+    Few are resent at all, so a first pass finds the ids that repeat and only their rows are compared value by value.
     """
     identified = raw_txns.dropna(subset="txn_id")
-    suspects = materialize(
-        identified.select("txn_id", fingerprint(TXN_DETAILS).alias("content"))
-        .groupBy("txn_id")
-        .agg((F.min("content") != F.max("content")).alias("conflicts"))
-        .where("conflicts")
-        .select("txn_id")
-    )
+    resent = materialize(identified.groupBy("txn_id").count().where(F.col("count") > 1).select("txn_id"))
     variants = (
-        lookup(identified, suspects, "txn_id", "left_semi")
+        prefilter(identified, resent)
         .groupBy(*TXN_COLUMNS)
         .agg(F.count("*").alias("rows"), F.min("file_name").alias("first"), F.max("file_name").alias("last"))
     )
-    return variants.groupBy("txn_id").agg(
+    per_id = variants.groupBy("txn_id").agg(
         F.sum("rows").alias("copies"),
         F.count("*").alias("variants"),
         F.concat_ws(",", *[F.when(_varies(name), name) for name in TXN_DETAILS]).alias("differing_columns"),
         F.min("first").alias("first_file"),
         F.max("last").alias("last_file"),
     )
+    return per_id.where(F.col("variants") > 1)
 
 
 def _varies(name: str) -> Column:

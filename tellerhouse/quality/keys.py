@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerhouse.functions.columns import fingerprint
 from tellerhouse.operators.joins import prefilter, union_all
+from tellerhouse.operators.skew import fits_broadcast
+from tellerhouse.sources.scratch import materialize
 
 
 class ForeignKey(NamedTuple):
@@ -29,24 +30,21 @@ FOREIGN_KEYS = (
 def key_audit(feed: str, rows: DataFrame) -> DataFrame:
     """One row on whether a feed's first column is its key. All null keys count as one.
 
-    A key conflicts if its rows are not all identical. Rows are compared by fingerprint, so only keys and two
-    numbers are shuffled.
+    A key conflicts if its rows are not all identical. Only keys are shuffled at first, and whole rows then only for
+    the keys that repeat.
     """
-    key, *details = rows.columns
-    per_key = (
-        rows.select(key, fingerprint(details).alias("content"))
-        .groupBy(key)
-        .agg(F.count("*").alias("rows"), (F.min("content") != F.max("content")).alias("conflicts"))
-    )
-    row_count, distinct_keys = F.zeroifnull(F.sum("rows")), F.count("*")
-    return per_key.select(
+    key = rows.columns[0]
+    repeated = materialize(rows.groupBy(key).count().where(F.col("count") > 1))
+    variants = prefilter(rows, repeated.select(key)).distinct().groupBy(key).count()
+    surplus = repeated.agg(F.zeroifnull(F.sum(F.col("count") - 1))).scalar()
+    sizes = rows.agg(F.count("*").alias("row_count"), F.count_if(F.col(key).isNull()).alias("null_key_rows"))
+    return sizes.select(
         F.lit(feed).alias("feed"),
-        row_count.alias("row_count"),
-        F.zeroifnull(F.sum(F.when(F.col(key).isNull(), F.col("rows")))).alias("null_key_rows"),
-        distinct_keys.alias("distinct_keys"),
-        (row_count - distinct_keys).alias("surplus_rows"),
-        F.count_if("conflicts").alias("conflicting_keys"),
-        (row_count == distinct_keys).alias("key_is_unique"),
+        *sizes.columns,
+        (F.col("row_count") - surplus).alias("distinct_keys"),
+        surplus.alias("surplus_rows"),
+        variants.agg(F.count_if(F.col("count") > 1)).scalar().alias("conflicting_keys"),
+        (surplus == 0).alias("key_is_unique"),
     )
 
 
@@ -57,6 +55,8 @@ def orphan_keys(tables: Mapping[str, DataFrame], link: ForeignKey) -> DataFrame:
         tables[feed].select(F.lit(feed).alias("feed"), F.lit(link.column).alias("column_name"), key)
         for feed in link.feeds
     )
-    known = prefilter(union_all(tables[parent].select(key) for parent in link.parents), used.select("missing_key"))
+    known = union_all(tables[parent].select(key) for parent in link.parents)
+    if fits_broadcast(used.select("missing_key")):
+        known = prefilter(known, used.select("missing_key"))
     counted = used.dropna().groupBy(*used.columns).agg(F.count("*").alias("row_count"))
     return counted.join(known.distinct(), "missing_key", "left_anti").select(*counted.columns)

@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,6 +14,11 @@ from pyspark.sql.types import StructType
 from tellerhouse.schemas import TABLES
 
 _PAYMENT = {"account_id": "A1", "amount": 10, "channel": "UPI", "txn_type": "DEBIT", "status": "SUCCESS"}
+# Two versions of a transaction, constructed so that their null flags and values have the same 64-bit xxHash.
+SAME_HASH = [
+    {"txn_id": "T1", "txn_ts": "2026-01-01", "account_id": "A1", "amount": "10.31"},
+    {"txn_id": "T1", "txn_ts": "2026-01-01", "account_id": "A2", "amount": "7098643775042752.75"},
+]
 
 
 def moment(seconds: float = 0, days: int = 0) -> datetime:
@@ -30,25 +37,41 @@ def booked(txn_id: str | None, seconds: float = 0, **fields) -> dict:
     return {"txn_id": txn_id, **_PAYMENT, "txn_ts": moment(seconds), "added_snapshot_id": 1, **fields}
 
 
-def _from_records(spark: SparkSession, schema: StructType, records: list[Mapping]) -> DataFrame:
+def records(header: str, rows: Iterable[tuple]) -> list[dict]:
+    """Rows with values for the columns in ``header`` only."""
+    return [dict(zip(header.split(), row, strict=True)) for row in rows]
+
+
+def _arrow_table(schema: StructType, rows: list[Mapping]) -> pa.Table:
     layout = to_arrow_schema(schema)
     columns = {}
     for field in layout:
-        values = [record.get(field.name) for record in records]
+        values = [row.get(field.name) for row in rows]
         if pa.types.is_decimal(field.type):
             values = [None if value is None else Decimal(str(value)) for value in values]
         columns[field.name] = values
-    return spark.createDataFrame(pa.table(columns, schema=layout), schema)
+    return pa.table(columns, schema=layout)
+
+
+def _from_records(spark: SparkSession, schema: StructType, rows: list[Mapping]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def data_folder(folder: Path, **tables: list[Mapping]) -> str:
+    """Write a data folder with these rows; all other tables are empty."""
+    for name, schema in TABLES.items():
+        pq.write_table(_arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
 
 
-def table(spark: SparkSession, name: str, records: Iterable[Mapping] = ()) -> DataFrame:
+def table(spark: SparkSession, name: str, rows: Iterable[Mapping] = ()) -> DataFrame:
     """One of the bank's tables; whatever a record leaves out is null."""
-    return _from_records(spark, TABLES[name], list(records))
+    return _from_records(spark, TABLES[name], list(rows))
 
 
 def columns_of(spark: SparkSession, name: str, header: str, rows: Iterable[tuple]) -> DataFrame:
     """One of the bank's tables, with values for the columns in ``header`` only."""
-    return table(spark, name, [dict(zip(header.split(), row, strict=True)) for row in rows])
+    return table(spark, name, records(header, rows))
 
 
 def frame(spark: SparkSession, layout: str, rows: Iterable[tuple]) -> DataFrame:

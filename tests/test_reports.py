@@ -54,6 +54,13 @@ def test_a_row_that_was_rewritten_unchanged_is_no_difference(ledger):
     assert changes == [(None, "DELETE", 10, None), ("late", "INSERT", None, 10), ("repriced", "UPDATE", 10, 15)]
 
 
+def test_one_of_two_equal_rows_going_is_a_difference(spark, ledger):
+    rows = [version("T", OLDEST), version("T", OLDEST, MERGE), version("U", OLDEST, MERGE, city="x")]
+    changed = Ledger(table(spark, "ledger_txns", [*rows, version("U", MERGE, device_id="x")]), ledger.snapshots)
+    diff = rows_of(history.snapshot_diff(changed, OLDEST, LATEST), "txn_id", "change_type", "old_rows", "new_rows")
+    assert diff == [("T", "UPDATE", 2, 1), ("U", "UPDATE", 1, 1)]
+
+
 def test_restated_spend(ledger):
     day = date(2025, 10, 1)
     restated = [(day, None, OLDEST, 1, 10, 0, 0), (day, "UPI", OLDEST, 3, 30, 3, 35)]
