@@ -12,15 +12,17 @@ from tellerhouse.analytics import (
     accounts,
     branches,
     credit,
+    currency,
     customers,
     delinquency,
     fraud,
+    identity,
     networks,
     sketches,
     surveillance,
 )
 from tellerhouse.analytics.delinquency import LoanExtracts
-from tellerhouse.plans.gold import channel_fraud_daily
+from tellerhouse.plans.gold import FRAUD_MART_INPUTS, channel_fraud_daily
 from tellerhouse.plans.silver import banded_customers, silver_view
 from tellerhouse.sources.ledger import read_live_ledger
 from tellerhouse.sources.scratch import scratch_folder
@@ -29,23 +31,25 @@ from tellerhouse.sources.tables import read_table, read_tables, row_position, st
 
 def branch_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's accounts, customers, deposits, transaction volume and fraud."""
-    return branches.scorecard(silver_view(spark, data_dir), *read_tables(spark, data_dir, "accounts", "branches"))
+    txns = _successful(spark, data_dir, "branch_code", "amount", "is_fraud")
+    return branches.scorecard(txns, *read_tables(spark, data_dir, "accounts", "branches"))
 
 
 def region_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and active customers, rolled up from branch to state, region and the whole bank."""
-    return branches.spend_rollup(silver_view(spark, data_dir), read_table(spark, data_dir, "branches"))
+    txns = _successful(spark, data_dir, "branch_code", "customer_id", "amount")
+    return branches.spend_rollup(txns, read_table(spark, data_dir, "branches"))
 
 
 def top_customers_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's ten highest-spending customers, for its relationship managers."""
-    return branches.top_customers(silver_view(spark, data_dir))
+    return branches.top_customers(_successful(spark, data_dir, "branch_code", "customer_id", "amount", "txn_type"))
 
 
 def segment_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending by customer segment and age band, with one column per channel."""
     banded = banded_customers(read_table(spark, data_dir, "bank_customers"))
-    return customers.channel_mix(silver_view(spark, data_dir), banded)
+    return customers.channel_mix(_successful(spark, data_dir, "customer_id", "amount", "channel", "txn_type"), banded)
 
 
 def customer_monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +72,18 @@ def deposit_insurance_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.insured_deposits(read_table(spark, data_dir, "accounts"))
 
 
+def duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer ids and sign-ups that describe one person, so that limits can apply per person."""
+    known, signups = read_tables(spark, data_dir, "bank_customers", "customer_signups")
+    return identity.persons(known.unionByName(signups.drop("signup_id")))
+
+
+def base_currency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily spend and fraud losses per channel and currency, valued in rupees at each day's exchange rate."""
+    fx_rates, labels = read_tables(spark, data_dir, "fx_rates", "fraud_labels")
+    return currency.base_currency_spend(read_live_ledger(spark, data_dir), fx_rates, labels)
+
+
 def account_running_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's statement lines, with a running net total."""
     txns = read_live_ledger(spark, data_dir)
@@ -76,7 +92,8 @@ def account_running_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_daily_balance(spark: SparkSession, data_dir: str, month: date = date(2026, 1, 1)) -> DataFrame:
     """Each account's lowest, highest and mean end-of-day balance in a month, as interest and fee rules need."""
-    return accounts.daily_balances(silver_view(spark, data_dir), read_table(spark, data_dir, "accounts"), month)
+    txns = _successful(spark, data_dir, "account_id", "posting_date", "amount", "txn_type")
+    return accounts.daily_balances(txns, read_table(spark, data_dir, "accounts"), month)
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)) -> DataFrame:
@@ -142,7 +159,7 @@ def fraud_type_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's daily fraud rate against its previous seven days, to expose spikes."""
-    return fraud.rate_trend(channel_fraud_daily(silver_view(spark, data_dir)))
+    return fraud.rate_trend(channel_fraud_daily(silver_view(spark, data_dir, *FRAUD_MART_INPUTS, successful_only=True)))
 
 
 def txn_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,6 +252,10 @@ def approx_heavy_counterparties(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.heavy_counterparties(read_live_ledger(spark, data_dir))
 
 
+def _successful(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return silver_view(spark, data_dir, *columns, "status", successful_only=True)
+
+
 def _extracts(spark: SparkSession, data_dir: str) -> LoanExtracts:
     return LoanExtracts(read_table(spark, data_dir, "loan_extracts"))
 

@@ -16,11 +16,16 @@ from tellerhouse.plans import steps
 from tellerhouse.plans.bronze import RawFolder
 from tellerhouse.plans.incremental import load_new_files
 from tellerhouse.plans.refresh import full_refresh
+from tellerhouse.plans.release import release_quarantine
 from tellerhouse.plans.reports import TOP_CITIES, export_reports, run_spend_reports
 from tellerhouse.plans.warehouse import SILVER_TABLES, Warehouse
+from tellerhouse.plans.warehouse_reports import load_and_report, report_on_warehouse
 from tellerhouse.quality import queries as quality
+from tellerhouse.schemas import ACCOUNTS
 from tellerhouse.session import build_session
-from tellerhouse.sources.catalog import run_sql
+from tellerhouse.sources.catalog import SESSION_CATALOG, Catalog, run_sql
+from tellerhouse.sources.feeds import read_feed
+from tellerhouse.sources.files import qualified
 from tellerhouse.sources.versioned import UnknownSnapshot
 from tellerhouse.streaming import queries as streaming
 
@@ -37,8 +42,34 @@ def available_queries() -> dict[str, Query]:
     }
 
 
+def _loaded(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse.existing(spark, args.warehouse_dir, catalog_name=args.catalog)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return full_refresh(RawFolder(args.raw_dir, args.multiline), Warehouse(spark, args.warehouse_dir), args.year)
+    warehouse = Warehouse(spark, args.warehouse_dir, catalog_name=args.catalog)
+    return full_refresh(RawFolder(args.raw_dir, args.multiline), warehouse, args.year, for_reporting=True)
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse_dir, catalog_name=args.catalog)
+    return load_and_report(RawFolder(args.raw_dir, args.multiline), warehouse, args.report_dir, args.zone, args.cities)
+
+
+def _warehouse_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return report_on_warehouse(_loaded(spark, args), args.report_dir, args.zone, args.cities)
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    catalog = _loaded(spark, args).catalog if args.warehouse_dir else Catalog(spark, args.catalog)
+    listed = catalog.list_namespaces().join(catalog.inventory(), "namespace_name", "left")
+    return listed.orderBy("namespace_name", "table_name", "column_no")
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse, accounts = _loaded(spark, args), read_feed(spark, args.accounts_csv, ACCOUNTS, args.multiline)
+    labels = spark.read.parquet(warehouse.bronze_path("fraud_labels"))
+    return release_quarantine(warehouse, accounts, labels, qualified(spark, args.accounts_csv)).silver
 
 
 def _increment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -47,16 +78,16 @@ def _increment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _figures(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return Warehouse.existing(spark, args.warehouse_dir).figures().orderBy("layer", "dataset", "metric", "label")
+    return _loaded(spark, args).figures().orderBy("layer", "dataset", "metric", "label")
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    table = Warehouse.existing(spark, args.warehouse_dir).silver(args.table)
+    table = _loaded(spark, args).silver(args.table)
     return table.history().orderBy("snapshot_id") if args.snapshot is None else table.read(args.snapshot)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse.existing(spark, args.warehouse_dir)
+    warehouse = _loaded(spark, args)
     tables = {f"silver_{name}": warehouse.silver(name) for name in SILVER_TABLES}
     return run_sql(spark, args.statement, {name: table.read() for name, table in tables.items() if table.exists()})
 
@@ -82,6 +113,8 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         for argument in arguments:
             added.add_argument(argument)
+        if "warehouse_dir" in arguments or run is _catalog:
+            added.add_argument("--catalog", default=SESSION_CATALOG, help="the catalog that holds the published tables")
         added.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         added.add_argument("--show", type=int, default=200, metavar="ROWS", help="how many rows to show")
         added.set_defaults(run=run)
@@ -90,16 +123,23 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "rebuild a warehouse from CSV feeds", "raw_dir", "warehouse_dir")
     refresh.add_argument("--year", type=int, default=AGE_YEAR, help="the year in which ages are stated")
     increment = command("increment", _increment, "load only the newly delivered files", "raw_dir", "tables_dir")
-    for load in (refresh, increment):
+    whole = command("run", _run, "rebuild a warehouse and report on it", "raw_dir", "warehouse_dir", "report_dir")
+    release = command("release", _release, "judge the quarantine by late accounts", "warehouse_dir", "accounts_csv")
+    for load in (refresh, increment, whole, release):
         load.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
     command("figures", _figures, "show the control figures of the last load", "warehouse_dir")
     history = command("history", _history, "list or read the versions of a silver table", "warehouse_dir")
     history.add_argument("table", choices=list(SILVER_TABLES))
     history.add_argument("--snapshot", type=int, help="read this version")
+    listing = command("catalog", _catalog, "list a catalog's namespaces, tables and columns")
+    listing.add_argument("warehouse_dir", nargs="?", help="first make this warehouse's tables known to the catalog")
     command("sql", _sql, "run SQL over gold.<mart> and silver_<table>", "warehouse_dir", "statement")
     on_ledger = command("reports", _reports, "export the ledger's spend reports", "published_dir", "report_dir")
     on_table = command("table-reports", _table_reports, "export a catalog table's spend reports", "table", "report_dir")
-    for reports in (on_ledger, on_table):
+    on_warehouse = command(
+        "warehouse-reports", _warehouse_reports, "export a warehouse's spend reports", "warehouse_dir", "report_dir"
+    )
+    for reports in (on_ledger, on_table, on_warehouse, whole):
         reports.add_argument("--zone", default=REPORTING_ZONE, help="the time zone in which days are cut")
         reports.add_argument("--cities", type=int, default=TOP_CITIES, help="how many top cities to report")
     query = command("query", _query, "run one query over a folder of Parquet tables")

@@ -1,7 +1,5 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +11,6 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def fingerprint(names: Iterable[str]) -> Column:
-    """A 64-bit digest of the named columns, in which it matters which of them are null."""
-    return F.xxhash64(*[part for name in names for part in (F.col(name).isNull(), F.col(name))])
-
-
 def most_frequent(value: ColumnOrName, count: ColumnOrName, among: Column | None = None) -> Column:
     """Aggregate: the ``value`` with the highest ``count``. Ties go to the least value, and null is the least."""
     ranked = F.struct((-as_column(count)).alias("rank"), as_column(value).alias("value"))

@@ -1,12 +1,10 @@
-"""Folding copies into one row, and unfolding them again. All null keys count as one key, and nulls sort first."""
+"""Keeping one row of each key. All null keys count as one key, and nulls sort first."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_COPIES_PER_ARRAY = 100_000
-
 
 def keep_first(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The least row of each key.
@@ -23,22 +21,3 @@ def keep_first_counted(df: DataFrame, key: str, order_by: Sequence[str]) -> Data
     carried = [name for name in df.columns if name != key and name not in order_by]
     per_key = df.groupBy(key).agg(F.min(F.struct(*order_by, *carried)).alias("_row"), F.count("*").alias("copies"))
     return per_key.select(key, "_row.*", "copies").select(*df.columns, "copies")
-
-
-def fold_copies(df: DataFrame) -> DataFrame:
-    """Each distinct row once, with its number of ``copies``."""
-    return df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
-
-
-def unfold_copies(df: DataFrame) -> DataFrame:
-    """Each row as often as its ``copies`` says, or once if that is null, with ``copy_no`` counting from 1.
-
-    Rows are generated in two steps, so that no array grows with the number of copies.
-    """
-    copies, start = F.col("copies"), F.col("_start")
-    return (
-        df.withColumn("_start", F.explode_outer(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_ARRAY))))
-        .withColumn("copy_no", F.explode_outer(F.sequence(start, F.least(start + _COPIES_PER_ARRAY - 1, copies))))
-        .fillna(1, subset="copy_no")
-        .drop("_start", "copies")
-    )

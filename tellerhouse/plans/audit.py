@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tellerhouse.functions import rules
 from tellerhouse.functions.money import total
 from tellerhouse.operators.figures import key_is_unique, overall, row_count, value_counts
-from tellerhouse.operators.joins import union_all
+from tellerhouse.operators.joins import lookup, union_all
 from tellerhouse.plans import gold
-from tellerhouse.plans.silver import SilverTransactions, TransactionFeeds, corrected_ids, first_copies
+from tellerhouse.plans.silver import SilverTransactions, TransactionFeeds, corrected_ids, first_copies, silver_figures
 from tellerhouse.sources.scratch import materialize
 
 # Whether each stage adds to the rows and money that must be accounted for, or takes from them.
@@ -45,17 +45,20 @@ def intake_figures(raw_txns: DataFrame, txn_updates: DataFrame) -> DataFrame:
     ).fillna(0, subset="figure")
 
 
-def silver_audit(feeds: TransactionFeeds, loaded: SilverTransactions) -> DataFrame:
-    """What became of the delivered transactions: duplicates, rejects, statuses, fraud and key uniqueness."""
+def silver_audit(feeds: TransactionFeeds, loaded: SilverTransactions, figures: DataFrame | None = None) -> DataFrame:
+    """What became of the delivered transactions: duplicates, rejects, statuses, fraud and key uniqueness.
+
+    ``figures`` are the :func:`~tellerhouse.plans.silver.silver_figures`, if the load has recorded them already.
+    """
+    figures = silver_figures(loaded.silver) if figures is None else figures
     reasons = (rules.NEGATIVE_AMOUNT, rules.ORPHAN_ACCOUNT)
     rejects = {reason.lower(): F.count_if(F.col("bad_reason") == reason) for reason in reasons}
     return union_all(
         [
             intake_figures(feeds.raw_txns, feeds.txn_updates),
             overall(loaded.quarantine, **rejects),
-            overall(loaded.silver, silver_rows=F.count("*"), fraud_rows=F.count_if("is_fraud")),
+            figures.replace("rows", "silver_rows", subset="metric"),
             key_is_unique(loaded.silver, "txn_id"),
-            value_counts(loaded.silver, "status"),
         ]
     )
 
@@ -123,7 +126,7 @@ def _extra_copies(txns: DataFrame, accounts: DataFrame, fraud_labels: DataFrame)
         F.count("*").alias("listed"), F.count("customer_id").alias("owned")
     )
     alike = (
-        txns.join(label_rows, "txn_id", "left")
+        lookup(txns.select("txn_id", "account_id", "amount"), label_rows, "txn_id")
         .groupBy("account_id", "labels", (F.col("amount") < 0).alias("negative"))
         .agg(F.count("*").alias("txns"), total("amount").alias("amount"))
         .join(account_rows, "account_id")

@@ -31,6 +31,7 @@ FEED_LOCATIONS = {
     "fraud_labels": "fraud_labels.csv",
     "branches": "branches.csv",
 }
+_OPTIONAL_FEED = "txn_updates"
 
 
 @dataclass(frozen=True)
@@ -48,16 +49,18 @@ class RawFolder:
         return f"{self.path}/{FEED_LOCATIONS[feed]}"
 
     def read(self, spark: SparkSession, feed: str) -> DataFrame:
-        """A feed's rows, read against its declared schema."""
-        return read_feed(spark, self.location(feed), FEEDS[feed], self.multiline)
+        """A feed's rows, read against its declared schema. Corrections may not have been sent yet."""
+        awaited = feed == _OPTIONAL_FEED and not self.has(spark, feed)
+        return read_feed(spark, [] if awaited else self.location(feed), FEEDS[feed], self.multiline)
 
-    def files_of(self, spark: SparkSession, feed: str) -> list[str]:
-        """The URIs of the files delivered so far for a feed."""
-        return self.read(spark, feed).inputFiles() if files.exists(spark, self.location(feed)) else []
+    def has(self, spark: SparkSession, feed: str) -> bool:
+        """Whether anything has been delivered for a feed."""
+        return files.exists(spark, self.location(feed))
 
     def require_all_feeds(self, spark: SparkSession) -> None:
-        """Fail, naming what is missing, unless every feed has been delivered."""
-        missing = [name for feed, name in FEED_LOCATIONS.items() if not files.exists(spark, self.location(feed))]
+        """Fail, naming what is missing, unless every feed but the corrections has been delivered."""
+        required = [feed for feed in FEED_LOCATIONS if feed != _OPTIONAL_FEED]
+        missing = [FEED_LOCATIONS[feed] for feed in required if not self.has(spark, feed)]
         if missing:
             raise FileNotFoundError(f"The raw folder {self.path} lacks {', '.join(missing)}")
 

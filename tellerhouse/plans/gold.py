@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.functions import rules
 from tellerhouse.functions.columns import most_frequent
-from tellerhouse.functions.money import as_money, basis_points, money_sum, percentage
+from tellerhouse.functions.money import as_money, basis_points, money_sum, percentage, total
 from tellerhouse.operators.figures import overall, value_counts
 from tellerhouse.operators.joins import join_features
 from tellerhouse.plans.warehouse import Warehouse
@@ -31,6 +31,9 @@ PROFILE_FIGURES = (
 )
 
 FRAUD_MART_KEY = ("posting_date", "channel")
+# The silver columns that the profile and the fraud mart read.
+PROFILE_INPUTS = ("txn_id", "customer_id", "amount", "channel", "txn_type", "status", "is_fraud")
+FRAUD_MART_INPUTS = ("txn_id", "posting_date", "amount", "channel", "status", "is_fraud")
 
 
 def account_summary(accounts: DataFrame) -> DataFrame:
@@ -123,6 +126,7 @@ def loan_portfolio(loans: DataFrame, classes: Sequence[str] = rules.ASSET_CLASS_
     The classes are a short fixed list, so each occupied cell is offered to every class of its product. One more
     aggregation then fills the empty cells and gives each its product's totals, without a join or a second scan.
     Loans with a null product or class show in no cell, though the latter count in their product's total.
+    A sum too large for its column shows as 0, but the percentages always use the true sums.
     """
     offered = loan_cells(loans).withColumnRenamed("asset_class", "own_class")
     offered = offered.withColumn("asset_class", F.explode(F.lit([*classes, None])))
@@ -130,9 +134,9 @@ def loan_portfolio(loans: DataFrame, classes: Sequence[str] = rules.ASSET_CLASS_
     in_cell = in_product & (F.col("own_class") == F.col("asset_class"))
     matrix = offered.groupBy("product", "asset_class").agg(
         F.sum(F.when(in_cell, F.col("loans")).otherwise(0)).alias("loan_count"),
-        F.zeroifnull(money_sum("owed", where=in_cell)).cast(MONEY).alias("outstanding"),
-        money_sum("owed", where=in_product).alias("product_owed"),
-        money_sum("owed", where=F.col("own_class") == rules.NPA).alias("npa_owed"),
+        total("owed", where=in_cell).alias("cell_owed"),
+        total("owed", where=in_product).alias("product_owed"),
+        total("owed", where=F.col("own_class") == rules.NPA).alias("npa_owed"),
         F.bool_or(F.col("own_class").eqNullSafe(F.col("asset_class"))).alias("occupied"),
     )
     seen = matrix.withColumn("class_seen", F.bool_or("occupied").over(Window.partitionBy("asset_class")))
@@ -140,22 +144,34 @@ def loan_portfolio(loans: DataFrame, classes: Sequence[str] = rules.ASSET_CLASS_
         "product",
         "asset_class",
         "loan_count",
-        "outstanding",
-        percentage("outstanding", "product_owed").alias("share_pct"),
+        F.zeroifnull(as_money("cell_owed")).cast(MONEY).alias("outstanding"),
+        percentage("cell_owed", "product_owed").alias("share_pct"),
         percentage("npa_owed", "product_owed").alias("gnpa_pct"),
     )
 
 
 def fraud_totals(silver: DataFrame) -> DataFrame:
-    """Successful volume and fraud per posting date and channel."""
+    """Successful volume and fraud per posting date and channel, as figures that can be added up.
+
+    If the rows have a ``sign``, those with -1 are subtracted. The last three counts tell whether a cell still has
+    rows, and whether its sums still have values.
+    """
+
+    def net(value: Column) -> Column:
+        return F.sum(F.when(F.col("sign") < 0, -value).otherwise(value) if "sign" in silver.columns else value)
+
+    fraud_amount = F.expr("if(is_fraud, amount, 0)")
     return (
         silver.where(rules.is_successful())
         .groupBy(*FRAUD_MART_KEY)
         .agg(
-            F.count("txn_id").alias("txn_count"),
-            F.sum("amount").alias("txn_amount"),
-            F.count_if("is_fraud").alias("fraud_count"),
-            F.sum(F.expr("if(is_fraud, amount, 0)")).alias("fraud_amount"),
+            net(F.isnotnull("txn_id").cast("int")).alias("txn_count"),
+            net(F.col("amount")).alias("txn_amount"),
+            net(F.col("is_fraud").cast("int")).alias("fraud_count"),
+            net(fraud_amount).alias("fraud_amount"),
+            net(F.lit(1)).alias("rows"),
+            net(F.isnotnull("amount").cast("int")).alias("txn_amount_values"),
+            net(F.isnotnull(fraud_amount).cast("int")).alias("fraud_amount_values"),
         )
     )
 
@@ -167,8 +183,15 @@ def add_fraud_totals(one: DataFrame, other: DataFrame) -> DataFrame:
     return cells.agg(*[F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures])
 
 
+def fraud_mart(totals: DataFrame) -> DataFrame:
+    """:func:`fraud_totals` as the mart shows them."""
+    sums = {name: F.when(F.col(f"{name}_values") > 0, F.col(name)) for name in ("txn_amount", "fraud_amount")}
+    cells = totals.where(F.col("rows") > 0).withColumns(sums)
+    return with_fraud_rate(cells.drop("rows", *[f"{name}_values" for name in sums]))
+
+
 def with_fraud_rate(totals: DataFrame) -> DataFrame:
-    """:func:`fraud_totals` as the mart shows them: amounts as money, and the fraud rate to one place."""
+    """Volume and fraud with their amounts as money, and the fraud rate to one place."""
     return totals.withColumns(
         {
             "txn_amount": as_money("txn_amount"),
@@ -180,7 +203,7 @@ def with_fraud_rate(totals: DataFrame) -> DataFrame:
 
 def channel_fraud_daily(silver: DataFrame) -> DataFrame:
     """The fraud mart: volume, fraud and fraud rate per posting date and channel."""
-    return with_fraud_rate(fraud_totals(silver))
+    return fraud_mart(fraud_totals(silver))
 
 
 def gnpa_by_product(portfolio: DataFrame) -> DataFrame:

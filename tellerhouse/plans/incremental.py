@@ -1,29 +1,31 @@
 """Keeping silver and the fraud mart current delivery by delivery, with the same rows as a full rebuild.
 
-Each delivery is first committed, in one piece, to a journal of checked rows. The silver and quarantine tables then
-follow the journal, and each notes how far it has got. Wherever a run stops, the next one carries on from there.
+Each delivery is checked once, staged, and then committed to a journal of file names. Silver, the quarantine and a
+narrow index of ids follow the journal, and each notes how far it has got. Wherever a run stops, the next one carries
+on from there. What a run shuffles and writes is proportional to the delivery, not to the tables.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerhouse.operators.joins import side_by_side
+from tellerhouse.operators.joins import lookup, prefilter, side_by_side
 from tellerhouse.plans import gold, silver
 from tellerhouse.plans.bronze import RawFolder
-from tellerhouse.plans.silver import CORRECTION, ORIGINAL, SILVER_COLUMNS, VERDICT_COLUMNS
+from tellerhouse.plans.silver import CORRECTION, ORIGINAL, SILVER_COLUMNS, VERDICT_COLUMNS, VERSION_KEY
 from tellerhouse.schemas import TRANSACTIONS
 from tellerhouse.session import run_together
-from tellerhouse.sources.feeds import read_feed
-from tellerhouse.sources.scratch import materialize
-from tellerhouse.sources.versioned import VersionedTable
+from tellerhouse.sources.feeds import feed_files, read_feed, with_source_file
+from tellerhouse.sources.revised import RevisedTable
+from tellerhouse.sources.scratch import folder_of, materialize, release
+from tellerhouse.sources.versioned import Note, VersionedTable
 
-_JOURNAL_COLUMNS = (*SILVER_COLUMNS, *VERDICT_COLUMNS, "file_name", "displaces")
+_STAGED_COLUMNS = (*SILVER_COLUMNS, *VERDICT_COLUMNS, "file_name", "displaces")
+_FILES_PER_DELIVERY = 10_000
 
 
 @dataclass(frozen=True)
@@ -35,127 +37,155 @@ class IncrementalLoad:
     fraud_labels: DataFrame
 
     @property
-    def silver(self) -> VersionedTable:
+    def silver(self) -> RevisedTable:
         """The silver transactions."""
-        return VersionedTable(self._spark, f"{self.root}/silver", "posting_date")
+        return RevisedTable(self._table("silver", "posting_date"), VERSION_KEY)
 
     @property
-    def quarantine(self) -> VersionedTable:
+    def quarantine(self) -> RevisedTable:
         """The rejected transactions. They keep their ``record_source``, since only originals can be displaced."""
-        return VersionedTable(self._spark, f"{self.root}/quarantine", "posting_date")
+        return RevisedTable(self._table("quarantine"), VERSION_KEY)
 
     @property
-    def fraud_mart(self) -> VersionedTable:
-        """Daily fraud per channel, as of the last :func:`refresh_fraud_mart`."""
-        return VersionedTable(self._spark, f"{self.root}/channel_fraud_daily", "posting_date")
-
-    def loaded_files(self) -> set[str]:
-        """The names of the files taken in so far."""
-        return set(chain.from_iterable(self._journal.notes("files")))
-
-    def add_transactions(self, raw_txns: DataFrame) -> list[str]:
-        """Take in the whole files among ``raw_txns`` that are new, in any order, and return their names."""
-        delivered = {name for (name,) in raw_txns.select("file_name").distinct().collect()}
-        known = delivered & self.loaded_files()
-        new_files = sorted(delivered - known)
-        if new_files or not self._journal.exists():
-            fresh = raw_txns.where(~F.col("file_name").isin(sorted(known)))
-            winners = self._not_outranked(silver.first_copies(fresh, up_to="status"))
-            self._journal.append(self._checked(winners, ORIGINAL, delivered_rows=fresh), {"files": new_files})
+    def fraud_totals(self) -> VersionedTable:
+        """The figures behind the fraud mart, as of the last :meth:`refresh_fraud_mart`."""
+        return self._table("channel_fraud_daily", "posting_date")
+
+    def not_loaded(self, files: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` has not been taken in yet."""
+        return lookup(files, self._journal.read(), "file_name", "left_anti") if self._journal.exists() else files
+
+    def add_transactions(self, raw_txns: DataFrame) -> int:
+        """Take in the whole files among ``raw_txns`` that are new, in any order, and return their number."""
+        fresh = self.not_loaded(raw_txns)
+        names = materialize(fresh.select("file_name").distinct())
+        new_files = names.count()
         self.catch_up()
+        if new_files or not self._journal.exists():
+            winners = self._not_outranked(silver.first_copies(fresh, up_to="status"), fresh.select("txn_id"))
+            self._commit(self._checked(winners, ORIGINAL, delivered_rows=fresh), names)
+        release(names)
         return new_files
 
     def add_corrections(self, txn_updates: DataFrame, file_name: str) -> bool:
         """Take in a file of corrections, which may precede their originals; return whether it was new."""
-        is_new = file_name not in self.loaded_files()
+        name = self._spark.range(1, numPartitions=1).select(F.lit(file_name).alias("file_name"))
+        is_new = not self.not_loaded(name).isEmpty()
+        self.catch_up()
         if is_new:
             marks = {"file_name": F.lit(file_name), "displaces": F.col("txn_id").isNotNull()}
-            checked = self._checked(txn_updates.withColumns(marks), CORRECTION, delivered_rows=txn_updates)
-            self._journal.append(checked, {"files": [file_name]})
-        self.catch_up()
+            self._commit(self._checked(txn_updates.withColumns(marks), CORRECTION, delivered_rows=txn_updates), name)
         return is_new
 
     def catch_up(self) -> None:
-        """Merge into silver and quarantine every delivery of the journal that they do not hold yet."""
-        with_source = (*silver.QUARANTINE_COLUMNS, "record_source")
-        followers = [
-            partial(self._follow_journal, self.silver, silver.accepted),
-            partial(self._follow_journal, self.quarantine, partial(silver.rejected, columns=with_source)),
-        ]
-        run_together(self._spark, followers)
+        """Apply to each table the deliveries of the journal that it does not hold yet."""
+        rejected = partial(silver.rejected, columns=(*silver.QUARANTINE_COLUMNS, "record_source"))
+        followers = {
+            self.silver.table: partial(_revise, self.silver, silver.accepted),
+            self.quarantine.table: partial(_revise, self.quarantine, rejected),
+            self._holders: self._index,
+        }
+        run_together(self._spark, [partial(self._follow_journal, *follower) for follower in followers.items()])
+
+    def refresh_fraud_mart(self) -> DataFrame:
+        """Bring the stored fraud mart up to the latest silver version, and return it.
+
+        Only the dates that rows have left or entered are replaced, by subtracting and adding those rows.
+        """
+        totals, latest = self.fraud_totals, self.silver.table.snapshot().snapshot_id
+        shown, note = next(totals.notes("silver_snapshot"), None), {"silver_snapshot": latest}
+        if shown is None:
+            totals.overwrite(gold.fraud_totals(self.silver.read(latest)), note)
+        elif shown != latest:
+            moved = materialize(gold.fraud_totals(self.silver.changes(shown, latest)))
+            dates = [day for (day,) in moved.select("posting_date").distinct().collect()]
+            totals.replace_partitions(gold.add_fraud_totals(totals.read(partitions=dates), moved), dates, note)
+            release(moved)
+        return gold.fraud_mart(totals.read())
 
     @property
     def _spark(self) -> SparkSession:
         return self.accounts.sparkSession
 
+    def _table(self, name: str, partition_by: str | None = None) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self.root}/{name}", partition_by)
+
     @property
     def _journal(self) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self.root}/journal")
+        return self._table("journal")
 
-    def _not_outranked(self, firsts: DataFrame) -> DataFrame:
+    @property
+    def _holders(self) -> VersionedTable:
+        """Every id with the files that have held it. A correction outranks every file, as the empty name does."""
+        return self._table("holders")
+
+    def _not_outranked(self, firsts: DataFrame, delivered_ids: DataFrame) -> DataFrame:
         """The copies that no correction and no earlier file beats. ``displaces`` marks those that beat a later one."""
-        if not self._journal.exists():
+        if not self._holders.exists():
             return firsts.withColumn("displaces", F.lit(False))
-        # A correction with an id outranks every file, as the empty name does.
-        rank = F.when(F.col("record_source") == ORIGINAL, F.col("file_name")).when(F.col("txn_id").isNotNull(), "")
-        held = self._journal.read().select("txn_id", rank.alias("held_by"))
+        held = prefilter(self._holders.read(), delivered_ids).groupBy("txn_id").agg(F.min("held_by").alias("held_by"))
         # Looking the null id up apart keeps the join an ordinary one, in the partitioning that both sides have.
-        null_id_holder = held.where(F.col("txn_id").isNull()).agg(F.min("held_by")).scalar()
+        null_id_holder = self._holders.read().where(F.col("txn_id").isNull()).agg(F.min("held_by")).scalar()
         return (
-            firsts.join(held.groupBy("txn_id").agg(F.min("held_by").alias("held_by")), "txn_id", "left")
+            firsts.join(held, "txn_id", "left")
             .withColumn("held_by", F.when(F.col("txn_id").isNull(), null_id_holder).otherwise(F.col("held_by")))
             .withColumn("displaces", F.col("held_by").isNotNull())
             .where(~F.col("displaces") | (F.col("file_name") < F.col("held_by")))
         )
 
     def _checked(self, txns: DataFrame, record_source: str, delivered_rows: DataFrame) -> DataFrame:
-        labelled = silver.attach_fraud_labels(txns, self.fraud_labels, deduplicated=record_source == ORIGINAL)
+        narrow = txns.select(*[name for name in txns.columns if name in _STAGED_COLUMNS])
+        labelled = silver.attach_fraud_labels(narrow, self.fraud_labels, deduplicated=record_source == ORIGINAL)
         checked = silver.validate(labelled, self.accounts, keys_like=delivered_rows)
-        return checked.withColumn("record_source", F.lit(record_source)).select(*_JOURNAL_COLUMNS)
+        return checked.withColumn("record_source", F.lit(record_source)).select(*_STAGED_COLUMNS)
 
-    def _follow_journal(self, table: VersionedTable, select_rows: Callable[[DataFrame], DataFrame]) -> None:
-        done = next(table.notes("delivery"), 0)
-        for delivery in self._journal.snapshot_ids()[done:]:
-            checked = self._journal.read_written_by(delivery)
-            displaced = checked.where("displaces").select("txn_id", F.lit(ORIGINAL).alias("record_source"))
-            table.merge(select_rows(checked), displaced, {"delivery": delivery})
+    def _commit(self, checked: DataFrame, file_names: DataFrame) -> None:
+        staged = materialize(checked, f"{self.root}/staged")
+        self._journal.append(file_names, {"staged": folder_of(staged)})
+        self.catch_up()
+        release(staged)
+
+    def _follow_journal(self, table: VersionedTable, apply: Callable[[DataFrame, Note], None]) -> None:
+        for delivery in self._journal.snapshot_ids()[next(table.notes("delivery"), 0) :]:
+            apply(self._spark.read.parquet(self._journal.snapshot(delivery).note["staged"]), {"delivery": delivery})
+
+    def _index(self, staged: DataFrame, note: Note) -> None:
+        rank = F.when(F.col("record_source") == ORIGINAL, F.col("file_name")).when(F.col("txn_id").isNotNull(), "")
+        self._holders.append(staged.select("txn_id", rank.alias("held_by")), note)
+
+
+def _revise(table: RevisedTable, select_rows: Callable[[DataFrame], DataFrame], staged: DataFrame, note: Note) -> None:
+    displaced = staged.where("displaces").select("txn_id", F.lit(ORIGINAL).alias("record_source"))
+    table.revise(select_rows(staged), displaced, note)
 
 
 def load_new_files(spark: SparkSession, raw: RawFolder, root: str) -> DataFrame:
     """Take in the raw folder's new transaction and correction files, and return the updated fraud mart.
 
-    Files that were loaded before are listed, but not opened again.
+    Files that were loaded before are listed, but not opened again. A long backlog is taken in several deliveries.
     """
     load = IncrementalLoad(root, *[materialize(raw.read(spark, feed)) for feed in ("accounts", "fraud_labels")])
-    loaded = load.loaded_files()
-
-    def rows_in(uris: list[str]) -> DataFrame:
-        feed = read_feed(spark, [unquote(uri) for uri in uris], TRANSACTIONS, raw.multiline)
-        return materialize(feed.withColumn("file_name", F.input_file_name()))
 
-    deliveries, corrections = (sorted(set(raw.files_of(spark, feed)) - loaded) for feed in ("raw_txns", "txn_updates"))
-    if deliveries:
-        load.add_transactions(rows_in(deliveries))
-    for uri in corrections:
-        load.add_corrections(rows_in([uri]), uri)
+    def deliveries(feed: str, most_files: int) -> Iterator[tuple[DataFrame, str]]:
+        if not raw.has(spark, feed):
+            return
+        listed = feed_files(spark, raw.location(feed))
+        while uris := [uri for (uri,) in load.not_loaded(listed).orderBy("file_name").take(most_files)]:
+            rows = with_source_file(read_feed(spark, [unquote(uri) for uri in uris], TRANSACTIONS, raw.multiline))
+            parsed = materialize(rows.withColumnRenamed("source_file", "file_name"))
+            yield parsed, uris[0]
+            release(parsed)
+            listed = listed.where(F.col("file_name") > uris[-1])
+
+    for raw_txns, _ in deliveries("raw_txns", _FILES_PER_DELIVERY):
+        load.add_transactions(raw_txns)
+    for corrections, uri in deliveries("txn_updates", 1):
+        load.add_corrections(corrections, uri)
     load.catch_up()
-    refresh_fraud_mart(load.silver, load.fraud_mart)
-    return load.fraud_mart.read()
-
-
-def refresh_fraud_mart(silver_table: VersionedTable, mart: VersionedTable) -> None:
-    """Bring a stored fraud mart up to the latest silver version, recomputing only the dates that changed.
-
-    Both tables are divided by ``posting_date``. The mart notes which silver version it shows, and silver's log
-    tells which dates have gained or lost rows since then.
-    """
-    latest, shown = silver_table.snapshot().snapshot_id, next(mart.notes("silver_snapshot"), None)
-    note = {"silver_snapshot": latest}
-    if shown is None:
-        mart.overwrite(gold.channel_fraud_daily(silver_table.read(latest)), note)
-    elif shown != latest:
-        dates = silver_table.changed_partitions(shown, latest)
-        mart.replace_partitions(gold.channel_fraud_daily(silver_table.read(latest, dates)), dates, note)
+    mart = load.refresh_fraud_mart()
+    run_together(spark, [load.silver.compact, load.quarantine.compact])
+    release(load.accounts, load.fraud_labels)
+    return mart
 
 
 def moved_figures(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:

@@ -4,13 +4,18 @@ Each function takes the session and the folder and returns the job's result. Wha
 warehouse in scratch space, so calls never disturb each other.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tellerhouse.functions.times import parse_date
 from tellerhouse.operators.dedup import keep_first_counted
+from tellerhouse.operators.joins import lookup
 from tellerhouse.plans import audit, gold, history, loan_versions, reports, silver
-from tellerhouse.plans.incremental import IncrementalLoad, moved_figures, refresh_fraud_mart
+from tellerhouse.plans.incremental import IncrementalLoad, moved_figures
+from tellerhouse.plans.release import release_quarantine
 from tellerhouse.plans.silver import TransactionFeeds, silver_view
 from tellerhouse.plans.upsert import TransactionStore
 from tellerhouse.plans.warehouse import Warehouse
@@ -65,6 +70,17 @@ def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.load_quarantine(silver.quarantine_only(raw_txns, txn_updates, accounts), Warehouse.temporary(spark))
 
 
+def quarantine_release(spark: SparkSession, data_dir: str, opened_from: date = date(2026, 1, 1)) -> DataFrame:
+    """Load silver without the newest accounts, then deliver those; return the released and still quarantined rows."""
+    feeds, warehouse = TransactionFeeds.in_folder(spark, data_dir), Warehouse.temporary(spark)
+    newest = feeds.accounts.where(parse_date("open_date") >= opened_from).select("account_id").distinct()
+    early, late = (materialize(lookup(feeds.accounts, newest, "account_id", how)) for how in ("left_anti", "left_semi"))
+    silver.load_transactions(feeds._replace(accounts=early), warehouse)
+    released, quarantine = release_quarantine(warehouse, late, feeds.fraud_labels, "newest accounts")
+    outcomes = quarantine.withColumnRenamed("bad_reason", "outcome")
+    return outcomes.unionByName(released.withColumn("outcome", F.lit("RELEASED")).select(*outcomes.columns))
+
+
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the silver customers; return the stored rows."""
     return silver.load_customers(read_table(spark, data_dir, "bank_customers"), Warehouse.temporary(spark))
@@ -89,7 +105,7 @@ def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer profiles; return the published table."""
-    profiles = _profiles(spark, data_dir, silver_view(spark, data_dir))
+    profiles = _profiles(spark, data_dir, silver_view(spark, data_dir, *gold.PROFILE_INPUTS))
     return gold.publish_customer_profile(profiles, Warehouse.temporary(spark))
 
 
@@ -100,14 +116,14 @@ def gold_loan_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_channel_fraud_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily volume and fraud per channel; return the published table."""
-    mart = gold.channel_fraud_daily(silver_view(spark, data_dir))
+    mart = gold.channel_fraud_daily(silver_view(spark, data_dir, *gold.FRAUD_MART_INPUTS, successful_only=True))
     return gold.publish_channel_fraud_daily(mart, Warehouse.temporary(spark))
 
 
 def mart_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control figures of the whole load."""
-    used = ("txn_id", "customer_id", "posting_date", "channel", "txn_type", "status", "amount", "is_fraud")
-    txns, loans = materialize(silver_view(spark, data_dir).select(*used)), _loans(spark, data_dir)
+    used = dict.fromkeys([*gold.PROFILE_INPUTS, *gold.FRAUD_MART_INPUTS])
+    txns, loans = materialize(silver_view(spark, data_dir, *used)), _loans(spark, data_dir)
     marts = [_profiles(spark, data_dir, txns), gold.loan_portfolio(loans), gold.channel_fraud_daily(txns)]
     return audit.mart_audit(
         with_ingest_date(read_table(spark, data_dir, "raw_txns"), "file_name"),
@@ -121,7 +137,7 @@ def sql_over_marts(spark: SparkSession, data_dir: str, statement: str = LOAN_STR
     """Run SQL over ``silver_loans`` and ``gold_customer_profile``."""
     datasets = {
         "silver_loans": _loans(spark, data_dir),
-        "gold_customer_profile": _profiles(spark, data_dir, silver_view(spark, data_dir)),
+        "gold_customer_profile": _profiles(spark, data_dir, silver_view(spark, data_dir, *gold.PROFILE_INPUTS)),
     }
     return run_sql(spark, statement, datasets)
 
@@ -145,7 +161,7 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transactions, merge the corrections in as a second version, and return that version."""
     store = TransactionStore(spark, scratch_folder(spark, "transactions"))
     store.load_originals(read_table(spark, data_dir, "raw_txns"))
-    store.upsert(read_table(spark, data_dir, "txn_updates"))
+    store.upsert(read_table(spark, data_dir, "txn_updates"), "txn_updates")
     return store.read()
 
 
@@ -169,11 +185,9 @@ def correction_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = TransactionFeeds.in_folder(spark, data_dir)
     load = IncrementalLoad(scratch_folder(spark, "backfill"), feeds.accounts, feeds.fraud_labels)
     load.add_transactions(feeds.raw_txns)
-    refresh_fraud_mart(load.silver, load.fraud_mart)
-    published = load.fraud_mart.read()
+    published = load.refresh_fraud_mart()
     load.add_corrections(feeds.txn_updates, "txn_updates")
-    refresh_fraud_mart(load.silver, load.fraud_mart)
-    return moved_figures(published, load.fraud_mart.read())
+    return moved_figures(published, load.refresh_fraud_mart())
 
 
 def versioned_loan_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

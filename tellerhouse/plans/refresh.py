@@ -20,12 +20,12 @@ CONTROL_COLUMNS = ("amount", "balance", "outstanding", "credit_limit", "total_ba
 Datasets = Mapping[str, DataFrame]
 
 
-def full_refresh(raw: RawFolder, warehouse: Warehouse, year: int = AGE_YEAR) -> DataFrame:
+def full_refresh(raw: RawFolder, warehouse: Warehouse, year: int = AGE_YEAR, for_reporting: bool = False) -> DataFrame:
     """Rebuild every dataset of the warehouse from the raw folder; return each one's rows and control total.
 
     Each layer reads what the layer before it stored, so the CSV files are parsed once and the transactions are
     deduplicated once. Every output is replaced in full, which makes it safe to rerun after a stop at any point.
-    ``year`` is the year in which customers' ages are stated.
+    ``year`` is the year in which customers' ages are stated. ``for_reporting`` also publishes ``silver.txns``.
     """
     raw.require_all_feeds(warehouse.spark)
     landed = _bronze_layer(raw, warehouse)
@@ -38,17 +38,18 @@ def full_refresh(raw: RawFolder, warehouse: Warehouse, year: int = AGE_YEAR) ->
     txns, customers, loans = run_together(
         warehouse.spark,
         [
-            lambda: silver.load_transactions(feeds, warehouse),
+            lambda: silver.load_transactions(feeds, warehouse, for_reporting),
             lambda: silver.load_customers(landed["bank_customers"].drop("ingest_ts"), warehouse, year),
             lambda: silver.load_loans(landed["loans"].drop("ingest_ts"), warehouse),
         ],
     )
     cleaned = {"transactions": txns.silver, "customers": customers, "loans": loans}
+    recorded = warehouse.recorded("silver", "transactions")
     marts, _ = run_together(
         warehouse.spark,
         [
             lambda: _gold_layer(landed, cleaned, warehouse),
-            lambda: warehouse.record("audit", "transactions", audit.silver_audit(feeds, txns)),
+            lambda: warehouse.record("audit", "transactions", audit.silver_audit(feeds, txns, recorded)),
         ],
     )
     layers = {"bronze": landed, "quarantine": {"transactions": txns.quarantine}, "silver": cleaned, "gold": marts}

@@ -16,7 +16,8 @@ from tellerhouse.operators.joins import side_by_side
 from tellerhouse.plans.history import snapshot_sizes
 from tellerhouse.schemas import TABLES
 from tellerhouse.session import run_together
-from tellerhouse.sources import catalog, files
+from tellerhouse.sources import files
+from tellerhouse.sources.catalog import Catalog
 from tellerhouse.sources.feeds import export_top_csv, read_exported_csv
 from tellerhouse.sources.ledger import Ledger, live_rows
 from tellerhouse.sources.scratch import scratch_folder
@@ -65,32 +66,44 @@ def export_top_cities(cities: DataFrame, output_dir: str, count: int = TOP_CITIE
     return read_exported_csv(cities.sparkSession, path, cities.schema)
 
 
+def export_both(txns: DataFrame, output_dir: str, zone: str, cities: int) -> list[DataFrame]:
+    """Export the daily report and the top cities on any table of transactions, and return both as written."""
+    exports = [
+        lambda: export_daily_spend(daily_channel_spend(txns, zone), output_dir),
+        lambda: export_top_cities(city_spend(txns), output_dir, cities),
+    ]
+    return run_together(txns.sparkSession, exports)
+
+
 def export_reports(txns: DataFrame, output_dir: str, zone: str = REPORTING_ZONE, cities: int = TOP_CITIES) -> DataFrame:
-    """Export both reports on any table of transactions; return one row with the size and total of each as written."""
-    exports = {
-        "daily": lambda: export_daily_spend(daily_channel_spend(txns, zone), output_dir),
-        "city": lambda: export_top_cities(city_spend(txns), output_dir, cities),
-    }
+    """:func:`export_both` reports, and return one row with the size and total of each as written."""
     sizes = [
         written.agg(F.count("*").alias(f"{report}_rows"), F.sum("total_amount").alias(f"{report}_total"))
-        for report, written in zip(exports, run_together(txns.sparkSession, exports.values()))
+        for report, written in zip(("daily", "city"), export_both(txns, output_dir, zone, cities))
     ]
     return side_by_side([], *sizes)
 
 
+def require_apart(spark: SparkSession, warehouse_dir: str, output_dir: str) -> None:
+    """Fail if exporting reports could write into the warehouse or over it."""
+    if files.is_inside(spark, output_dir, warehouse_dir) or files.is_inside(spark, warehouse_dir, output_dir):
+        raise ValueError(f"The report folder {output_dir} must lie apart from the warehouse {warehouse_dir}")
+
+
 def open_published_ledger(spark: SparkSession, warehouse_dir: str) -> Ledger:
     """Name the warehouse's published table in the catalog, log what the catalog says, and read it by that name."""
     missing = [name for name in _PUBLISHED_TABLES if not files.exists(spark, table_path(warehouse_dir, name))]
     if missing:
         raise FileNotFoundError(f"{warehouse_dir} is not a published warehouse: it lacks {' and '.join(missing)}")
     namespace = f"published_{hashlib.sha256(files.qualified(spark, warehouse_dir).encode()).hexdigest()[:16]}"
-    catalog.create_namespace(spark, namespace, scratch_folder(spark, "namespace"))
+    catalog = Catalog(spark)
+    catalog.create_namespace(namespace, scratch_folder(spark, "namespace"))
     for name in _PUBLISHED_TABLES:
-        catalog.attach_table(spark, namespace, name, table_path(warehouse_dir, name), TABLES[name])
+        catalog.attach_table(namespace, name, table_path(warehouse_dir, name), TABLES[name])
 
-    ledger = Ledger(*[catalog.scan_table(spark, namespace, name) for name in _PUBLISHED_TABLES])
-    _log.info("Namespaces: %s", [name for (name,) in catalog.list_namespaces(spark).collect()])
-    _log.info("Tables in %s: %s", namespace, [name for (name,) in catalog.list_tables(spark, namespace).collect()])
+    ledger = Ledger(*[catalog.scan_table(namespace, name) for name in _PUBLISHED_TABLES])
+    _log.info("Namespaces: %s", [name for (name,) in catalog.list_namespaces().collect()])
+    _log.info("Tables in %s: %s", namespace, [name for (name,) in catalog.list_tables(namespace).collect()])
     _log.info("Columns of ledger_txns: %s", ledger.row_versions.dtypes)
     _log.info("Snapshots in commit order: %s", ledger.snapshot_ids)
     return ledger
@@ -103,8 +116,7 @@ def run_spend_reports(
 
     The warehouse belongs to another team, so the two folders must lie apart.
     """
-    if files.is_inside(spark, output_dir, warehouse_dir) or files.is_inside(spark, warehouse_dir, output_dir):
-        raise ValueError(f"The report folder {output_dir} must lie apart from the warehouse {warehouse_dir}")
+    require_apart(spark, warehouse_dir, output_dir)
     ledger = open_published_ledger(spark, warehouse_dir)
     exported = export_reports(live_rows(ledger.row_versions), output_dir, zone, cities)
     return side_by_side([], snapshot_sizes(ledger), exported)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tellerhouse.functions import rules
 from tellerhouse.functions.text import default_if_blank, normalize_code
 from tellerhouse.functions.times import parse_timestamp, utc_date
-from tellerhouse.operators.dedup import fold_copies, keep_first, unfold_copies
-from tellerhouse.operators.figures import overall, value_counts
+from tellerhouse.operators.dedup import keep_first
+from tellerhouse.operators.figures import value_counts
 from tellerhouse.operators.joins import lookup
 from tellerhouse.plans.warehouse import Warehouse
 from tellerhouse.schemas import TXN_COLUMNS, TXN_DETAILS
@@ -24,6 +24,8 @@ from tellerhouse.sources.tables import read_tables, store_dataset
 # Where a stored transaction came from.
 ORIGINAL = "ORIGINAL"
 CORRECTION = "CORRECTION"
+# What tells the stored versions of a transaction apart.
+VERSION_KEY = ("txn_id", "record_source")
 
 # Of the copies of a transaction, the earliest delivery wins. Content settles ties, so reruns agree.
 COPY_ORDER = ("file_name", *TXN_DETAILS)
@@ -41,6 +43,9 @@ SILVER_COLUMNS = (
     "record_source",
 )
 QUARANTINE_COLUMNS = (*_SHARED_COLUMNS, "bad_reason")
+HELD_COLUMNS = (*QUARANTINE_COLUMNS, "channel", "merchant_category", "txn_type", "status", "record_source")
+REPORTING_COLUMNS = (*SILVER_COLUMNS, "city")
+_VALIDATED_COLUMNS = ("txn_id", "account_id", "txn_ts", "amount")
 # What it takes to tell, among checked transactions, which rows belong to which of the two.
 VERDICT_COLUMNS = ("bad_reason", "first_label")
 
@@ -102,18 +107,13 @@ def attach_fraud_labels(txns: DataFrame, fraud_labels: DataFrame, deduplicated:
     """Add ``is_fraud`` and ``fraud_type``, giving one row per label; ``first_label`` marks one row of each transaction.
 
     Transactions that have just been ``deduplicated`` have no hot id and are partitioned by id already, so they are
-    joined in place. Equal labels pass through the join as one row.
+    joined in place.
     """
     outcomes = fraud_labels.select("txn_id", rules.is_fraud_label().alias("is_fraud"), "fraud_type")
-    outcome_no = F.row_number().over(Window.partitionBy("txn_id").orderBy("is_fraud", "fraud_type"))
-    labels = fold_copies(outcomes.dropna(subset="txn_id")).withColumn("outcome_no", outcome_no)
+    label_no = F.row_number().over(Window.partitionBy("txn_id").orderBy("is_fraud", "fraud_type"))
+    labels = outcomes.dropna(subset="txn_id").withColumn("first_label", label_no == 1)
     joined = txns.join(labels, "txn_id", "left") if deduplicated else lookup(txns, labels, "txn_id")
-    return (
-        unfold_copies(joined)
-        .fillna({"is_fraud": False, "outcome_no": 1})
-        .withColumn("first_label", (F.col("outcome_no") == 1) & (F.col("copy_no") == 1))
-        .drop("outcome_no", "copy_no")
-    )
+    return joined.fillna({"is_fraud": False, "first_label": True})
 
 
 def standardize(txns: DataFrame) -> DataFrame:
@@ -134,19 +134,26 @@ def validate(txns: DataFrame, accounts: DataFrame, keys_like: DataFrame | None =
     return standardize(owned).withColumn("bad_reason", rules.rejection_reason())
 
 
-def checked_transactions(feeds: TransactionFeeds, up_to: str = "status") -> DataFrame:
-    """Every current transaction with its verdict, from which :func:`accepted` and :func:`rejected` both draw.
+def checked_transactions(
+    feeds: TransactionFeeds, columns: Sequence[str] = SILVER_COLUMNS, successful_only: bool = False
+) -> DataFrame:
+    """These columns of every current transaction, with the verdict by which :func:`accepted` and :func:`rejected` go.
 
     Labels are attached before the accounts, while the rows are still partitioned by id. Deduplication, corrections
-    and labels then share one shuffle of the feed. It carries the delivered columns ``up_to`` the given one, by
-    default the last that silver shows.
+    and labels then share one shuffle of the feed. Spark moves no filter and prunes no column across the salt of a
+    join, so both are done here, straight after deduplication.
     """
-    originals = tagged(uncorrected(first_copies(feeds.raw_txns, up_to), feeds.txn_updates), ORIGINAL)
-    corrections = tagged(feeds.txn_updates, CORRECTION).select(*originals.columns)
-    labelled = attach_fraud_labels(originals, feeds.fraud_labels, deduplicated=True).unionByName(
-        attach_fraud_labels(corrections, feeds.fraud_labels, deduplicated=False)
-    )
-    return validate(labelled, feeds.accounts, keys_like=feeds.raw_txns)
+    needed = {*columns, *_VALIDATED_COLUMNS, *(["status"] if successful_only else [])}
+    delivered = [name for name in TXN_COLUMNS if name in needed]
+
+    def labelled(txns: DataFrame, record_source: str) -> DataFrame:
+        wanted = txns.where(rules.is_successful()) if successful_only else txns
+        narrow = tagged(wanted.select(*delivered), record_source)
+        return attach_fraud_labels(narrow, feeds.fraud_labels, deduplicated=record_source == ORIGINAL)
+
+    originals = uncorrected(first_copies(feeds.raw_txns, up_to=delivered[-1]), feeds.txn_updates)
+    current = labelled(originals, ORIGINAL).unionByName(labelled(feeds.txn_updates, CORRECTION))
+    return validate(current, feeds.accounts, keys_like=feeds.raw_txns).select(*columns, *VERDICT_COLUMNS)
 
 
 def is_clean() -> Column:
@@ -170,14 +177,18 @@ def quarantine_only(raw_txns: DataFrame, txn_updates: DataFrame, accounts: DataF
     return validate(current, accounts, keys_like=raw_txns).where(~is_clean()).select(*QUARANTINE_COLUMNS)
 
 
-def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver transactions of a data folder as a plan, for analyses that need no stored copy."""
-    return accepted(checked_transactions(TransactionFeeds.in_folder(spark, data_dir)))
+def silver_view(spark: SparkSession, data_dir: str, *columns: str, successful_only: bool = False) -> DataFrame:
+    """The silver transactions of a data folder as a plan, for analyses that need no stored copy.
+
+    Name the columns that will be read, so that no others are shuffled. By default it has all.
+    """
+    feeds, columns = TransactionFeeds.in_folder(spark, data_dir), columns or SILVER_COLUMNS
+    return accepted(checked_transactions(feeds, columns, successful_only), columns)
 
 
 def split_transactions(feeds: TransactionFeeds, columns: Sequence[str] = SILVER_COLUMNS) -> SilverTransactions:
     """A dry run of the load: silver and quarantine rows, cut down to ``columns``, in scratch space."""
-    checked = materialize(checked_transactions(feeds).select(*columns, *VERDICT_COLUMNS))
+    checked = materialize(checked_transactions(feeds, columns))
     shown = [name for name in QUARANTINE_COLUMNS if name in checked.columns]
     return SilverTransactions(accepted(checked, columns), rejected(checked, shown))
 
@@ -200,27 +211,37 @@ def load_quarantine(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def load_transactions(feeds: TransactionFeeds, warehouse: Warehouse) -> SilverTransactions:
-    """Commit a new version of the silver transactions, replace the quarantine, and return both as stored."""
-    table = warehouse.silver("transactions")
-    checked = checked_transactions(feeds).select(*SILVER_COLUMNS, *VERDICT_COLUMNS)
-    set_aside = table.overwrite_where(checked, is_clean(), SILVER_COLUMNS)
-    stored = table.read()
-    figures = value_counts(stored, "status"), overall(stored, fraud_rows=F.count_if("is_fraud"))
-    quarantine, _ = run_together(
-        warehouse.spark,
-        [
+def silver_figures(txns: DataFrame) -> DataFrame:
+    """The control figures ``rows``, ``fraud_rows`` and rows per ``status``, from one scan."""
+    statuses = txns.groupBy("status").agg(F.count("*").alias("rows"), F.count_if("is_fraud").alias("frauds"))
+    figures = statuses.selectExpr("stack(3, 'status', status, rows, 'rows', NULL, rows, 'fraud_rows', NULL, frauds)")
+    if_empty = txns.sparkSession.sql("VALUES ('rows', NULL, 0), ('fraud_rows', NULL, 0)")
+    parts = figures.union(if_empty).toDF("metric", "label", "figure")
+    return parts.groupBy("metric", "label").agg(F.sum("figure").alias("figure"))
+
+
+def load_transactions(feeds: TransactionFeeds, warehouse: Warehouse, for_reporting: bool = False) -> SilverTransactions:
+    """Commit a new version of the silver transactions, replace the quarantine, and return both as stored.
+
+    The rejected rows are also held with all their columns, for a later release. ``for_reporting`` also commits a
+    snapshot of the catalog table ``silver.txns``, from the same pass over the feeds.
+    """
+    checked = checked_transactions(feeds, REPORTING_COLUMNS if for_reporting else SILVER_COLUMNS)
+    with warehouse.silver("transactions").overwrite_where(checked, is_clean(), SILVER_COLUMNS) as (clean, set_aside):
+        jobs = [
             lambda: load_quarantine(rejected(set_aside), warehouse),
-            lambda: warehouse.report("silver", "transactions", stored, *figures),
-        ],
-    )
-    return SilverTransactions(stored, quarantine)
+            lambda: warehouse.held.overwrite(rejected(set_aside, HELD_COLUMNS)),
+            lambda: warehouse.record("silver", "transactions", silver_figures(clean)),
+        ]
+        if for_reporting:
+            jobs.append(lambda: warehouse.publish_snapshot(clean.select(*REPORTING_COLUMNS)))
+        quarantine, *_ = run_together(warehouse.spark, jobs)
+    return SilverTransactions(clean.select(*SILVER_COLUMNS), quarantine)
 
 
 def publish_for_reporting(feeds: TransactionFeeds, warehouse: Warehouse) -> DataFrame:
-    """Replace the catalog table ``silver.txns``: the silver rows, plus the city that spend reports need."""
-    with_city = accepted(checked_transactions(feeds, up_to="city"), (*SILVER_COLUMNS, "city"))
-    return warehouse.publish("silver", "txns", with_city)
+    """Replace the catalog table ``silver.txns`` alone: the silver rows, plus the city that spend reports need."""
+    return warehouse.publish_snapshot(accepted(checked_transactions(feeds, REPORTING_COLUMNS), REPORTING_COLUMNS))
 
 
 def load_customers(customers: DataFrame, warehouse: Warehouse, year: int = rules.AGE_YEAR) -> DataFrame:

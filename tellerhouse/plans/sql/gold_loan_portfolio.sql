@@ -11,7 +11,8 @@ WITH book AS (
            (SELECT nullif(sum(cents), 0) FROM book WHERE product = p.product) AS whole
     FROM (SELECT DISTINCT product FROM book) p, (SELECT DISTINCT asset_class FROM book) c
 )
-SELECT product, asset_class, loan_count, CAST(CAST(own AS DECIMAL(30, 0)) * 0.01 AS DECIMAL(18, 2)) AS outstanding,
+SELECT product, asset_class, loan_count,
+       coalesce(try_cast(CAST(own AS DECIMAL(30, 0)) * 0.01 AS DECIMAL(18, 2)), 0) AS outstanding,
        CAST(CAST(coalesce(sign(own) * sign(whole) * ((20000 * abs(own) + abs(whole)) // (2 * abs(whole))), 0)
                  AS DECIMAL(30, 0)) * 0.01 AS DECIMAL(25, 2)) AS share_pct,
        CAST(CAST(coalesce(sign(npa) * sign(whole) * ((20000 * abs(npa) + abs(whole)) // (2 * abs(whole))), 0)

@@ -36,12 +36,12 @@ def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions, amounts and fraud per customer and channel, from which the preferred channel is chosen."""
-    return gold.channel_activity(silver_view(spark, data_dir))
+    return gold.channel_activity(silver_view(spark, data_dir, *gold.PROFILE_INPUTS))
 
 
 def txn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction totals, preferred channel and fraud count per customer."""
-    return gold.transaction_summary(silver_view(spark, data_dir))
+    return gold.transaction_summary(silver_view(spark, data_dir, *gold.PROFILE_INPUTS))
 
 
 def loan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def gnpa_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_totals(spark: SparkSession, data_dir: str, channel: str = "UPI") -> DataFrame:
     """All fraud in the daily mart, and one channel's volume and fraud over all dates."""
-    return gold.fraud_mart_figures(gold.channel_fraud_daily(silver_view(spark, data_dir)), channel)
+    txns = silver_view(spark, data_dir, *gold.FRAUD_MART_INPUTS, successful_only=True)
+    return gold.fraud_mart_figures(gold.channel_fraud_daily(txns), channel)
 
 
 def city_spend(spark: SparkSession, data_dir: str) -> DataFrame:

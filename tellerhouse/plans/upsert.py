@@ -5,19 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerhouse.functions.columns import fingerprint
-from tellerhouse.functions.times import parse_timestamp, utc_date
-from tellerhouse.operators.joins import without
-from tellerhouse.plans.silver import CORRECTION, ORIGINAL, corrected_ids, first_copies, tagged
-from tellerhouse.schemas import TXN_COLUMNS
-from tellerhouse.sources.versioned import Note, Snapshot, VersionedTable
+from tellerhouse.plans.silver import CORRECTION, ORIGINAL, VERSION_KEY, corrected_ids, first_copies, tagged
+from tellerhouse.sources.revised import RevisedTable
+from tellerhouse.sources.versioned import Note, VersionedTable
 
 
 @dataclass(frozen=True)
 class TransactionStore:
     """Uncleaned transactions with their ``record_source``.
 
-    The table is divided by posting date, so a merge rewrites only the days whose rows it replaces.
+    A merge writes only the corrections and the rows that they replace, however large the table is.
     """
 
     spark: SparkSession
@@ -26,60 +23,34 @@ class TransactionStore:
     @property
     def table(self) -> VersionedTable:
         """The underlying table, with its history."""
-        return VersionedTable(self.spark, self.path, "posting_date")
+        return VersionedTable(self.spark, self.path)
+
+    @property
+    def rows(self) -> RevisedTable:
+        """The transactions in the table that have not been replaced."""
+        return RevisedTable(self.table, VERSION_KEY)
 
     def read(self, snapshot_id: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
-        snapshot = self.table.snapshot(snapshot_id)
-        stored = self.table.read(snapshot.snapshot_id).drop("posting_date")
-        return without(stored, _superseded(stored)) if _awaits_compaction(snapshot) else stored
+        return self.rows.read(snapshot_id)
 
     def load_originals(self, raw_txns: DataFrame) -> None:
         """Commit a version that holds the first delivered copy of each transaction."""
-        self.table.overwrite(_stored_form(first_copies(raw_txns), ORIGINAL))
+        self.rows.overwrite(tagged(first_copies(raw_txns), ORIGINAL))
 
-    def upsert(self, corrections: DataFrame) -> bool:
+    def upsert(self, corrections: DataFrame, delivery_id: str) -> bool:
         """Replace the stored rows of every corrected id by its corrections, and insert those of unknown ids.
 
-        A file is recognised by its content. Sending it again changes nothing, not even for null ids or after newer
-        corrections, and returns false.
+        A file is recognised by ``delivery_id``, such as its name. Sending it again changes nothing, not even for
+        null ids or after newer corrections, and returns false.
         """
-        digest = _content_digest(corrections)
-        is_new = digest not in self.table.notes("corrections")
+        is_new = delivery_id not in self.table.notes("corrections")
         if is_new:
-            self.compact()
-            self.table.merge(_stored_form(corrections, CORRECTION), corrected_ids(corrections), {"corrections": digest})
+            self.rows.revise(tagged(corrections, CORRECTION), corrected_ids(corrections), {"corrections": delivery_id})
+            self.rows.compact()
         return is_new
 
     def supersede_originals(self, corrections: DataFrame, note: Note | None = None) -> None:
-        """Add part of an unordered set of corrections. They replace originals, but never each other.
-
-        Only the corrections are written, so frequent small parts stay cheap however large the table is. Readers
-        skip the replaced originals until :meth:`compact` drops them.
-        """
-        self.table.append(_stored_form(corrections, CORRECTION), note)
-
-    def compact(self) -> None:
-        """Rewrite the days that still store replaced originals. No reader sees a difference."""
-        if self.table.exists() and _awaits_compaction(self.table.snapshot()):
-            stored = self.table.read()
-            self.table.merge(stored.limit(0), _superseded(stored))
-
-
-def _awaits_compaction(snapshot: Snapshot) -> bool:
-    return snapshot.operation == "append"
-
-
-def _superseded(stored: DataFrame) -> DataFrame:
-    """The keys of the originals that stored corrections replace."""
-    corrections = stored.where(F.col("record_source") == CORRECTION)
-    return corrected_ids(corrections).withColumn("record_source", F.lit(ORIGINAL))
-
-
-def _stored_form(txns: DataFrame, record_source: str) -> DataFrame:
-    return tagged(txns, record_source).withColumn("posting_date", utc_date(parse_timestamp("txn_ts")))
-
-
-def _content_digest(txns: DataFrame) -> str:
-    rows, checksum = txns.select(F.count("*"), F.sum(fingerprint(TXN_COLUMNS).cast("decimal(28,0)"))).first()
-    return f"{rows}:{checksum}"
+        """Add part of an unordered set of corrections. They replace originals, but never each other."""
+        originals = corrected_ids(corrections).withColumn("record_source", F.lit(ORIGINAL))
+        self.rows.revise(tagged(corrections, CORRECTION), originals, note)

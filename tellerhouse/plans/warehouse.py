@@ -4,12 +4,13 @@
 
     bronze/<feed>/               the feeds as delivered, with their lineage
     quarantine/transactions/     rejected rows, with the reason
-    silver/<table>/              versioned tables
+    quarantine/held/             the same rows with all that a later release needs
+    silver/<table>/              versioned tables; ``txns`` holds the snapshots of the catalog table ``silver.txns``
     catalog/<layer>/<table>/     tables published in the catalog, such as the gold marts
     figures/<layer>/<dataset>/   the control figures of each dataset's last load
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tellerhouse.operators.figures import row_count
 from tellerhouse.operators.joins import union_all
-from tellerhouse.sources import catalog, files
+from tellerhouse.sources import files
+from tellerhouse.sources.catalog import SESSION_CATALOG, Catalog
 from tellerhouse.sources.scratch import scratch_folder
 from tellerhouse.sources.tables import store_dataset
 from tellerhouse.sources.versioned import VersionedTable
@@ -28,11 +30,19 @@ SILVER_TABLES = {"transactions": "posting_date", "customers": None, "loans": Non
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The warehouse under ``root``. Warehouses that share a catalog need different ``namespace_suffix`` values."""
+    """The warehouse under ``root``, which publishes its tables in the named catalog.
+
+    Warehouses that share a catalog need different ``namespace_suffix`` values.
+    """
 
     spark: SparkSession
     root: str
     namespace_suffix: str = ""
+    catalog_name: str = SESSION_CATALOG
+    catalog: Catalog = field(init=False)
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "catalog", Catalog(self.spark, self.catalog_name))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -40,15 +50,19 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), f"_{uuid4().hex}")
 
     @classmethod
-    def existing(cls, spark: SparkSession, root: str, namespace_suffix: str = "") -> "Warehouse":
-        """A warehouse that has been loaded, with its published tables made known to this session's catalog."""
+    def existing(
+        cls, spark: SparkSession, root: str, namespace_suffix: str = "", catalog_name: str = SESSION_CATALOG
+    ) -> "Warehouse":
+        """A warehouse that has been loaded, with its published tables made known to the catalog."""
         if not files.exists(spark, root):
             raise FileNotFoundError(f"There is no warehouse at {root}")
-        warehouse = cls(spark, root, namespace_suffix)
+        warehouse = cls(spark, root, namespace_suffix, catalog_name)
         for layer in files.list_names(spark, f"{root}/catalog"):
             location = warehouse._create_namespace(layer)
             for table in files.list_names(spark, location):
-                catalog.attach_table(spark, warehouse.namespace(layer), table, f"{location}/{table}")
+                warehouse.catalog.attach_table(warehouse.namespace(layer), table, f"{location}/{table}")
+        if warehouse.reporting_history.exists():
+            warehouse._name_latest_snapshot()
         return warehouse
 
     def bronze_path(self, feed: str) -> str:
@@ -60,6 +74,16 @@ class Warehouse:
         """The folder of the rejected transactions."""
         return f"{self.root}/quarantine/transactions"
 
+    @property
+    def held(self) -> VersionedTable:
+        """The rejected transactions with the columns that silver would show."""
+        return VersionedTable(self.spark, f"{self.root}/quarantine/held")
+
+    @property
+    def reporting_history(self) -> VersionedTable:
+        """Every snapshot of ``silver.txns``."""
+        return VersionedTable(self.spark, f"{self.root}/silver/txns")
+
     def silver(self, table: str) -> VersionedTable:
         """One of the :data:`SILVER_TABLES`."""
         return VersionedTable(self.spark, f"{self.root}/silver/{table}", SILVER_TABLES[table])
@@ -71,11 +95,21 @@ class Warehouse:
     def publish(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a catalog table, creating its layer's namespace if need be, and read it back by name."""
         location = self._create_namespace(layer)
-        return catalog.publish_table(rows, self.namespace(layer), table, f"{location}/{table}")
+        return self.catalog.publish_table(rows, self.namespace(layer), table, f"{location}/{table}")
+
+    def publish_snapshot(self, txns: DataFrame) -> DataFrame:
+        """Commit a snapshot of ``silver.txns``, let the catalog table show it, and read it back by name."""
+        self.reporting_history.overwrite(txns)
+        self._name_latest_snapshot()
+        return self.scan("silver", "txns")
+
+    def scan(self, layer: str, table: str) -> DataFrame:
+        """A published table, read through the catalog."""
+        return self.catalog.scan_table(self.namespace(layer), table)
 
     def inventory(self, *layers: str) -> DataFrame:
         """What the catalog says about the columns and sizes of the tables in these layers."""
-        listed = catalog.inventory(self.spark, map(self.namespace, layers))
+        listed = self.catalog.inventory(map(self.namespace, layers))
         return listed.replace({self.namespace(layer): layer for layer in layers}, subset="namespace_name")
 
     def record(self, layer: str, dataset: str, figures: DataFrame) -> None:
@@ -87,12 +121,23 @@ class Warehouse:
         """Record how many rows a load stored in a dataset, along with any further control figures."""
         self.record(layer, dataset, union_all([row_count(stored), *figures]))
 
+    def recorded(self, layer: str, dataset: str) -> DataFrame:
+        """The control figures kept under that layer and dataset name."""
+        reader = self.spark.read.schema("metric string, label string, figure bigint")
+        return reader.parquet(f"{self.root}/figures/{layer}/{dataset}")
+
     def figures(self) -> DataFrame:
         """The control figures that the last load of each dataset recorded."""
         return self.spark.read.parquet(f"{self.root}/figures", recursiveFileLookup=True)
 
+    def _name_latest_snapshot(self) -> None:
+        history, latest = self.reporting_history, self.reporting_history.snapshot()
+        self._create_namespace("silver")
+        (folder,) = latest.folders
+        self.catalog.attach_table(self.namespace("silver"), "txns", f"{history.path}/data/{folder}", latest.layout)
+
     def _create_namespace(self, layer: str) -> str:
         """Create a layer's namespace unless it exists, and return its folder."""
         location = f"{self.root}/catalog/{layer}"
-        catalog.create_namespace(self.spark, self.namespace(layer), location)
+        self.catalog.create_namespace(self.namespace(layer), location)
         return location

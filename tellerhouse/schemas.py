@@ -78,4 +78,26 @@ TABLES = {
     "ledger_snapshots": _layout(
         "snapshot_id committed_at operation", snapshot_id=LongType(), committed_at=TimestampType()
     ),
+    "fx_rates": _layout(
+        "rate_date currency inr_per_unit published_at",
+        rate_date=DateType(),
+        inr_per_unit=DecimalType(18, 6),
+        published_at=TimestampType(),
+    ),
+    "customer_signups": StructType([StructField("signup_id", LongType()), *CUSTOMERS]),
+    "card_txns": _layout(
+        "auth_id card_id merchant_id txn_ts amount channel status received_at",
+        auth_id=LongType(),
+        merchant_id=LongType(),
+        txn_ts=TimestampType(),
+        amount=MONEY,
+        received_at=TimestampType(),
+    ),
+    "card_fraud_labels": _layout(
+        "auth_id is_fraud fraud_type reported_at received_at",
+        auth_id=LongType(),
+        is_fraud=IntegerType(),
+        reported_at=TimestampType(),
+        received_at=TimestampType(),
+    ),
 }

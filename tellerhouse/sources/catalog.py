@@ -1,9 +1,11 @@
-"""Publishing tables in the session's catalog, finding out what it holds, and running SQL over named datasets.
+"""Publishing tables in a catalog, finding out what it holds, and running SQL over named datasets.
 
-Locations are made absolute first, since the catalog would take a relative one to lie in its own default folder.
+Every name is spelt out with its catalog, so the session's current catalog and namespace never matter. Locations are
+made absolute first, since the catalog would take a relative one to lie in its own default folder.
 """
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from tellerhouse.operators.joins import union_all
 from tellerhouse.operators.profile import column_listing
 from tellerhouse.sources.files import qualified
 
+SESSION_CATALOG = "spark_catalog"
+
 _INVENTORY = (
     "namespace_name string, table_name string, column_name string, column_no int, data_type string, row_count bigint"
 )
@@ -26,65 +30,70 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
-    """Create a namespace unless it exists."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {_literal(qualified(spark, location))}")
-
-
-def scan_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
-    """A table's rows, read by its catalog name."""
-    return spark.table(_quoted(namespace, table))
-
-
-def publish_table(df: DataFrame, namespace: str, table: str, location: str) -> DataFrame:
-    """Store rows at ``location`` as a catalog table, replacing any earlier one, and read them back by name."""
-    spark = df.sparkSession
-    df.write.saveAsTable(_quoted(namespace, table), "parquet", mode="overwrite", path=qualified(spark, location))
-    return scan_table(spark, namespace, table)
-
-
-def attach_table(
-    spark: SparkSession, namespace: str, table: str, location: str, schema: StructType | None = None
-) -> None:
-    """Give existing Parquet files a catalog name. They are neither copied nor owned by the catalog."""
-    name = _quoted(namespace, table)
-    if spark.catalog.tableExists(name):
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=qualified(spark, location), source="parquet", schema=schema)
-
-
-def list_namespaces(spark: SparkSession) -> DataFrame:
-    """The catalog's namespaces, as ``namespace_name``."""
-    return spark.sql("SHOW NAMESPACES").toDF("namespace_name")
-
-
-def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
-    """A namespace's tables, as ``table_name``. Temporary views belong to no namespace and are left out."""
-    listed = spark.sql(f"SHOW TABLES IN {_quoted(namespace)}")
-    return listed.where(~F.col("isTemporary")).select(F.col("tableName").alias("table_name"))
-
-
-def describe_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
-    """One row per column of a catalog table, with its position and type and the table's row count."""
-    rows = scan_table(spark, namespace, table)
-    return rows.agg(F.count("*").alias("row_count")).select(
-        F.lit(namespace).alias("namespace_name"),
-        F.lit(table.lower()).alias("table_name"),
-        column_listing(rows),
-        "row_count",
-    )
-
-
-def inventory(spark: SparkSession, namespaces: Iterable[str]) -> DataFrame:
-    """:func:`describe_table` for every table in those of the given namespaces that the catalog has."""
-    found = list_namespaces(spark).where(F.col("namespace_name").isin(*namespaces))
-    tables = [
-        describe_table(spark, namespace, table)
-        for (namespace,) in found.collect()
-        for (table,) in list_tables(spark, namespace).collect()
-    ]
-    return union_all(tables) if tables else spark.createDataFrame([], _INVENTORY)
+@dataclass(frozen=True)
+class Catalog:
+    """One of the session's catalogs: its own, or one that the setting ``spark.sql.catalog.<name>`` plugs in."""
+
+    spark: SparkSession
+    name: str = SESSION_CATALOG
+
+    def __post_init__(self) -> None:
+        if self.name.lower() != SESSION_CATALOG and not self.spark.conf.get(f"spark.sql.catalog.{self.name}", None):
+            raise ValueError(f"There is no catalog {self.name}; set spark.sql.catalog.{self.name} to plug it in")
+
+    def create_namespace(self, namespace: str, location: str) -> None:
+        """Create a namespace unless it exists."""
+        place = _literal(qualified(self.spark, location))
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(self.name, namespace)} LOCATION {place}")
+
+    def scan_table(self, namespace: str, table: str) -> DataFrame:
+        """A table's rows, read by its name."""
+        return self.spark.table(_quoted(self.name, namespace, table))
+
+    def publish_table(self, df: DataFrame, namespace: str, table: str, location: str) -> DataFrame:
+        """Store rows at ``location`` as a table, replacing any earlier one, and read them back by name."""
+        name = _quoted(self.name, namespace, table)
+        df.write.saveAsTable(name, "parquet", mode="overwrite", path=qualified(self.spark, location))
+        return self.scan_table(namespace, table)
+
+    def attach_table(self, namespace: str, table: str, location: str, schema: StructType | None = None) -> None:
+        """Point a name, new or not, at existing Parquet files. They are neither copied nor owned by the catalog."""
+        name, place = _quoted(self.name, namespace, table), qualified(self.spark, location)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(place)}")
+        else:
+            self.spark.catalog.createTable(name, path=place, source="parquet", schema=schema)
+
+    def list_namespaces(self) -> DataFrame:
+        """The namespaces, as ``namespace_name``."""
+        return self.spark.sql(f"SHOW NAMESPACES IN {_quoted(self.name)}").toDF("namespace_name")
+
+    def list_tables(self, namespace: str) -> DataFrame:
+        """A namespace's tables, as ``table_name``. Temporary views belong to no namespace and are left out."""
+        listed = self.spark.sql(f"SHOW TABLES IN {_quoted(self.name, namespace)}")
+        return listed.where(~F.col("isTemporary")).select(F.col("tableName").alias("table_name"))
+
+    def describe_table(self, namespace: str, table: str) -> DataFrame:
+        """One row per column of a table, with its position and type and the table's row count."""
+        rows = self.scan_table(namespace, table)
+        return rows.agg(F.count("*").alias("row_count")).select(
+            F.lit(namespace).alias("namespace_name"),
+            F.lit(table.lower()).alias("table_name"),
+            column_listing(rows),
+            "row_count",
+        )
+
+    def inventory(self, namespaces: Iterable[str] | None = None) -> DataFrame:
+        """:meth:`describe_table` for every table, or for those in such of the given namespaces as exist."""
+        found = self.list_namespaces()
+        if namespaces is not None:
+            found = found.where(F.col("namespace_name").isin(*namespaces))
+        tables = [
+            self.describe_table(namespace, table)
+            for (namespace,) in found.collect()
+            for (table,) in self.list_tables(namespace).collect()
+        ]
+        return union_all(tables) if tables else self.spark.createDataFrame([], _INVENTORY)
 
 
 def run_sql(spark: SparkSession, statement: str, datasets: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """CSV in and out: the source systems' feeds, and reports for spreadsheet users.
 
 Feeds are read leniently. Fields bind by position whatever the header says, empty, missing and unreadable fields
-become null, and extra fields are dropped.
+become null, and extra fields are dropped, however many there are.
 """
 
 from datetime import datetime
@@ -12,28 +12,68 @@ from pyspark.sql.types import StructType
 
 from tellerhouse.functions.times import delivery_date
 
-# Spark fails on a line with more than ``maxColumns`` fields in any mode, such as a file that lost its line breaks.
-_LENIENT = {"mode": "PERMISSIVE", "maxColumns": 500_000}
-_FEED_FILES = {**_LENIENT, "header": True, "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_FEED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+# No line holds a carriage return, so with this separator the reader only drops headers and blank lines.
+_WHOLE_LINES = {"header": True, "sep": "\r", "quote": ""}
+# Spark's parser fails in any mode on a line with more fields than this, such as a file that lost its line breaks.
+_PARSER_FIELDS = 20_480
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_FIELD = rf"(?>{_QUOTED}(?=,|\z)|[^,]*+)"
+_RECORD = rf"(?s)(?:(?<![^,\r\n]){_QUOTED}|[^,\r\n]++|,)++"
 # Spreadsheets expect doubled quotes, and padding is part of a value.
 _SPREADSHEET = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _leading_fields(line: Column, count: int) -> Column:
+    """A line cut down to its first fields. A field with a stray opening quote is quoted whole, so it stays one."""
+    head = F.regexp_extract(line, rf"(?s)^(?:{_FIELD}(?:,|\z)){{1,{count}}}", 0)
+
+    def contained(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.regexp_replace(field, r'["\\]', r"\\$0"), F.lit('"'))
+        return F.when(field.startswith('"') & ~field.rlike(rf"(?s)^{_QUOTED}\z"), quoted).otherwise(field)
+
+    return F.array_join(F.transform(F.regexp_extract_all(head, F.lit(rf"(?s)({_FIELD})(?:,|\z)")), contained), ",")
+
+
+def _parsed(line: str, schema: StructType) -> Column:
+    """The fields of a line of any width. Only one that is long enough to overwhelm the parser is cut down first."""
+    is_short = F.octet_length(line) < _PARSER_FIELDS
+    bounded = F.when(is_short, F.col(line)).otherwise(_leading_fields(F.col(line), len(schema)))
+    return F.from_csv(bounded, schema.simpleString()).alias("fields")
+
+
 def read_feed(spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = False) -> DataFrame:
     """All header CSV files at ``path`` as one table. A path is a file, a glob or a folder of any depth.
 
     Set ``multiline`` only for a sender that puts line breaks inside quoted fields, because Spark can then no
-    longer divide a large file among tasks.
+    longer divide a large file among tasks. If such a sender also has a line too wide for Spark's parser, each of its
+    files has to fit into a task's memory.
     """
-    return spark.read.options(**_FEED_FILES).csv(path, schema=schema, multiLine=multiline)
+    reader = spark.read.options(**_FEED_FILES)
+    too_wide = (F.octet_length("value") >= _PARSER_FIELDS) & (F.regexp_count("value", F.lit(",")) >= _PARSER_FIELDS)
+    if not multiline:
+        lines = reader.options(**_WHOLE_LINES).csv(path, schema="line string")
+    elif reader.text(path).where(too_wide).isEmpty():
+        return reader.csv(path, schema=schema, header=True, multiLine=True)
+    else:
+        records = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("number", "line")
+        lines = reader.text(path, wholetext=True).select(records).where("number > 0 AND trim(line) != ''")
+    return lines.select(_parsed("line", schema)).select("fields.*")
 
 
 def stream_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The header CSV files that appear below a folder as a stream, with each row's file as ``file_name``."""
-    feed = spark.readStream.options(**_FEED_FILES).csv(folder, schema=schema)
+    lines = spark.readStream.options(**_FEED_FILES, **_WHOLE_LINES).csv(folder, schema="line string")
+    feed = lines.select(_parsed("line", schema)).select("fields.*")
     return with_source_file(feed).withColumnRenamed("source_file", "file_name")
 
 
+def feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The path of each file that :func:`read_feed` would read there, as ``file_name``. None is opened."""
+    listed = spark.read.format("binaryFile").options(**_FEED_FILES).load(path)
+    return listed.select(F.col("_metadata.file_path").alias("file_name"))
+
+
 def with_source_file(feed: DataFrame) -> DataFrame:
     """Add ``source_file``: the path of the file that each row was read from."""
     return feed.withColumn("source_file", F.col("_metadata.file_path"))
@@ -56,8 +96,8 @@ def parse_feed_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     ``ingest_date``.
     """
     records = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-    fields = F.from_csv("line_text", schema.simpleString(), _LENIENT)
-    return with_ingest_date(records.withColumn("fields", fields), "file_name").select("fields.*", "ingest_date")
+    parsed = records.select("file_name", _parsed("line_text", schema))
+    return with_ingest_date(parsed, "file_name").select("fields.*", "ingest_date")
 
 
 def export_top_csv(report: DataFrame, path: str, order_by: list[Column], rows: int) -> None:

@@ -49,18 +49,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, parent: str | None = None) -> DataFrame:
     """Compute ``df`` once and return it as a scan of a written table.
 
-    That cuts its lineage, and gives Spark its true size for choosing how to join it.
+    That cuts its lineage, and gives Spark its true size for choosing how to join it. The table gets a new folder
+    in scratch space, or in ``parent`` if a later run may have to read it.
     """
-    folder = scratch_folder(df.sparkSession, "step")
+    folder = f"{parent}/step-{uuid4().hex}" if parent else scratch_folder(df.sparkSession, "step")
     df.write.parquet(folder)
     table = df.sparkSession.read.schema(df.schema).parquet(folder)
     _folders_made[table] = folder
     return table
 
 
+def folder_of(table: DataFrame) -> str:
+    """The folder that :func:`materialize` made for a table."""
+    return _folders_made[table]
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the folders that :func:`materialize` made for these tables, once nothing will read them again.
 

@@ -7,6 +7,7 @@ to a few partitions shares all others with the version before. A table has one w
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timezone
 from typing import Any
@@ -66,6 +67,10 @@ def _partition_name(value: Partition) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -119,25 +124,28 @@ class VersionedTable:
         earlier = self._entry(snapshot_id - 1).folders if snapshot_id > 1 else []
         return self._scan(snapshot.layout, sorted(set(snapshot.folders) - set(earlier)))
 
-    def changed_partitions(self, old_id: int, new_id: int) -> set[str]:
-        """The partitions that were added to, rewritten or emptied between two versions, from the log alone."""
-        differing = set(self.snapshot(old_id).folders) ^ set(self.snapshot(new_id).folders)
-        return set(map(_partition_of, differing))
-
     def overwrite(self, rows: DataFrame, note: Note | None = None) -> Snapshot:
         """Commit a version that holds just these rows."""
         return self._commit(self._latest(), "overwrite", rows, [], note)
 
-    def overwrite_where(self, rows: DataFrame, keep: Column, columns: Sequence[str]) -> DataFrame:
-        """Commit a version with these columns of the rows that meet ``keep``, and return all other rows whole.
+    @contextmanager
+    def overwrite_where(
+        self, rows: DataFrame, keep: Column, columns: Sequence[str]
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Commit a version with these columns of the rows that meet ``keep``; yield those and all others, whole.
 
-        One job writes both, the others to a folder that no version lists, so ``rows`` is computed only once.
+        One job writes both, so ``rows`` is computed only once. The folder of the others is deleted when the block ends.
         """
         base, kept_id, other_id = self._latest(), _new_write_id(), _new_write_id()
         routed = rows.withColumn("write_id", F.when(keep, kept_id).otherwise(other_id))
-        _balanced_writer(routed, "write_id", *self._partitioning(rows)).parquet(f"{self.path}/data", mode="append")
-        self._log(base, "overwrite", rows.select(*columns).schema, self._folders_of(kept_id), None)
-        return self._scan(rows.schema, self._folders_of(other_id))
+        try:
+            _balanced_writer(routed, "write_id", *self._partitioning(rows)).parquet(f"{self.path}/data", mode="append")
+            kept, others = self._folders_of(kept_id), self._folders_of(other_id)
+            self._log(base, "overwrite", rows.select(*columns).schema, kept, None)
+            yield self._scan(rows.schema, kept), self._scan(rows.schema, others)
+        finally:
+            file_system, set_aside = files.resolve(self.spark, f"{self.path}/data/write_id={other_id}")
+            file_system.delete(set_aside, True)
 
     def append(self, rows: DataFrame, note: Note | None = None) -> Snapshot:
         """Commit a version that holds these rows as well."""
@@ -165,6 +173,14 @@ class VersionedTable:
         survivors = without(self.read(partitions=touched), stale)
         return self.replace_partitions(survivors.unionByName(rows), touched, note)
 
+    def consolidate(self, writes: int) -> None:
+        """Commit the same rows with the latest version's last so many writes as one, so that it lists fewer folders."""
+        base = self.snapshot()
+        recent = list(dict.fromkeys(map(_write_of, base.folders)))[-writes:]
+        if len(recent) > 1:
+            rows = self._scan(base.layout, [folder for folder in base.folders if _write_of(folder) in recent])
+            self._commit(base, "replace", rows, [name for name in base.folders if _write_of(name) not in recent], None)
+
     def _entry(self, snapshot_id: int) -> Snapshot:
         return Snapshot(**json.loads(files.read_text(self.spark, f"{self.path}/log/{snapshot_id:010d}.json")))
 

@@ -74,6 +74,9 @@ class ValidateAndRoute(TableJob):
         """The rejected rows, with their reason."""
         return VersionedTable(self.spark, f"{self.root}/quarantine")
 
+    def outputs(self) -> list[VersionedTable]:
+        return [self.table, self.quarantine]
+
     def commit(self, batch: DataFrame, note: Note) -> None:
         with cached(silver.validate(batch, self.accounts)) as checked:
             if not holds_batch(self.quarantine, note["batch_id"]):
@@ -81,12 +84,9 @@ class ValidateAndRoute(TableJob):
             self.table.append(checked.where(silver.is_clean()).drop("bad_reason"), note)
 
 
-@dataclass(frozen=True)
 class CorrectionMerge(TableJob):
     """Merges corrections into stored transactions. Load the originals into :attr:`store` before starting it."""
 
-    batches_per_compaction: int = 50
-
     @property
     def store(self) -> TransactionStore:
         """The transactions that are being corrected."""
@@ -97,9 +97,12 @@ class CorrectionMerge(TableJob):
         return self.store.table
 
     def commit(self, batch: DataFrame, note: Note) -> None:
-        if note["batch_id"] % self.batches_per_compaction == 0:
-            self.store.compact()
-        self.store.supersede_originals(batch, note)
+        with cached(batch) as corrections:
+            self.store.supersede_originals(corrections, note)
+
+    def compact(self, batches: int) -> None:
+        super().compact(batches)
+        self.store.rows.compact()
 
     def result(self) -> DataFrame:
         return self.store.read()
@@ -129,7 +132,7 @@ class FraudMart(TableJob):
             self.table.overwrite(gold.add_fraud_totals(so_far, self._totals(originals, deduplicated=True)), note)
 
     def result(self) -> DataFrame:
-        return gold.with_fraud_rate(self.table.read())
+        return gold.fraud_mart(self.table.read())
 
     def _totals(self, txns: DataFrame, deduplicated: bool = False) -> DataFrame:
         labelled = silver.attach_fraud_labels(txns, self.fraud_labels, deduplicated)

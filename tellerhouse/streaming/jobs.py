@@ -1,7 +1,7 @@
 """What all streaming jobs share: starting and resuming them, and committing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tellerhouse.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from tellerhouse.sources.versioned import Note, VersionedTable
 
-# State is never expired, so by default it is kept in RocksDB rather than on the executors' heaps.
+# State can be large, so by default it is kept in RocksDB rather than on the executors' heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,10 +62,11 @@ class StreamJob(ABC):
 
 @dataclass(frozen=True)
 class TableJob(StreamJob):
-    """A job that turns each batch of one stream into one new version of a table."""
+    """A job that turns each batch of its input into one new version of a table."""
 
     output_mode: ClassVar[str] = "append"
     partition_by: ClassVar[str | None] = None
+    batches_per_compaction: int = field(default=32, kw_only=True)
 
     @property
     def table(self) -> VersionedTable:
@@ -80,6 +81,21 @@ class TableJob(StreamJob):
     def commit(self, batch: DataFrame, note: Note) -> None:
         """Apply a batch of the transformed stream, ending with one commit to :attr:`table` that carries ``note``."""
 
+    def outputs(self) -> list[VersionedTable]:
+        """All tables that the job commits to."""
+        return [self.table]
+
+    def compact(self, batches: int) -> None:
+        """Tidy up after so many batches in all, a multiple of :attr:`batches_per_compaction`.
+
+        That many writes become one, that many of those become one in turn, and so on. Both the folders that a table
+        lists and the times that a row is rewritten grow only with the logarithm of the stream's age.
+        """
+        while self.batches_per_compaction > 1 and batches % self.batches_per_compaction == 0:
+            batches //= self.batches_per_compaction
+            for table in self.outputs():
+                table.consolidate(self.batches_per_compaction)
+
     def result(self) -> DataFrame:
         return self.table.read()
 
@@ -94,3 +110,5 @@ class TableJob(StreamJob):
         # Spark turns adaptive execution off for a stateful stream, but the commit is an ordinary batch job.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.commit(batch, {"batch_id": batch_id})
+        if (batch_id + 1) % self.batches_per_compaction == 0:
+            self.compact(batch_id + 1)

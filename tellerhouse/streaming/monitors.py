@@ -12,9 +12,11 @@ from tellerhouse.functions import rules
 from tellerhouse.functions.columns import most_frequent
 from tellerhouse.functions.money import ratio, total
 from tellerhouse.functions.times import local_date, micros, parse_date, utc_date
+from tellerhouse.operators.joins import prefilter
 from tellerhouse.operators.skew import row_salt
 from tellerhouse.operators.temporal import merge_runs, slot_runs
 from tellerhouse.sources.ledger import live_rows
+from tellerhouse.sources.revised import RevisedTable
 from tellerhouse.sources.scratch import cached
 from tellerhouse.sources.versioned import Note
 from tellerhouse.streaming.jobs import StreamJob, TableJob
@@ -25,13 +27,15 @@ class CustomerActivity(TableJob):
     """Keeps each customer's successful transaction totals and preferred channel current.
 
     A stored customer carries their totals per channel, so a batch needs nothing but the rows of the customers that
-    it changes. Customers are hashed into ``buckets``, and only the buckets of changed ones are rewritten.
+    it changes, and writes no others.
     """
 
     accounts: DataFrame
-    buckets: int = 8
 
-    partition_by = "bucket"
+    @property
+    def customers(self) -> RevisedTable:
+        """The latest row of each customer."""
+        return RevisedTable(self.table, ("customer_id",))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return live_rows(stream).where(rules.is_successful()).select(
@@ -58,19 +62,22 @@ class CustomerActivity(TableJob):
                 *totals,
                 F.coalesce(most_frequent("channel", "txn_count"), F.lit(rules.NO_CHANNEL)).alias("preferred_channel"),
                 F.collect_list(F.struct(*per_channel.columns[1:])).alias("channels"),
-                F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).alias("bucket"),
             )
-            self.table.merge(customers, additions.select("customer_id"), note)
+            self.customers.revise(customers, additions.select("customer_id"), note)
+
+    def compact(self, batches: int) -> None:
+        super().compact(batches)
+        self.customers.compact()
 
     def result(self) -> DataFrame:
-        return self.table.read().select(
+        return self.customers.read().select(
             "customer_id", "txn_count", "debit_amount", "credit_amount", "preferred_channel", "last_txn_ts"
         )
 
     def _with_stored(self, additions: DataFrame) -> DataFrame:
         if not self.table.exists():
             return additions
-        changed = self.table.read().join(additions, "customer_id", "left_semi")
+        changed = self.customers.rows_matching(additions.select("customer_id"))
         return additions.unionByName(changed.select("customer_id", F.inline("channels")))
 
 
@@ -143,6 +150,7 @@ class DebitBursts(TableJob):
             F.timestamp_micros(F.unix_micros(F.max("last_ts")) + micros(self.gap)).alias("until"),
         )
         recent = self.table.read().where(F.col("last_ts") >= reach.select(F.min("since")).scalar())
+        recent = prefilter(recent, arrived.select("account_id"))
         in_reach = F.expr("account_id = reached_account AND last_ts >= since AND first_ts <= until")
         return _net(recent.join(reach, in_reach, "left_semi")).drop("sign")
 

@@ -4,6 +4,8 @@ Each function replays whole tables through a new job, in several batches with a
 returns what the job has stored at the end.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tellerhouse.functions.money import total
 from tellerhouse.sources.ledger import HISTORY_COLUMNS, change_feed
 from tellerhouse.sources.scratch import scratch_folder
 from tellerhouse.sources.tables import read_table, read_tables
-from tellerhouse.streaming import intake, monitors
+from tellerhouse.streaming import expiring, intake, monitors
 from tellerhouse.streaming.replay import History, replay
 
 _SPEND_COLUMNS = ("txn_ts", "amount", "channel", "status")
@@ -30,6 +32,11 @@ def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(intake.Deduplication(spark, _new_root(spark)), _deliveries(spark, data_dir))
 
 
+def stream_dedup_within_horizon(spark: SparkSession, data_dir: str, horizon_days: int = 2) -> DataFrame:
+    """Pass on arriving transactions except copies resent within the horizon; return all that were passed on."""
+    return replay(expiring.HorizonDeduplication(spark, _new_root(spark), horizon_days), _deliveries(spark, data_dir))
+
+
 def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving transactions to the clean table or the quarantine; return rows and amount per outcome."""
     job = intake.ValidateAndRoute(spark, _new_root(spark), read_table(spark, data_dir, "accounts"))
@@ -78,6 +85,17 @@ def stream_fraud_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(monitors.FraudLabelMatch(spark, _new_root(spark)), ledger, reports)
 
 
+def stream_fraud_label_match_bounded(
+    spark: SparkSession, data_dir: str, lateness: timedelta = timedelta(hours=72)
+) -> DataFrame:
+    """Match punctual fraud reports and card payments as they arrive, and stragglers afterwards; return the pairs."""
+    job = expiring.BoundedFraudMatch(spark, _new_root(spark), lateness)
+    tables = read_tables(spark, data_dir, "card_txns", "card_fraud_labels")
+    replay(job, *[History(rows, "received_at") for rows in tables], in_step=True)
+    job.catch_up()
+    return job.result()
+
+
 def stream_spend_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily spend report current from the ledger's insertions and retractions; return it."""
     changes = History(change_feed(_commits(spark, data_dir, *_SPEND_COLUMNS).rows), "snapshot_id")

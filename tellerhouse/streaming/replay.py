@@ -1,32 +1,37 @@
 """Feeding stored tables through a streaming job, to build up its state from history or to rehearse it."""
 
+from itertools import cycle
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerhouse.operators.skew import even_ranges
 from tellerhouse.streaming.jobs import StreamJob, file_stream
 
 
 class History(NamedTuple):
-    """A table to replay in the order of one column. Rows that are equal in it arrive together."""
+    """A table to replay in the order of one column, nulls last. Rows that are equal in it arrive together."""
 
     rows: DataFrame
     order_by: str
 
 
-def replay(job: StreamJob, *histories: History, deliveries: int = 3) -> DataFrame:
+def replay(job: StreamJob, *histories: History, deliveries: int = 3, in_step: bool = False) -> DataFrame:
     """Deliver every row, unchanged, to a new job's inboxes in about equal parts, and return the job's result.
 
     The job stops after each delivery and resumes from its checkpoint for the next. Afterwards it can carry on with
-    whatever else arrives in ``<root>/inbox/<number of the input>``.
+    whatever else arrives in ``<root>/inbox/<number of the input>``. With ``in_step``, all tables are cut where the
+    first is, so they must be ordered by columns of the same name.
     """
     inboxes = [f"{job.root}/inbox/{number}" for number in range(len(histories))]
-    schedules = [even_ranges(rows, [order_by], deliveries) for rows, order_by in histories]
+    pacing = histories[:1] if in_step else histories
+    schedules = [even_ranges(rows.dropna(subset=order_by), [order_by], deliveries) for rows, order_by in pacing]
     for delivery in range(deliveries):
         streams = []
-        for (rows, _), inbox, schedule in zip(histories, inboxes, schedules):
-            rows.where(schedule.holds(delivery)).write.parquet(inbox, mode="append")
+        for (rows, order_by), inbox, schedule in zip(histories, inboxes, cycle(schedules)):
+            is_due = F.when(F.isnull(order_by), delivery == deliveries - 1).otherwise(schedule.holds(delivery))
+            rows.where(is_due).write.parquet(inbox, mode="append")
             streams.append(file_stream(job.spark, inbox, rows.schema))
         job.run_available(*streams)
     return job.result()

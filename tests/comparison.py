@@ -64,4 +64,4 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
     """Fail unless the frame has the columns, types and rows that DuckDB gives for the statement."""
     columns, expected = run_in_duckdb(statement, data_dir)
     assert_rows(rows_of(df), expected)
-    assert df.dtypes == columns, f"got {df.dtypes}, expected {columns}"
+    assert df.dtypes == columns, f"only one side has {sorted(set(df.dtypes) ^ set(columns))}"

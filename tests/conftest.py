@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from tellerhouse.session import build_session, session_settings
 from tests.comparison import plan_of
+from tests.hard_tables import write_hard_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def hard_dir(data_root, tmp_path_factory) -> str:
+    """A data folder with deliberately corrupted tables."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    write_hard_tables(f"{data_root}/sf0.001", folder)
+    return folder
+
+
 @pytest.fixture
 def written_plans(monkeypatch) -> list[str]:
     """The physical plan of every frame that is written during the test, which is where most jobs do their work."""

@@ -26,6 +26,9 @@ BOUNDARY_ROWS = {
     "fraud_labels": 70,
     "branches": 7,
     "ledger_txns": 2200,
+    "fx_rates": 200,
+    "card_txns": 900,
+    "card_fraud_labels": 900,
 }
 
 
@@ -58,6 +61,10 @@ VALUES = {
     "txn_ts": ["2026-01-01", "2026-01-02T01:00:00+05:30", "2026-01-31T23:00:00-02:00", "2026-01-08 00:00:00", "N/A"],
     "file_name": ["0resend.csv", "a/dt=2026-01-28.csv", "t/dt=2026-01-15.csv", "t/dt=2026-02-30.csv"],
     "dob_year": [0, 1966, 1967, 2001, 2002, 2008, 2009, 2031],
+    "auth_id": list(range(150)),
+    "currency": ["INR"] * 4 + ["USD", "EUR", "usd", "CHF"],
+    "inr_per_unit": [*map(Decimal, ("-1", "0", "0.5", "83.123455"))],
+    "rate_date": [date(2025, 9, 30), date(2025, 10, 1), date(2025, 11, 1), date(2025, 11, 2)],
     "dpd": [-1, 0, 0, 0, 1, 30, 31, 60, 61, 90, 91],
     "interest_rate": [*map(Decimal, ("-1", "0", "7.77", "12"))],
     "extract_date": [date(2025, 7, 31), date(2025, 8, 31), date(2025, 11, 30), date(2025, 12, 31)],

@@ -3,7 +3,7 @@
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
-from tellerhouse.analytics import accounts, credit, customers, networks, surveillance
+from tellerhouse.analytics import accounts, credit, currency, customers, networks, surveillance
 from tellerhouse.analytics.delinquency import LoanExtracts
 from tests.builders import booked, columns_of, frame, moment, table
 from tests.comparison import assert_rows, rows_of
@@ -93,6 +93,49 @@ def test_structuring_is_seen_across_midnight(spark):
     assert rows_of(alerts) == [("A1", date(2025, 10, 2), moment(DAY), 3, 50_000)]
 
 
+def test_structuring_counts_simultaneous_payments_but_not_repeated_rows(spark):
+    at_once = [booked(f"T{number}", amount=20_000) for number in range(5)]
+    listed_twice = [booked(*payment, account_id="A2", amount=20_000) for payment in (("U", 0), ("U", 0), ("V", 9))]
+    alerts = surveillance.structuring(ledger(spark, *at_once, *listed_twice))
+    assert rows_of(alerts) == [("A1", date(2025, 10, 1), moment(), 5, 100_000)]
+
+
+def test_a_compromised_merchant_outranks_a_larger_one_with_more_victims(spark):
+    payers = {"chain": range(100), "leaky shop": range(8), "honest shop": range(6, 30)}
+    rows = [
+        booked(f"{shop} {n}", account_id=f"A{n}", channel="POS", counterparty_account=shop)
+        for shop, numbers in payers.items()
+        for n in numbers
+    ]
+    victims = [*range(8), 50, 51]
+    rows += [booked(f"F{n}", 5 * DAY, account_id=f"A{n}") for n in victims]
+    labels = columns_of(spark, "fraud_labels", "txn_id is_fraud", [(f"F{n}", 1) for n in victims])
+    scored = rows_of(surveillance.compromise_points(ledger(spark, *rows), labels), "z_score", "merchant", "victims")
+    assert [row[1:] for row in scored] == [("chain", 10), ("honest shop", 2), ("leaky shop", 8)]
+
+
+def test_amounts_are_valued_at_the_latest_usable_rate(spark):
+    quotes = [
+        (date(2025, 10, 2), "USD", "80.5", moment(2)),
+        (date(2025, 10, 2), "USD", "80.4", moment(2)),
+        (date(2025, 10, 2), "USD", 98, moment(1)),
+        (date(2025, 10, 2), "USD", 99, None),
+        (date(2025, 10, 3), "USD", 0, moment(3)),
+        (None, "USD", 7, None),
+        (date(2025, 10, 1), "INR", 2, None),
+    ]
+    spent = [("early", 0, "USD", 1), ("half", 1, "USD", "0.01"), ("stale", 9, "USD", "-0.01"), ("own", 9, "INR", 3)]
+    txns = ledger(spark, *[booked(name, day * DAY, currency=code, amount=amount) for name, day, code, amount in spent])
+    rates = columns_of(spark, "fx_rates", "rate_date currency inr_per_unit published_at", quotes)
+    labels = columns_of(spark, "fraud_labels", "txn_id is_fraud", [("half", 1), ("half", 1), ("own", 2)])
+    assert rows_of(currency.base_currency_spend(txns, rates, labels).drop("channel")) == [
+        (date(2025, 10, 1), "USD", 1, 1, 0, 0),
+        (date(2025, 10, 2), "USD", 1, 0, Decimal("0.81"), Decimal("0.81")),
+        (date(2025, 10, 10), "INR", 1, 0, 3, 0),
+        (date(2025, 10, 10), "USD", 1, 0, Decimal("-0.81"), 0),
+    ]
+
+
 def test_joint_holders_share_an_account(spark):
     rows = [("A1", "C1", 900_000), ("A1", "C1", 900_000), ("A1", "C2", 1), ("A2", "C1", 60_000), ("A3", "C2", -9)]
     held = columns_of(spark, "accounts", "status account_id customer_id balance", [("ACTIVE", *row) for row in rows])

@@ -9,27 +9,19 @@ import pytest
 from tellerhouse.cli import available_queries
 from tellerhouse.crosscheck import crosscheck_sql, statement_files
 from tellerhouse.plans.queries import versioned_loan_overwrite
-from tests.comparison import assert_matches_sql
-from tests.hard_tables import write_hard_tables
+from tests.comparison import assert_matches_sql, plan_of
 
 QUERIES = {name: query for name, query in available_queries().items() if name in statement_files()}
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("tables"))
-    write_hard_tables(f"{data_root}/sf0.001", folder)
-    return folder
-
-
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_agrees_with_duckdb(spark, data_dir, no_broadcast, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, crosscheck_sql(name), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+def test_query_agrees_with_duckdb(spark, hard_dir, no_broadcast, written_plans, name):
+    result = QUERIES[name](spark, hard_dir)
+    assert_matches_sql(result, crosscheck_sql(name), hard_dir)
+    plans = "".join([*written_plans, plan_of(result)])
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plans]
 
 
-def test_loan_versions_agree_with_duckdb(spark, data_dir):
-    versions = versioned_loan_overwrite(spark, data_dir).drop("committed_at")
-    assert_matches_sql(versions, crosscheck_sql("loan_extract_totals"), data_dir)
+def test_loan_versions_agree_with_duckdb(spark, hard_dir):
+    versions = versioned_loan_overwrite(spark, hard_dir).drop("committed_at")
+    assert_matches_sql(versions, crosscheck_sql("loan_extract_totals"), hard_dir)

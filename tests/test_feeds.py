@@ -19,7 +19,9 @@ LINES = [
     "",
     "   ",
     "T3,A1,,INR 40.00,INR,POS",
-    "T4,A1,,99999999999999999.97,INR,POS,,,,,," + ",extra" * 30_000,
+    "T4,A1,,99999999999999999.97,INR,POS,,,,,," + ",extra" * 600_000,
+    'T6,"A,1",,"2,000",INR,"a, \\"b\\""' + ',"stray,' * 30_000,
+    "#T7,A1",
     'T5,""',
     ",,,",
 ]
@@ -28,6 +30,8 @@ PARSED = [
     ("T2", "A1", 1200, 'a, "b"'),
     ("T3", "A1", None, "POS"),
     ("T4", "A1", None, "POS"),
+    ("T6", "A,1", 2000, 'a, "b"'),
+    ("#T7", "A1", None, None),
     ("T5", None, None, None),
     (None, None, None, None),
 ]
@@ -40,9 +44,10 @@ def deliver(folder, name, *lines):
     path.write_text("\n".join(lines) + "\n")
 
 
-def test_bad_fields_become_null_in_files(any_session, tmp_path):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_bad_fields_become_null_in_files(any_session, tmp_path, multiline):
     deliver(tmp_path, "feed.csv", *LINES)
-    assert_rows(rows_of(read_feed(any_session, str(tmp_path / "*.csv"), TRANSACTIONS), *SHOWN), PARSED)
+    assert_rows(rows_of(read_feed(any_session, str(tmp_path / "*.csv"), TRANSACTIONS, multiline), *SHOWN), PARSED)
 
 
 def test_bad_fields_become_null_in_stored_lines(any_session):
@@ -78,5 +83,5 @@ def test_bronze_records_lineage_and_is_replaced_in_full(spark, tmp_path):
 
 def test_missing_feeds_are_named(spark, tmp_path):
     deliver(tmp_path, "accounts.csv", "header")
-    with pytest.raises(FileNotFoundError, match="lacks transactions, txn_updates.csv, customers.csv"):
+    with pytest.raises(FileNotFoundError, match="lacks transactions, customers.csv"):
         RawFolder(str(tmp_path)).require_all_feeds(spark)

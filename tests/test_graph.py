@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +64,14 @@ def test_pagerank(links, weights):
     assert_rows(rows_of(graph.pagerank(links, iterations=4, damping=0.85)), expected)
 
 
+@pytest.mark.parametrize("algorithm", [graph.connected_components, partial(graph.pagerank, iterations=5, damping=0.85)])
+def test_only_the_tables_that_a_result_reads_are_left_in_scratch_space(spark, links, algorithm):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.glob("step-*"))
+    read = {Path(file).parent.name for file in algorithm(links).inputFiles()}
+    assert {folder.name for folder in set(scratch.glob("step-*")) - earlier} == read and len(read) <= 2
+
+
 def test_directed_triangles(links, weights):
     expected = [
         (a, b, c, min(weights[a, b], weights[b, c], weights[c, a]))

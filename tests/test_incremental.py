@@ -1,10 +1,11 @@
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tellerhouse.plans import gold, loan_versions, silver
 from tellerhouse.plans.bronze import RawFolder
-from tellerhouse.plans.incremental import IncrementalLoad, load_new_files, moved_figures, refresh_fraud_mart
+from tellerhouse.plans.incremental import IncrementalLoad, load_new_files, moved_figures
 from tellerhouse.plans.upsert import TransactionStore
 from tellerhouse.sources.versioned import VersionedTable
 from tests.builders import columns_of, delivered, table
@@ -35,26 +36,25 @@ def test_every_arrival_leaves_what_a_rebuild_would(spark, load):
     resent = [delivered("T1", 3), delivered("T4", 3), delivered("T5", 3, txn_ts="2026-01-02")]
     overtaken = [delivered("T2", 1, account_id="A9"), delivered("T3", 1), delivered(None, 1)]
     everything = second_day + resent + overtaken
-    new_files = load.add_transactions(table(spark, "raw_txns", everything))
-    assert new_files == ["transactions/dt=2026-01-01.csv", "transactions/dt=2026-01-03.csv"]
+    assert load.add_transactions(table(spark, "raw_txns", everything)) == 2
     assert_equals_rebuild(spark, load, everything, corrections)
 
-    assert load.add_transactions(table(spark, "raw_txns", everything)) == []
+    assert load.add_transactions(table(spark, "raw_txns", everything)) == 0
     assert not load.add_corrections(table(spark, "txn_updates", corrections), "corrections")
-    assert load.silver.snapshot_ids() == [1, 2, 3]
+    assert load.silver.table.snapshot_ids() == [1, 2, 3]
 
 
 def test_a_load_that_stops_between_its_tables_is_finished_by_the_next(spark, load, monkeypatch):
-    merge = VersionedTable.merge
+    append = VersionedTable.append
 
     def stop_at_quarantine(self, *args):
-        if self == load.quarantine:
+        if self == load.quarantine.table:
             raise OSError("stopped")
-        return merge(self, *args)
+        return append(self, *args)
 
     first, second = [delivered("T1"), delivered("T2", amount=-1)], [delivered("T2", 2), delivered("T3", 2)]
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(VersionedTable, "merge", stop_at_quarantine)
+        patch.setattr(VersionedTable, "append", stop_at_quarantine)
         load.add_transactions(table(spark, "raw_txns", first))
     load.add_transactions(table(spark, "raw_txns", first + second))
     assert_equals_rebuild(spark, load, first + second, [])
@@ -79,19 +79,45 @@ def test_only_new_files_of_a_raw_folder_are_read(spark, tmp_path):
     assert deliver("transactions/dt=2026-01-01.csv", payment("never read", 100)) == [(2, 7, 1)]
 
 
-def test_a_backfill_rewrites_only_the_dates_that_corrections_leave_or_enter(spark, load, tmp_path):
-    mart = VersionedTable(spark, str(tmp_path / "mart"), "posting_date")
+def test_a_small_change_to_every_date_writes_a_small_share_of_the_rows(spark, load, tmp_path):
+    def rows_on_disk(folder):
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / folder).rglob("*.parquet"))
+
+    originals = table(spark, "raw_txns", [delivered(f"T{number}", 1 + number // 100) for number in range(3000)])
+    corrections = table(spark, "txn_updates", [delivered(f"T{day}00", day + 1, amount=1) for day in range(30)])
+    store = TransactionStore(spark, str(tmp_path / "store"))
+    store.load_originals(originals)
+    store.upsert(corrections, "corrections")
+    assert 3000 < rows_on_disk("store") <= 3060
+
+    load.add_transactions(originals)
+    load.refresh_fraud_mart()
+    before = rows_on_disk("")
+    load.add_corrections(corrections, "corrections")
+    assert rows_of(load.refresh_fraud_mart()) == rows_of(gold.channel_fraud_daily(load.silver.read()))
+    assert rows_on_disk("") - before < 150 and rows_on_disk("staged") == 0
+
+
+def test_a_backfill_leaves_no_trace_of_the_amounts_that_it_takes_out(spark, load):
+    load.add_transactions(table(spark, "raw_txns", [delivered("T1"), delivered("T2", amount=None)]))
+    load.refresh_fraud_mart()
+    load.add_corrections(table(spark, "txn_updates", [delivered("T1", status="FAILED")]), "corrections")
+    load.silver.compact()
+    assert rows_of(load.refresh_fraud_mart()) == [(date(2026, 1, 1), "UPI", 1, None, 0, 0, 0.0)]
+
+
+def test_a_backfill_rewrites_only_the_dates_that_corrections_leave_or_enter(spark, load):
     originals = [delivered("T1"), delivered("T2", 2), delivered("T3", txn_ts="N/A")]
     load.add_transactions(table(spark, "raw_txns", originals))
-    refresh_fraud_mart(load.silver, mart)
+    published = load.refresh_fraud_mart()
     load.add_corrections(table(spark, "txn_updates", [delivered("T1", 5), delivered("T3", 5)]), "corrections")
-    for _ in range(2):
-        refresh_fraud_mart(load.silver, mart)
+    load.refresh_fraud_mart()
+    backfilled, stored = load.refresh_fraud_mart(), load.fraud_totals
 
-    assert mart.snapshot_ids() == [1, 2]
-    assert "2026-01-02" not in mart.changed_partitions(1, 2)
-    assert rows_of(mart.read()) == rows_of(gold.channel_fraud_daily(load.silver.read()))
-    assert rows_of(moved_figures(mart.read(1), mart.read(2))) == [
+    assert stored.snapshot_ids() == [1, 2]
+    assert stored.read(1, ["2026-01-02"]).inputFiles() == stored.read(2, ["2026-01-02"]).inputFiles() != []
+    assert rows_of(backfilled) == rows_of(gold.channel_fraud_daily(load.silver.read()))
+    assert rows_of(moved_figures(published, backfilled)) == [
         (None, "UPI", 1, None, 10, None, 0, None),
         (date(2026, 1, 1), "UPI", 1, None, 10, None, 1, None),
         (date(2026, 1, 5), "UPI", None, 2, None, 20, None, 1),
@@ -111,10 +137,10 @@ def contents(store, version=None):
 
 def test_a_file_of_corrections_is_upserted_once(spark, store):
     older = [delivered("T1", amount=1), delivered("T1", amount=1), delivered(None, amount=2)]
-    assert store.upsert(table(spark, "txn_updates", older))
+    assert store.upsert(table(spark, "txn_updates", older), "older")
     assert contents(store).count(("T1", 1, "CORRECTION")) == 2
-    assert store.upsert(table(spark, "txn_updates", [delivered("T1", amount=None)]))
-    assert not store.upsert(table(spark, "txn_updates", older[::-1]))
+    assert store.upsert(table(spark, "txn_updates", [delivered("T1", amount=None)]), "newer")
+    assert not store.upsert(table(spark, "txn_updates", older[::-1]), "older")
     assert contents(store) == [(None, 2, "CORRECTION"), (None, 10, "ORIGINAL"), ("T1", None, "CORRECTION")]
     assert contents(store, 1) == [(None, 10, "ORIGINAL"), ("T1", 10, "ORIGINAL")]
 
@@ -123,8 +149,10 @@ def test_compaction_changes_what_is_stored_but_not_what_is_read(spark, store):
     for amount in (1, 2):
         store.supersede_originals(table(spark, "txn_updates", [delivered("T1", 3, amount=amount)]))
     expected = [(None, 10, "ORIGINAL"), ("T1", 1, "CORRECTION"), ("T1", 2, "CORRECTION")]
-    assert contents(store) == expected and store.table.read().count() == 4
-    store.compact()
+    assert contents(store) == expected and store.table.read().count() == 5
+    store.rows.compact(withdrawn_share=0.5)
+    assert store.table.read().count() == 5
+    store.rows.compact(withdrawn_share=0.2)
     assert contents(store) == expected and store.table.read().count() == 3
 
 

@@ -1,5 +1,6 @@
 """The whole load over a tiny bank whose marts were worked out by hand."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -134,6 +135,22 @@ def test_loan_portfolio(warehouse):
     ]
 
 
+def test_portfolio_shares_use_sums_that_no_money_column_could_hold(spark):
+    rows = [("HOME", 0), ("HOME", 91), ("AUTO", 0), ("AUTO", 0), ("AUTO", 0), ("AUTO", 91)]
+    book = columns_of(spark, "loans", "product dpd outstanding status", [(*row, 6 * 10**15, "ACTIVE") for row in rows])
+    assert rows_of(gold.loan_portfolio(silver.classed_loans(book)).drop("loan_count")) == [
+        ("AUTO", "NPA", 6 * 10**15, 25, 25),
+        ("AUTO", "STANDARD", 0, 75, 25),
+        ("HOME", "NPA", 6 * 10**15, 50, 50),
+        ("HOME", "STANDARD", 6 * 10**15, 50, 50),
+    ]
+
+
+def test_no_rejected_row_stays_under_the_silver_table(spark, warehouse):
+    stored = spark.read.parquet(f"{warehouse.silver('transactions').path}/data")
+    assert stored.count() == 12 and stored.where("txn_id IN ('T3', 'T4')").isEmpty()
+
+
 def test_fraud_mart_counts_only_successful_fraud(warehouse):
     assert rows_of(mart(warehouse, "channel_fraud_daily")) == [
         (None, None, 1, None, 0, 0, 0.0),
@@ -193,6 +210,42 @@ def test_command_line(spark, warehouse, tmp_path, capsys, monkeypatch):
         cli.main(["figures", str(tmp_path / "nowhere")])
 
 
+def test_command_line_from_raw_feeds_to_reports(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    root, reports = str(tmp_path / "warehouse"), tmp_path / "reports"
+
+    def command(name, *arguments):
+        cli.main([name, *arguments, "--catalog", "spark_catalog", "--output", str(tmp_path / f"{name} result")])
+        return spark.read.parquet(str(tmp_path / f"{name} result"))
+
+    shutil.copytree(raw.path, tmp_path / "early", ignore=shutil.ignore_patterns("txn_updates.csv"))
+    assert command("refresh", str(tmp_path / "early"), root).count() == 15
+    whole_run = rows_of(command("run", raw.path, root, str(reports)))
+    assert whole_run == [
+        ("CITY", None, None, 5, 180, 45),
+        ("DAILY", None, None, 1, None, None),
+        ("DAILY", "POS", DAY, 1, 50, None),
+        ("DAILY", "UPI", DAY, 3, 130, None),
+        ("SNAPSHOT", "LATEST", None, 6, 250, None),
+        ("SNAPSHOT", "OLDEST", None, 4, 170, None),
+        ("TABLE", "gold.channel_fraud_daily", None, 3, None, None),
+        ("TABLE", "gold.customer_profile", None, 5, None, None),
+        ("TABLE", "gold.loan_portfolio", None, 8, None, None),
+        ("TABLE", "silver.txns", None, 6, None, None),
+    ]
+    assert len(list(reports.glob("top_cities_csv/*.csv"))) == 1
+
+    spark.sql("DROP TABLE silver.txns")
+    assert ("silver", "txns", "city", 15, "string", 6) in rows_of(command("catalog", root))
+    assert rows_of(command("warehouse-reports", root, str(reports))) == whole_run
+    with pytest.raises(SystemExit, match="There is no catalog elsewhere"):
+        cli.main(["catalog", "--catalog", "elsewhere"])
+
+    write_feed(tmp_path / "late.csv", "accounts", "account_id customer_id", ("A9", "C1"))
+    assert command("release", root, str(tmp_path / "late.csv")).isEmpty()
+    assert ("T3", "C1") in rows_of(spark.read.parquet(f"{root}/quarantine/transactions"), "txn_id", "customer_id")
+
+
 @pytest.fixture
 def feeds_with_repeated_keys(spark):
     raw_txns = [delivered("T1"), delivered("T2", amount=-1), delivered(None), delivered(None, 2), delivered("T3")]

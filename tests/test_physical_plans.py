@@ -5,11 +5,13 @@ import re
 import pytest
 
 from tellerhouse.analytics import queries as analytics
+from tellerhouse.operators.skew import Salting
 from tellerhouse.plans import gold, reports, silver
 from tellerhouse.plans import queries as plans
 from tellerhouse.session import session_settings
 from tellerhouse.sources.ledger import read_live_ledger
 from tellerhouse.sources.tables import read_table
+from tests.comparison import plan_of
 
 
 @pytest.fixture
@@ -18,8 +20,19 @@ def data_dir(spark, data_root):
         yield f"{data_root}/sf0.001"
 
 
-def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def path_from(node, source):
+    """The operators from the scan of a table up to this one."""
+    children = [node.children().apply(number) for number in range(node.children().size())]
+    below = next(filter(None, (path_from(child, source) for child in children)), [])
+    return [*below, node] if below or (not children and source in node.toString()) else []
+
+
+def above_feed(df):
+    return path_from(df._jdf.queryExecution().executedPlan().executedPlan(), "raw_txns")
+
+
+def column_names(expressions):
+    return re.findall(r"(\w+)#", expressions.toString())
 
 
 def test_copies_are_dropped_before_the_shuffle(spark, data_dir):
@@ -28,18 +41,38 @@ def test_copies_are_dropped_before_the_shuffle(spark, data_dir):
 
 
 def test_the_feed_is_shuffled_once_by_id_and_once_by_salted_account(spark, data_dir, no_broadcast):
-    def exchanges_above_feed(node):
-        children = [node.children().apply(number) for number in range(node.children().size())]
-        if not children:
-            return [] if "raw_txns" in node.toString() else None
-        below = next((found for found in map(exchanges_above_feed, children) if found is not None), None)
-        is_exchange = below is not None and node.nodeName() == "Exchange"
-        return [*below, re.findall(r"(\w+)#", node.outputPartitioning().toString())] if is_exchange else below
-
     view = silver.silver_view(spark, data_dir)
     assert "Broadcast" not in plan_of(view)
-    root = view._jdf.queryExecution().executedPlan().executedPlan()
-    assert exchanges_above_feed(root) == [["txn_id"], ["account_id", "_salt"]]
+    exchanges = [node for node in above_feed(view) if node.nodeName() == "Exchange"]
+    assert [column_names(node.outputPartitioning()) for node in exchanges] == [["txn_id"], ["account_id", "_salt"]]
+
+
+def test_a_mart_filters_and_prunes_the_feed_before_it_meets_labels_and_accounts(spark, data_dir, no_broadcast):
+    path = above_feed(silver.silver_view(spark, data_dir, *gold.FRAUD_MART_INPUTS, successful_only=True))
+    steps = [node.simpleString(100) for node in path]
+    label_join = next(number for number, step in enumerate(steps) if "LeftOuter" in step)
+    assert any("SUCCESS" in step for step in steps[:label_join])
+    assert column_names(path[label_join - 1].output()) == "txn_id account_id txn_ts amount channel status".split()
+    assert not any(step.startswith("Generate") for step in steps)
+
+
+def test_hot_keys_take_one_pass_however_often_they_are_used(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(5000).selectExpr("least(id, 3000) AS key").mapInArrow(counted, "key long")
+    salting = Salting.for_rows(rows, "key")
+    assert salting.scatter(rows).columns == salting.replicate(rows).columns
+    assert (len(salting.salts), rows_read.value) == (1, 5000)
+
+
+def test_velocity_signals_scan_the_ledger_twice(spark, data_dir, no_broadcast, written_plans):
+    final = plan_of(analytics.txn_velocity_features(spark, data_dir))
+    assert "".join([*written_plans, final]).count("ledger_txns.parquet") == 2
 
 
 def test_small_master_data_is_broadcast(spark, data_dir):

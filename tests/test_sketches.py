@@ -1,18 +1,27 @@
 """The estimates against exact answers."""
 
-from tellerhouse.analytics import queries
+from decimal import Decimal
+
+import pytest
+
+from tellerhouse.analytics import queries, sketches
 from tellerhouse.crosscheck import crosscheck_sql
+from tests.builders import booked, table
 from tests.comparison import rows_of, run_in_duckdb
 
 
+@pytest.fixture(params=["sample", "hard"])
+def data_dir(request, data_root, hard_dir):
+    return hard_dir if request.param == "hard" else f"{data_root}/sf0.1"
+
+
 def exact(statement, data_dir):
     paid = f"SELECT * FROM ({crosscheck_sql('live_ledger')}) WHERE status = 'SUCCESS'"
     _, rows = run_in_duckdb(f"WITH paid AS ({paid}) {statement}", data_dir)
     return rows
 
 
-def test_active_accounts_are_within_five_percent(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+def test_active_accounts_are_within_five_percent(spark, data_dir):
     statement = """
         SELECT d.txn_date, d.channel, count(*) FILTER (p.txn_date = d.txn_date),
                count(DISTINCT p.account_id) FILTER (p.txn_date = d.txn_date),
@@ -30,8 +39,7 @@ def test_active_accounts_are_within_five_percent(spark, data_root):
         assert all(abs(guess - count) <= max(3, 0.05 * count) for guess, count in zip(estimates[cell][1:], counts))
 
 
-def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
     statement = "SELECT channel, merchant_category, list(amount) FROM paid WHERE amount IS NOT NULL GROUP BY ALL"
     groups = {row[:2]: sorted(row[2]) for row in exact(statement, data_dir)}
     estimates = rows_of(queries.approx_amount_quantiles(spark, data_dir))
@@ -44,8 +52,13 @@ def test_quantiles_are_within_a_thousandth_of_their_rank(spark, data_root):
             assert min(abs(rank - share * count) for rank in ranks) <= 0.001 * count + 1
 
 
-def test_exactly_the_heavy_counterparties_are_found(spark, data_root):
-    data_dir = f"{data_root}/sf0.1"
+def test_the_largest_amounts_come_back_unchanged(spark):
+    amounts = ["-9999999999999999.99", "99999999999999.99", "9999999999999999.99"]
+    txns = table(spark, "ledger_txns", [booked("T", amount=amount, channel=amount) for amount in amounts])
+    assert rows_of(sketches.amount_quantiles(txns)) == [(text, None, 1, *[Decimal(text)] * 3) for text in amounts]
+
+
+def test_exactly_the_heavy_counterparties_are_found(spark, data_dir):
     statement = """
         SELECT counterparty_account, count(*) AS txns, count(DISTINCT account_id), sum(count(*)) OVER () AS total
         FROM paid WHERE txn_type = 'DEBIT' AND counterparty_account IS NOT NULL

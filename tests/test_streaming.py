@@ -9,10 +9,10 @@ from tellerhouse.session import session_settings
 from tellerhouse.sources.feeds import stream_feed
 from tellerhouse.sources.ledger import change_feed
 from tellerhouse.sources.versioned import VersionedTable
-from tellerhouse.streaming import intake, monitors
+from tellerhouse.streaming import expiring, intake, monitors
 from tellerhouse.streaming.jobs import file_stream
 from tests.builders import booked, columns_of, delivered, moment, table
-from tests.comparison import rows_of
+from tests.comparison import assert_rows, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -95,6 +95,63 @@ def test_a_preferred_channel_can_change(spark, tmp_path, feed, accounts):
     assert rows_of(job.result()) == [("C1", 4, 40, 10, "POS", moment(9)), ("C2", 1, 10, 0, "UPI", moment(9))]
 
 
+def test_a_batch_writes_only_the_customers_that_it_changes(spark, tmp_path):
+    owners = columns_of(spark, "accounts", "account_id customer_id", [(f"A{n}", f"C{n}") for n in range(500)])
+    job = monitors.CustomerActivity(spark, str(tmp_path), owners)
+    for batch_id, accounts in enumerate((500, 5)):
+        batch = table(spark, "ledger_txns", [booked("T", account_id=f"A{n}") for n in range(accounts)])
+        job.commit(job.transform(batch), {"batch_id": batch_id})
+    assert job.table.read_written_by(2).count() == 10
+    assert rows_of(job.result().groupBy("txn_count").count()) == [(1, 495), (2, 5)]
+
+
+def test_an_appending_stream_keeps_its_folders_few(spark, tmp_path):
+    job, inbox = monitors.DebitBursts(spark, str(tmp_path / "job"), batches_per_compaction=2), str(tmp_path / "inbox")
+    for second in range(5):
+        table(spark, "ledger_txns", [booked("T", second)]).coalesce(1).write.parquet(inbox, mode="append")
+    job.run_available(file_stream(spark, inbox, TABLES["ledger_txns"], batch_bytes=1))
+    assert next(job.table.notes("batch_id")) == 4 and len(job.table.snapshot().folders) == 2
+    assert rows_of(job.result()) == [("A1", moment(0), moment(4), 5, 50)]
+
+
+def test_an_id_is_forgotten_after_the_horizon(spark, tmp_path, feed):
+    job = expiring.HorizonDeduplication(spark, str(tmp_path))
+    first = [delivered("T0", file_name="a.csv"), *[delivered("T1", day) for day in (1, 1, 3, 4)], delivered(None, 4)]
+    feed(job, table(spark, "raw_txns", first))
+    later = [delivered("T1", 4, file_name="transactions/dt=2026-01-04b.csv"), delivered("T1", 6), delivered(None, 6)]
+    feed(job, table(spark, "raw_txns", [*later, delivered("T0", 7), delivered("T1", file_name="undated.csv")]))
+    passed = [(None, 4), ("T0", 7), ("T1", 1), ("T1", 4), ("T1", 7)]
+    expected = [("T0", date(1970, 1, 1)), *[(txn_id, date(2026, 1, day)) for txn_id, day in passed]]
+    assert_rows(rows_of(job.result(), "txn_id", "stream_date"), expected)
+
+
+def test_punctual_disputes_match_in_the_stream_and_stragglers_afterwards(spark, tmp_path):
+    job, names = expiring.BoundedFraudMatch(spark, str(tmp_path), salts=2), ("card_txns", "card_fraud_labels")
+
+    def arrive(payments, reports):
+        """Each row is an id, its own day and the day on which it is received."""
+        for name, own_time, rows in zip(names, ("txn_ts", "reported_at"), (payments, reports)):
+            timed = [
+                {"auth_id": auth_id, own_time: moment(days=day), "received_at": moment(days=received), "is_fraud": 1}
+                for auth_id, day, received in rows
+            ]
+            table(spark, name, timed).write.parquet(str(tmp_path / name), mode="append")
+        streams = [file_stream(spark, str(tmp_path / name), TABLES[name]) for name in names]
+        with session_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+            query = job.start(*streams, availableNow=True)
+        query.awaitTermination()
+        for _ in range(2):
+            job.catch_up()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert arrive([(1, 0, 0), (2, 0, 0), (3, 0, 0), (9, 5, 5)], [(4, 5, 5), (5, 1, 1), (2, 0, 4)]) == 8
+    arrive([(4, 2, 5), (5, 0, 9)], [(1, 30, 33), (1, 30, 33), (3, 31, 31)])
+    assert arrive([(8, 90, 90)], [(7, 90, 90), (3, 1, 90)]) == 3
+    in_stream = [(1, 30, "STREAM"), (1, 30, "STREAM"), (4, 3, "STREAM")]
+    afterwards = [(2, 0, "CATCH_UP"), (3, 1, "CATCH_UP"), (5, 1, "CATCH_UP")]
+    assert_rows(rows_of(job.result(), "auth_id", "delay_days", "matched_in"), in_stream + afterwards)
+
+
 def test_a_row_lies_in_four_windows(spark, tmp_path, feed):
     job = monitors.ChannelHealth(spark, str(tmp_path))
     feed(job, table(spark, "ledger_txns", [booked("T1", 900, channel=None), booked("T2", txn_ts=None)]))

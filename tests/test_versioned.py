@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tellerhouse.sources import files
-from tellerhouse.sources.scratch import materialize, scratch_root
+from tellerhouse.sources.scratch import folder_of, materialize, release, scratch_root
 from tellerhouse.sources.versioned import UnknownSnapshot, VersionedTable
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -42,13 +42,15 @@ def test_a_merge_rewrites_only_the_partitions_that_lose_rows(spark, table):
     table.merge(frame(spark, LAYOUT, [("c", FIRST, 9)]), frame(spark, "id string", [("c",), (None,)]))
     assert rows_of(table.read()) == [("a", FIRST, 1), ("b", FIRST, 2), ("c", FIRST, 9)]
     assert set(untouched) < set(table.read().inputFiles())
-    assert rows_of(table.read(1, table.changed_partitions(1, 2))) == ROWS
+    assert rows_of(table.read(1)) == ROWS
 
 
 def test_rows_can_be_set_aside_while_overwriting(spark, table):
-    others = table.overwrite_where(frame(spark, LAYOUT, ROWS), F.col("id") < "c", ["id", "day"])
+    with table.overwrite_where(frame(spark, LAYOUT, ROWS), F.col("id") < "c", ["id", "day"]) as (kept, others):
+        assert rows_of(kept) == ROWS[1:3]
+        assert rows_of(others) == [(None, None, 4), ("c", SECOND, 3)]
     assert rows_of(table.read()) == [("a", FIRST), ("b", FIRST)]
-    assert rows_of(others) == [(None, None, 4), ("c", SECOND, 3)]
+    assert spark.read.parquet(f"{table.path}/data").count() == len(ROWS) + 2
 
 
 def test_a_failed_write_is_never_seen(spark, table):
@@ -83,6 +85,13 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_only_what_was_materialized_is_ever_released(spark, table):
+    stored, foreign = materialize(spark.range(5)), table.read()
+    folder = folder_of(stored)
+    release(stored, stored, foreign)
+    assert not files.exists(spark, folder) and rows_of(foreign) == ROWS
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
