@@ -17,6 +17,15 @@ from tellerhouse.llm.top_k import quantize, top_inner_products
 from tellerhouse.llm.urls import ALLOW, BLOCK, judge_urls, url_list
 
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
+# Adult, tracking, gambling and spam sites.
+BLOCKED_SITES = (
+    "ads-track.example.com",
+    "adult-x.example.net",
+    "casino-win.example.com",
+    "cheap-pills.example.com",
+    "free-bets.example.com",
+    "spam-farm.example.com",
+)
 
 
 def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +107,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether :data:`URL_RULES` allow or block each page, and by which rule."""
-    judged = judge_urls(read_corpus(spark, data_dir, "pages"), url_list(spark, URL_RULES))
+    """Whether each page is allowed or blocked: by which of :data:`URL_RULES`, or else by :data:`BLOCKED_SITES`."""
+    blocklist = url_list(spark, dict.fromkeys(BLOCKED_SITES, BLOCK))
+    judged = judge_urls(read_corpus(spark, data_dir, "pages"), url_list(spark, URL_RULES), blocklist)
     return judged.select("page_id", "host", "path", "rule", "verdict")

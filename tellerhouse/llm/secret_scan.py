@@ -53,7 +53,7 @@ class Span(NamedTuple):
 
 def _pattern_spans(text: str) -> Iterator[Span]:
     assignments = _ASSIGNMENT.finditer(text)
-    yield from (Span("assign", *match.span()) for match in assignments if len(match[2]) >= _SHORTEST_VALUE)
+    yield from (Span("assign", *match.span(2)) for match in assignments if len(match[2]) >= _SHORTEST_VALUE)
     yield from (Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text))
     yield from (Span("hex", *match.span()) for match in _LONG_HEX.finditer(text))
 
@@ -99,7 +99,7 @@ def _spans_per_text(texts: pa.Array) -> Iterator[list[Span]]:
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of all that :func:`find_secrets` finds in ``text``.
 
-    - ``assign``: a password, secret, token or API key that is given a value of six or more characters, name included
+    - ``assign``: the value, of six or more characters, that a password, secret, token or API key is given
     - ``access``: a cloud access key id
     - ``hex``: 24 or more lower-case hex digits
     - ``signed_token``, ``rsa_key``, ``pkcs8_key``, ``openssh_key`` and so on: confirmed by their structure

@@ -1,6 +1,6 @@
-"""Allowing and blocking pages by a list of URLs of any length, with DataFrame functions only.
+"""Allowing and blocking pages by rules and a blocklist of any length, with DataFrame functions only.
 
-Every URL is expanded into the few list entries that could cover it. A blocked Bloom filter of the list discards
+Every URL is expanded into the few list entries that could cover it. A blocked Bloom filter of the lists discards
 nearly all of those on the spot, and an exact hash join removes the false positives among the rest.
 """
 
@@ -65,18 +65,21 @@ def url_list(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(entries).alias("url", "verdict"))
 
 
-def _canonical_entries(listed: DataFrame) -> DataFrame:
-    """Each canonical ``entry`` once, with its verdict, the labels of its host and the length of its path prefix."""
+def _canonical_entries(rules: DataFrame, blocklist: DataFrame | None) -> DataFrame:
+    """Each canonical ``entry`` with its verdict, the labels of its host and the length of its path prefix."""
+    listed = rules.select("url", "verdict", F.lit(True).alias("is_rule"), F.lit(False).alias("page_only"))
+    if blocklist is not None:
+        page_only = F.col("page_only").eqNullSafe(True) if "page_only" in blocklist.columns else F.lit(False)
+        listed = listed.union(blocklist.select("url", F.lit(BLOCK), F.lit(False), page_only))
     url = F.when(F.col("url").rlike("^[^/?#]*://"), F.col("url")).otherwise(F.concat(F.lit("://"), "url"))
     host, path, query = canonical_parts(url)
-    page_only = F.coalesce("page_only", F.lit(False)) if "page_only" in listed.columns else F.lit(False)
-    entries = listed.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
-        F.when(page_only, _page_entry(host, path, query)).otherwise(F.concat(host, path)).alias("entry"),
+    entries = listed.where((host != "") & F.col("verdict").isin(ALLOW, BLOCK)).groupBy(
+        F.when(F.col("page_only"), _page_entry(host, path, query)).otherwise(F.concat(host, path)).alias("entry"),
         F.size(F.split(host, r"\.")).alias("labels"),
-        F.when(~page_only, F.length(path)).alias("prefix_length"),
-        (F.col("verdict") == BLOCK).alias("blocks"),
+        F.when(~F.col("page_only"), F.length(path)).alias("prefix_length"),
+        "is_rule",
     )
-    return entries.groupBy("entry", "labels", "prefix_length").agg(F.bool_or("blocks").alias("blocks"))
+    return entries.agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
 
 
 def _covering_entries(urls: DataFrame, entries: DataFrame) -> DataFrame:
@@ -103,25 +106,33 @@ def _covering_entries(urls: DataFrame, entries: DataFrame) -> DataFrame:
     return parsed.select("url", F.inline(groups)).select("url", "as_written", F.explode("found").alias("entry"))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, default: str = ALLOW, max_blocks: int = MAX_BLOCKS) -> DataFrame:
-    """Judge every page's ``url`` by a list with the columns ``url``, ``verdict`` and optionally ``page_only``.
+def judge_urls(
+    pages: DataFrame,
+    rules: DataFrame,
+    blocklist: DataFrame | None = None,
+    default: str = ALLOW,
+    max_blocks: int = MAX_BLOCKS,
+) -> DataFrame:
+    """Judge every page's ``url`` by ``rules`` of ``url`` and ``verdict``, and by a ``blocklist`` of ``url``.
 
-    An entry such as ``example.com/de/`` covers its host and all subdomains where the path starts with its own; one
-    marked ``page_only`` covers just that page. The longest entry that covers the URL as it is written decides, and
-    is its ``rule``. Failing that, the longest that covers its canonical form does, and failing that ``default``.
-    Ties go to the longer host, and a URL listed with both verdicts is blocked.
+    An entry of either, such as ``example.com/de/``, covers its host and all subdomains where the path starts with its
+    own. One that the blocklist marks ``page_only`` covers just that page. The longest rule that covers the URL as it
+    is written decides, and is its ``rule``. Failing that, the longest entry of either list that covers its canonical
+    form does, and failing that ``default``. Ties go to the longer host, and then to blocking.
 
     There is one row per page, repeats and null ids included: ``page_id``, ``url``, ``host``, ``path``, ``rule``,
-    ``verdict`` and ``listed_as``, the entry that decided. A null or empty URL, or one without ``://``, has an empty
-    host and path and gets the default. Entries without a host or a known verdict, and other columns, are ignored.
+    ``verdict`` and ``listed_as``, the entry that decided. URLs of any length are read whole. A null or empty one, or
+    one without ``://``, has an empty host and path and gets the default. Entries without a host or a known verdict,
+    and other columns, are ignored.
     """
     pages = pages.select("page_id", F.col("url").cast("string"))
-    entries = store(_canonical_entries(listed))
+    entries = store(_canonical_entries(rules, blocklist))
     bloom = BlockedBloomFilter.of(entries, "entry", max_blocks)
     possible = bloom.possible_hits(_covering_entries(pages.select("url"), entries), "entry")
     hits = lookup(possible, entries if fits_broadcast(entries) else entries.hint("shuffle_hash"), "entry", "inner")
-    deciding = F.max(F.struct("as_written", F.length("entry"), "labels", "entry", "blocks")).alias("hit")
-    decisions = store(hits.groupBy("url").agg(deciding).select("url", "hit.as_written", "hit.entry", "hit.blocks"))
+    by_rule = (F.col("is_rule") & F.col("as_written")).alias("by_rule")
+    deciding = F.max(F.struct(by_rule, F.length("entry"), "labels", "blocks", "entry")).alias("hit")
+    decisions = store(hits.groupBy("url").agg(deciding).select("url", "hit.by_rule", "hit.entry", "hit.blocks"))
     release(entries, bloom.blocks)
 
     host, path, _ = _written(F.col("url"))
@@ -130,7 +141,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, default: str = ALLOW, max_bl
         "url",
         host.alias("host"),
         path.alias("path"),
-        F.when(F.col("as_written"), F.col("entry")).alias("rule"),
+        F.when(F.col("by_rule"), F.col("entry")).alias("rule"),
         F.when(F.col("blocks"), BLOCK).when(~F.col("blocks"), ALLOW).otherwise(default).alias("verdict"),
         F.col("entry").alias("listed_as"),
     )

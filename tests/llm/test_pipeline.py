@@ -29,7 +29,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, vocabulary):
     assert recognised.dtypes == distinct.dtypes == redacted.dtypes == docs.dtypes
     assert rows_of(docs.exceptAll(recognised), "doc_id") == [(30,), (31,), (32,)]
     assert rows_of(recognised.exceptAll(distinct), "doc_id") == [(None,), (2,), (33,), (34,)]
-    final = {**dict(enumerate(clean)), 35: "face bead [REDACTED] cafe", 36: long_text}
+    final = {**dict(enumerate(clean)), 35: "face bead password: [REDACTED] cafe", 36: long_text}
     assert rows_of(redacted, "doc_id", "text", "n_chars") == [(n, text, len(text)) for n, text in final.items()]
 
     packed = dict.fromkeys(final, b"")

@@ -93,7 +93,7 @@ def test_tokens_need_a_header_whose_algorithm_fits_the_signature():
 
 def pattern_spans(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(*found.span(), 0) for found in re.finditer(assignment, text, re.I | re.A) if len(found[2]) >= 6]
+    spans = [(*found.span(2), 0) for found in re.finditer(assignment, text, re.I | re.A) if len(found[2]) >= 6]
     spans += [(*found.span(), 1) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20]
     spans += [(*found.span(), 2) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24]
     spans.sort(key=lambda span: (span[0], span[2]))
@@ -116,7 +116,7 @@ def test_pattern_spans_equal_brute_force(spark, tmp_path):
 def test_redaction_removes_all_spans_and_nothing_else(spark):
     token = web_token('{"alg":"ES256"}', 64)
     leaks = {
-        f'token = "{"ab" * 20}" \u00e9 AKIA{"7" * 16}': '[REDACTED]" \u00e9 [REDACTED]',
+        f'token = "{"ab" * 20}" \u00e9 AKIA{"7" * 16}': 'token = "[REDACTED]" \u00e9 [REDACTED]',
         f"use {b64(KEYS['ec_key'])} or {token}!": "use [REDACTED] or [REDACTED]!",
     }
     redacted = redact_secrets(with_clashing_columns(documents(spark, enumerate([*leaks, *ODD_TEXTS]))))

@@ -12,12 +12,12 @@ from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpus import with_clashing_columns
 
 PAGES = "page_id long, url string"
-LISTED = "url string, verdict string, page_only boolean"
+BLOCKLIST = "url string, page_only boolean"
 
 
-def judged(spark, urls, listed, *columns, **options):
+def judged(spark, urls, rules, *columns, **options):
     pages = with_clashing_columns(frame(spark, PAGES, enumerate(urls)))
-    return dict(zip(urls, (row[1:] for row in rows_of(judge_urls(pages, listed, **options), "page_id", *columns))))
+    return dict(zip(urls, (row[1:] for row in rows_of(judge_urls(pages, rules, **options), "page_id", *columns))))
 
 
 def test_the_longest_rule_decides(spark):
@@ -37,32 +37,28 @@ def test_the_longest_rule_decides(spark):
 
 
 def test_respelling_a_url_does_not_get_it_past_the_list(spark):
-    entries = [
-        ("HTTPS://Shop.example:443//%62ad/", "block", None),
-        ("spam.example", "block", False),
-        ("spam.example/", "allow", False),
-        ("news.example/item?b=2&a=1", "block", True),
-        (None, "block", None),
-        ("news.example", "maybe", None),
-    ]
+    rules = [("spam.example", "block"), ("spam.example/", "allow"), ("ours.shop.example", "allow"), ("example", None)]
+    blocked = [("HTTPS://Shop.example:443//%62ad/", None), ("news.example/item?b=2&a=1", True), (None, False)]
     expected = {
         "http://user:pw@a.shop.example.:8080/bad/": ("block", "shop.example/bad/"),
         "http://shop.example/good/../%62%61d/./x": ("block", "shop.example/bad/"),
         "http://shop.example/bad%2Fx+%zz%": ("allow", None),
+        "http://ours.shop.example/bad/": ("allow", "ours.shop.example/"),
         "http://spam.example": ("block", "spam.example/"),
         "http://news.example/item?a=1&utm_source=feed&b=2#top": ("block", "news.example/item?a=1&b=2"),
         "http://news.example/item?a=1": ("allow", None),
         "http://m.news.example/item?a=1&b=2": ("allow", None),
     }
-    assert judged(spark, expected, frame(spark, LISTED, entries), "verdict", "listed_as") == expected
+    lists = frame(spark, "url string, verdict string", rules), frame(spark, BLOCKLIST, blocked)
+    assert judged(spark, expected, lists[0], "verdict", "listed_as", blocklist=lists[1]) == expected
 
 
 @pytest.mark.parametrize("max_blocks", [1, 1000])
 def test_the_exact_join_removes_what_an_overfull_filter_passes(spark, no_broadcast, max_blocks):
-    listed = frame(spark, LISTED, [(f"site{n}.example/", "block", None) for n in range(0, 4000, 2)])
+    blocklist = frame(spark, "url string", [(f"site{n}.example/",) for n in range(0, 4000, 2)])
     numbers = [*range(600), *[8] * 300]
     pages = frame(spark, PAGES, [(n or None, f"http://www.site{n}.example/a") for n in numbers])
-    found = rows_of(judge_urls(pages, listed, max_blocks=max_blocks), "page_id", "verdict")
+    found = rows_of(judge_urls(pages, url_list(spark, {}), blocklist, max_blocks=max_blocks), "page_id", "verdict")
     assert_rows(found, [(n or None, "allow" if n % 2 else "block") for n in numbers])
 
 
