@@ -3,7 +3,7 @@
 1. Documents with the same words fold into one text.
 2. The bands of each text's signature put it into buckets.
 3. A text is verified against the pivots of its buckets, not against every member, and union-find groups the links.
-4. Where a bucket then still holds several groups, an exact filter lists what could link them, and that is verified.
+4. Where a bucket then still holds several groups, an exact filter finds whatever else links them.
 
 So every similar pair that shares a bucket ends up connected, although no bucket's pairs are ever listed.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerhouse.llm.arrays import bounded_slices
-from tellerhouse.llm.overlap_filter import possible_links
+from tellerhouse.llm.overlap_filter import connect_exactly
 from tellerhouse.llm.runtime import ship_library, store, whole_text
 from tellerhouse.llm.shingles import band_keys, shingle_hashes, shingle_set, split_words, super_min_hash
 from tellerhouse.llm.union_find import least_reachable, with_component
@@ -98,8 +98,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return with_both.where(are_similar("text", "other_text")).select("doc_id", "other_id")
 
 
-def _undecided_pairs(pivots: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """What could still link different groups, among the texts under any pivot whose texts are not yet one group."""
+def _settled(pivots: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups after all links among the texts under any pivot whose texts are not yet one group."""
 
     @F.arrow_udf("array<long>")
     def shingles(whole: pa.Array) -> pa.Array:
@@ -111,9 +111,9 @@ def _undecided_pairs(pivots: DataFrame, groups: DataFrame, texts: DataFrame, sim
     mixed = placed.groupBy("other_id").agg(is_mixed.alias("is_mixed")).where("is_mixed")
     undecided = lookup(placed, mixed, "other_id", "left_semi").select("doc_id", "component_id").distinct()
     sets = store(undecided.join(texts, "doc_id").select("doc_id", "component_id", shingles("text").alias("elements")))
-    pairs = possible_links(sets, similarity.percent)
+    settled = connect_exactly(sets, groups, similarity.percent, lambda pairs: _verified(pairs, texts, similarity))
     release(placed, sets)
-    return pairs
+    return settled
 
 
 def _link_originals(originals: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -123,11 +123,8 @@ def _link_originals(originals: DataFrame, docs: DataFrame, similarity: Similarit
     closest_first = Window.partitionBy("doc_id").orderBy(F.desc("bands"), "other_id")
     ranked = pivots.where("doc_id != other_id").withColumn("place", F.row_number().over(closest_first))
     likely = store(ranked.where(F.col("place") <= _PIVOTS_TRIED_FIRST).select("doc_id", "other_id"))
-    groups = least_reachable(_verified(likely, texts, similarity))
-
-    undecided = _undecided_pairs(pivots, groups, texts, similarity)
-    components = least_reachable(groups.union(_verified(undecided, texts, similarity)))
-    release(pivots, texts, likely, groups, undecided)
+    components = _settled(pivots, least_reachable(_verified(likely, texts, similarity)), texts, similarity)
+    release(pivots, texts, likely)
     return components
 
 

@@ -1,57 +1,123 @@
-"""An exact filter for the pairs of sets that could be similar and are not yet known to be connected.
+"""Finding, exactly, the links between sets that are not yet known to be connected, without listing their pairs.
 
-It is the prefix and position filter of Xiao, Wang, Lin and Yu (2008). With elements ordered from rare to common,
-two sets can overlap by no more than what remains of either from their first shared element on. Boilerplate is
-common, so it comes last and pairs up no sets that have enough content of their own.
+The filter is that of Xiao, Wang, Lin and Yu (2008). With elements ordered from rare to common, two sets can overlap
+by no more than what remains of either from their first shared element on. Boilerplate is common, so it comes last
+and pairs up no sets that have enough content of their own. A bitmap in which every element flips one bit then rules
+out most near misses (Sandes, Teodoro and Melo, 2020): two sets differ in at least as many elements as their bitmaps.
+
+A mass of loose near copies passes that filter pair by pair, so the sets under an element take turns as pivots, in
+waves. What a wave connects is never compared again, and most of such a mass is connected by the first.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerhouse.llm.runtime import store
-from tellerhouse.operators.joins import lookup
+from tellerhouse.llm.runtime import store, uniform_draw
+from tellerhouse.llm.union_find import least_reachable, with_component
+from tellerhouse.operators.joins import lookup, salted_lookup
+from tellerhouse.operators.skew import Salting
 from tellerhouse.sources.scratch import release
 
+_BITMAP = [f"bits_{number}" for number in range(4)]
+_ENTRY = ("element", "doc_id", "size", "remaining", "contested", *_BITMAP)
+_FIRST_PARTNERS = 2
+_WAVE_GROWTH = 32
+
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's elements from which on enough are ``remaining`` that some other component has too."""
+    """Each set's elements from which on enough are ``remaining`` that some other component has too.
+
+    Only such elements can be part of a new link. Each row also has their number in its set, and their bitmap.
+    """
     size = F.size("elements").cast("long").alias("size")
     members = sets.select("doc_id", "component_id", size, F.explode("elements").alias("element"))
-    contested = store(
-        members.groupBy("element", "component_id")
-        .count()
-        .groupBy("element")
-        .agg(F.count("*"), F.sum("count"), F.max_by("component_id", "count"))
-        .toDF("element", "components", "sets", "largest")
-        .where("components > 1")
-    )
+    is_contested = F.min("component_id") < F.max("component_id")
+    contested = store(members.groupBy("element").agg(F.when(is_contested, F.count("*")).alias("sets")).dropna())
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("sets"), "element")
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.pmod(F.hash("element"), F.lit(64 * len(_BITMAP)))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    summaries = {
+        "remaining": F.row_number().over(commonest_first).cast("long"),
+        "contested": F.count("*").over(whole_set),
+        **{name: F.bit_xor(F.when(word == n, bit).otherwise(0)).over(whole_set) for n, name in enumerate(_BITMAP)},
+    }
     prefixes = store(
         lookup(members, contested, "element", "inner")
-        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+        .withColumns(summaries)
         .where(100 * F.col("remaining") >= percent * F.col("size"))
-        .select(*members.columns, "remaining", (F.col("component_id") == F.col("largest")).alias("in_largest"))
+        .select(*_ENTRY)
     )
     release(contested)
     return prefixes
 
 
-def possible_links(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``doc_id``, ``other_id`` that include all pairs of different components with that Jaccard similarity.
+def _can_lead(percent: int) -> Column:
+    """Whether enough remains for a link to a set that is no smaller. Every link has such an end."""
+    return (100 + percent) * F.col("remaining") >= 2 * percent * F.col("size")
+
 
-    ``sets`` is a stored table of ``doc_id``, ``component_id`` and distinct ``elements``. Under each element, the sets
-    of its largest component meet only the others, so a mass of near copies is never paired with itself.
+def _unsettled(entries: DataFrame, groups: DataFrame, by_element: Salting, percent: int) -> DataFrame:
+    """The entries under the elements that could still link two groups.
+
+    Each says whether it is ``in_largest`` group of its element, and whether it ``is_central``: the one of which the
+    greatest share remains, and so the likeliest to link with any other. ``crowd`` is about how many comparisons it
+    would take part in if all pivots had their turn at once.
     """
-    prefixes = _prefixes(sets, percent)
-    smaller = prefixes.where((100 + percent) * F.col("remaining") >= 2 * percent * F.col("size")).alias("a")
+    placed = with_component(entries.select(*_ENTRY), "doc_id", groups)
+    centrality = F.when(_can_lead(percent), F.struct(F.col("remaining") / F.col("size"), "doc_id"))
+    elements = store(
+        placed.groupBy("element", "component_id")
+        .agg(F.count("*").alias("sets"), F.count(centrality).alias("pivots"), F.max(centrality).alias("centrality"))
+        .groupBy("element")
+        .agg(
+            F.max_by("component_id", "sets").alias("largest"),
+            F.least(F.sum("sets") - F.max("sets"), F.sum("pivots")).alias("crowd"),
+            F.max("centrality")["doc_id"].alias("central"),
+        )
+        .where("crowd > 0 AND central IS NOT NULL")
+    )
+    roles = ("component_id = largest AS in_largest", "crowd", "doc_id = central AS is_central")
+    unsettled = store(salted_lookup(placed, elements, by_element, "inner").selectExpr(*placed.columns, *roles))
+    release(elements)
+    return unsettled
+
+
+def _pairs(pivots: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """The pivots with what they could link in other groups. An element's largest group never meets itself."""
     meets = F.when(F.col("in_largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    larger = prefixes.withColumn("in_largest", F.explode(meets)).alias("b")
-    pairs = store(
-        smaller.join(larger, ["element", "in_largest"])
-        .where("a.component_id != b.component_id AND (a.size, a.doc_id) < (b.size, b.doc_id)")
-        .where((100 + percent) * F.least("a.remaining", "b.remaining") >= percent * (F.col("a.size") + F.col("b.size")))
+    differing = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _BITMAP)
+    most_shared = F.least("a.remaining", "b.remaining", (F.col("a.contested") + F.col("b.contested") - differing) / 2)
+    return (
+        pivots.alias("a")
+        .join(entries.withColumn("in_largest", F.explode(meets)).alias("b"), ["element", "in_largest"])
+        .where(F.col("a.component_id") != F.col("b.component_id"))
+        .where((100 + percent) * most_shared >= percent * (F.col("a.size") + F.col("b.size")))
         .select("b.doc_id", F.col("a.doc_id").alias("other_id"))
         .distinct()
     )
-    release(prefixes)
-    return pairs
+
+
+def connect_exactly(
+    sets: DataFrame, groups: DataFrame, percent: int, verified: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge ``groups`` until no two of the sets with that Jaccard similarity lie in different ones.
+
+    ``sets`` is a stored table of ``doc_id``, its ``component_id`` in ``groups`` and distinct ``elements``.
+    ``verified`` gives the links among pairs of ``doc_id`` and ``other_id``. A wave takes as many pivots as gives each
+    set about ``partners`` comparisons under an element. The waves go on until every set has had its turn or is settled.
+    """
+    prefixes = _prefixes(sets, percent)
+    by_element = Salting.for_rows(prefixes, "element")
+    entries, partners = _unsettled(prefixes, groups, by_element, percent), _FIRST_PARTNERS
+    while not entries.isEmpty():
+        has_turn = _can_lead(percent) & (F.col("is_central") | (uniform_draw("doc_id") * F.col("crowd") < partners))
+        pairs = store(_pairs(entries.where(has_turn), entries, percent))
+        merged = least_reachable(groups.union(verified(pairs)))
+        waiting = _unsettled(entries.where(~has_turn), merged, by_element, percent)
+        release(entries, pairs, groups)
+        entries, groups, partners = waiting, merged, partners * _WAVE_GROWTH
+    release(prefixes, entries)
+    return groups

@@ -51,6 +51,11 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def uniform_draw(*names: str) -> Column:
+    """A number from 0 to below 1 that looks random, but depends on these columns alone."""
+    return F.shiftrightunsigned(F.xxhash64(*names), 11) / 2**53
+
+
 def with_fields(df: DataFrame, record: Column, names: list[str]) -> DataFrame:
     """Add the fields of a costly struct as columns, in place of any that have those names.
 

@@ -9,7 +9,7 @@ import pytest
 from tellerhouse.crosscheck import crosscheck_sql
 from tellerhouse.llm import near_dedup, queries
 from tellerhouse.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
-from tellerhouse.llm.overlap_filter import possible_links
+from tellerhouse.llm.overlap_filter import connect_exactly
 from tellerhouse.llm.shingles import super_min_hash
 from tellerhouse.llm.union_find import least_reachable
 from tests.builders import frame
@@ -17,6 +17,7 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, least_connected, random_words, with_clashing_columns
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+LINKS = "node long, component_id long"
 SETS = "doc_id long, component_id long, elements array<long>"
 
 
@@ -90,11 +91,23 @@ def test_estimates_are_unbiased_and_vary_less_than_those_of_plain_minhash():
     assert estimates.var() < 0.65 * 0.75 * 0.25 / 128
 
 
-def test_neither_boilerplate_nor_a_known_group_is_paired_up(spark):
-    boilerplate = [(n, n, [*range(70), *range(1000 * n, 1000 * n + 30)]) for n in range(1, 200)]
-    copies = [(n, 200, [*range(-100, 0), 1000 * n]) for n in range(200, 400)]
-    pairs = possible_links(frame(spark, SETS, [*boilerplate, *copies, (400, 400, list(range(-100, 0)))]), percent=75)
-    assert rows_of(pairs) == [(n, 400) for n in range(200, 400)]
+def test_neither_boilerplate_nor_loose_copies_are_compared_pair_by_pair(spark):
+    chance, compared = random.Random(13), []
+    sets = [{*range(70), *range(1000 * n, 1000 * n + 30)} for n in range(1, 200)]
+    for n in range(200, 700):
+        edits = chance.randrange(4, 18)
+        sets.append({*chance.sample(range(-100, 0), 100 - edits), *range(1000 * n, 1000 * n + edits)})
+
+    def verified(pairs):
+        compared.extend(wave := rows_of(pairs))
+        return frame(spark, LINKS, [(one, other) for one, other in wave if similar(sets[one], sets[other])])
+
+    alone = frame(spark, SETS, [(n, n, list(members)) for n, members in enumerate(sets)])
+    groups = connect_exactly(alone, frame(spark, LINKS, []), 75, verified)
+    ids = range(len(sets))
+    links = [(one, other) for one, other in combinations(ids, 2) if similar(sets[one], sets[other])]
+    assert rows_of(groups) == [(node, least) for node, least in least_connected(ids, links).items() if node != least]
+    assert min(map(min, compared)) >= 199 and len(compared) < 500 * 499 / 2 / 5
 
 
 @pytest.mark.parametrize("links_per_task", [20, 1000])
@@ -104,4 +117,4 @@ def test_union_find_gives_the_same_groups_in_one_task_and_across_many(spark, lin
     links = [*zip(ids[:40], ids[1:40]), *((ids[40], leaf) for leaf in ids[41:90]), (ids[0], ids[0])]
     links += [tuple(chance.sample(ids[90:], 2)) for _ in range(30)]
     expected = sorted((node, least) for node, least in least_connected(ids, links).items() if node != least)
-    assert rows_of(least_reachable(frame(spark, "a long, b long", links).repartition(4), links_per_task)) == expected
+    assert rows_of(least_reachable(frame(spark, LINKS, links).repartition(4), links_per_task)) == expected
