@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tellerhouse.llm.arrays import as_matrix
 from tellerhouse.llm.ftrl import FtrlLearner, FtrlSettings, fit_temperature, softmax
 from tellerhouse.llm.ngrams import FEATURES, SparseVector, has_letter, ngram_counts, spelling, tf_idf
-from tellerhouse.llm.runtime import ship_library, whole_text, with_fields
+from tellerhouse.llm.runtime import ship_library, uniform_draw, whole_text, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
@@ -112,7 +112,7 @@ def train_language_model(
     time. With nothing to learn from, the model knows no language.
     """
     ship_library(docs.sparkSession)
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
+    draw = uniform_draw("doc_id", "text")
     labelled = docs.select(whole_text().alias("text"), F.col("lang").cast("string"), draw.alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES))

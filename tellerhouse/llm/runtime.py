@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import tellerhouse
 from tellerhouse.session import session_settings
-from tellerhouse.sources.files import create_file
+from tellerhouse.sources.files import create_file, qualified
 from tellerhouse.sources.scratch import materialize, scratch_folder
 
 _LEAN_STEP = {
@@ -35,7 +35,7 @@ def _ship_once(context: SparkContext) -> None:
         for source in package.rglob("*.py"):
             archive.write(source, source.relative_to(package.parent))
     spark = SparkSession.active()
-    path = f"{scratch_folder(spark, 'code')}/tellerhouse-tasks.zip"
+    path = qualified(spark, f"{scratch_folder(spark, 'tellerhouse')}.zip")
     create_file(spark, path, content.getvalue())
     context.addPyFile(path)
 
