@@ -194,6 +194,11 @@ def merchant_compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return surveillance.compromise_points(read_live_ledger(spark, data_dir), labels)
 
 
+def card_compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shops that seem to leak card data, going by the card switch's payments and their disputes."""
+    return surveillance.card_compromise_points(*read_tables(spark, data_dir, "card_txns", "card_fraud_labels"))
+
+
 def alert_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The precision and recall of each transaction alert against confirmed fraud, to decide which to staff."""
     txns = read_live_ledger(spark, data_dir)

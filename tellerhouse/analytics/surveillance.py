@@ -121,6 +121,14 @@ def compromise_points(txns: DataFrame, fraud_labels: DataFrame, days: int = 30,
     return suspects.withColumns({"expected_victims": expected, "z_score": z_score})
 
 
+def card_compromise_points(card_txns: DataFrame, card_fraud_labels: DataFrame) -> DataFrame:
+    """:func:`compromise_points` on the card switch's own feed, where it is cards and not accounts that fall victim."""
+    names = {"auth_id": "txn_id", "card_id": "account_id", "merchant_id": "counterparty_account"}
+    payments = card_txns.withColumnsRenamed(names).withColumn("txn_type", F.lit("DEBIT"))
+    scored = compromise_points(payments, card_fraud_labels.withColumnsRenamed(names))
+    return scored.withColumnsRenamed({"merchant": "merchant_id", "accounts": "cards"})
+
+
 def backtest(alerts: Mapping[str, DataFrame], txns: DataFrame, fraud_labels: DataFrame) -> DataFrame:
     """How well each named rule finds confirmed fraud among ``txns``, given the ``txn_id`` values that it alerts on.
 

@@ -114,6 +114,14 @@ def test_a_compromised_merchant_outranks_a_larger_one_with_more_victims(spark):
     assert [row[1:] for row in scored] == [("chain", 10), ("honest shop", 2), ("leaky shop", 8)]
 
 
+def test_a_shop_is_suspect_only_for_cards_that_were_misused_afterwards(spark):
+    visits = [(card, 1, 0) for card in "abcd"] + [(card, 2, 1) for card in "ab"] + [(card, 3, 9) for card in "ab"]
+    rows = [(n, card, shop, moment(days=day), 5, "POS", "SUCCESS") for n, (card, shop, day) in enumerate(visits)]
+    payments = columns_of(spark, "card_txns", "auth_id card_id merchant_id txn_ts amount channel status", rows)
+    labels = columns_of(spark, "card_fraud_labels", "auth_id is_fraud", [(6, 1), (7, 1), (2, 0)])
+    assert_rows(rows_of(surveillance.card_compromise_points(payments, labels)), [(1, 4, 2, 2, 0), (2, 2, 2, 1, 2**0.5)])
+
+
 def test_amounts_are_valued_at_the_latest_usable_rate(spark):
     quotes = [
         (date(2025, 10, 2), "USD", "80.5", moment(2)),
