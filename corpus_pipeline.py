@@ -1,15 +1,18 @@
 """From raw documents to packed training sequences: language filter, near-deduplication, redaction and packing."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse.llm.language_id import keep_languages, train_language_model
 from tellerhouse.llm.near_dedup import drop_near_duplicates
-from tellerhouse.llm.packing import END_OF_DOCUMENT, pack_documents, with_checksums
+from tellerhouse.llm.packing import END_OF_DOCUMENT, assemble_sequences, pack_documents, with_checksums
 from tellerhouse.llm.runtime import store
 from tellerhouse.llm.secret_scan import redact_secrets
 from tellerhouse.llm.tables import read_corpus
 from tellerhouse.llm.tokenizer import Vocabulary
+from tellerhouse.session import build_session
 from tellerhouse.sources.scratch import release
 
 
@@ -48,3 +51,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, store(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write its padded sequences."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the sequences")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session("corpus pipeline"), args.data_dir)).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
