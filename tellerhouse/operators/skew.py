@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerhouse.session import shuffle_partitions
@@ -24,10 +24,14 @@ _UNKNOWN_SIZE = 2**62
 MAX_PARTS = 20_000
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The setting ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether Spark's estimate of the frame's size is within the :func:`broadcast_limit`."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= broadcast_limit(df.sparkSession)
 
 
 def even_parts(df: DataFrame) -> int:

@@ -9,11 +9,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerhouse.operators.figures import measure
 from tellerhouse.operators.joins import matching, prefilter, union_all, without
+from tellerhouse.operators.skew import broadcast_limit
 from tellerhouse.sources.scratch import materialize, release
 from tellerhouse.sources.versioned import Note, VersionedTable
 
 _BOOKKEEPING = ("revision", "sign")
+_BYTES_BESIDE_KEYS = 48
 _WITHDRAWN_SHARE_TO_COMPACT = 0.25
 
 
@@ -25,8 +28,12 @@ class RevisedTable:
     keys: tuple[str, ...]
 
     def read(self, snapshot_id: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest."""
-        return self._current(self.table.read(snapshot_id)).drop(*_BOOKKEEPING)
+        """The rows of a version, by default the latest. Only withdrawals too many to broadcast cost a shuffle."""
+        added, withdrawn = self._by_sign(self.table.read(snapshot_id))
+        size = measure(withdrawn, F.sum(F.octet_length(F.concat_ws("", *self.keys)) + _BYTES_BESIDE_KEYS))
+        if size:
+            added = without(added, F.broadcast(withdrawn) if size <= broadcast_limit(self.table.spark) else withdrawn)
+        return added.drop(*_BOOKKEEPING)
 
     def rows_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in its key columns. No other row is shuffled."""
@@ -63,8 +70,9 @@ class RevisedTable:
     def _added(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"revision": F.lit(len(self.table.snapshot_ids()) + 1), "sign": F.lit(1)})
 
-    def _current(self, stored: DataFrame) -> DataFrame:
-        return without(stored.where("sign = 1"), stored.where("sign = -1").select(*self.keys, "revision"))
+    def _by_sign(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that were added, and what identifies those that were withdrawn."""
+        return stored.where("sign = 1"), stored.where("sign = -1").select(*self.keys, "revision")
 
     def _stored_matching(self, wanted: DataFrame) -> DataFrame:
-        return matching(self._current(prefilter(self.table.read(), wanted)), wanted)
+        return matching(without(*self._by_sign(prefilter(self.table.read(), wanted))), wanted)
