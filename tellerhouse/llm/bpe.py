@@ -124,8 +124,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_0
     rare_words = _words(docs).join(F.broadcast(frequent), "word", "left_anti").join(table.where(~is_frequent), "word")
     rare = store(rare_words.select("doc_id", "variant", "position", "ids"))
     release(table)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
-    fills = store(rare.distinct().groupBy("doc_id", "variant").agg(in_order).toDF("owner", "variant", "fills"))
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    fills = store(rare.groupBy("doc_id", "variant").agg(in_order).toDF("owner", "variant", "fills"))
     release(rare)
 
     @F.arrow_udf("array<int>")
