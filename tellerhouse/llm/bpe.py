@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from tellerhouse.llm.arrays import binary_parts, offsets_of
 from tellerhouse.llm.runtime import ship_library, store, whole_text
 from tellerhouse.llm.tokenizer import Vocabulary
+from tellerhouse.session import shuffle_partitions
 from tellerhouse.sources.scratch import release
 
 _BROADCAST_ENTRY_BYTES = 128
 _LEVELS_PER_DOUBLING = 8
 _STRIDE = 16
+_TASKS_PER_PARTITION = 3
 
 
 def _split(docs: DataFrame) -> DataFrame:
@@ -125,7 +127,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_0
     rare = store(rare_words.select("doc_id", "variant", "position", "ids"))
     release(table)
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    fills = store(rare.groupBy("doc_id", "variant").agg(in_order).toDF("owner", "variant", "fills"))
+    text_key = F.concat_ws(":", F.col("doc_id").cast("string"), "variant").alias("text_key")
+    fills = store(rare.groupBy("doc_id", "variant").agg(in_order.alias("fills"))).select(text_key, "fills")
     release(rare)
 
     @F.arrow_udf("array<int>")
@@ -143,8 +146,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_0
 
     lists = _split(docs).select(F.struct("doc_id", "variant").alias("row"), F.col("words").alias("items"))
     outlines = _reassemble(_join_by_position(lists, frequent, id_type.type(gap).tobytes()), zlib.compress)
-    same_text = F.col("row.doc_id").eqNullSafe(F.col("owner")) & (F.col("row.variant") == F.col("variant"))
-    return outlines.join(fills, same_text, "left").select("row.doc_id", fill_gaps("joined", "fills").alias("ids"))
+    outlines = outlines.select("row.*", "joined").select("doc_id", text_key, "joined")
+    # Compressed rows grow sixfold when decoded. A task that queued over 32 MB for its Python worker could stall.
+    outlines = outlines.repartition(_TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession), "text_key")
+    return outlines.join(fills, "text_key", "left").select("doc_id", fill_gaps("joined", "fills").alias("ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -12,7 +12,7 @@ from tellerhouse.llm.tables import read_corpus
 from tellerhouse.llm.tokenizer import TextEncoder, Vocabulary
 from tellerhouse.session import session_settings
 from tests.builders import frame
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, random_words, with_clashing_columns
 
 
@@ -31,6 +31,7 @@ def test_round_trip_equals_the_library_whatever_is_broadcast(spark, vocabulary,
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
         encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), vocabulary, broadcast_words)
         found = rows_of(bpe.decode(encoded, vocabulary))
+    assert plan_of(encoded).count("Exchange hashpartitioning") == 2
     expected = [(doc_id, library_ids(vocabulary, text)) for doc_id, text in rows]
     assert_rows(found, [(doc_id, ids, library_text(vocabulary, ids)) for doc_id, ids in expected])
 
