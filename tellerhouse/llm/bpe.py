@@ -153,7 +153,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 500_0
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``: the pieces of ``ids`` with a space between each two, special tokens included.
+    """Replace ``ids`` by ``decoded``: their pieces with a space between each two, special tokens included.
 
     That is what the tokenizer gives when its file names no decoder. Null and unknown ids are skipped, and a null or
     empty list gives the empty text. All rows and other columns stay. The broadcast is the size of the vocabulary.
@@ -164,6 +164,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ship_library(spark)
     known = vocabulary.tokenizer.get_vocab()
     pieces = pa.table({"id": pa.array(known.values(), pa.int32()), "piece": [f" {piece}".encode() for piece in known]})
-    lists = encoded.drop("decoded").select(F.struct("*").alias("row"), F.col("ids").alias("items"))
+    # The length stands in for the ids, because a struct without fields cannot be handed to Python.
+    row = F.struct("*").withField("ids", F.size("ids"))
+    lists = encoded.drop("decoded").select(row.alias("row"), F.col("ids").alias("items"))
     texts = _reassemble(_join_by_position(lists, store(spark.createDataFrame(pieces)), b""), lambda text: text[1:])
-    return texts.select("row.*", F.col("joined").cast("string").alias("decoded"))
+    return texts.select("row.*", F.col("joined").cast("string").alias("decoded")).drop("ids")

@@ -75,12 +75,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
     vocabulary = Vocabulary.from_file()
     encoded = bpe.encode(read_corpus(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    spelled = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    counted = encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(spelled, 256)})
+    decoded = bpe.decode(counted, vocabulary)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:

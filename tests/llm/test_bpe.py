@@ -30,7 +30,7 @@ def test_round_trip_equals_the_library_whatever_is_broadcast(spark, vocabulary,
     rows = [*enumerate([*ODD_TEXTS, long_text]), (3, "one"), (3, "same id"), (None, "no id"), (None, "none either")]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "700"}):
         encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), vocabulary, broadcast_words)
-        found = rows_of(bpe.decode(encoded, vocabulary))
+        found = rows_of(bpe.decode(encoded.withColumn("tokens", encoded["ids"]), vocabulary))
     assert plan_of(encoded).count("Exchange hashpartitioning") == 2
     expected = [(doc_id, library_ids(vocabulary, text)) for doc_id, text in rows]
     assert_rows(found, [(doc_id, ids, library_text(vocabulary, ids)) for doc_id, ids in expected])
@@ -48,6 +48,10 @@ def test_decoding_skips_unknown_ids_and_keeps_other_columns(spark, vocabulary):
     assert rows_of(decoded, "id", "decoded", "position") == expected
 
 
+def test_ids_alone_decode_to_texts_alone(spark, vocabulary):
+    assert rows_of(bpe.decode(frame(spark, "ids array<int>", [([320, 321],)]), vocabulary)) == [("a</w> b</w>",)]
+
+
 def test_no_documents_give_no_rows(spark, vocabulary):
     assert rows_of(bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary)) == []
 
