@@ -51,9 +51,9 @@ class Span(NamedTuple):
     end: int
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
-    assignments = _ASSIGNMENT.finditer(text)
-    yield from (Span("assign", *match.span(2)) for match in assignments if len(match[2]) >= _SHORTEST_VALUE)
+def _pattern_spans(text: str, values_only: bool) -> Iterator[Span]:
+    assignments, group = _ASSIGNMENT.finditer(text), 2 if values_only else 0
+    yield from (Span("assign", *match.span(group)) for match in assignments if len(match[2]) >= _SHORTEST_VALUE)
     yield from (Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text))
     yield from (Span("hex", *match.span()) for match in _LONG_HEX.finditer(text))
 
@@ -86,20 +86,23 @@ def _confirmed_spans(text: str, wrappings: int = _MAX_WRAPPINGS) -> Iterator[Spa
             yield Span(kind, lines[first].start(1), padding.end())
 
 
-def find_secrets(text: str) -> list[Span]:
-    """All spans by start; at one start, :data:`PATTERN_KINDS` in their order come before the confirmed kinds."""
-    return sorted([*_pattern_spans(text), *_confirmed_spans(text)], key=lambda span: span.start)
+def find_secrets(text: str, values_only: bool = False) -> list[Span]:
+    """All spans by start; at one start, :data:`PATTERN_KINDS` in their order come before the confirmed kinds.
+
+    An assignment's span starts at its name, or with ``values_only`` at its value.
+    """
+    return sorted([*_pattern_spans(text, values_only), *_confirmed_spans(text)], key=lambda span: span.start)
 
 
-def _spans_per_text(texts: pa.Array) -> Iterator[list[Span]]:
+def _spans_per_text(texts: pa.Array, values_only: bool = False) -> Iterator[list[Span]]:
     suspect = pc.match_substring_regex(texts, _ANY_SIGN).to_pylist()
-    return (find_secrets(text.as_py()) if look else [] for text, look in zip(texts, suspect))
+    return (find_secrets(text.as_py(), values_only) if look else [] for text, look in zip(texts, suspect))
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of all that :func:`find_secrets` finds in ``text``.
 
-    - ``assign``: the value, of six or more characters, that a password, secret, token or API key is given
+    - ``assign``: a password, secret, token or API key, from that name to the end of a value of six or more characters
     - ``access``: a cloud access key id
     - ``hex``: 24 or more lower-case hex digits
     - ``signed_token``, ``rsa_key``, ``pkcs8_key``, ``openssh_key`` and so on: confirmed by their structure
@@ -128,13 +131,14 @@ def _without(text: str, spans: list[Span], placeholder: str) -> str:
 def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Put the placeholder into ``text`` for each stretch that the spans of :func:`scan_secrets` cover.
 
-    Every row stays, and texts without secrets, null ones included, stay exactly as they are.
+    An assignment loses only its value. Every row stays, and texts without secrets, null ones included, stay exactly
+    as they are.
     """
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        found = zip(texts, _spans_per_text(texts))
+        found = zip(texts, _spans_per_text(texts, values_only=True))
         changed = (_without(text.as_py(), spans, placeholder) if spans else None for text, spans in found)
         return pa.array(changed, pa.string())
 

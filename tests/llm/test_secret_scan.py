@@ -93,7 +93,7 @@ def test_tokens_need_a_header_whose_algorithm_fits_the_signature():
 
 def pattern_spans(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(*found.span(2), 0) for found in re.finditer(assignment, text, re.I | re.A) if len(found[2]) >= 6]
+    spans = [(*found.span(), 0) for found in re.finditer(assignment, text, re.I | re.A) if len(found[2]) >= 6]
     spans += [(*found.span(), 1) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20]
     spans += [(*found.span(), 2) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24]
     spans.sort(key=lambda span: (span[0], span[2]))
@@ -113,6 +113,14 @@ def test_pattern_spans_equal_brute_force(spark, tmp_path):
     assert all(sum(row[column] for row in found) for column in (1, 2, 3))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    text = f'\U0001f600 API_KEY = "{"ab" * 12}" token=short'
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:37,hex:13:37"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert rows_of(queries.secret_scan(spark, str(tmp_path))) == [(1, 1, 0, 1, digest, listed)]
+
+
 def test_redaction_removes_all_spans_and_nothing_else(spark):
     token = web_token('{"alg":"ES256"}', 64)
     leaks = {
