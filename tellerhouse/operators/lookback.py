@@ -3,6 +3,8 @@
 A trailing total is the difference of two running totals, which costs the same however many rows the span holds.
 Most keys get theirs from a window. The rows of hot keys are written once and summed in even ranges of rows, so a
 key is divided among as many tasks as its size calls for, however short the time that its rows fall into.
+
+A task holds one sorted copy of its rows per window, all at once. Their number therefore sets the number of tasks.
 """
 
 from collections.abc import Mapping
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tellerhouse.functions.times import micros
 from tellerhouse.operators.joins import lookup
 from tellerhouse.operators.running import running_totals, with_previous
-from tellerhouse.operators.skew import Salting
+from tellerhouse.operators.skew import Salting, tasks_for
 from tellerhouse.sources.scratch import materialize, release
 
 
@@ -43,21 +45,22 @@ class Lookback:
         """The events that have a key and a time, with the derived columns added. Pass only the columns needed."""
         events = events.dropna(subset=[self.key, self.time])
         columns = [*events.columns, *self.totals, "previous_ts", *self.novelties]
-        spread = Salting.for_rows(events, self.key)
+        tasks = tasks_for(events)
+        spread = Salting.for_rows(events, self.key, fewest_parts=tasks)
         if not spread.salts:
-            return self._for_quiet_keys(events).select(*columns)
-        quiet = self._for_quiet_keys(events.where(~spread.is_hot()))
+            return self._for_quiet_keys(events, tasks).select(*columns)
+        quiet = self._for_quiet_keys(events.where(~spread.is_hot()), tasks)
         busy = self._for_hot_keys(materialize(events.where(spread.is_hot())))
         return quiet.select(*columns).unionByName(busy.select(*columns))
 
-    def _for_quiet_keys(self, events: DataFrame) -> DataFrame:
+    def _for_quiet_keys(self, events: DataFrame, tasks: int) -> DataFrame:
         timeline = Window.partitionBy(self.key).orderBy("_micros")
         derived = {name: _trailing_sum(value, timeline, micros(span)) for name, (value, span) in self.totals.items()}
         derived["previous_ts"] = F.max(self.time).over(timeline.rangeBetween(Window.unboundedPreceding, -1))
         for name, source in self.novelties.items():
             first_use = F.min(self.time).over(Window.partitionBy(self.key, source))
             derived[name] = F.when(F.col(source).isNotNull(), F.col(self.time) == first_use)
-        return events.withColumn("_micros", F.unix_micros(self.time)).withColumns(derived)
+        return events.repartition(tasks, self.key).withColumn("_micros", F.unix_micros(self.time)).withColumns(derived)
 
     def _for_hot_keys(self, events: DataFrame) -> DataFrame:
         """Simultaneous rows share their history, so it is worked out once per instant and joined back."""

@@ -122,6 +122,16 @@ def test_lookback(spark, events):
     assert_rows(rows_of(lookback.apply(frame(spark, EVENTS, events + incomplete))), expected)
 
 
+def test_a_lookback_takes_more_tasks_for_more_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(400_000 * cores).selectExpr("id DIV 10 AS key", "timestamp_seconds(id) AS ts")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        found = Lookback("key", "ts", {"earlier": (F.lit(1), HOUR)}).apply(rows)
+        per_task = rows_of(found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("earlier")))
+    assert sum(earlier for *_, earlier in per_task) == 45 * 40_000 * cores
+    assert max(count for _, count, _ in per_task) < 300_000
+
+
 def test_a_burst_of_one_key_within_an_hour_is_spread_over_many_tasks(spark, no_broadcast):
     is_hot, number = F.col("id") % 3 == 0, F.col("id")
     rows = spark.range(9000, numPartitions=4).select(
