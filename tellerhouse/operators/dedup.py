@@ -16,6 +16,11 @@ def keep_first(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """The keys that have more than one row. No other column is read or shuffled."""
+    return df.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).select(key)
+
+
 def keep_first_counted(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The least row of each key, with the number of rows that the key had as ``copies``."""
     carried = [name for name in df.columns if name != key and name not in order_by]

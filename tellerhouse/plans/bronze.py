@@ -17,7 +17,7 @@ from tellerhouse.plans.warehouse import Warehouse
 from tellerhouse.schemas import FEEDS, MASTER_FEEDS
 from tellerhouse.session import run_together
 from tellerhouse.sources import files
-from tellerhouse.sources.feeds import read_feed, with_ingest_date, with_ingest_ts, with_source_file
+from tellerhouse.sources.feeds import PLAIN_CSV, read_feed, with_ingest_date, with_ingest_ts, with_source_file
 from tellerhouse.sources.tables import store_dataset
 
 # Where each feed lies in a raw folder. Any of these may be a folder of CSV files instead of one file.
@@ -38,11 +38,12 @@ _OPTIONAL_FEED = "txn_updates"
 class RawFolder:
     """The folder into which the source systems deliver their CSV feeds.
 
-    ``multiline`` says that quoted fields may hold line breaks.
+    ``multiline`` says that quoted fields may hold line breaks. ``pattern`` picks the files, such as ``*.csv.gz``.
     """
 
     path: str
     multiline: bool = False
+    pattern: str = PLAIN_CSV
 
     def location(self, feed: str) -> str:
         """The file or folder of a feed."""
@@ -51,7 +52,7 @@ class RawFolder:
     def read(self, spark: SparkSession, feed: str) -> DataFrame:
         """A feed's rows, read against its declared schema. Corrections may not have been sent yet."""
         awaited = feed == _OPTIONAL_FEED and not self.has(spark, feed)
-        return read_feed(spark, [] if awaited else self.location(feed), FEEDS[feed], self.multiline)
+        return read_feed(spark, [] if awaited else self.location(feed), FEEDS[feed], self.multiline, self.pattern)
 
     def has(self, spark: SparkSession, feed: str) -> bool:
         """Whether anything has been delivered for a feed."""

@@ -169,9 +169,10 @@ def load_new_files(spark: SparkSession, raw: RawFolder, root: str) -> DataFrame:
     def deliveries(feed: str, most_files: int) -> Iterator[tuple[DataFrame, str]]:
         if not raw.has(spark, feed):
             return
-        listed = feed_files(spark, raw.location(feed))
+        listed = feed_files(spark, raw.location(feed), raw.pattern)
         while uris := [uri for (uri,) in load.not_loaded(listed).orderBy("file_name").take(most_files)]:
-            rows = with_source_file(read_feed(spark, [unquote(uri) for uri in uris], TRANSACTIONS, raw.multiline))
+            paths = [unquote(uri) for uri in uris]
+            rows = with_source_file(read_feed(spark, paths, TRANSACTIONS, raw.multiline, raw.pattern))
             parsed = materialize(rows.withColumnRenamed("source_file", "file_name"))
             yield parsed, uris[0]
             release(parsed)

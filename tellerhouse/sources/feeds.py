@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from tellerhouse.functions.times import delivery_date
 
-_FEED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+PLAIN_CSV = "*.csv"
+_FEED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": PLAIN_CSV}
 # No line holds a carriage return, so with this separator the reader only drops headers and blank lines.
 _WHOLE_LINES = {"header": True, "sep": "\r", "quote": ""}
 # Spark's parser fails in any mode on a line with more fields than this, such as a file that lost its line breaks.
@@ -42,14 +43,16 @@ def _parsed(line: str, schema: StructType) -> Column:
     return F.from_csv(bounded, schema.simpleString()).alias("fields")
 
 
-def read_feed(spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = False) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str | list[str], schema: StructType, multiline: bool = False, pattern: str = PLAIN_CSV
+) -> DataFrame:
     """All header CSV files at ``path`` as one table. A path is a file, a glob or a folder of any depth.
 
     Set ``multiline`` only for a sender that puts line breaks inside quoted fields, because Spark can then no
     longer divide a large file among tasks. If such a sender also has a line too wide for Spark's parser, each of its
-    files has to fit into a task's memory.
+    files has to fit into a task's memory. ``pattern`` picks the files by name, such as ``*.csv.gz``.
     """
-    reader = spark.read.options(**_FEED_FILES)
+    reader = spark.read.options(**_FEED_FILES).option("pathGlobFilter", pattern)
     too_wide = (F.octet_length("value") >= _PARSER_FIELDS) & (F.regexp_count("value", F.lit(",")) >= _PARSER_FIELDS)
     if not multiline:
         lines = reader.options(**_WHOLE_LINES).csv(path, schema="line string")
@@ -68,9 +71,9 @@ def stream_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return with_source_file(feed).withColumnRenamed("source_file", "file_name")
 
 
-def feed_files(spark: SparkSession, path: str) -> DataFrame:
+def feed_files(spark: SparkSession, path: str, pattern: str = PLAIN_CSV) -> DataFrame:
     """The path of each file that :func:`read_feed` would read there, as ``file_name``. None is opened."""
-    listed = spark.read.format("binaryFile").options(**_FEED_FILES).load(path)
+    listed = spark.read.format("binaryFile").options(**_FEED_FILES).load(path, pathGlobFilter=pattern)
     return listed.select(F.col("_metadata.file_path").alias("file_name"))
 
 

@@ -130,16 +130,19 @@ class VersionedTable:
 
     @contextmanager
     def overwrite_where(
-        self, rows: DataFrame, keep: Column, columns: Sequence[str]
+        self, rows: DataFrame, keep: Column, columns: Sequence[str], rebalance: bool = True
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Commit a version with these columns of the rows that meet ``keep``; yield those and all others, whole.
 
         One job writes both, so ``rows`` is computed only once. The folder of the others is deleted when the block ends.
+        Without ``rebalance`` nothing is shuffled, and each task writes a file for every partition that it has rows of.
         """
         base, kept_id, other_id = self._latest(), _new_write_id(), _new_write_id()
         routed = rows.withColumn("write_id", F.when(keep, kept_id).otherwise(other_id))
+        folders = ["write_id", *self._partitioning(rows)]
+        writer = _balanced_writer(routed, *folders) if rebalance else routed.write.partitionBy(*folders)
         try:
-            _balanced_writer(routed, "write_id", *self._partitioning(rows)).parquet(f"{self.path}/data", mode="append")
+            writer.parquet(f"{self.path}/data", mode="append")
             kept, others = self._folders_of(kept_id), self._folders_of(other_id)
             self._log(base, "overwrite", rows.select(*columns).schema, kept, None)
             yield self._scan(rows.schema, kept), self._scan(rows.schema, others)

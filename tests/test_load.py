@@ -1,9 +1,13 @@
 """The whole load over a tiny bank whose marts were worked out by hand."""
 
+import gzip
 import shutil
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tellerhouse import cli
 from tellerhouse.plans import audit, bronze, gold, silver
@@ -265,6 +269,51 @@ def test_repeated_labels_multiply_silver_but_not_the_quarantine(feeds_with_repea
     assert rows_of(loaded.quarantine, "txn_id") == [(None,), (None,), ("T1",), ("T2",), ("T2",)]
 
 
+def test_a_load_stores_the_rows_of_a_dry_run(spark, feeds_with_repeated_keys, no_broadcast):
+    solitary = table(spark, "raw_txns", [delivered(f"S{number}", amount=number - 5) for number in range(50)])
+    feeds = feeds_with_repeated_keys._replace(raw_txns=feeds_with_repeated_keys.raw_txns.union(solitary))
+    loaded = silver.load_transactions(feeds, Warehouse.temporary(spark))
+    for stored, expected in zip(loaded, silver.split_transactions(feeds)):
+        assert_rows(rows_of(stored), rows_of(expected))
+
+
+def test_a_large_load_shuffles_most_rows_only_to_meet_their_accounts(spark, no_broadcast, written_plans, monkeypatch):
+    count, compared, first_copies = 10_000 * spark.sparkContext.defaultParallelism, [], silver.first_copies
+
+    def counted(rows, up_to):
+        compared.append(rows.count())
+        return first_copies(rows, up_to)
+
+    monkeypatch.setattr(silver, "first_copies", counted)
+    numbered = spark.range(count).crossJoin(F.broadcast(table(spark, "raw_txns", [delivered("T")])))
+    originals = numbered.withColumn("txn_id", F.concat("txn_id", "id")).drop("id")
+    feeds = silver.TransactionFeeds(
+        originals.unionByName(table(spark, "raw_txns", [delivered("T1", 2, amount=99)])),
+        table(spark, "txn_updates", [delivered("T2", amount=11)]),
+        columns_of(spark, "accounts", "account_id customer_id", [("A1", "C1")]),
+        columns_of(spark, "fraud_labels", "txn_id is_fraud", [("T3", 1)]),
+    )
+    stored = silver.load_transactions(feeds, Warehouse.temporary(spark)).silver
+    assert rows_of(stored.agg(F.count("*"), F.sum("amount"), F.count_if("is_fraud"))) == [(count, 10 * count + 1, 1)]
+    assert 4 <= sum(compared) < count / 20
+    assert "REBALANCE" not in "".join(written_plans)
+
+
+def test_the_load_compresses_its_tables_and_leaves_the_session_as_it_was(spark, warehouse):
+    stored = [pq.read_metadata(path) for path in Path(warehouse.root).rglob("part-*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in stored if file.num_rows} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == "snappy"
+
+
+def test_gzipped_feeds_are_read_only_on_request(spark, tmp_path):
+    plain = tmp_path / "transactions/dt=2026-01-01.csv"
+    write_feed(plain, "raw_txns", TXN_HEADER, *FIRST_DELIVERY)
+    plain.with_suffix(".csv.gz").write_bytes(gzip.compress(plain.read_bytes()))
+    expected = rows_of(RawFolder(str(tmp_path)).read(spark, "raw_txns"))
+    assert len(expected) == len(FIRST_DELIVERY)
+    assert rows_of(RawFolder(str(tmp_path), pattern="*.csv.gz").read(spark, "raw_txns")) == expected
+
+
 def test_reconciliation_notices_a_lost_row(feeds_with_repeated_keys):
     loaded = silver.split_transactions(feeds_with_repeated_keys)
     assert ("MULTIPLIED", 4, 29) in rows_of(audit.reconcile(feeds_with_repeated_keys, loaded))
