@@ -36,6 +36,13 @@ def test_round_trip_equals_the_library_whatever_is_broadcast(spark, vocabulary,
     assert_rows(found, [(doc_id, ids, library_text(vocabulary, ids)) for doc_id, ids in expected])
 
 
+def test_encoding_does_not_make_a_row_of_every_word(spark, vocabulary, written_plans):
+    text = "to be " * 1000 + "or\nnot"
+    encoded = bpe.encode(documents(spark, [(1, text)]), vocabulary, broadcast_words=2)
+    assert rows_of(encoded) == [(1, library_ids(vocabulary, text))]
+    assert "Generate" not in "".join([*written_plans, plan_of(encoded)])
+
+
 def test_each_distinct_word_has_one_entry(spark, vocabulary):
     table = bpe.word_table(documents(spark, [(1, "to be or\nnot to be"), (2, "be")]), vocabulary)
     assert rows_of(table, "word", "count") == [("be", 3), ("not", 1), ("or", 1), ("to", 2)]
