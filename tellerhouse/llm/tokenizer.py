@@ -2,9 +2,16 @@
 
 A word is a run of anything but ASCII white space. For a tokenizer that drops white space, nothing in normalising,
 splitting or merging reaches across it, so a text's ids are those of its words, end to end.
+
+Before it merges, the tokenizer lower-cases a word and cuts it into parts: runs of letters, runs of punctuation, digits
+and endings such as ``'ll``. Done word by word, that costs more than the merges, so plain words are cut in Arrow, and
+``Bank``, ``bank`` and ``bank,`` share one merged part. All other words, and all words of a tokenizer with other rules,
+go through every step of the tokenizer.
 """
 
+import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -14,12 +21,55 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from tellerhouse.llm.arrays import binary_array, binary_parts, offsets_of
 
 DEFAULT_FILE = "word_bpe_49k.json"
 _WORDS_PER_CALL = 4096
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_PARTS = 400_000
+_PARTS_PER_CALL = 256
+
+_PART = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_END_OF_PART = "</w>"
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _PART}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Characters that NFC leaves alone in any order, and that Arrow lower-cases and classifies as the tokenizer does.
+_PLAIN_WORD = (
+    "^["
+    "!-;=-~"  # ASCII without "<", which marks special tokens
+    "\u00a1-\u012f\u0131-\u024f\u1e00-\u1eff"  # Latin without the dotted I, whose lower case is two characters
+    "\u0388-\u03ce\u0400-\u0481\u05d0-\u05ea\u0621-\u064a"  # Greek, Cyrillic, Hebrew and Arabic
+    "\u3041-\u3096\u30a1-\u30ff\u4e00-\u9fa5\uac00-\ud7a3"  # Kana, Han and Hangul
+    "\u2010-\u2027\u20ac\u3001-\u3011\uff01-\uff5e"  # Punctuation, the euro sign and full-width forms
+    "]+$"
+)
+
+
+def _byte_symbols() -> np.ndarray:
+    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else one from U+0100."""
+    symbols = np.arange(256, dtype="<u2")
+    invisible = np.r_[:0x21, 0x7F:0xA1, 0xAD]
+    symbols[invisible] = 0x100 + np.arange(len(invisible))
+    return symbols
+
+
+def _is_plain(words: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(words, _PLAIN_WORD)
+
+
+def _encode_lists(lists: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The packed ids of each list's items, end to end. ``encode`` is given every distinct item once."""
+    items = lists.flatten().dictionary_encode()
+    content, offsets = binary_parts(encode(items.dictionary).take(items.indices))
+    return binary_array(content, offsets[offsets_of(lists.value_lengths().to_numpy())])
 
 
 @lru_cache(maxsize=2)
@@ -32,12 +82,56 @@ def _parsed(definition: str) -> Tokenizer:
     return tokenizer
 
 
+class _Merges:
+    """A tokenizer's BPE model by itself, for parts that are normalised and cut already."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit(" ")
+        self._symbols = _byte_symbols()
+        tokens = tokenizer.get_vocab()
+        self._ends_part = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_part[[number for token, number in tokens.items() if token.endswith(_END_OF_PART)]] = True
+
+    def encode(self, parts: pa.Array, id_type: np.dtype) -> pa.Array:
+        """Each part's packed ids. Many parts share a call, and are told apart again by the tokens that end them."""
+        content, offsets = binary_parts(parts)
+        line = np.insert(self._symbols[content], offsets[1:], ord(" ")).tobytes().decode("utf-16-le")
+        cuts = [*(offsets + np.arange(len(offsets)))[::_PARTS_PER_CALL], len(line)]
+        merged = []
+        for start, end in zip(cuts, cuts[1:]):
+            [encoding] = self._model.encode_batch_fast([line[start:end]], add_special_tokens=False)
+            merged.append(np.array(encoding.ids, id_type))
+        ids = np.concatenate(merged)
+        return binary_array(ids, np.r_[0, np.flatnonzero(self._ends_part[ids]) + 1])
+
+
+@lru_cache(maxsize=2)
+def _merges(definition: str) -> _Merges:
+    return _Merges(_parsed(definition))
+
+
+def _has_known_rules(definition: str) -> bool:
+    """Whether a tokenizer cuts plain words as this module does, and marks the last token of every part."""
+    rules = json.loads(definition)
+    model = rules["model"]
+    return (
+        rules.get("normalizer") == {"type": "Sequence", "normalizers": _NORMALIZERS}
+        and rules.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": _PRE_TOKENIZERS}
+        and all("<" in token["content"] for token in rules.get("added_tokens", []))
+        and model.get("end_of_word_suffix") == _END_OF_PART
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        and all(chr(symbol) + end in model["vocab"] for symbol in _byte_symbols() for end in ("", _END_OF_PART))
+    )
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The content of a ``tokenizers`` file. It travels with the tasks, so executors need not have the file."""
 
     definition: str
     size: int
+    has_known_rules: bool = False
 
     @classmethod
     def from_file(cls, path: str | None = None) -> "Vocabulary":
@@ -48,7 +142,7 @@ class Vocabulary:
         spaced, *words = tokenizer.encode_batch_fast([" one\n two", "one", "two"], add_special_tokens=False)
         if spaced.ids != words[0].ids + words[1].ids:
             raise ValueError(f"{source} keeps white space, so its words cannot be encoded apart from each other")
-        return cls(definition, max(tokenizer.get_vocab().values()) + 1)
+        return cls(definition, max(tokenizer.get_vocab().values()) + 1, _has_known_rules(definition))
 
     @property
     def tokenizer(self) -> Tokenizer:
@@ -62,6 +156,29 @@ class Vocabulary:
 
     def encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids, packed as :attr:`id_type`."""
+        return _encode_lists(self.split_words(words), self.encode_parts)
+
+    def split_words(self, words: pa.Array) -> pa.Array:
+        """The list of each word's parts. A word that only the tokenizer can cut is its own single part."""
+        words = words.cast(pa.string())
+        whole = pa.ListArray.from_arrays(np.arange(len(words) + 1), words)
+        if not self.has_known_rules:
+            return whole
+        plain, lowered = _is_plain(words), pc.utf8_lower(words)
+        mixed = pc.and_not(plain, pc.utf8_is_alpha(lowered))
+        spaced = pc.ascii_rtrim(pc.replace_substring_regex(lowered.filter(mixed), _PART, r"\0 "), " ")
+        return pc.if_else(plain, pc.split_pattern(pc.replace_with_mask(lowered, mixed, spaced), " "), whole)
+
+    def encode_parts(self, parts: pa.Array) -> pa.Array:
+        """The packed ids of each of some parts that came from :meth:`split_words`."""
+        if not self.has_known_rules:
+            return self._encode_whole(parts)
+        plain = _is_plain(parts).to_numpy(zero_copy_only=False)
+        merged = _merges(self.definition).encode(parts.filter(plain), self.id_type)
+        ids = pa.concat_arrays([merged, self._encode_whole(parts.filter(~plain))])
+        return ids.take(np.where(plain, np.cumsum(plain), len(merged) + np.cumsum(~plain)) - 1)
+
+    def _encode_whole(self, words: pa.Array) -> pa.Array:
         packed = [pa.array([], pa.binary())]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_pylist()
@@ -72,34 +189,40 @@ class Vocabulary:
 
 
 class TextEncoder:
-    """Encodes whole texts within one process, and remembers the ids of the words that it has met most often."""
+    """Encodes whole texts within one process, and remembers the ids of the parts that came up in the most calls."""
 
-    def __init__(self, vocabulary: Vocabulary, capacity: int = _REMEMBERED_WORDS):
+    def __init__(self, vocabulary: Vocabulary, capacity: int = _REMEMBERED_PARTS):
         self._vocabulary, self._capacity = vocabulary, capacity
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._parts, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets at which the texts start."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        content, word_offsets = binary_parts(self._look_up(split.flatten()))
-        text_offsets = word_offsets[offsets_of(split.value_lengths().to_numpy())]
-        return content.view(self._vocabulary.id_type), text_offsets // self._vocabulary.id_type.itemsize
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct, numbers = numbered.dictionary, numbered.indices[known:]
-        ids = pa.concat_arrays([self._ids, self._vocabulary.encode_words(distinct[known:])])
-
-        uses = np.bincount(numbers.to_numpy(), minlength=len(distinct))
-        uses[:known] += self._uses
-        kept = np.argpartition(-uses, min(self._capacity, len(uses) - 1))[: self._capacity]
-        self._words, self._ids, self._uses = distinct.take(kept), ids.take(kept), uses[kept]
-        return ids.take(numbers)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        content, offsets = binary_parts(_encode_lists(words, self._encode_words))
+        return content.view(self._vocabulary.id_type), offsets // self._vocabulary.id_type.itemsize
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return _encode_lists(self._vocabulary.split_words(words), self._look_up)
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        # The hash table is built of the parts at hand, which are far fewer than the remembered ones.
+        places = pc.index_in(self._parts, distinct)
+        rows = np.full(len(distinct), -1)
+        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(self._parts) + np.arange(len(new))
+        parts = pa.concat_arrays([self._parts, new])
+        ids = pa.concat_arrays([self._ids, self._vocabulary.encode_parts(new)])
+
+        uses = np.pad(self._uses, (0, len(new)))
+        uses[rows] += 1
+        kept = np.sort(np.argpartition(-uses, min(self._capacity, len(uses) - 1))[: self._capacity])
+        self._parts, self._ids, self._uses = parts.take(kept), ids.take(kept), uses[kept]
+        return ids.take(rows)
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(vocabulary: Vocabulary) -> TextEncoder:
-    """This process's encoder, so that a task starts with the words that earlier tasks have met."""
+    """This process's encoder, so that a task starts with the parts that earlier tasks have met."""
     return TextEncoder(vocabulary)
