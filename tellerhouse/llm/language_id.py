@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tellerhouse.llm.arrays import as_matrix
 from tellerhouse.llm.ftrl import FtrlLearner, FtrlSettings, fit_temperature, softmax
 from tellerhouse.llm.ngrams import FEATURES, SparseVector, has_letter, ngram_counts, spelling, tf_idf
-from tellerhouse.llm.runtime import ship_library, uniform_draw, whole_text, with_fields
+from tellerhouse.llm.runtime import return_freed_memory, ship_library, uniform_draw, whole_text, with_fields
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
@@ -124,6 +124,7 @@ def train_language_model(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned, temperature = _fit((row for batch in batches for row in batch.to_pylist()), languages, idf, settings)
+        return_freed_memory()
         used = np.flatnonzero(learned.any(axis=1))
         rows = pa.ListArray.from_arrays(np.arange(len(used) + 1) * len(languages), learned[used].ravel())
         yield pa.record_batch({"feature": used, "weights": rows, "temperature": np.full(len(used), temperature)})

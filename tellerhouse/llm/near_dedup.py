@@ -123,8 +123,9 @@ def _link_originals(originals: DataFrame, docs: DataFrame, similarity: Similarit
     closest_first = Window.partitionBy("doc_id").orderBy(F.desc("bands"), "other_id")
     ranked = pivots.where("doc_id != other_id").withColumn("place", F.row_number().over(closest_first))
     likely = store(ranked.where(F.col("place") <= _PIVOTS_TRIED_FIRST).select("doc_id", "other_id"))
-    components = _settled(pivots, least_reachable(_verified(likely, texts, similarity)), texts, similarity)
-    release(pivots, texts, likely)
+    links = store(_verified(likely, texts, similarity))
+    components = _settled(pivots, least_reachable(links), texts, similarity)
+    release(pivots, texts, likely, links)
     return components
 
 

@@ -115,9 +115,10 @@ def connect_exactly(
     while not entries.isEmpty():
         has_turn = _can_lead(percent) & (F.col("is_central") | (uniform_draw("doc_id") * F.col("crowd") < partners))
         pairs = store(_pairs(entries.where(has_turn), entries, percent))
-        merged = least_reachable(groups.union(verified(pairs)))
+        links = store(verified(pairs))
+        merged = least_reachable(groups.union(links))
         waiting = _unsettled(entries.where(~has_turn), merged, by_element, percent)
-        release(entries, pairs, groups)
+        release(entries, pairs, links, groups)
         entries, groups, partners = waiting, merged, partners * _WAVE_GROWTH
     release(prefixes, entries)
     return groups

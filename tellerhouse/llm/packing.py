@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerhouse.llm.arrays import binary_array, binary_parts, bounded_slices, offsets_of, positions_in_runs
-from tellerhouse.llm.runtime import ship_library, whole_text
+from tellerhouse.llm.runtime import return_freed_memory, ship_library, whole_text
 from tellerhouse.llm.tokenizer import Vocabulary, shared_encoder
 from tellerhouse.operators.figures import measure
 
@@ -98,6 +98,7 @@ def pack_documents(
         for batch in batches:
             for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
                 yield _cut_into_pieces(batch[rows], vocabulary, end_id, capacity)
+            return_freed_memory()
 
     def pack(pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])

@@ -61,6 +61,9 @@ def least_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
 
     Each task first reduces its links to a forest. If all forests together have at most ``links_per_task`` links,
     one more union-find merges them. Otherwise they are contracted across the cluster, with the same result.
+
+    Store links that come out of a Python step first. Otherwise every task needs two Python workers, and Spark keeps
+    them all for later jobs, each with its own copy of whatever those load.
     """
     ship_library(links.sparkSession)
     forests = _reduced(links, links_per_task)

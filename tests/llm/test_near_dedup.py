@@ -59,6 +59,15 @@ def test_the_exact_filter_finds_whatever_the_pivots_miss(spark, texts, monkeypat
     assert rows_of(near_duplicate_groups(documents(spark, enumerate(texts)))) == brute_force(texts)
 
 
+@pytest.mark.parametrize("pivots_tried_first", [0, 3])
+def test_no_step_needs_two_python_workers_per_task(spark, written_plans, monkeypatch, pivots_tried_first):
+    monkeypatch.setattr(near_dedup, "_PIVOTS_TRIED_FIRST", pivots_tried_first)
+    words = random_words(random.Random(5), 60)
+    groups = near_duplicate_groups(documents(spark, [(1, " ".join(words)), (2, " ".join(words[1:]))]))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (2, 1)]
+    assert max(len(re.findall("EvalPython|InArrow|InPandas", plan)) for plan in written_plans) == 1
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(5, "a b"), (5, "a b"), (7, "A  b"), (8, None), (9, None), (None, "c"), (11, "d"), (11, "e")]
     docs = with_clashing_columns(documents(spark, rows))
